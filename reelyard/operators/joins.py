@@ -3,19 +3,19 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.columns import as_column
-from reelyard.operators.frequent import frequent_values
-from reelyard.operators.sizing import fits_broadcast, shuffle_partitions
+from reelyard.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 
 SALT = "_salt"
 MAX_HOT_KEYS = 1000
 
 _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
+_SAMPLE_BYTES = 2**20
+_MIN_SAMPLE_SHARE = 0.001
 
 
 def row_salt(columns: Sequence[str], ways: Column) -> Column:
@@ -28,17 +28,22 @@ def row_salt(columns: Sequence[str], ways: Column) -> Column:
 
 @dataclass(frozen=True)
 class Salting:
-    """Over how many tasks to spread each hot value of a join key. Other values are left alone."""
+    """Over how many tasks to spread each hot value of a join key. Other values are left alone.
+
+    ``ways`` is keyed by a hash of the value's text, so keys of any type, and null, are treated alike.
+    """
 
     key: str
-    ways: dict[Any, int]
+    ways: dict[int, int]
 
     @classmethod
     def measure(cls, facts: DataFrame, key: str) -> "Salting":
-        """Find the values that would fill more than half of an average shuffle partition by themselves."""
-        estimates, total = frequent_values(facts, key, MAX_HOT_KEYS)
-        portion = math.ceil(total / (2 * shuffle_partitions(facts.sparkSession)))
-        return cls(key, {value: math.ceil(rows / portion) for value, rows in estimates.items() if rows > portion})
+        """Find, on a sample, the values that would fill more than half of an average shuffle partition."""
+        share = min(max(_SAMPLE_BYTES / max(estimated_bytes(facts), 1), _MIN_SAMPLE_SHARE), 1.0)
+        values = facts.sample(share, seed=0).select(_fingerprint(key).alias("value"))
+        counts = dict(values.rollup("value").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+        portion = math.ceil(counts.pop(None, 0) / (2 * shuffle_partitions(facts.sparkSession)))
+        return cls(key, {value: math.ceil(rows / portion) for value, rows in counts.items() if rows > portion})
 
     @property
     def join_columns(self) -> list[str]:
@@ -53,9 +58,8 @@ class Salting:
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways() - 1))) if self.ways else lookup
 
     def _ways(self) -> Column:
-        key, hot = as_column(self.key), list(self.ways)
-        position = F.array_position(F.lit(hot), key).cast("int")
-        return F.when(key.isin(hot), F.element_at(F.lit(list(self.ways.values())), position)).otherwise(1)
+        entries = ", ".join(f"{value}L, {ways}" for value, ways in self.ways.items())
+        return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), _fingerprint(self.key)), F.lit(1))
 
 
 def lookup_join(
@@ -91,3 +95,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_key_{position}" for position, key in enumerate(keys)}
     condition = [as_column(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def _fingerprint(key: str) -> Column:
+    return F.xxhash64(as_column(key).cast("string"))

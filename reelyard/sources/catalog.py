@@ -5,8 +5,10 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelyard.functions.columns import as_column
 from reelyard.functions.columns import quoted as identifier
 from reelyard.sources.csv_files import KEEP_EMPTY_TEXT, WRITE_OPTIONS, read_options
 from reelyard.sources.filesystem import SharedPath
@@ -64,7 +66,19 @@ def register_external_table(
     if not spark.catalog.tableExists(table):
         options = read_options(quoted, multiline, keep_empty_text) | _STRICT_DATES
         spark.catalog.createTable(table, SharedPath(spark, location).qualified(), "csv", schema, **options)
-    return spark.table(table)
+    return read_catalog_table(spark, table)
+
+
+def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table, with null for the non-values that Spark's CSV reader lets through: infinities and year 0."""
+    table, repairs = spark.table(name), {}
+    for column, kind in table.dtypes:
+        value = as_column(column)
+        if kind in ("float", "double"):
+            repairs[column] = F.when(F.abs(value) != float("inf"), value)
+        elif kind == "date":
+            repairs[column] = F.when(F.year(value).between(1, 9999), value)
+    return table.withColumns(repairs)
 
 
 def save_table(df: DataFrame, name: str, format: str = "csv") -> DataFrame:
