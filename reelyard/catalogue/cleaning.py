@@ -1,6 +1,6 @@
 """From the scraped catalogue to the one cleaned table that every report reads."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +60,8 @@ def clean_movies(raw: DataFrame, blocked_ids: Sequence[int] = BLOCKED_IDS) -> Da
     """
     collections = screen_movies(raw, blocked_ids).select("belongs_to_collection").distinct()
     found = discover_map_keys(collections, parse_object("belongs_to_collection"))
-    return _flatten(surviving_rows(raw, blocked_ids), list(dict.fromkeys([*COLLECTION_KEYS, *found])))
+    movies = _with_types(surviving_rows(raw, blocked_ids), raw.columns)
+    return _with_names(_with_collection(movies, list(dict.fromkeys([*COLLECTION_KEYS, *found]))), NAME_COLUMNS)
 
 
 def cleaned_columns(raw: DataFrame, *columns: str, blocked_ids: Sequence[int] = BLOCKED_IDS) -> DataFrame:
@@ -73,7 +74,10 @@ def cleaned_columns(raw: DataFrame, *columns: str, blocked_ids: Sequence[int] =
     sources = {_RAW_COLUMN_OF.get(name, name) for name in columns}
     last = max((position for position, name in enumerate(order) if name in sources), default=0)
     movies = deduplicate(screen_movies(raw, blocked_ids), MOVIE_IDENTITY, order[: last + 1])
-    return _flatten(movies, COLLECTION_KEYS).select(*columns)
+    movies = _with_types(movies, sources)
+    if keys := [key for key in COLLECTION_KEYS if key in columns]:
+        movies = _with_collection(movies, keys)
+    return _with_names(movies, [name for name, out in NAME_COLUMNS.items() if out in columns]).select(*columns)
 
 
 def rejected_rows(raw: DataFrame, blocked_ids: Sequence[int] = BLOCKED_IDS) -> DataFrame:
@@ -92,12 +96,18 @@ def _survivor_order(raw: DataFrame) -> list[str]:
     return ["id", *(name for name in raw.columns if name not in ("id", *MOVIE_IDENTITY))]
 
 
-def _flatten(movies: DataFrame, collection_keys: Sequence[str]) -> DataFrame:
+def _with_types(movies: DataFrame, wanted: Collection[str]) -> DataFrame:
+    """Fill and convert those of the raw columns that are wanted, and give all their cleaned names."""
     return (
-        movies.transform(fill_empty_lists, UNKNOWN_ENTRIES)
-        .transform(coerce_types, NUMERIC_TYPES)
+        movies.transform(fill_empty_lists, {name: text for name, text in UNKNOWN_ENTRIES.items() if name in wanted})
+        .transform(coerce_types, {name: kind for name, kind in NUMERIC_TYPES.items() if name in wanted})
         .transform(rename_columns, RENAMED_COLUMNS)
-        .transform(parse_json_map, "belongs_to_collection", "_collection")
-        .transform(widen_map, "_collection", collection_keys)
-        .withColumns({out: joined_names(parse_entries(name, ["name"])) for name, out in NAME_COLUMNS.items()})
     )
+
+
+def _with_collection(movies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return widen_map(parse_json_map(movies, "belongs_to_collection", "_collection"), "_collection", keys)
+
+
+def _with_names(movies: DataFrame, lists: Collection[str]) -> DataFrame:
+    return movies.withColumns({NAME_COLUMNS[name]: joined_names(parse_entries(name, ["name"])) for name in lists})

@@ -73,7 +73,8 @@ def directors(credits: DataFrame) -> DataFrame:
 
 def keyword_counts(keywords: DataFrame) -> DataFrame:
     """The number of different movies that list each ``keyword``."""
-    listed = keywords.where(F.col("id").isNotNull()).select("id", F.explode(distinct_names("keywords")).alias("keyword"))
+    keywords = use_all_cores(keywords.where(F.col("id").isNotNull()))
+    listed = keywords.select("id", F.explode(distinct_names("keywords")).alias("keyword"))
     return listed.groupBy("keyword").agg(F.count_distinct("id").alias("movie_count"))
 
 

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelyard.functions.columns import ColumnOrName, as_column
+from reelyard.functions.columns import ColumnOrName, as_column, quoted
 from reelyard.operators.joins import join_null_safe
 from reelyard.sources.scratch import materialize
 
 
 def ascending(columns: Sequence[str]) -> list[Column]:
     """The usual tie-break: each column ascending, nulls last."""
-    return [as_column(name).asc_nulls_last() for name in columns]
+    return [F.asc_nulls_last(quoted(name)) for name in columns]
 
 
 def top_rows(df: DataFrame, order: Sequence[ColumnOrName], n: int) -> DataFrame:
@@ -34,25 +34,14 @@ def top_per_group(
 
 
 def with_running_total(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    weight: ColumnOrName,
-    chunk: Column | None = None,
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], weight: ColumnOrName
 ) -> DataFrame:
     """Add ``running_total``, the weight of a group's rows up to and including this one, and ``group_total``.
 
     A plain window would sort each group in one task. Here a group is cut into ranges that are summed
     separately, and only the range totals meet. ``order`` must tell a group's rows apart.
-
-    Passing ``chunk``, an expression with a bounded number of values, orders each group by it first and
-    saves the pass that finds the ranges.
     """
-    if chunk is None:
-        ranged = df.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id())
-        df = materialize(ranged, "ranges")
-    else:
-        df = df.withColumn("_chunk", chunk)
+    df = materialize(df.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id()), "ranges")
     weight = as_column(weight)
     chunks = Window.partitionBy(*keys)
     offsets = (

@@ -16,9 +16,17 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of partitions for a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(df: DataFrame) -> int:
+    """How many partitions to shuffle the table into: the session's number, or fewer for a small table."""
+    spark = df.sparkSession
+    needed = max(estimated_bytes(df) // _SMALL_INPUT_BYTES_PER_CORE, spark.sparkContext.defaultParallelism)
+    return min(needed, shuffle_partitions(spark))
+
+
 def use_all_cores(df: DataFrame) -> DataFrame:
     """Spread a table that is too small for Spark to split, ahead of work that is heavy per row.
 

@@ -12,9 +12,10 @@ from reelyard.ratings.selection import by_side, dated_ratings, totals_by_side, u
 def movie_rating_stats(ratings: DataFrame) -> DataFrame:
     """Per ``movieid``: how many ratings and raters it has, their spread, and the first and last time."""
     ratings = usable_ratings(ratings)
-    totals = ratings.groupBy("movieid").agg(
-        F.count("*").alias("rating_count"),
-        F.count_distinct("userid").alias("user_count"),
+    raters = ratings.groupBy("movieid").agg(
+        F.count("*").alias("rating_count"), F.count_distinct("userid").alias("user_count")
+    )
+    spread = ratings.groupBy("movieid").agg(
         F.avg("rating").alias("mean_rating"),
         F.stddev_samp("rating").alias("stddev_rating"),
         F.min("timestamp").alias("first_timestamp"),
@@ -22,8 +23,8 @@ def movie_rating_stats(ratings: DataFrame) -> DataFrame:
     )
     quartiles = rank_values(ratings, ["movieid"], "rating").groupBy("movieid")
     quartiles = quartiles.agg(discrete_quantile(0.25).alias("p25"), discrete_quantile(0.75).alias("p75"))
-    *level, first, last = totals.columns
-    return totals.join(quartiles, "movieid").select(*level, "p25", "p75", first, last)
+    figures = ["mean_rating", "stddev_rating", "p25", "p75", "first_timestamp", "last_timestamp"]
+    return raters.join(spread, "movieid").join(quartiles, "movieid").select(*raters.columns, *figures)
 
 
 def monthly_rating_activity(ratings: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelyard.operators.joins import Salting
 from reelyard.operators.profiling import stack_labelled
-from reelyard.operators.sizing import shuffle_partitions
+from reelyard.operators.sizing import partitions_for
 from reelyard.ratings.selection import usable_ratings
 from reelyard.sources.scratch import materialize
 
@@ -45,7 +45,7 @@ class _Residuals:
 
     def __init__(self, residuals: DataFrame, key: str):
         self._salting = Salting.measure(residuals, key)
-        partitions = shuffle_partitions(residuals.sparkSession)
+        partitions = partitions_for(residuals)
         self._rows = self._salting.spread(residuals).repartition(partitions, *self._salting.join_columns).persist()
 
     def without(self, biases: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from reelyard.catalogue.updates import apply_updates, write_raw_catalogue
 from reelyard.functions.columns import finite_or_null, nan_to_null
 from reelyard.operators.joins import lookup_join
 from reelyard.operators.rows import conform_to_schema
-from reelyard.operators.sizing import use_all_cores
+from reelyard.operators.sizing import fits_broadcast, use_all_cores
 from reelyard.sources import schemas
 from reelyard.sources.store import TableStore
 
@@ -49,8 +49,10 @@ def join_all_info(metadata: DataFrame, ratings: DataFrame, credits: DataFrame, l
     else:
         ratings = lookup_join(ratings, links.select("movieid", F.col("tmdbid").alias("id")), "movieid").drop("movieid")
     movies = conform_to_schema(metadata.select(*MOVIE_COLUMNS), schemas.METADATA)
-    joined = lookup_join(ratings.sortWithinPartitions("id"), [movies, credits.select("id", *CREDIT_COLUMNS)], "id")
-    return joined.select(*MOVIE_COLUMNS, *RATING_COLUMNS, *CREDIT_COLUMNS)
+    details = [movies, credits.select("id", *CREDIT_COLUMNS)]
+    if all(map(fits_broadcast, details)):
+        ratings = ratings.sortWithinPartitions("id")
+    return lookup_join(ratings, details, "id").select(*MOVIE_COLUMNS, *RATING_COLUMNS, *CREDIT_COLUMNS)
 
 
 def store_all_info(store: TableStore, metadata: DataFrame, ratings: DataFrame, credits: DataFrame) -> None:
