@@ -8,7 +8,7 @@ from reelyard.ratings.selection import load_ratings
 from reelyard.recommender.evaluation import held_out_error
 from reelyard.recommender.lists import MOVIE_LISTS, USER_LISTS, recommend_for_items, recommend_for_users
 from reelyard.recommender.model import AlsSettings
-from reelyard.recommender.splitting import DEFAULT_SEED, hold_out
+from reelyard.recommender.splitting import hold_out
 from reelyard.recommender.training import fit_als
 from reelyard.sources.scratch import scratch_scope
 from reelyard.sources.store import Snapshot, TableStore
@@ -16,15 +16,17 @@ from reelyard.sources.store import Snapshot, TableStore
 METRICS = "metrics"
 
 
-def run_recommender(spark: SparkSession, table: str, output_dir: str, seed: int = DEFAULT_SEED, **settings: float) -> Snapshot:
+def run_recommender(
+    spark: SparkSession, table: str, output_dir: str, settings: AlsSettings = AlsSettings()
+) -> Snapshot:
     """Split, train and test, then publish the model, its metrics and its lists as one version.
 
-    The seed decides both the split and the starting vectors. Further keywords go to :class:`AlsSettings`.
+    The seed of the settings decides both the split and the starting vectors.
     """
     store = TableStore(spark, output_dir)
     with scratch_scope(), store.commit() as draft:
-        train, test = hold_out(load_ratings(spark, table).select("userid", "movieid", "rating"), seed=seed)
-        model = fit_als(train, AlsSettings(seed=seed, **settings)).write(draft)
+        train, test = hold_out(load_ratings(spark, table).select("userid", "movieid", "rating"), seed=settings.seed)
+        model = fit_als(train, settings).write(draft)
         outputs = {
             METRICS: lambda: held_out_error(model, test),
             USER_LISTS: lambda: recommend_for_users(model),
