@@ -9,6 +9,7 @@ from reelyard.functions.nested_text import joined_names, parse_entries, parse_ob
 from reelyard.operators.duplicates import deduplicate
 from reelyard.operators.nested import discover_map_keys, parse_json_map, widen_map
 from reelyard.operators.rows import coerce_types, exclude_ids, fill_empty_lists, rename_columns, require_columns
+from reelyard.sources.scratch import materialize
 
 # Catalogue ids whose rows are known to be corrupt.
 BLOCKED_IDS = (82663, 162372, 215848)
@@ -89,7 +90,10 @@ def rejected_rows(raw: DataFrame, blocked_ids: Sequence[int] = BLOCKED_IDS) -> D
         .when(lacks_list, "missing_list")
         .otherwise("duplicate")
     )
-    return raw.exceptAll(surviving_rows(raw, blocked_ids)).withColumn("reason", reason)
+    # Matching by a stored row number tells identical rows apart, and spreads any number of them over all tasks.
+    numbered = materialize(raw.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    survivors = surviving_rows(numbered, blocked_ids).select("_row")
+    return numbered.join(survivors, "_row", "left_anti").drop("_row").withColumn("reason", reason)
 
 
 def _survivor_order(raw: DataFrame) -> list[str]:

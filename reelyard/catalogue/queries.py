@@ -166,7 +166,8 @@ def collection_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def widen_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the collections with a column per discovered key, and return the five known keys."""
-    stored = scratch_store(spark, "catalogue").write("collections", entities.widen_collection(raw_movies(spark, data_dir)))
+    widened = entities.widen_collection(raw_movies(spark, data_dir))
+    stored = scratch_store(spark, "catalogue").write("collections", widened)
     absent = {key: F.lit(None).cast("string") for key in _KNOWN_COLLECTION_KEYS if key not in stored.columns}
     return stored.withColumns(absent).select(*cleaning.RENAMED_COLUMNS.values(), *_KNOWN_COLLECTION_KEYS)
 

@@ -95,10 +95,8 @@ def collection_key_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_list_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of entries and the first entry of every genre list, null if it is unreadable."""
     parsed = nested.parse_json_array(raw_movies(spark, data_dir), "genres", _ID_AND_NAME, "entries")
-    first = F.get("entries", 0)
-    return parsed.select(
-        "id", F.array_size("entries").alias("entry_count"), first["id"].alias("first_id"), first["name"].alias("first_name")
-    )
+    count, first = F.array_size("entries").alias("entry_count"), F.get("entries", 0)
+    return parsed.select("id", count, first["id"].alias("first_id"), first["name"].alias("first_name"))
 
 
 def company_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +112,8 @@ def joined_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per production country entry."""
-    parsed = nested.parse_json_array(raw_movies(spark, data_dir), "production_countries", ["iso_3166_1", "name"], "entries")
+    raw = raw_movies(spark, data_dir)
+    parsed = nested.parse_json_array(raw, "production_countries", ["iso_3166_1", "name"], "entries")
     return nested.explode_entities(parsed, "entries", ["id"])
 
 

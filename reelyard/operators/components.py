@@ -16,7 +16,7 @@ from reelyard.operators.batches import ship_with_tasks
 from reelyard.operators.joins import lookup_join
 from reelyard.sources.scratch import materialize
 
-EDGES_PER_CONTRACTION = 1_000_000
+EDGES_PER_PORTION = 1_000_000
 
 
 def cluster_by_shared_keys(df: DataFrame, node: str, key: str) -> DataFrame:
@@ -37,19 +37,19 @@ def cluster_by_shared_keys(df: DataFrame, node: str, key: str) -> DataFrame:
     return sized.select(node, "cluster_id", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"))
 
 
-def connected_components(edges: DataFrame, edges_per_contraction: int = EDGES_PER_CONTRACTION) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_portion: int = EDGES_PER_PORTION) -> DataFrame:
     """From two columns of linked 64-bit ids, each ``node`` with the lowest node of its ``component``.
 
     The lowest nodes themselves get no row.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_contract, _in_portions(batches, edges_per_contraction))
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_as_stars, _in_portions(batches, edges_per_portion))
 
     ends = [F.col(name).cast("bigint") for name in edges.columns]
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low")
     while True:
-        edges = materialize(edges.distinct().mapInArrow(contract, "high bigint, low bigint"), "edges")
+        edges = materialize(edges.distinct().mapInArrow(combine, "high bigint, low bigint"), "edges")
         if _is_star_forest(edges):
             return edges.toDF("node", "component")
         edges = _small_star(materialize(_large_star(edges), "edges"))
@@ -87,7 +87,7 @@ def _in_portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Ta
         yield pa.Table.from_batches(held)
 
 
-def _contract(edges: pa.Table) -> pa.RecordBatch:
+def _as_stars(edges: pa.Table) -> pa.RecordBatch:
     """Replace a portion of the edges by stars that connect the same nodes, as a combiner would."""
     nodes, ends = np.unique([edges["high"].to_numpy(), edges["low"].to_numpy()], return_inverse=True)
     ends = ends.reshape(2, -1)

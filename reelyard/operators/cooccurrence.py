@@ -6,6 +6,7 @@ only the best. An item with too many members for one task is shared by several,
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ ENTRIES_PER_TASK = 8_000_000
 ENTRIES_PER_BASKET = 4096
 
 _MAX_FLAGGED_MEMBERS = 62
+_ENTRY_FIELDS = ("item", "members", "flags")
 _COUNT_COLUMNS = ["item", "partner", "item_members", "partner_members", "counted", "flagged"]
 
 
@@ -83,46 +85,51 @@ def _deliver_baskets(entries: DataFrame, tasks: int, entries_per_task: int, entr
     """Per task and bounded part of a member's basket: that part, and the member's items that the task owns."""
     parts = F.ceil(F.col("items") / entries_per_basket)
     baskets = entries.groupBy("member", F.pmod(F.xxhash64("item"), parts).alias("part")).agg(
-        F.collect_list(F.struct("item", "members", "flags")).alias("basket")
+        F.collect_list(F.struct(*_ENTRY_FIELDS)).alias("basket")
     )
     sharers = F.ceil(F.col("load") / entries_per_task)
     task = F.pmod(F.hash("item") + F.pmod(F.xxhash64("member"), sharers), F.lit(tasks)).cast("int")
     orders = (
         entries.groupBy("member", task.alias("task"), parts.alias("parts"))
-        .agg(F.collect_list(F.struct("item", "members", "flags", (sharers == 1).alias("whole"))).alias("owned"))
+        .agg(F.collect_list(F.struct(*_ENTRY_FIELDS, (sharers == 1).alias("whole"))).alias("owned"))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     )
     return orders.join(baskets.hint("merge"), ["member", "part"]).select(
-        "task", "owned", *[F.col("basket")[name].alias(name) for name in ("item", "members", "flags")]
+        "task", "owned", *[F.col("basket")[name].alias(name) for name in _ENTRY_FIELDS]
     )
 
 
 def _count_partners(baskets: pa.Table, k: int, min_shared: int) -> pa.Table:
     """Count the partners of each owned item: the best ``k`` if the task has all its members, else all."""
-    ids, members, flags = (pc.list_flatten(baskets[name]).to_numpy() for name in ("item", "members", "flags"))
-    ids, first, entries = np.unique(ids, return_index=True, return_inverse=True)
-    members, flags, entries = members[first], flags[first], entries.astype(np.int32)
+    entries, entry_members, entry_flags = (pc.list_flatten(baskets[name]).to_numpy() for name in _ENTRY_FIELDS)
+    ids, first, entries = np.unique(entries, return_index=True, return_inverse=True)
+    members, flags, entries = entry_members[first], entry_flags[first], entries.astype(np.int32)
     sizes = pc.list_value_length(baskets["item"]).to_numpy()
     ends = np.cumsum(sizes)
 
-    owned = baskets["owned"].combine_chunks()
-    basket_of = pc.list_parent_indices(owned).to_numpy()
-    item, item_members, item_flags, whole = (field.to_numpy(zero_copy_only=False) for field in owned.flatten().flatten())
-    order = np.argsort(item)
     results = []
-    for group in np.split(order, np.flatnonzero(np.diff(item[order])) + 1):
-        at, rows = group[0], basket_of[group]
+    for item, rows in _owned_items(baskets["owned"].combine_chunks()):
         positions = np.repeat(ends[rows] - np.cumsum(sizes[rows]), sizes[rows])
         partners, counted = np.unique(entries[positions + np.arange(len(positions))], return_counts=True)
-        flagged = np.bitwise_count(flags[partners] & item_flags[at])
-        shared = counted + flagged
-        kept = np.flatnonzero((ids[partners] != item[at]) & (shared >= (min_shared if whole[at] else 1)))
-        if whole[at]:
+        flagged = np.bitwise_count(flags[partners] & item["flags"])
+        shared, kept = counted + flagged, np.flatnonzero(ids[partners] != item["item"])
+        if item["whole"]:
+            kept = kept[shared[kept] >= min_shared]
             closeness = shared[kept].astype(float) ** 2 / members[partners[kept]]
             kept = kept[np.argsort(-closeness, kind="stable")[:k]]
-        columns = (item[at], ids[partners[kept]], item_members[at], members[partners[kept]], counted[kept], flagged[kept])
+        partners = partners[kept]
+        columns = (item["item"], ids[partners], item["members"], members[partners], counted[kept], flagged[kept])
         results.append(np.array(np.broadcast_arrays(*columns), dtype=np.int64))
     return pa.table(list(np.hstack(results)), _COUNT_COLUMNS)
 
 
+def _owned_items(owned: pa.ListArray) -> Iterator[tuple[dict, np.ndarray]]:
+    """Each item that the task owns, with the rows of its members' baskets."""
+    items, rows = owned.flatten(), pc.list_parent_indices(owned).to_numpy()
+    ids = items.field("item").to_numpy()
+    order = np.argsort(ids)
+    for group in np.split(order, np.flatnonzero(np.diff(ids[order])) + 1):
+        yield items[group[0]].as_py(), rows[group]
+
+
 ship_with_tasks(__name__)

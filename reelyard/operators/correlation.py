@@ -17,18 +17,20 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     A row with a null or NaN in any of the columns is left out of every pair. One pass computes them all.
     """
     positions = range(len(columns))
+    pairs = combinations_with_replacement(positions, 2)
     values = [as_column(name).cast("double") for name in columns]
     moments = complete_cases(df, columns).agg(
         F.count("*").alias("row_count"),
         *[(F.min(values[i]) < F.max(values[i])).alias(f"varies_{i}") for i in positions],
-        *[F.covar_pop(values[i], values[j]).alias(f"cov_{i}_{j}") for i, j in combinations_with_replacement(positions, 2)],
+        *[F.covar_pop(values[i], values[j]).alias(f"cov_{i}_{j}") for i, j in pairs],
     )
     matrix = moments.select(
         "row_count",
         F.array(*[F.when(F.col(f"varies_{i}"), F.col(f"cov_{i}_{i}")) for i in positions]).alias("variances"),
         F.array(*[F.array(*[f"cov_{min(i, j)}_{max(i, j)}" for j in positions]) for i in positions]).alias("rows"),
     )
-    cells = matrix.select("*", F.posexplode("rows").alias("i", "row")).select("*", F.posexplode("row").alias("j", "cov"))
+    cells = matrix.select("*", F.posexplode("rows").alias("i", "row"))
+    cells = cells.select("*", F.posexplode("row").alias("j", "cov"))
     names, variances, i, j = F.lit(list(columns)), F.col("variances"), F.col("i"), F.col("j")
     corr = _coefficient(F.col("cov"), variances[i], variances[j])
     return cells.select(names[i].alias("col_a"), names[j].alias("col_b"), corr.alias("corr"), "row_count")

@@ -1,13 +1,13 @@
 """Sizes, gaps and summary statistics of tables."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelyard.functions.columns import as_column, is_missing
+from reelyard.operators.combining import stack_labelled, with_all_labels
 from reelyard.operators.quantiles import discrete_quantile, rank_values
 
 # Approximate quartiles are off by at most one part in this many of the number of values.
@@ -16,16 +16,6 @@ QUANTILE_ACCURACY = 20_000
 _UNPROFILED_TYPES = (T.BooleanType, T.TimestampType, T.TimestampNTZType)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, matched by column name."""
-    return reduce(DataFrame.unionByName, frames)
-
-
-def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """The rows of all frames, led by a column that says which frame each came from."""
-    return union_all(df.select(F.lit(name).alias(label), "*") for name, df in frames.items())
-
-
 def table_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: its name as ``file_name``, ``row_count`` and ``column_count``."""
     sizes = {
@@ -75,12 +65,6 @@ def numeric_summary(df: DataFrame, columns: Sequence[str], exact: bool = False)
     return with_all_labels(summary, "column_name", columns, zero=["value_count"])
 
 
-def with_all_labels(df: DataFrame, column: str, labels: Sequence[str], zero: Sequence[str] = ()) -> DataFrame:
-    """Complete a report with a row for every label it lacks: 0 in the ``zero`` columns, null in the others."""
-    wanted = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(column))
-    return wanted.join(df, column, "left").withColumns({name: F.coalesce(name, F.lit(0)) for name in zero})
-
-
 def _count_per_column(df: DataFrame, tests: Mapping[str, Column], count_name: str) -> DataFrame:
     counts = [
         F.struct(F.lit(name).alias("column_name"), F.count_if(test).alias(count_name)) for name, test in tests.items()

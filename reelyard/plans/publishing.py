@@ -31,7 +31,9 @@ def recommend_from_lines(lines: DataFrame, output_dir: str, database: str = DEFA
     return recommend_from_files(store.spark, store.snapshot().properties[_RATING_FILES], output_dir, database)
 
 
-def recommend_from_files(spark: SparkSession, ratings_dir: str, output_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+def recommend_from_files(
+    spark: SparkSession, ratings_dir: str, output_dir: str, database: str = DEFAULT_DATABASE
+) -> DataFrame:
     """Register the files as the table ``ratings``, train on all of it, and publish every user's list."""
     ensure_database(spark, database)
     register_external_table(spark, "ratings", schemas.RATINGS, ratings_dir, multiline=False)

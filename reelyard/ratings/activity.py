@@ -68,4 +68,5 @@ def most_rated_movies(ratings: DataFrame, n: int = 20, tracked: int = TRACKED_VA
         estimates = dict(counts.orderBy(F.desc("count"), "movieid").take(n))
     ranked = sorted(estimates.items(), key=lambda entry: (-entry[1], entry[0]))
     rows = [(rank, movieid, estimate, total) for rank, (movieid, estimate) in enumerate(ranked, 1)]
-    return ratings.sparkSession.createDataFrame(rows, "rank int, movieid bigint, row_estimate bigint, total_rows bigint")
+    schema = "rank int, movieid bigint, row_estimate bigint, total_rows bigint"
+    return ratings.sparkSession.createDataFrame(rows, schema)

@@ -11,9 +11,9 @@ from reelyard.catalogue.entities import directors, movie_genres
 from reelyard.catalogue.reports import with_profit
 from reelyard.catalogue.statistics import MEASURES
 from reelyard.functions.epoch import utc_year
+from reelyard.operators.combining import with_all_labels
 from reelyard.operators.correlation import correlate_with_samples, pooled_moments, sample_moments
 from reelyard.operators.joins import lookup_join
-from reelyard.operators.profiling import with_all_labels
 from reelyard.operators.ranking import top_per_group
 from reelyard.ratings.selection import dated_ratings, usable_ratings
 from reelyard.sources.scratch import materialize
@@ -121,7 +121,8 @@ def rating_correlations(ratings: DataFrame, links: DataFrame, movies: DataFrame)
 
 
 def _count_and_mean() -> list[Column]:
-    return [F.sum("rating_count").alias("rating_count"), (F.sum("rating_sum") / F.sum("rating_count")).alias("mean_rating")]
+    count = F.sum("rating_count")
+    return [count.alias("rating_count"), (F.sum("rating_sum") / count).alias("mean_rating")]
 
 
 def _genres_by_movieid(links: DataFrame, movies: DataFrame) -> DataFrame:

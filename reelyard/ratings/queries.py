@@ -17,7 +17,8 @@ def raw_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title of every movie number that the cleaned catalogue can name."""
-    return audience.movie_titles(read_table(spark, data_dir, "links"), cleaned_movies(spark, data_dir, "id_ori", "title"))
+    movies = cleaned_movies(spark, data_dir, "id_ori", "title")
+    return audience.movie_titles(read_table(spark, data_dir, "links"), movies)
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:

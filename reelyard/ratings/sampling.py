@@ -20,7 +20,9 @@ def reconcile_sample(sample: DataFrame, ratings: DataFrame) -> DataFrame:
     votes = sample.select("userid", "movieid", vote().alias("sampled")).unionByName(
         histories.select("userid", "movieid", vote().alias("full")), allowMissingColumns=True
     )
-    current = votes.groupBy("userid", "movieid").agg(*[F.max(name)["rating"].alias(name) for name in ("sampled", "full")])
+    current = votes.groupBy("userid", "movieid").agg(
+        F.max("sampled")["rating"].alias("sampled"), F.max("full")["rating"].alias("full")
+    )
     sampled, full = F.col("sampled"), F.col("full")
     return current.groupBy("userid").agg(
         F.count_if(sampled == full).alias("same_count"),

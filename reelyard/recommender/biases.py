@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.operators.combining import stack_labelled
 from reelyard.operators.joins import Salting
-from reelyard.operators.profiling import stack_labelled
 from reelyard.operators.sizing import partitions_for
 from reelyard.ratings.selection import usable_ratings
 from reelyard.sources.scratch import materialize

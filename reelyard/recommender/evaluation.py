@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reelyard.concurrency import map_concurrently
 from reelyard.functions.epoch import utc_year
+from reelyard.operators.combining import stack_labelled, union_all, with_all_labels
 from reelyard.operators.joins import lookup_join
-from reelyard.operators.profiling import stack_labelled, union_all, with_all_labels
 from reelyard.ratings.selection import SIDES, dated_ratings, likes, totals_by_side
 from reelyard.recommender.lists import LIST_LENGTH, recommend_for_users
 from reelyard.recommender.model import AlsSettings, RatingModel, predict_ratings
@@ -15,7 +15,9 @@ from reelyard.recommender.training import fit_als
 from reelyard.sources.scratch import materialize, materialize_parts
 
 _COLD_START_STATUSES = ("scored", "new_user", "new_movie", "new_both")
-_BACKTEST_SCHEMA = "test_year int, train_rows bigint, test_rows bigint, scored_rows bigint, rmse double, mean_rmse double"
+_BACKTEST_SCHEMA = (
+    "test_year int, train_rows bigint, test_rows bigint, scored_rows bigint, rmse double, mean_rmse double"
+)
 
 
 def rmse(df: DataFrame, label: str = "rating", prediction: str = "prediction") -> DataFrame:
@@ -52,7 +54,8 @@ def errors_from_sums(sums: DataFrame) -> DataFrame:
 def held_out_error(model: RatingModel, test: DataFrame) -> DataFrame:
     """One row: ``train_rows``, ``test_rows``, ``scored_rows``, the model's ``rmse`` and that of its mean."""
     (train_rows,) = model.movies.agg(F.sum("rating_count")).first()
-    return errors_from_sums(error_sums(model, test)).select(F.lit(train_rows or 0).cast("bigint").alias("train_rows"), "*")
+    errors = errors_from_sums(error_sums(model, test))
+    return errors.select(F.lit(train_rows or 0).cast("bigint").alias("train_rows"), "*")
 
 
 def baseline_errors(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -113,7 +116,8 @@ def ranking_quality(model: RatingModel, train: DataFrame, test: DataFrame, k: in
 
     means = [F.count("*").alias("user_count")]
     for name in lists:
-        means += [F.avg(F.col(name) / k).alias(f"{name}_precision"), F.avg(F.col(name) / F.col("liked")).alias(f"{name}_recall")]
+        means.append(F.avg(F.col(name) / k).alias(f"{name}_precision"))
+        means.append(F.avg(F.col(name) / F.col("liked")).alias(f"{name}_recall"))
     return users.join(hits, "userid", "left").na.fill(0).agg(*means)
 
 

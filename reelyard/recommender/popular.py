@@ -1,6 +1,6 @@
 """Recommendations that need no model: what is popular, and what is liked by the same people."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.cooccurrence import top_cooccurring
@@ -19,11 +19,13 @@ def recommend_popular_unseen(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFr
     return first_unseen(liked, "like_count", ratings, k)
 
 
-def first_unseen(movies: DataFrame, weight: str, seen: DataFrame, k: int, chart_length: int = CHART_LENGTH) -> DataFrame:
+def first_unseen(
+    movies: DataFrame, weight: str, seen: DataFrame, k: int, chart_length: int = CHART_LENGTH
+) -> DataFrame:
     """For every ``userid`` in ``seen``: the ``k`` heaviest movies not paired with them, ties to the lower id.
 
-    Nearly everyone finds enough in a short chart of the heaviest movies, which is broadcast. For a user who
-    has seen too much of it, the answer lies within as many further places as they have seen movies.
+    Nearly everyone finds enough in a short chart of the heaviest movies, which is broadcast. Only the users
+    who have seen too much of it are matched against the full ranking, at a cost in proportion to their rows.
     """
     movies = materialize(movies.select("movieid", weight), "popularity")
     seen = seen.where(F.col("userid").isNotNull()).select("userid", "movieid")
@@ -40,8 +42,7 @@ def first_unseen(movies: DataFrame, weight: str, seen: DataFrame, k: int, chart_
     heavy_raters = users.where(~served).select("userid")
     if heavy_raters.isEmpty():
         return lists
-    ranking = with_running_total(movies, [], order, F.lit(1)).select("movieid", weight, F.col("running_total").alias("place"))
-    further = _first_unseen_in_full_ranking(materialize(ranking, "ranking"), materialize(heavy_raters, "raters"), seen, k)
+    further = _first_unseen_in_full_ranking(movies, order, materialize(heavy_raters, "raters"), seen, k)
     return lists.unionByName(further.select(lists.columns))
 
 
@@ -51,10 +52,15 @@ def similar_movies_by_likes(ratings: DataFrame, k: int = LIST_LENGTH, min_shared
     return partners.toDF("movieid", "rank", "similar_movieid", "shared_users", "similarity")
 
 
-def _first_unseen_in_full_ranking(ranking: DataFrame, users: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """A free place is among a user's first ``k`` only if it follows the start or a taken place that closely."""
+def _first_unseen_in_full_ranking(
+    movies: DataFrame, order: list[Column], users: DataFrame, seen: DataFrame, k: int
+) -> DataFrame:
+    """Rank all movies. Only the first ``k`` places of each gap between a user's taken places can be wanted."""
+    ranking = with_running_total(movies, [], order, F.lit(1)).withColumnRenamed("running_total", "place")
+    ranking = materialize(ranking.drop("group_total"), "ranking")
     seen = materialize(lookup_join(seen, users, "userid", "left_semi").distinct(), "seen")
-    taken = lookup_join(seen, ranking, "movieid").select("userid", "place").unionByName(users.withColumn("place", F.lit(0)))
+    taken = lookup_join(seen, ranking, "movieid").select("userid", "place")
+    taken = taken.unionByName(users.withColumn("place", F.lit(0)))
     gaps = taken.withColumn("place", F.col("place") + 1).subtract(taken)
     free = gaps.withColumn("place", F.explode(F.sequence("place", F.col("place") + k - 1))).subtract(taken)
     return lookup_join(materialize(top_per_group(free, ["userid"], ["place"], k), "places"), ranking, "place")

@@ -1,11 +1,12 @@
 """Ready-made recommender queries. Each takes a session and a data folder and returns its result."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.catalogue.queries import cleaned_movies
-from reelyard.operators.profiling import stack_labelled
+from reelyard.operators.combining import stack_labelled
 from reelyard.ratings.queries import movie_titles, raw_ratings
 from reelyard.ratings.selection import usable_ratings
 from reelyard.recommender import biases, content, evaluation, incremental, lists, popular, splitting, tuning
@@ -98,7 +99,8 @@ def recommend_for_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_unseen_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every user's ten best movies that have a title and are new to them."""
     ratings, titles = raw_ratings(spark, data_dir), movie_titles(spark, data_dir)
-    return _publish_lists(fit_als(ratings), lists.USER_LISTS, lambda model: lists.recommend_unseen_titles(model, ratings, titles))
+    unseen_titles = partial(lists.recommend_unseen_titles, ratings=ratings, titles=titles)
+    return _publish_lists(fit_als(ratings), lists.USER_LISTS, unseen_titles)
 
 
 def recommend_popular_unseen(spark: SparkSession, data_dir: str) -> DataFrame:

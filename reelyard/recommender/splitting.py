@@ -43,6 +43,8 @@ def split_ratings(
     return materialize_parts(with_split(ratings, weights, seed, keys), "split", list(weights), "split")
 
 
-def hold_out(ratings: DataFrame, weights: Mapping[str, float] = TRAIN_AND_TEST, seed: int = DEFAULT_SEED) -> list[DataFrame]:
+def hold_out(
+    ratings: DataFrame, weights: Mapping[str, float] = TRAIN_AND_TEST, seed: int = DEFAULT_SEED
+) -> list[DataFrame]:
     """The usable ratings split by user and movie, so that a repeated vote cannot leak into another part."""
     return split_ratings(usable_ratings(ratings), weights, seed, PAIR)

@@ -41,4 +41,5 @@ def tune_als(fit: DataFrame, validate: DataFrame, candidates: Sequence[AlsSettin
         (index + 1, settings.rank, float(settings.reg), matrix.rating_count, *errors[index], index == best)
         for index, settings in enumerate(candidates)
     ]
-    return TuningResult(spark.createDataFrame(rows, _REPORT_SCHEMA), fit_als(fit.unionByName(validate), candidates[best]))
+    model = fit_als(fit.unionByName(validate), candidates[best])
+    return TuningResult(spark.createDataFrame(rows, _REPORT_SCHEMA), model)

@@ -28,6 +28,7 @@ from reelyard.sources.filesystem import SharedPath
 from reelyard.sources.scratch import scratch_folder
 
 MAX_LAYERS = 5
+MAX_APPENDED_FOLDERS = 32
 
 
 @dataclass
@@ -111,6 +112,8 @@ class Draft(Snapshot):
         table = self._admit_columns(name, rows)
         path = self._write_folder(name, rows)
         table.layers[-1].rows.append(path)
+        if len(table.layers[-1].rows) > MAX_APPENDED_FOLDERS:
+            self._merge_small_folders(name)
         return self._scan(table, [path])
 
     def replace(self, name: str, rows: DataFrame, key: Sequence[str], of: DataFrame | None = None) -> DataFrame:
@@ -132,20 +135,25 @@ class Draft(Snapshot):
             self._merge_layers(name)
         return self._scan(table, [path])
 
+    def _merge_small_folders(self, name: str) -> None:
+        """Keep the number of folders bounded: rewrite the smaller half of the appended ones as one."""
+        table = self._tables[name]
+        by_size, half = sorted(table.layers[-1].rows, key=self._size), MAX_APPENDED_FOLDERS // 2
+        table.layers[-1].rows = [*by_size[half:], self._write_folder(name, self._scan(table, by_size[:half]))]
+
     def _merge_layers(self, name: str) -> None:
         """Keep reads simple: merge the changes, and rewrite the base only once they have outgrown it."""
         table = self._tables[name]
         base, *changes = table.layers
-        if self._size(changes) >= self._size([base]):
+        if self._size(*(path for layer in changes for path in layer.rows)) >= self._size(*base.rows):
             table.layers = [_Layer([self._write_folder(name, self.read(name))])]
         else:
             rows = self._write_folder(name, self._current_rows(table, changes))
             keys = self._write_folder(name, self._replaced_keys(table, changes).distinct())
             table.layers = [base, _Layer([rows], keys)]
 
-    def _size(self, layers: Sequence[_Layer]) -> int:
-        paths = [f"{self.folder}/{path}" for layer in layers for path in layer.rows]
-        return sum(SharedPath(self.spark, path).size() for path in paths)
+    def _size(self, *paths: str) -> int:
+        return sum(SharedPath(self.spark, f"{self.folder}/{path}").size() for path in paths)
 
     def _admit_columns(self, name: str, rows: DataFrame) -> _Table:
         """Extend the table by the columns it lacks; earlier rows read null there."""

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelyard.catalogue.cleaning import BLOCKED_IDS, UNKNOWN_ENTRIES, screen_movies
 from reelyard.catalogue.reports import genre_counts
 from reelyard.catalogue.updates import UPDATE_ORDER
-from reelyard.operators.profiling import union_all
+from reelyard.operators.combining import union_all
 from reelyard.operators.rows import exclude_ids, fill_empty_lists
 from reelyard.sources.store import Draft, TableStore
 from reelyard.streaming.runner import stream_into_store

@@ -9,9 +9,13 @@ from reelyard.ratings.selection import is_usable, rejection_reason
 from reelyard.sources import schemas
 from reelyard.sources.csv_files import read_options
 from reelyard.sources.csv_records import delivered_file_name
+from reelyard.sources.scratch import materialize
 from reelyard.sources.store import Draft, TableStore
-from reelyard.streaming.runner import start, stream_into_files, stream_into_store
+from reelyard.streaming.runner import resumable_writer, stream_into_store
 from reelyard.warehouse.all_info import ALL_INFO, join_all_info
+from reelyard.warehouse.deliveries import QUARANTINE
+
+CLEAN_RATINGS = "clean_ratings"
 
 
 def watch_rating_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -23,7 +27,7 @@ def watch_rating_files(spark: SparkSession, folder: str, files_per_batch: int =
 
 def load_into_table(stream: DataFrame, table: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Append the stream to a catalog table, which is created if absent."""
-    return start(stream, lambda writer: writer.toTable(table, "parquet"), checkpoint, interval)
+    return resumable_writer(stream, checkpoint, interval).toTable(table, "parquet")
 
 
 def totals_per_file(loaded: DataFrame) -> DataFrame:
@@ -36,14 +40,25 @@ def totals_per_file(loaded: DataFrame) -> DataFrame:
     )
 
 
-def validate_ratings(ratings: DataFrame, clean_dir: str, quarantine_dir: str, interval: str | None = None) -> list[StreamingQuery]:
-    """Keep each valid vote once, however late it is sent again, and every invalid row with its ``reason``."""
-    judged = ratings.withColumn("reason", rejection_reason())
-    valid = F.col("reason").isNull()
-    return [
-        stream_into_files(judged.where(valid).drop("reason").dropDuplicates(schemas.RATINGS.names), clean_dir, interval),
-        stream_into_files(judged.where(~valid), quarantine_dir, interval),
-    ]
+def validate_ratings(ratings: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
+    """Keep each valid vote once in ``clean_ratings``, and every invalid row with its reason in ``quarantine``.
+
+    A vote may be sent again after any time, so Spark's own deduplication would have to hold a second copy of
+    the whole table as state. Instead a batch is checked against the stored votes of the period that it spans,
+    and Parquet's statistics let the scan skip all others.
+    """
+
+    def sort_out(draft: Draft, batch: DataFrame) -> None:
+        judged, valid = batch.withColumn("reason", rejection_reason()), F.col("reason").isNull()
+        draft.append(QUARANTINE, judged.where(~valid))
+        votes = judged.where(valid).select(schemas.RATINGS.names)
+        fresh = votes.distinct()
+        if CLEAN_RATINGS in draft:
+            period = F.col("timestamp").between(*votes.agg(F.min("timestamp"), F.max("timestamp")).first())
+            fresh = materialize(fresh, "votes").join(draft.read(CLEAN_RATINGS).where(period), votes.columns, "anti")
+        draft.append(CLEAN_RATINGS, fresh)
+
+    return stream_into_store(ratings, store, sort_out, interval)
 
 
 def extend_all_info(

@@ -32,10 +32,9 @@ def stream_load_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the ratings into a clean table and a quarantine, and return the clean table."""
-    ratings, folder = raw_ratings(spark, data_dir), scratch_folder(spark, "validation")
-    for query in ingest.validate_ratings(replay_as_stream(ratings), f"{folder}/clean", f"{folder}/quarantine"):
-        query.awaitTermination()
-    return spark.read.schema(ratings.schema).parquet(f"{folder}/clean")
+    store = scratch_store(spark, "validation")
+    ingest.validate_ratings(replay_as_stream(raw_ratings(spark, data_dir)), store).awaitTermination()
+    return store.read(ingest.CLEAN_RATINGS)
 
 
 def stream_all_info(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,9 @@ def track_latest_ratings(ratings: DataFrame, store: TableStore, interval: str |
     return stream_into_store(changes, store, lambda draft, batch: draft.replace(LATEST_RATINGS, batch, pair), interval)
 
 
-def track_weekly_top_movies(ratings: DataFrame, store: TableStore, n: int = 10, interval: str | None = None) -> StreamingQuery:
+def track_weekly_top_movies(
+    ratings: DataFrame, store: TableStore, n: int = 10, interval: str | None = None
+) -> StreamingQuery:
     """Keep a leaderboard of the most-rated movies of every UTC week. A late row corrects its own week.
 
     Counts only grow, so a week's new leaders are among its old ones and the best of the movies that changed.

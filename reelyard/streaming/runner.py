@@ -1,9 +1,10 @@
 """Feeding and starting streams."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelyard.sources.scratch import scratch_folder, scratch_scope
@@ -24,30 +25,14 @@ def replay_as_stream(table: DataFrame, batches: int = 3) -> DataFrame:
     folder = f"{scratch_folder(spark, 'replay')}/rows"
     table.write.option("maxRecordsPerFile", math.ceil(table.count() / (batches * _FILES_PER_BATCH))).parquet(folder)
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches))
+    return reader.parquet(folder)
 
 
-def start(stream: DataFrame, configure: Callable[[DataStreamWriter], StreamingQuery], checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Start a stream with a writer that ``configure`` completes.
-
-    No job here drops late rows, so state is never evicted. Unless the session has chosen otherwise, it is
-    therefore kept in RocksDB on disk instead of on the executors' heaps.
-    """
-    conf = stream.sparkSession.conf
-    defaults = {key: value for key, value in _STATE_ON_DISK.items() if conf.get(key, None) is None}
+def resumable_writer(stream: DataFrame, checkpoint: str, interval: str | None = None) -> DataStreamWriter:
+    """A writer that saves its progress, and either runs at an interval or stops when it has caught up."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    try:
-        for key, value in defaults.items():
-            conf.set(key, value)
-        return configure(stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger))
-    finally:
-        for key in defaults:
-            conf.unset(key)
-
-
-def stream_into_files(stream: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append the stream to a Parquet table."""
-    return start(stream, lambda writer: writer.start(folder, "parquet"), f"{folder}/_checkpoint", interval)
+    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
 def stream_into_store(
@@ -67,7 +52,22 @@ def stream_into_store(
             apply(draft, batch)
             draft.properties["batch_id"] = batch_id
 
-    def configure(writer: DataStreamWriter) -> StreamingQuery:
+    with _state_on_disk(stream.sparkSession):
+        writer = resumable_writer(stream, f"{store.folder}/_checkpoint", interval)
         return writer.outputMode("update").foreachBatch(publish).start()
 
-    return start(stream, configure, f"{store.folder}/_checkpoint", interval)
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Make streams started in the block keep their state in RocksDB, unless the session has chosen otherwise.
+
+    No job here drops late rows, so state is never evicted and would outgrow the executors' heaps.
+    """
+    defaults = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    for key, value in defaults.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in defaults:
+            spark.conf.unset(key)

@@ -34,7 +34,9 @@ RATING_COLUMNS = ("rating", "timestamp")
 CREDIT_COLUMNS = ("casts", "crew")
 
 
-def join_all_info(metadata: DataFrame, ratings: DataFrame, credits: DataFrame, links: DataFrame | None = None) -> DataFrame:
+def join_all_info(
+    metadata: DataFrame, ratings: DataFrame, credits: DataFrame, links: DataFrame | None = None
+) -> DataFrame:
     """One row per combination of a rating, a catalogue row and a credits row of the same movie.
 
     Nothing is cleaned: repeated ids multiply rows and unmatched ratings vanish. A rating's ``movieid`` is

@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from reelyard.concurrency import map_concurrently
 from reelyard.functions.text_values import to_declared_type
-from reelyard.operators.profiling import null_counts, stack_labelled, union_all
+from reelyard.operators.combining import stack_labelled, union_all
+from reelyard.operators.profiling import null_counts
 from reelyard.sources import schemas
 from reelyard.sources.catalog import register_external_table
 from reelyard.sources.csv_records import assemble_records, split_fields

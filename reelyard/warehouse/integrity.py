@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.profiling import union_all
+from reelyard.operators.combining import union_all
 from reelyard.sources.tables import TABLE_OF_DATASET
 
 # Each child column, as (dataset, column), and the parent column it points to.

@@ -19,7 +19,8 @@ from reelyard.warehouse import all_info, deliveries, integrity
 
 def delivered_folders(spark: SparkSession, data_dir: str, *datasets: str) -> dict[str, str]:
     """Restore the delivered files of some datasets, and return the folder of each."""
-    return restore_files(read_table(spark, data_dir, "csv_lines"), f"{scratch_folder(spark, 'delivery')}/files", datasets)
+    folder = f"{scratch_folder(spark, 'delivery')}/files"
+    return restore_files(read_table(spark, data_dir, "csv_lines"), folder, datasets)
 
 
 def all_info_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -32,6 +33,11 @@ def read_metadata_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, delivered_folders(spark, data_dir, "metadata")["metadata"], schemas.METADATA)
 
 
+def read_credits_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered credits files, named by their header and typed by Spark's inference."""
+    return read_csv(spark, delivered_folders(spark, data_dir, "credits")["credits"])
+
+
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and types that the delivered files turn out to have."""
     return deliveries.infer_schemas(read_table(spark, data_dir, "csv_lines"))

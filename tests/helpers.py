@@ -81,7 +81,7 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
     actual = df.toArrow()
-    assert [(c.name, c.type) for c in actual.schema] == [(c.name, c.type) for c in expected.schema], (actual.schema, expected.schema)
+    assert [(c.name, c.type) for c in actual.schema] == [(c.name, c.type) for c in expected.schema]
     assert_same_rows(*[zip(*result.to_pydict().values()) for result in (actual, expected)])
 
 

@@ -83,7 +83,8 @@ UPDATES = [
 ]
 
 FILES = {
-    ("ratings", "odd name+%20.csv"): ["USERID,b,c,d", "+5,-6, 1e0 ,7", " 5,6.0,NaN,9223372036854775808", "", "1", "1,2,3,4,5"],
+    ("ratings", "odd name+%20.csv"): ["USERID,b,c,d", "+5,-6, 1e0 ,7", " 5,6.0,NaN,9223372036854775808"],
+    ("ratings", "ragged.csv"): ["userId,movieId,rating,timestamp", "", "1", "1,2,3,4,5"],
     ("ratings", "only_header.csv"): ["userId,movieId,rating,timestamp"],
     ("keywords", "z.csv"): ["ID,KEYWORDS,EXTRA", '1,"a', "", '""b"",', 'c"', '2,""', "#3,x", "\\N,\\N", '"4","\\"'],
     ("other", "a.csv"): ["Flag,Day,Blank", "TRUE,2020-02-29,", "false,,"],

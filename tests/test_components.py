@@ -14,13 +14,13 @@ def lowest_reachable(edges):
     return [(node, root) for node, root in lowest.items() if node != root]
 
 
-@pytest.mark.parametrize("edges_per_contraction", [1, 10**6])
-def test_chains_hubs_and_random_graphs(spark, edges_per_contraction):
+@pytest.mark.parametrize("edges_per_portion", [1, 10**6])
+def test_chains_hubs_and_random_graphs(spark, edges_per_portion):
     rng = random.Random(1)
     chain = rng.sample(range(-(2**40), 2**40), 120)
     edges = [*zip(chain, chain[1:]), *[(1050, leaf) for leaf in range(1000, 1100)], (5000, 5000)]
     edges += [(rng.randrange(300), rng.randrange(300)) for _ in range(160)]
-    components = connected_components(table(spark, "a bigint, b bigint", edges), edges_per_contraction)
+    components = connected_components(table(spark, "a bigint, b bigint", edges), edges_per_portion)
     assert_same_rows(components, lowest_reachable(edges))
 
 
@@ -31,4 +31,5 @@ def test_clusters_follow_chains_of_keys_and_ignore_null_keys(spark):
 
 
 def test_clusters_without_any_link(spark):
-    assert_same_rows(cluster_by_shared_keys(table(spark, "id bigint, key string", [(1, "a")]), "id", "key"), [(1, 1, 1)])
+    clusters = cluster_by_shared_keys(table(spark, "id bigint, key string", [(1, "a")]), "id", "key")
+    assert_same_rows(clusters, [(1, 1, 1)])

@@ -11,6 +11,7 @@ from reelyard.operators.cooccurrence import top_cooccurring
 from tests.helpers import assert_same_rows, rows, table
 
 SCHEMA = "member bigint, item bigint"
+TIGHT = {"entries_per_task": 150, "entries_per_basket": 8}
 
 
 def brute_force(memberships, k, min_shared):
@@ -19,14 +20,14 @@ def brute_force(memberships, k, min_shared):
         members[item].add(member)
     for item, own in members.items():
         shared = {other: len(own & theirs) for other, theirs in members.items() if other != item}
-        partners = sorted((-Fraction(n * n, len(members[other])), other) for other, n in shared.items() if n >= min_shared)
-        for rank, (_, other) in enumerate(partners[:k], 1):
+        partners = [(-Fraction(n * n, len(members[other])), other) for other, n in shared.items() if n >= min_shared]
+        for rank, (_, other) in enumerate(sorted(partners)[:k], 1):
             yield item, rank, other, shared[other], shared[other] / math.sqrt(len(own) * len(members[other]))
 
 
 @pytest.mark.parametrize(
     "min_shared, limits",
-    [(3, {}), (3, {"entries_per_task": 150, "entries_per_basket": 8}), (1, {"entries_per_task": 150, "entries_per_basket": 8})],
+    [(3, {}), (3, TIGHT), (1, TIGHT)],
     ids=["in one piece", "split items and flagged members", "split items"],
 )
 def test_partners_with_a_hot_item_and_members_of_everything(spark, min_shared, limits):

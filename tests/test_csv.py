@@ -18,13 +18,14 @@ from tests.helpers import NAN, assert_same_rows, rows, settings, table
 
 LINES = "line_id bigint, dataset string, file_name string, line string"
 ID_AND_TEXT = T.StructType().add("id", T.LongType()).add("text", T.StringType())
-AWKWARD = [None, "", " ", " a ", "NULL", "NaN", "\\N", '"', '""', '",', "\\", '\\"', ",", "\t", "\n", "a\r\nb", "#", "é" * 70_000]
+AWKWARD = [None, "", " ", " a ", "NULL", "NaN", "\\N", '"', '""', '",', "\\", '\\"']
+AWKWARD += [",", "\t", "\n", "a\r\nb", "#", "é" * 70_000]
 
 
 def random_file(seed, records):
     """The fields of some records, and the text of a CSV file that holds them."""
-    rng = random.Random(seed)
-    fields = [[str(n), "".join(rng.choices(["a", "é", ",", '"', "\n", "\\", " "], k=rng.randrange(1, 9)))] for n in range(records)]
+    rng, characters = random.Random(seed), 'aé,"\n\\ '
+    fields = [[str(n), "".join(rng.choices(characters, k=rng.randrange(1, 9)))] for n in range(records)]
     text = io.StringIO()
     csv.writer(text, lineterminator="\n").writerows([["id", "text"], [], *fields])
     return fields, text.getvalue()

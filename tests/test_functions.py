@@ -58,7 +58,8 @@ def test_fields_must_fit_their_declared_type(spark, data_type, cases):
 def test_only_whole_lists_of_objects_are_readable(spark):
     readable = {"[{'name': 'a'}, {}]": ["a", None], " [ ] ": [], "[{'name': None}]": [None], "[{'name': 1}]": ["1"]}
     unreadable = ["[{'name': 'a'}, {'na", "[{'name': 'a'}", "{'name': 'a'}", "[{}] x", "[{}]}", "[None]", "[{}, 5]"]
-    check(spark, nested_text.entry_names("x"), readable | dict.fromkeys([*unreadable, "4.3", "False", "None", "", None]))
+    unreadable += ["4.3", "False", "None", "", None]
+    check(spark, nested_text.entry_names("x"), readable | dict.fromkeys(unreadable))
 
 
 def test_names_survive_being_written_as_python_literals(spark):
@@ -71,7 +72,8 @@ def test_names_survive_being_written_as_python_literals(spark):
 
 
 def test_objects_give_the_first_value_of_a_repeated_key(spark):
-    cases = {"{'k': 1, 'k': 2}": "1", "{'k': None, 'k': 2}": None, "{'K': 1}": None, "[{'k': 1}]": None, "{'k': 1} x": None}
+    cases = {"{'k': 1, 'k': 2}": "1", "{'k': None, 'k': 2}": None}
+    cases |= dict.fromkeys(["{'K': 1}", "[{'k': 1}]", "{'k': 1} x"])
     check(spark, nested_text.parse_object("x")["k"], cases)
 
 
@@ -84,7 +86,8 @@ def test_calendar_fields_are_utc_and_null_out_of_range(spark, either_ansi_mode):
     months = {0: "1970-01", 1_483_228_799: "2016-12", 1_483_228_800: "2017-01", 253_402_300_799: "9999-12"}
     out_of_range = dict.fromkeys([-1, 253_402_300_800, 2**63 - 1, None])
     check(spark, epoch.month_label(epoch.utc_day("x")), months | out_of_range, "bigint")
-    check(spark, epoch.utc_week_start("x"), {1_483_315_199: date(2016, 12, 26), 1_483_315_200: date(2017, 1, 2)}, "bigint")
+    mondays = {1_483_315_199: date(2016, 12, 26), 1_483_315_200: date(2017, 1, 2)}
+    check(spark, epoch.utc_week_start("x"), mondays, "bigint")
 
 
 def test_hash_shares_agree_with_comparing_hex_digests(spark):

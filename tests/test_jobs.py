@@ -96,7 +96,8 @@ def test_publishing_resumes_after_each_stage_without_repeating_it(spark, small_d
 
     assert_best_lists(published.drop("user_ratings"), vectors_of(model.users), vectors_of(model.movies))
     with duckdb_over(small_data) as connection:
-        usable = connection.sql(load_sql("delivered_ratings")).filter("userid + movieid IS NOT NULL AND isfinite(rating)")
+        delivered = connection.sql(load_sql("delivered_ratings"))
+        usable = delivered.filter("userid + movieid IS NOT NULL AND isfinite(rating)")
         counts = usable.aggregate("userid, count(*)").fetchall()
     assert_same_rows(published.select("userid", "user_ratings").distinct(), counts)
 

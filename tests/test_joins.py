@@ -36,7 +36,7 @@ def test_large_lookups_share_one_shuffle_of_the_facts(facts, lookup, as_if_large
 
 def test_no_task_gets_a_hot_key_or_all_null_keys(facts, lookup, as_if_large):
     joined = lookup_join(facts, lookup.where("label != 'b'"), "key", "left")
-    assert max(Counter(rows(joined.select(F.spark_partition_id(), "label").drop("label"))).values()) < 6000 / 4
+    assert max(Counter(rows(joined.select(F.spark_partition_id()))).values()) < 6000 / 4
 
 
 def test_even_keys_are_not_salted(spark):

@@ -70,5 +70,5 @@ def test_key_discovery_refuses_too_many_keys(spark):
 
 
 def test_exploding_parsed_text_parses_it_once(spark):
-    parsed = nested.parse_json_array(spark.range(3).select("id", F.col("id").cast("string").alias("t")), "t", ["name"], "e")
+    parsed = nested.parse_json_array(spark.range(3).selectExpr("id", "string(id) AS t"), "t", ["name"], "e")
     assert physical_plan(nested.explode_entities(parsed, "e", ["id"])).count("from_json") == 1

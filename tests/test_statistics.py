@@ -29,7 +29,8 @@ def test_quantiles_of_uneven_groups(spark, either_size):
     groups = {"hot": rng.normal(size=3000).round(2), "pair": np.array([1.0, 2.0]), None: np.array([5.0])}
     df = table(spark, "g string, x double", [(g, x) for g, values in groups.items() for x in [*values, None]])
     quantiles = rank_values(df, ["g"], "x").groupBy("g").agg(discrete_quantile(0.25), interpolated_quantile(0.5))
-    assert_same_rows(quantiles, [(g, np.quantile(v, 0.25, method="inverted_cdf"), np.median(v)) for g, v in groups.items()])
+    expected = [(g, np.quantile(v, 0.25, method="inverted_cdf"), np.median(v)) for g, v in groups.items()]
+    assert_same_rows(quantiles, expected)
 
 
 @pytest.mark.parametrize("exact", [True, False])

@@ -100,6 +100,15 @@ def test_many_changes_equal_applying_them_to_a_list(spark, store, base_rows):
     assert (base[0] in store.snapshot().folders("t")) == (base_rows > 3)
 
 
+def test_many_appends_keep_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr("reelyard.sources.store.MAX_APPENDED_FOLDERS", 4)
+    with store.commit() as draft:
+        for number in range(7):
+            draft.append("t", spark.range(number, numPartitions=1))
+    assert len(store.snapshot().folders("t")) <= 4
+    assert_same_rows(store.read("t"), [(value,) for number in range(7) for value in range(number)])
+
+
 def test_columns_can_be_added_but_not_retyped(spark, store):
     store.write("t", table(spark, PAIRS, [(1, "a")]))
     with store.commit() as draft:

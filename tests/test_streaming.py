@@ -86,7 +86,8 @@ def test_each_rating_file_is_loaded_once(spark, tmp_path):
     landing.mkdir()
     with scratch_database(spark) as database:
         # Made-up files with broken lines.
-        for name, text in [("a b.csv", "h\n1,2,3.5,4\n\n1,x,NaN\n"), ("c.csv", "h\n"), ("d.csv", "h\n1,2,4f,9,extra\n")]:
+        files = {"a b.csv": "h\n1,2,3.5,4\n\n1,x,NaN\n", "c.csv": "h\n", "d.csv": "h\n1,2,4f,9,extra\n"}
+        for name, text in files.items():
             (landing / name).write_text(text)
             arriving = ingest.watch_rating_files(spark, str(landing))
             ingest.load_into_table(arriving, f"{database}.ratings", str(tmp_path / "progress")).awaitTermination()
@@ -94,16 +95,17 @@ def test_each_rating_file_is_loaded_once(spark, tmp_path):
     assert_same_rows(totals, [("a b.csv", 2, 1, 3.5, 4), ("d.csv", 1, 0, 0.0, 9)])
 
 
-def test_validation_drops_resent_rows_after_a_restart(spark, inbox, tmp_path):
-    clean, quarantine = str(tmp_path / "clean"), str(tmp_path / "quarantine")
-    old, new, off_scale = (1, 1, 3.0, 0), (1, 1, 3.0, 10**10), (1, 1, 3.75, 5)
-    for values in ([old, old, new, off_scale], [old, off_scale, (None, 1, NAN, 5), (1, 1, 3.0, None)]):
-        inbox.deliver(values)
-        for query in ingest.validate_ratings(inbox.stream(), clean, quarantine):
-            query.awaitTermination()
-    assert_same_rows(spark.read.parquet(clean), [old, new])
+def test_validation_drops_resent_rows_however_late(inbox, store):
+    def start():
+        return ingest.validate_ratings(inbox.stream(), store)
+
+    old, new, late, off_scale = (1, 1, 3.0, 0), (1, 1, 3.0, 10**10), (1, 1, 3.5, 0), (1, 1, 3.75, 5)
+    deliver_with_crashes(inbox, start, [old, old, new, off_scale], [old, late, late, off_scale])
+    inbox.deliver([(None, 1, NAN, 5), (1, 1, 3.0, None)])
+    start().awaitTermination()
+    assert_same_rows(store.read(ingest.CLEAN_RATINGS), [old, new, late])
     reasons = ["rating_off_scale", "rating_off_scale", "missing_userid", "missing_timestamp"]
-    assert_same_rows(spark.read.parquet(quarantine).select("reason"), zip(reasons))
+    assert_same_rows(store.read(ingest.QUARANTINE).select("reason"), zip(reasons))
 
 
 def test_late_votes_never_displace_newer_ones(inbox, store):
@@ -153,7 +155,9 @@ def test_monthly_errors_add_up_across_batches(spark, inbox, store):
     factors = table(spark, FACTOR_SCHEMA, [(1, [2.0], 1)])
     model = RatingModel(factors, factors, AlsSettings(rank=1), 3.0)
     first, second = [(1, 1, 5.0, 0), (2, 1, 5.0, 31 * DAY)], [(1, 1, 3.0, 5), (1, 2, 1.0, 5), (1, 1, 1.0, None)]
-    deliver_with_crashes(inbox, lambda: model_upkeep.track_prediction_error(inbox.stream(), model, store), first, second)
+    deliver_with_crashes(
+        inbox, lambda: model_upkeep.track_prediction_error(inbox.stream(), model, store), first, second
+    )
     expected = [("1970-01", 3, 2, 1.0, 2**0.5), ("1970-02", 1, 0, None, None)]
     assert_same_rows(model_upkeep.monthly_prediction_error(store), expected)
 
