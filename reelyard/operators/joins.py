@@ -58,8 +58,10 @@ class Salting:
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways() - 1))) if self.ways else lookup
 
     def _ways(self) -> Column:
-        entries = ", ".join(f"{value}L, {ways}" for value, ways in self.ways.items())
-        return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), _fingerprint(self.key)), F.lit(1))
+        """A map literal is searched entry by entry, so a set lookup first spares the ordinary rows."""
+        entries = ", ".join(f"{value}L, {count}" for value, count in self.ways.items())
+        value = _fingerprint(self.key)
+        return F.when(value.isin(*self.ways), F.expr(f"map({entries})")[value]).otherwise(1)
 
 
 def lookup_join(

@@ -5,7 +5,7 @@ Working on lines avoids both. A line break is inside a quoted field exactly when
 precedes it in its file, and that count is a running total that many tasks can share.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,14 +17,14 @@ from reelyard.sources.scratch import materialize
 
 LINES_PER_CHUNK = 16_384
 MAX_LINES_PER_RECORD = 100_000
-BYTES_PER_PIECE = 32 * 2**20
+BYTES_PER_PIECE = 16 * 2**20
 
 _FILE = ["dataset", "file_name"]
 _FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"(?=,)|[^,]*+),'
 
 
 def read_lines(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
-    """The lines of the files in each dataset's folder. Large files are read by many tasks."""
+    """The lines of the files in each dataset's folder, whatever ends them. Many tasks share a large file."""
     scans = [
         spark.read.text(location, recursiveFileLookup=True).select(
             F.lit(dataset).alias("dataset"),
@@ -47,13 +47,11 @@ def assemble_records(
 ) -> DataFrame:
     """Join the lines of each record, and drop empty lines outside quotes.
 
-    Gives ``dataset``, ``file_name``, the ``line_id`` of the first line, the raw ``record``, ``is_header``,
-    and ``offset``, about where in the file the record starts. Only chunks of lines that a multi-line record
-    touches are sorted. A quote still open after ``max_lines`` lines is taken for a stray one: those lines
-    stay separate records instead of piling up in one task.
+    Gives ``dataset``, ``file_name``, the ``line_id`` of the first line, ``is_header`` and the raw ``record``.
+    Only chunks of lines that a multi-line record touches are sorted. A quote still open after ``max_lines``
+    lines is taken for a stray one: those lines stay separate records instead of piling up in one task.
     """
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    lines = lines.withColumns({"chunk": F.expr(f"line_id div {lines_per_chunk}"), "toggle": quotes % 2})
+    lines = _in_chunks(lines, lines_per_chunk)
     placed = lines.join(materialize(_describe_chunks(lines, max_lines), "chunks"), [*_FILE, "chunk"])
 
     simple = placed.where("simple").withColumnRenamed("line", "record")
@@ -66,11 +64,10 @@ def assemble_records(
         .groupBy(*_FILE, "header_id", F.expr("toggles div 2").alias("span"), F.when(alone, F.col("line_id")))
         .agg(
             F.min("line_id").alias("line_id"),
-            F.min("offset").alias("offset"),
             F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"], "\n").alias("record"),
         )
     )
-    columns = [*_FILE, "line_id", "offset", (F.col("line_id") == F.col("header_id")).alias("is_header"), "record"]
+    columns = [*_FILE, "line_id", (F.col("line_id") == F.col("header_id")).alias("is_header"), "record"]
     records = simple.select(columns).unionByName(joined.select(columns))
     return records.where(F.col("is_header") | (F.col("record") != ""))
 
@@ -83,27 +80,25 @@ def split_fields(record: ColumnOrName) -> Column:
 
 
 def restore_files(
-    lines: DataFrame, folder: str, datasets: Iterable[str], bytes_per_piece: int = BYTES_PER_PIECE
+    lines: DataFrame, folder: str, datasets: Sequence[str], bytes_per_piece: int = BYTES_PER_PIECE
 ) -> dict[str, str]:
     """Write the files of the datasets into a new folder, and return each dataset's own folder.
 
-    A large file is cut between records into pieces that each repeat its header, so that writing and
+    A large file is cut between records into pieces that each repeat its header line, so that writing and
     reading it are both parallel. :func:`delivered_file_name` recovers the original name.
     """
-    datasets = list(datasets)
-    records = assemble_records(lines.where(F.col("dataset").isin(datasets)))
-    records = records.withColumn("piece", F.expr(f"offset div {bytes_per_piece}"))
-    header = F.when(F.col("is_header"), F.struct("line_id", "record"))
-    repeated_headers = (
-        records.groupBy(_FILE)
-        .agg(F.max(header).alias("header"), F.max("piece").alias("last_piece"))
-        .where(F.col("last_piece") > 0)
-        .select(*_FILE, F.explode(F.sequence(F.lit(1), "last_piece")).alias("piece"), "header.*")
+    lines = _in_chunks(lines.where(F.col("dataset").isin(*datasets)), LINES_PER_CHUNK)
+    starts_record = F.col("simple") | (F.col("toggles_before") % 2 == 0)
+    piece = F.max(F.when(starts_record, F.expr(f"offset div {bytes_per_piece}")))
+    in_file = Window.partitionBy(_FILE)
+    chunks = _describe_chunks(lines, MAX_LINES_PER_RECORD).withColumns(
+        {"own_piece": piece.over(in_file.orderBy("chunk")), "last_piece": piece.over(in_file)}
     )
+    through = F.when(F.col("line_id") == F.col("header_id"), F.col("last_piece")).otherwise(F.col("own_piece"))
     pieces = [*_FILE, "piece"]
     (
-        records.select(*pieces, "line_id", "record")
-        .unionByName(repeated_headers)
+        lines.join(chunks, [*_FILE, "chunk"])
+        .select(*_FILE, F.explode(F.sequence("own_piece", through)).alias("piece"), "line_id", "line")
         .repartition(*pieces)
         .sortWithinPartitions(*pieces, "line_id")
         .drop("line_id")
@@ -122,6 +117,12 @@ def delivered_file_name() -> Column:
     return _decoded(F.coalesce(F.nullif(restored, F.lit("")), F.col("_metadata.file_name")))
 
 
+def _in_chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
+    """Add the line's ``chunk``, and ``toggle``: 1 if it leaves a quote open or closes one, else 0."""
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    return lines.withColumns({"chunk": F.expr(f"line_id div {lines_per_chunk}"), "toggle": quotes % 2})
+
+
 def _describe_chunks(lines: DataFrame, max_lines: int) -> DataFrame:
     """Per chunk: what precedes it in its file, and whether each of its lines is a record of its own."""
     in_file = Window.partitionBy(_FILE).orderBy("chunk")
