@@ -110,7 +110,8 @@ def _with_types(movies: DataFrame, wanted: Collection[str]) -> DataFrame:
 
 
 def _with_collection(movies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return widen_map(parse_json_map(movies, "belongs_to_collection", "_collection"), "_collection", keys)
+    parsed = parse_json_map(movies, "belongs_to_collection", "_collection")
+    return widen_map(parsed, "_collection", keys, allow_clashes=True)
 
 
 def _with_names(movies: DataFrame, lists: Collection[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Support for the few operators that run NumPy on Arrow batches inside tasks."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,9 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.astype(np.float64, copy=False).reshape(len(vectors), -1)
 
 
-def in_slices(rows: pa.Table | pa.RecordBatch, size: int) -> Iterator[pa.Table | pa.RecordBatch]:
-    """Consecutive slices of at most ``size`` rows."""
-    return (rows.slice(start, size) for start in range(0, len(rows), size))
+def in_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in non-empty batches of at most ``size`` rows."""
+    return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
 
 
 ship_with_tasks(__name__)

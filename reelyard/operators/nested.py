@@ -1,13 +1,12 @@
 """Turning nested text into maps, arrays, columns and rows."""
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelyard.functions.columns import ColumnOrName, as_column
+from reelyard.functions.columns import ColumnOrName, as_column, quoted
 from reelyard.functions.nested_text import joined_names, parse_entries, parse_object
 
 MAX_MAP_KEYS = 1000
@@ -63,15 +62,20 @@ def discover_map_keys(df: DataFrame, column: ColumnOrName, max_keys: int = MAX_M
     return sorted(keys)
 
 
-def widen_map(df: DataFrame, column: str, keys: Sequence[str] | None = None) -> DataFrame:
+def widen_map(df: DataFrame, column: str, keys: Sequence[str] | None = None, allow_clashes: bool = False) -> DataFrame:
     """Replace a map column by one column per key, by default every key in the data.
 
-    A key that Spark could not tell from another column's name is an error.
+    A key with the name of a kept column is an error, unless clashes are allowed. A name that is taken, if
+    only in another case, gets underscores appended; lower-case keys have the first claim.
     """
     keys = discover_map_keys(df, column) if keys is None else keys
     kept = [name for name in df.columns if name != column]
-    fold = str if df.sparkSession.conf.get("spark.sql.caseSensitive") == "true" else str.lower
-    uses = Counter(map(fold, [*kept, *keys]))
-    if clashes := [key for key in keys if uses[fold(key)] > 1]:
-        raise ValueError(f"map keys clash with other column names: {clashes}")
-    return df.select(*map(as_column, kept), *[as_column(column)[key].alias(key) for key in keys])
+    taken, names = {name.lower() for name in kept}, {}
+    if not allow_clashes and (clashes := [key for key in keys if key.lower() in taken]):
+        raise ValueError(f"map keys clash with column names: {clashes}")
+    for key in sorted(keys, key=lambda key: key != key.lower()):
+        names[key] = key
+        while names[key].lower() in taken:
+            names[key] += "_"
+        taken.add(names[key].lower())
+    return df.select(*map(quoted, kept), *[as_column(column)[key].alias(names[key]) for key in keys])

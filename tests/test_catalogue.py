@@ -33,8 +33,9 @@ def test_every_raw_row_is_either_kept_or_rejected(spark, odd_data):
 
 
 def test_unusual_collection_keys_become_columns_too(spark):
-    cleaned = cleaning.clean_movies(catalogue(spark, movie(1, belongs_to_collection="{'era': 1920, 'name': 'Saga'}")))
-    assert rows(cleaned.select("id", "name", "era", "genres_value")) == [(None, "Saga", "1920", "Unknown")]
+    raw = catalogue(spark, movie(1, belongs_to_collection="{'era': 1920, 'name': 'Saga', 'title': 'The Saga'}"))
+    cleaned = cleaning.clean_movies(raw).select("id", "name", "era", "title", "title_")
+    assert rows(cleaned) == [(None, "Saga", "1920", "Movie 1", "The Saga")]
 
 
 @pytest.mark.parametrize("columns", [("title",), ("budget", "id_ori"), ("name", "genres_value", "poster_path_ori")])

@@ -57,10 +57,16 @@ def test_widening_sorts_the_keys_and_keeps_odd_ones(spark):
     assert rows(wide) == [(None, "1"), ("y", None), (None, None)]
 
 
-@pytest.mark.parametrize("text", ["{'T': 1}", "{'a': 1, 'A': 2}"])
-def test_widening_refuses_clashing_names(spark, text):
+def test_widening_refuses_the_names_of_kept_columns(spark):
+    maps = nested.parse_json_map(table(spark, "t string", [("{'T': 1}",)]), "t", "m")
     with pytest.raises(ValueError, match="clash"):
-        nested.widen_map(nested.parse_json_map(table(spark, "t string", [(text,)]), "t", "m"), "m")
+        nested.widen_map(maps, "m")
+    assert nested.widen_map(maps, "m", allow_clashes=True).columns == ["t", "T_"]
+
+
+def test_widening_keeps_keys_apart_that_differ_only_in_case(spark):
+    maps = nested.parse_json_map(table(spark, "t string", [("{'a': 1, 'A': 2}",)]), "t", "m")
+    assert nested.widen_map(maps, "m").drop("t").first().asDict() == {"A_": "2", "a": "1"}
 
 
 def test_key_discovery_refuses_too_many_keys(spark):
