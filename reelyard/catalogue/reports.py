@@ -32,10 +32,14 @@ def movies_per_year(movies: DataFrame) -> DataFrame:
     return years.agg(F.count("*").alias("movie_count")).orderBy("release_year")
 
 
+def tally_genres(movies: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """The unordered ``movie_count`` of each ``genre``, where every list entry adds its row's weight."""
+    return _count_entries(movies, "genres", parse_entries("genres", ["name"]), {"name": "genre"}, weight)
+
+
 def genre_counts(movies: DataFrame) -> DataFrame:
     """List entries per ``genre``, largest first. Entries without a name form a null genre."""
-    counts = _count_entries(movies, "genres", parse_entries("genres", ["name"]), {"name": "genre"})
-    return counts.orderBy(_largest_first("genre"))
+    return tally_genres(movies).orderBy(_largest_first("genre"))
 
 
 def movies_per_country(movies: DataFrame) -> DataFrame:
@@ -120,9 +124,11 @@ def box_office_by_genre_decade(movies: DataFrame) -> DataFrame:
     return totals.join(medians, group, "left").select(*group, "movie_count", "total_revenue", "median_profit", "top_id")
 
 
-def _count_entries(movies: DataFrame, column: str, entries: Column, fields: dict[str, str]) -> DataFrame:
+def _count_entries(
+    movies: DataFrame, column: str, entries: Column, fields: dict[str, str], weight: Column | int = 1
+) -> DataFrame:
     """Count entries by some of their fields. Many movies have the same list, so each text is parsed once."""
-    lists = movies.groupBy(column).agg(F.count("*").alias("movies"))
+    lists = movies.groupBy(column).agg(F.sum(F.lit(weight)).alias("movies"))
     rows = project(explode_entities(lists, entries, ["movies"]), fields | {"movies": "movies"})
     return rows.groupBy(*fields.values()).agg(F.sum("movies").alias("movie_count"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelyard.catalogue.cleaning import MOVIE_IDENTITY, clean_movies
 from reelyard.operators.joins import join_null_safe, lookup_join
 from reelyard.operators.ranking import top_per_group
-from reelyard.sources.scratch import materialize
+from reelyard.sources.scratch import materialize, scratch_scope
 from reelyard.sources.store import Draft, TableStore
 
 CATALOGUE = "catalogue"
@@ -33,13 +33,13 @@ def upsert_catalogue(store: TableStore, updates: DataFrame) -> None:
     Only the movies that an updated id described before or describes now are cleaned again. That can bring
     back a row of another id that had been dropped as its duplicate.
     """
-    with store.commit() as draft:
+    with scratch_scope(), store.commit() as draft:
         before = draft.read(CATALOGUE)
         applied = apply_updates(draft, updates)
         superseded = lookup_join(before, applied.select("id"), "id", "left_semi")
         touched = superseded.select(*MOVIE_IDENTITY).unionByName(applied.select(*MOVIE_IDENTITY)).distinct()
         touched = materialize(touched, "touched-movies")
-        rivals = join_null_safe(draft.read(CATALOGUE).drop(*UPDATE_ORDER), touched, MOVIE_IDENTITY, "left_semi")
+        rivals = _rows_describing(draft.read(CATALOGUE).drop(*UPDATE_ORDER), touched)
         draft.replace(CLEANED, clean_movies(materialize(rivals, "rivals")), MOVIE_IDENTITY, of=touched)
 
 
@@ -66,3 +66,10 @@ def in_arrival_batches(updates: DataFrame, count: int) -> list[DataFrame]:
         return []
     starts = sorted({low + (high - low + 1) * batch // count for batch in range(count + 1)})
     return [updates.where(F.col("update_id").between(start, end - 1)) for start, end in zip(starts, starts[1:])]
+
+
+def _rows_describing(catalogue: DataFrame, movies: DataFrame) -> DataFrame:
+    """The rows of these movies. Identities hold long text, so their hashes narrow the catalogue down first."""
+    digest = F.xxhash64(*MOVIE_IDENTITY).alias("_digest")
+    likely = lookup_join(catalogue.select("*", digest), movies.select(digest), "_digest", "left_semi")
+    return join_null_safe(likely.drop("_digest"), movies, MOVIE_IDENTITY, "left_semi")

@@ -83,6 +83,9 @@ def lookup_join(
     for lookup in [lookups] if isinstance(lookups, DataFrame) else lookups:
         (small if fits_broadcast(lookup) else large).append(lookup)
     if large:
+        for lookup in small if how == "inner" else ():
+            # Rows that a small lookup will drop stay out of the shuffle, and so do its columns.
+            facts, *large = (df.join(F.broadcast(lookup.select(key)), key, "left_semi") for df in (facts, *large))
         salting = Salting.measure(facts if keys_like is None else keys_like, key)
         facts = salting.spread(facts)
         for lookup in large:

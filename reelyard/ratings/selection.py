@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.columns import is_finite
 from reelyard.functions.epoch import is_dated
-from reelyard.sources.catalog import read_catalog_table
 
 RATING_SCALE = tuple(half_stars / 2 for half_stars in range(1, 11))
 LOWEST_LIKE = 4.0
@@ -15,8 +14,8 @@ SIDES = {"user": "userid", "movie": "movieid"}
 
 
 def load_ratings(spark: SparkSession, table: str = "ratings") -> DataFrame:
-    """The rows of a catalog table that have a rating."""
-    return read_catalog_table(spark, table).where(F.col("rating").isNotNull())
+    """The rows of a catalog table whose rating is a number or NaN."""
+    return spark.table(table).where(F.col("rating").isNotNull() & (F.abs("rating") != float("inf")))
 
 
 def is_usable() -> Column:

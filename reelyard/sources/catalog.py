@@ -62,23 +62,11 @@ def register_external_table(
     Nothing is copied, and dropping the table leaves the files. Headers are skipped, fields are taken by
     position, and a field that is missing or cannot be read as its type is null.
     """
-    table = current_table_name(spark, name)
+    table = _in_current_database(spark, name)
     if not spark.catalog.tableExists(table):
         options = read_options(quoted, multiline, keep_empty_text) | _STRICT_DATES
         spark.catalog.createTable(table, SharedPath(spark, location).qualified(), "csv", schema, **options)
-    return read_catalog_table(spark, table)
-
-
-def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
-    """A table, with null for the non-values that Spark's CSV reader lets through: infinities and year 0."""
-    table, repairs = spark.table(name), {}
-    for column, kind in table.dtypes:
-        value = as_column(column)
-        if kind in ("float", "double"):
-            repairs[column] = F.when(F.abs(value) != float("inf"), value)
-        elif kind == "date":
-            repairs[column] = F.when(F.year(value).between(1, 9999), value)
-    return table.withColumns(repairs)
+    return _without_non_values(spark.table(table))
 
 
 def save_table(df: DataFrame, name: str, format: str = "csv") -> DataFrame:
@@ -100,10 +88,21 @@ def save_table(df: DataFrame, name: str, format: str = "csv") -> DataFrame:
     return spark.table(name)
 
 
-def current_table_name(spark: SparkSession, name: str) -> str:
+def _in_current_database(spark: SparkSession, name: str) -> str:
     """The table's full name in the current database, which no temporary view can shadow."""
     return f"{spark.catalog.currentDatabase()}.{identifier(name)}"
 
 
+def _without_non_values(table: DataFrame) -> DataFrame:
+    """Null for what Spark's CSV reader lets through although it is no number or day: infinities and year 0."""
+    repairs = {}
+    for name, kind in table.dtypes:
+        if kind in ("float", "double"):
+            repairs[name] = F.when(F.abs(as_column(name)) != float("inf"), as_column(name))
+        elif kind == "date":
+            repairs[name] = F.when(F.year(as_column(name)).between(1, 9999), as_column(name))
+    return table.withColumns(repairs)
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelyard.catalogue.cleaning import BLOCKED_IDS, UNKNOWN_ENTRIES, screen_movies
-from reelyard.catalogue.reports import genre_counts
+from reelyard.catalogue.reports import tally_genres
 from reelyard.catalogue.updates import UPDATE_ORDER
-from reelyard.operators.combining import union_all
 from reelyard.operators.rows import exclude_ids, fill_empty_lists
 from reelyard.sources.store import Draft, TableStore
 from reelyard.streaming.runner import stream_into_store
@@ -24,19 +23,21 @@ def track_genre_counts(updates: DataFrame, store: TableStore, interval: str | No
     """
     newest = F.max(F.struct(*UPDATE_ORDER, *UNKNOWN_ENTRIES)).alias("newest")
     records = exclude_ids(updates, BLOCKED_IDS).groupBy("id").agg(newest).select("id", "newest.*")
+    return stream_into_store(records, store, _adjust_counts, interval)
 
-    def adjust_counts(draft: Draft, changed: DataFrame) -> None:
-        previous = draft.read(COUNTED_RECORDS) if COUNTED_RECORDS in draft else None
-        changed = draft.replace(COUNTED_RECORDS, changed, ["id"])
-        terms = [_contribution(changed, +1)]
-        if previous is not None:
-            terms += [_contribution(previous.join(changed, "id", "left_semi"), -1), draft.read(GENRE_COUNTS)]
-        counts = union_all(terms).groupBy("genre").agg(F.sum("movie_count").alias("movie_count"))
-        draft.write(GENRE_COUNTS, counts.where(F.col("movie_count") > 0))
 
-    return stream_into_store(records, store, adjust_counts, interval)
+def _adjust_counts(draft: Draft, changed: DataFrame) -> None:
+    if COUNTED_RECORDS not in draft:
+        draft.write(GENRE_COUNTS, tally_genres(_countable(draft.write(COUNTED_RECORDS, changed))))
+        return
+    previous = draft.read(COUNTED_RECORDS)
+    changed = draft.replace(COUNTED_RECORDS, changed, ["id"])
+    superseded = previous.join(changed, "id", "left_semi")
+    signed = changed.withColumn("sign", F.lit(1)).unionByName(superseded.withColumn("sign", F.lit(-1)))
+    terms = draft.read(GENRE_COUNTS).unionByName(tally_genres(_countable(signed), F.col("sign")))
+    counts = terms.groupBy("genre").agg(F.sum("movie_count").alias("movie_count"))
+    draft.write(GENRE_COUNTS, counts.where(F.col("movie_count") > 0))
 
 
-def _contribution(records: DataFrame, sign: int) -> DataFrame:
-    counts = genre_counts(fill_empty_lists(screen_movies(records), UNKNOWN_ENTRIES))
-    return counts.withColumn("movie_count", sign * F.col("movie_count"))
+def _countable(records: DataFrame) -> DataFrame:
+    return fill_empty_lists(screen_movies(records), UNKNOWN_ENTRIES)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelyard.operators.joins import lookup_join
 from reelyard.operators.rows import conform_to_schema
+from reelyard.operators.sizing import fits_broadcast
 from reelyard.ratings.selection import is_usable, rejection_reason
 from reelyard.sources import schemas
 from reelyard.sources.csv_files import read_options
@@ -64,9 +66,17 @@ def validate_ratings(ratings: DataFrame, store: TableStore, interval: str | None
 def extend_all_info(
     ratings: DataFrame, metadata: DataFrame, credits: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the wide rows of arriving ratings to ``all_info``, by the same join that builds it."""
+    """Append the wide rows of arriving ratings to ``all_info``, by the same join that builds it.
+
+    A table too large to broadcast is first narrowed to the batch's movies, so it is not shuffled whole each time.
+    """
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        draft.append(ALL_INFO, join_all_info(metadata, batch, credits))
+        rated = batch.select(F.col("movieid").alias("id")).distinct()
+        movies, people = (
+            table if fits_broadcast(table) else lookup_join(table, rated, "id", "left_semi")
+            for table in (metadata, credits)
+        )
+        draft.append(ALL_INFO, join_all_info(movies, batch, people))
 
     return stream_into_store(ratings, store, append, interval)

@@ -8,13 +8,13 @@ from pyspark.sql import types as T
 
 from reelyard.concurrency import map_concurrently
 from reelyard.functions.text_values import to_declared_type
-from reelyard.operators.combining import stack_labelled, union_all
+from reelyard.operators.combining import stack_labelled
 from reelyard.operators.profiling import null_counts
 from reelyard.sources import schemas
 from reelyard.sources.catalog import register_external_table
 from reelyard.sources.csv_records import assemble_records, split_fields
-from reelyard.sources.scratch import materialize, materialize_parts
-from reelyard.sources.store import TableStore
+from reelyard.sources.scratch import materialize, materialize_parts, scratch_scope
+from reelyard.sources.store import Draft, TableStore
 
 QUARANTINE = "quarantine"
 
@@ -93,19 +93,19 @@ def check_records(records: DataFrame, schema: T.StructType) -> DataFrame:
 def load_delivery(store: TableStore, lines: DataFrame, declared: Mapping[str, T.StructType] = schemas.DECLARED) -> None:
     """Publish the good records of each dataset as a typed table, and the bad ones, raw, as ``quarantine``."""
     records = assemble_records(lines.where(F.col("dataset").isin(*declared))).where(~F.col("is_header"))
-    parts = materialize_parts(records.select("dataset", "file_name", "record"), "dataset", list(declared), "records")
-    records_of = dict(zip(declared, parts))
-
-    with store.commit() as draft:
-
-        def load(dataset: str) -> DataFrame:
-            checked, good = check_records(records_of[dataset], declared[dataset]), F.col("reason").isNull()
-            checked = materialize(checked.withColumn("record", F.when(~good, F.col("record"))), "checked")
-            draft.write(dataset, checked.where(good).select("row.*"))
-            evidence = ["file_name", "reason", "column_name", "field_count", "record"]
-            return checked.where(~good).select(F.lit(dataset).alias("dataset"), *evidence)
-
-        draft.write(QUARANTINE, union_all(map_concurrently(store.spark, load, declared)))
+    records = records.select("dataset", "file_name", "record")
+    with scratch_scope(), store.commit() as draft:
+        parts = dict(zip(declared, materialize_parts(records, "dataset", list(declared), "records")))
+        rejected = map_concurrently(store.spark, lambda name: _load(draft, name, parts[name], declared[name]), declared)
+        draft.write(QUARANTINE, stack_labelled(dict(zip(declared, rejected)), "dataset"))
+
+
+def _load(draft: Draft, dataset: str, records: DataFrame, schema: T.StructType) -> DataFrame:
+    """Check a dataset's records once, write the good ones, and return the bad ones."""
+    checked, good = check_records(records, schema), F.col("reason").isNull()
+    checked = materialize(checked.withColumn("record", F.when(~good, F.col("record"))), "checked")
+    draft.write(dataset, checked.where(good).select("row.*"))
+    return checked.where(~good).select("file_name", "reason", "column_name", "field_count", "record")
 
 
 def _reason(field_count: Column, expected: int) -> Column:

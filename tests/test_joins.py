@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelyard.operators.joins import Salting, join_null_safe, lookup_join
-from tests.helpers import assert_same_rows, physical_plan, rows, table
+from tests.helpers import assert_same_rows, physical_plan, rows, settings, table
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +34,14 @@ def test_large_lookups_share_one_shuffle_of_the_facts(facts, lookup, as_if_large
     assert plan.count("Exchange hashpartitioning") == 3
 
 
+def test_a_small_lookup_thins_the_facts_before_a_large_one_shuffles_them(spark, facts, lookup):
+    large = spark.range(1000).selectExpr("id AS key", "-id AS other")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        joined = lookup_join(facts, [large, lookup], "key")
+        assert "LeftSemi" in physical_plan(joined).split("Exchange hashpartitioning")[1]
+        assert_same_rows(joined, facts.join(large, "key").join(lookup, "key"))
+
+
 def test_no_task_gets_a_hot_key_or_all_null_keys(facts, lookup, as_if_large):
     joined = lookup_join(facts, lookup.where("label != 'b'"), "key", "left")
     assert max(Counter(rows(joined.select(F.spark_partition_id()))).values()) < 6000 / 4

@@ -23,12 +23,14 @@ QUERIES = [
 SIZE_SENSITIVE = [
     catalogue.duplicate_clusters,
     catalogue.box_office_by_genre_decade,
+    catalogue.upsert_catalogue,
     warehouse.all_info_via_links,
     warehouse.refresh_all_info,
     ratings.user_genre_profiles,
     ratings.director_ratings,
     ratings.sample_reconciliation,
     recommender.cold_start_report,
+    streaming.stream_all_info,
 ]
 
 
