@@ -16,6 +16,9 @@ from reelyard.sources.scratch import scratch_folder
 
 DEFAULT_DATABASE = "movies"
 
+# A file of multi-line records is read by one task, so text tables are written in files of moderate size.
+_RECORDS_PER_FILE = 250_000
+
 _STRICT_DATES = {"dateFormat": "yyyy-MM-dd", "enableDateTimeParsingFallback": "false"}
 
 
@@ -76,13 +79,14 @@ def save_table(df: DataFrame, name: str, format: str = "csv") -> DataFrame:
     """
     spark = df.sparkSession
     require_absent(spark, name)
+    as_text = df.write.format("csv").options(multiLine="true", maxRecordsPerFile=_RECORDS_PER_FILE, **WRITE_OPTIONS)
     if format != "csv":
         df.write.format(format).saveAsTable(name)
     elif len(df.columns) == 1:
         # A lone empty field would be an empty line, which readers skip, so nulls are spelled out.
-        df.write.format("csv").options(multiLine="true", **WRITE_OPTIONS, **KEEP_EMPTY_TEXT).saveAsTable(name)
+        as_text.options(**KEEP_EMPTY_TEXT).saveAsTable(name)
     else:
-        df.write.format("csv").options(multiLine="true", **WRITE_OPTIONS).saveAsTable(name)
+        as_text.saveAsTable(name)
         marker = _literal(KEEP_EMPTY_TEXT["nullValue"])
         spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ('nullValue' = {marker})")
     return spark.table(name)

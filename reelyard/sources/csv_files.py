@@ -1,4 +1,4 @@
-"""Comma-separated files, through Spark's own reader and writer.
+"""Reading and writing comma-separated files.
 
 A field that holds a comma, a quote or a line break stands in double quotes, inner quotes are doubled,
 and backslashes mean nothing. Files written here also tell null (an empty field) from empty text (``""``).
@@ -7,12 +7,17 @@ and backslashes mean nothing. Files written here also tell null (an empty field)
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelyard.concurrency import map_concurrently
 from reelyard.operators.rows import conform_to_schema
+from reelyard.operators.sizing import estimated_bytes
+from reelyard.sources.csv_records import assemble_records, read_lines, split_fields
 from reelyard.sources.schemas import as_text
 
+MAX_TASK_BYTES = 2**30
+
 # Spark reads every field equal to its nullValue option as null, even a quoted one. Pointing the option
 # at a random token leaves the unquoted empty field as the only null.
 KEEP_EMPTY_TEXT = {"nullValue": "null-7c1e0b52a9d44f6e8b35d0c8f2a6e417"}
@@ -48,17 +53,24 @@ def read_csv(
     schema: T.StructType | None = None,
     multiline: bool = True,
     keep_empty_text: bool = False,
+    max_task_bytes: int = MAX_TASK_BYTES,
 ) -> DataFrame:
     """Read a CSV file or folder.
 
     Without a schema, names come from the header and types from an extra pass over the values. With one,
     fields are taken by position: extra fields are ignored, and a field that is missing or does not fit
     its type is null without harming the rest of its record.
+
+    Spark's reader gives a whole multi-line file to one task. With a schema, a file above ``max_task_bytes``
+    is instead read line by line by many tasks, and its records are put together again.
     """
     reader = spark.read.options(**read_options(multiline=multiline, keep_empty_text=keep_empty_text))
     if schema is None:
         return reader.csv(path, inferSchema=True)
-    return conform_to_schema(reader.schema(as_text(schema)).csv(path), schema)
+    fields = reader.schema(as_text(schema)).csv(path)
+    if multiline and estimated_bytes(fields) > max_task_bytes and _largest_file(spark, path) > max_task_bytes:
+        fields = _read_by_lines(spark, path, schema.names, keep_empty_text)
+    return conform_to_schema(fields, schema)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -71,3 +83,14 @@ def export_csv_folders(spark: SparkSession, tables: Mapping[str, DataFrame], fol
     locations = {name: f"{folder}/{name}" for name in tables}
     map_concurrently(spark, lambda name: write_csv(tables[name], locations[name]), tables)
     return locations
+
+
+def _largest_file(spark: SparkSession, path: str) -> int:
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).agg(F.max("length")).first()[0]
+
+
+def _read_by_lines(spark: SparkSession, path: str, names: list[str], keep_empty_text: bool) -> DataFrame:
+    records = assemble_records(read_lines(spark, {"csv": path})).where(~F.col("is_header"))
+    records = records.select(split_fields("record").alias("fields"))
+    fields = records.select([F.get("fields", index).alias(name) for index, name in enumerate(names)])
+    return fields if keep_empty_text else fields.na.replace("", None)

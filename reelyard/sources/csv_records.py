@@ -24,9 +24,9 @@ _FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"(?=,)|[^,]*+),'
 
 
 def read_lines(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
-    """The lines of the files in each dataset's folder, whatever ends them. Many tasks share a large file."""
+    """The lines of the files in each dataset's folder. Many tasks share a large file."""
     scans = [
-        spark.read.text(location, recursiveFileLookup=True).select(
+        spark.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
             F.lit(dataset).alias("dataset"),
             _path_below(SharedPath(spark, location).qualified()).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -67,16 +67,17 @@ def assemble_records(
             F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"], "\n").alias("record"),
         )
     )
-    columns = [*_FILE, "line_id", (F.col("line_id") == F.col("header_id")).alias("is_header"), "record"]
+    is_header = (F.col("line_id") == F.col("header_id")).alias("is_header")
+    columns = [*_FILE, "line_id", is_header, F.rtrim("record", F.lit("\r")).alias("record")]
     records = simple.select(columns).unionByName(joined.select(columns))
     return records.where(F.col("is_header") | (F.col("record") != ""))
 
 
 def split_fields(record: ColumnOrName) -> Column:
-    """The fields of a raw record as an array, without their quoting."""
+    """The fields of a raw record as an array, without their quoting. An empty field is null unless quoted."""
     record = as_column(record)
-    raw_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(record.contains('"'), F.transform(raw_fields, _unquote)).otherwise(F.split(record, ","))
+    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.transform(F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ",")), _unquote)
 
 
 def restore_files(
@@ -150,7 +151,7 @@ def _describe_chunks(lines: DataFrame, max_lines: int) -> DataFrame:
 
 def _unquote(text: Column) -> Column:
     inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-    return F.when(text.like('"%"'), inner).otherwise(text)
+    return F.when(text.like('"%"'), inner).when(text != "", text)
 
 
 def _path_below(folder: str) -> Column:

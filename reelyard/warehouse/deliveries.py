@@ -51,6 +51,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     fields = assemble_records(lines).select(
         "dataset", "file_name", "is_header", F.posexplode(split_fields("record")).alias("index", "text")
     )
+    fields = fields.na.fill({"text": ""})
     is_value = ~F.col("is_header") & (F.col("text") != "")
     fits = {name: ~is_value | to_declared_type("text", kind).isNotNull() for name, kind in _INFERRED_TYPES.items()}
     heading = F.when(F.col("is_header"), F.col("text")).alias("heading")

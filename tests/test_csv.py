@@ -14,13 +14,15 @@ from reelyard.sources.csv_files import read_csv, write_csv
 from reelyard.sources.csv_records import assemble_records, delivered_file_name, read_lines, restore_files, split_fields
 from reelyard.sources.store import TableStore
 from reelyard.warehouse import deliveries
-from tests.helpers import NAN, assert_same_rows, rows, settings, table
+from tests.helpers import NAN, assert_same_rows, physical_plan, rows, settings, table
 
 LINES = "line_id bigint, dataset string, file_name string, line string"
 ID_AND_TEXT = T.StructType().add("id", T.LongType()).add("text", T.StringType())
 AWKWARD = [None, "", " ", " a ", "NULL", "NaN", "\\N", '"', '""', '",', "\\", '\\"']
 AWKWARD += [",", "\t", "\n", "a\r\nb", "#", "é" * 70_000]
 
+either_reader = pytest.mark.parametrize("max_task_bytes", [2**30, 1], ids=["file by file", "line by line"])
+
 
 def random_file(seed, records):
     """The fields of some records, and the text of a CSV file that holds them."""
@@ -47,15 +49,20 @@ def test_reading_infers_types_and_keeps_quoted_text_whole(spark, tmp_path):
     assert df.dtypes == [("Id", "int"), ("Text", "string")] and rows(df) == [(1, 'a, "b"\nc\\')]
 
 
-def test_a_misfit_field_does_not_harm_its_record(spark, tmp_path):
+@either_reader
+def test_a_misfit_field_does_not_harm_its_record(spark, tmp_path, max_task_bytes):
     folder = folder_with(tmp_path, 'x,y\r\n12.0,\\N\r\n\r\n3\r\n4,"",extra\r\n')
-    assert rows(read_csv(spark, folder, ID_AND_TEXT)) == [(None, "\\N"), (3, None), (4, None)]
+    df = read_csv(spark, folder, ID_AND_TEXT, max_task_bytes=max_task_bytes)
+    assert rows(df) == [(None, "\\N"), (3, None), (4, None)]
+    assert ("FileScan csv" in physical_plan(df)) == (max_task_bytes > 1)
 
 
-def test_written_files_read_back_unchanged(spark, tmp_path):
+@either_reader
+def test_written_files_read_back_unchanged(spark, tmp_path, max_task_bytes):
     df = table(spark, "a string, b string, x float", [(a, b, x) for a in AWKWARD for b, x in [("", NAN), (None, 1e-7)]])
     write_csv(df, str(tmp_path / "out"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "out"), df.schema, keep_empty_text=True), df)
+    read_back = read_csv(spark, str(tmp_path / "out"), df.schema, keep_empty_text=True, max_task_bytes=max_task_bytes)
+    assert_same_rows(read_back, df)
 
 
 @pytest.mark.parametrize("columns", [["a"], ["a", "b"]])
