@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelyard.operators.batches import ship_with_tasks
 from reelyard.operators.joins import lookup_join
 from reelyard.operators.ranking import top_per_group
-from reelyard.operators.sizing import shuffle_partitions
+from reelyard.operators.sizing import partitions_for
 from reelyard.sources.scratch import materialize
 
 ENTRIES_PER_TASK = 8_000_000
@@ -60,7 +60,7 @@ def top_cooccurring(
     entries = lookup_join(sized.where(proposes), items, "item", keys_like=pairs)
 
     (load,) = items.agg(F.sum("load")).first()
-    partitions = shuffle_partitions(pairs.sparkSession)
+    partitions = partitions_for(pairs)
     tasks = partitions * max(math.ceil((load or 0) / (entries_per_task * partitions)), 1)
 
     def count_partners(baskets: pa.Table) -> pa.Table:

@@ -18,14 +18,6 @@ _SAMPLE_BYTES = 2**20
 _MIN_SAMPLE_SHARE = 0.001
 
 
-def row_salt(columns: Sequence[str], ways: Column) -> Column:
-    """A number below ``ways`` for each row, the same again when a lost task is rerun.
-
-    The input partition is hashed too, which spreads rows that are identical in every column.
-    """
-    return F.pmod(F.xxhash64(*map(as_column, columns), F.spark_partition_id()), ways).cast("int")
-
-
 @dataclass(frozen=True)
 class Salting:
     """Over how many tasks to spread each hot value of a join key. Other values are left alone.
@@ -40,7 +32,7 @@ class Salting:
     def measure(cls, facts: DataFrame, key: str) -> "Salting":
         """Find, on a sample, the values that would fill more than half of an average shuffle partition."""
         share = min(max(_SAMPLE_BYTES / max(estimated_bytes(facts), 1), _MIN_SAMPLE_SHARE), 1.0)
-        values = facts.sample(share, seed=0).select(_fingerprint(key).alias("value"))
+        values = facts.select(key).sample(share, seed=0).select(_fingerprint(key).alias("value"))
         counts = dict(values.rollup("value").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         portion = math.ceil(counts.pop(None, 0) / (2 * shuffle_partitions(facts.sparkSession)))
         return cls(key, {value: math.ceil(rows / portion) for value, rows in counts.items() if rows > portion})
@@ -50,8 +42,14 @@ class Salting:
         return [self.key, SALT] if self.ways else [self.key]
 
     def spread(self, facts: DataFrame) -> DataFrame:
-        """Give each row one of its key's salts."""
-        return facts.withColumn(SALT, row_salt(facts.columns, self._ways())) if self.ways else facts
+        """Give each row one of its key's salts, the same again when a lost task is rerun.
+
+        The input partition is hashed too, which spreads rows that are identical in every column.
+        """
+        if not self.ways:
+            return facts
+        digest = F.xxhash64(*map(as_column, facts.columns), F.spark_partition_id())
+        return facts.withColumn(SALT, F.pmod(digest, self._ways()).cast("int"))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat each row for all of its key's salts."""
@@ -84,7 +82,7 @@ def lookup_join(
         (small if fits_broadcast(lookup) else large).append(lookup)
     if large:
         for lookup in small if how == "inner" else ():
-            # Rows that a small lookup will drop stay out of the shuffle, and so do its columns.
+            # A small lookup drops its unmatched rows before the shuffle, but adds its columns only after it.
             facts, *large = (df.join(F.broadcast(lookup.select(key)), key, "left_semi") for df in (facts, *large))
         salting = Salting.measure(facts if keys_like is None else keys_like, key)
         facts = salting.spread(facts)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -35,7 +36,8 @@ def tune_als(fit: DataFrame, validate: DataFrame, candidates: Sequence[AlsSettin
     def validation_error(settings: AlsSettings) -> Row:
         return errors_from_sums(error_sums(matrix.fit(settings), validate)).drop("test_rows").first()
 
-    errors = map_concurrently(spark, validation_error, candidates)
+    with closing(matrix):
+        errors = map_concurrently(spark, validation_error, candidates)
     best = min(range(len(errors)), key=lambda index: math.inf if errors[index].rmse is None else errors[index].rmse)
     rows = [
         (index + 1, settings.rank, float(settings.reg), matrix.rating_count, *errors[index], index == best)

@@ -53,12 +53,10 @@ def validate_ratings(ratings: DataFrame, store: TableStore, interval: str | None
     def sort_out(draft: Draft, batch: DataFrame) -> None:
         judged, valid = batch.withColumn("reason", rejection_reason()), F.col("reason").isNull()
         draft.append(QUARANTINE, judged.where(~valid))
-        votes = judged.where(valid).select(schemas.RATINGS.names)
-        fresh = votes.distinct()
+        votes = judged.where(valid).select(schemas.RATINGS.names).distinct()
         if CLEAN_RATINGS in draft:
-            period = F.col("timestamp").between(*votes.agg(F.min("timestamp"), F.max("timestamp")).first())
-            fresh = materialize(fresh, "votes").join(draft.read(CLEAN_RATINGS).where(period), votes.columns, "anti")
-        draft.append(CLEAN_RATINGS, fresh)
+            votes = _not_yet_stored(materialize(votes, "votes"), draft.read(CLEAN_RATINGS))
+        draft.append(CLEAN_RATINGS, votes)
 
     return stream_into_store(ratings, store, sort_out, interval)
 
@@ -80,3 +78,10 @@ def extend_all_info(
         draft.append(ALL_INFO, join_all_info(movies, batch, people))
 
     return stream_into_store(ratings, store, append, interval)
+
+
+def _not_yet_stored(votes: DataFrame, stored: DataFrame) -> DataFrame:
+    stored = stored.where(F.col("timestamp").between(*votes.agg(F.min("timestamp"), F.max("timestamp")).first()))
+    if fits_broadcast(votes):
+        stored = stored.join(F.broadcast(votes), votes.columns, "left_semi")
+    return votes.join(stored, votes.columns, "left_anti")

@@ -44,7 +44,10 @@ def stream_into_store(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.snapshot().properties.get("batch_id", -1):
+        applied = store.snapshot().properties.get("batch_id", -1)
+        if batch_id not in (applied, applied + 1):
+            raise RuntimeError(f"{store.folder} holds batch {applied}, but its checkpoint is at batch {batch_id}")
+        if batch_id == applied:
             # Spark commits a batch's state only when its rows have been computed.
             batch.write.format("noop").mode("append").save()
             return

@@ -1,8 +1,10 @@
 from collections import Counter
+from contextlib import closing
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelyard.operators.blocked import BlockedTable
 from reelyard.operators.joins import Salting, join_null_safe, lookup_join
 from tests.helpers import assert_same_rows, physical_plan, rows, settings, table
 
@@ -47,6 +49,16 @@ def test_no_task_gets_a_hot_key_or_all_null_keys(facts, lookup, as_if_large):
     assert max(Counter(rows(joined.select(F.spark_partition_id()))).values()) < 6000 / 4
 
 
+def test_a_blocked_table_joins_without_moving_and_spreads_hot_groups(spark, either_size):
+    facts = spark.range(3000, numPartitions=30).selectExpr("if(id % 3 = 0, 0, id) AS `group`", "id % 50 AS key")
+    lookup = spark.range(45).selectExpr("id AS key", "-id AS value")
+    with closing(BlockedTable(facts, "group", "key")) as blocked:
+        joined = blocked.join(lookup)
+        assert_same_rows(joined, facts.join(lookup, "key"))
+        assert "Exchange" not in physical_plan(joined).split("InMemoryTableScan")[0]
+        assert max(Counter(rows(joined.select(F.spark_partition_id()))).values()) < 3000 / 4
+
+
 def test_even_keys_are_not_salted(spark):
     assert not Salting.measure(spark.range(1000), "id").ways
     assert not Salting.measure(spark.range(0), "id").ways

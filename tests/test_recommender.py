@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 from collections import Counter, defaultdict
+from contextlib import closing
 
 import numpy as np
 import pytest
@@ -71,8 +72,10 @@ def test_the_model_fits_its_training_rows_under_their_64_bit_ids(model, train, u
     assert_well_fitted(model, train)
 
 
-def test_ids_shared_among_tasks_train_as_well(parts, train, as_if_large):
-    model = RatingMatrix(parts[0], ratings_per_number=100).fit()
+def test_ids_too_hot_for_one_task_train_as_well(parts, train, monkeypatch):
+    monkeypatch.delattr("reelyard.recommender.training.ALS")
+    with closing(RatingMatrix(parts[0], max_id_ratings=100)) as matrix:
+        model = matrix.fit()
     assert_well_fitted(model, train)
     error = evaluation.held_out_error(model, parts[1]).first()
     assert error.rmse < error.mean_rmse

@@ -81,6 +81,14 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, store, count, bat
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_store_whose_checkpoint_is_lost_refuses_to_skip_rows(inbox, store):
+    with store.commit() as draft:
+        draft.properties["batch_id"] = 7
+    inbox.deliver([(1, 1, 3.0, 0)])
+    with pytest.raises(StreamingQueryException, match="holds batch 7"):
+        ingest.validate_ratings(inbox.stream(), store).awaitTermination()
+
+
 def test_each_rating_file_is_loaded_once(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
