@@ -1,16 +1,15 @@
 """Separating each movie's quality from each user's generosity."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.operators.blocked import BlockedTable
 from reelyard.operators.combining import stack_labelled
-from reelyard.operators.joins import Salting
-from reelyard.operators.sizing import partitions_for
 from reelyard.ratings.selection import usable_ratings
 from reelyard.sources.scratch import materialize
 
-_PASSES_PER_CHECKPOINT = 2
-
 
 def fit_biases(ratings: DataFrame, passes: int = 10, damping: float = 10.0) -> DataFrame:
     """Per ``side`` and ``id``: its ``rating_count``, its ``bias``, and the ``global_mean`` that biases add to.
@@ -22,42 +21,22 @@ def fit_biases(ratings: DataFrame, passes: int = 10, damping: float = 10.0) -> D
     """
     if passes < 1:
         raise ValueError(f"passes must be positive, got {passes}")
-    ratings = usable_ratings(ratings)
+    ratings = usable_ratings(ratings).select("userid", "movieid", "rating")
     global_mean = F.lit(ratings.agg(F.avg("rating")).first()[0]).cast("double")
-    residuals = ratings.select("userid", "movieid", (F.col("rating") - global_mean).alias("residual"))
-    by_user, by_movie = _Residuals(residuals, "userid"), _Residuals(residuals, "movieid")
-    try:
-        movies = _damped_means(residuals, "movieid", damping)
-        for done in range(1, passes):
-            users = _damped_means(by_movie.without(movies), "userid", damping)
-            movies = _damped_means(by_user.without(users), "movieid", damping)
-            if (passes - 1 - done) % _PASSES_PER_CHECKPOINT == 0:
-                movies = materialize(movies, "biases")
-        users = materialize(_damped_means(by_movie.without(movies), "userid", damping), "biases")
-    finally:
-        by_user.release()
-        by_movie.release()
-    return stack_labelled({"user": users, "movie": movies}, "side").withColumn("global_mean", global_mean)
-
-
-class _Residuals:
-    """The ratings, cached in partitions of one id column with its hot values salted, for repeated joins."""
-
-    def __init__(self, residuals: DataFrame, key: str):
-        self._salting = Salting.measure(residuals, key)
-        partitions = partitions_for(residuals)
-        self._rows = self._salting.spread(residuals).repartition(partitions, *self._salting.join_columns).persist()
-
-    def without(self, biases: DataFrame) -> DataFrame:
-        """The ratings with this side's biases taken out of their residuals."""
-        biases = self._salting.replicate(biases.select(F.col("id").alias(self._salting.key), "bias"))
-        rows = self._rows.join(biases.hint("shuffle_hash"), self._salting.join_columns)
-        return rows.withColumn("residual", F.col("residual") - F.col("bias"))
-
-    def release(self) -> None:
-        self._rows.unpersist()
-
-
-def _damped_means(residuals: DataFrame, key: str, damping: float) -> DataFrame:
-    bias = F.sum("residual") / (F.count("*") + damping)
-    return residuals.groupBy(F.col(key).alias("id")).agg(F.count("*").alias("rating_count"), bias.alias("bias"))
+    unexplained = F.sum(F.col("rating") - global_mean - F.col("bias"))
+    figures = [F.count("*").alias("rating_count"), (unexplained / (F.count("*") + damping)).alias("bias")]
+
+    def damped_means(rows: DataFrame, key: str) -> DataFrame:
+        return materialize(rows.groupBy(key).agg(*figures), "biases")
+
+    with (
+        closing(BlockedTable(ratings, "userid", "movieid")) as by_user,
+        closing(BlockedTable(ratings, "movieid", "userid")) as by_movie,
+    ):
+        with_user_bias = ratings.withColumn("bias", F.lit(0.0))
+        for _ in range(passes):
+            movies = damped_means(with_user_bias, "movieid")
+            users = damped_means(by_user.join(movies.drop("rating_count")), "userid")
+            with_user_bias = by_movie.join(users.drop("rating_count"))
+    sides = {"user": users.withColumnRenamed("userid", "id"), "movie": movies.withColumnRenamed("movieid", "id")}
+    return stack_labelled(sides, "side").withColumn("global_mean", global_mean)

@@ -26,6 +26,7 @@ class SharedPath:
         return self._fs.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> None:
+        """Create the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)
 
     def read_text(self) -> str:
@@ -55,8 +56,10 @@ class OwnedFolder(SharedPath):
         self.make_folder()
 
     def remove_when_application_ends(self) -> None:
+        """Have the folder removed at a normal exit, when no lazy result can need it any more."""
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
+        """Remove the folder and everything in it now."""
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)

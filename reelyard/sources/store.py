@@ -41,6 +41,8 @@ class _Layer:
 
 @dataclass
 class _Table:
+    """A base layer, one layer for each replacement since, and the columns that replacements match on."""
+
     schema: dict[str, Any]
     layers: list[_Layer]
     key: list[str] = field(default_factory=list)
@@ -62,6 +64,7 @@ class Snapshot:
         return name in self._tables
 
     def names(self) -> list[str]:
+        """The names of this version's tables."""
         return sorted(self._tables)
 
     def read(self, name: str) -> DataFrame:

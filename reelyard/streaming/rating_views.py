@@ -1,5 +1,6 @@
-"""Streams that keep summaries of the ratings current. Spark's state holds the running aggregates, and
-each batch writes only what it changed.
+"""Streams that keep summaries of the ratings current.
+
+Spark's state holds the running aggregates, and each batch writes only what it changed.
 """
 
 from pyspark.sql import DataFrame

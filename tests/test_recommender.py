@@ -68,7 +68,7 @@ def test_a_random_split_is_complete_and_draws_copies_separately(spark, odd_data)
 
 
 def test_the_model_fits_its_training_rows_under_their_64_bit_ids(model, train, users):
-    assert {1, 2**32 + 1, -1} & set(users) == {user for user, _, _ in train} & {1, 2**32 + 1, -1}
+    assert len({user % 2**32 for user in users}) < len(users)
     assert_well_fitted(model, train)
 
 
