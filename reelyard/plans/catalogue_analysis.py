@@ -49,7 +49,7 @@ def analyse_catalogue(spark: SparkSession, input_dir: str, output_dir: str) -> S
 
     def load(name: str) -> DataFrame:
         schema = INPUT_SCHEMAS[name]
-        return materialize(read_csv(spark, f"{input_dir}/{name}", schema, has_text(schema), keep_empty_text=True), name)
+        return materialize(read_csv(spark, f"{input_dir}/{name}", schema, has_text(schema), lossless=True), name)
 
     store = TableStore(spark, output_dir)
     with scratch_scope(), store.commit() as draft:

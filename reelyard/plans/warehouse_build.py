@@ -23,6 +23,6 @@ def build_warehouse(
     require_absent(spark, f"{database}.{ALL_INFO}")
     ensure_database(spark, database)
     numeric_only = [name for name, schema in schemas.DECLARED.items() if not has_text(schema)]
-    tables = register_datasets(spark, locations, single_line=numeric_only, keep_empty_text=True)
+    tables = register_datasets(spark, locations, single_line=numeric_only, lossless=True)
     wide = join_all_info(tables["metadata"], tables["ratings"], tables["credits"])
     return save_table(wide, f"{database}.{ALL_INFO}", format)

@@ -58,7 +58,7 @@ def register_external_table(
     location: str,
     quoted: bool = True,
     multiline: bool = True,
-    keep_empty_text: bool = False,
+    lossless: bool = False,
 ) -> DataFrame:
     """Expose a folder of CSV files as a typed table of the current database, unless it has one of that name.
 
@@ -67,9 +67,9 @@ def register_external_table(
     """
     table = _in_current_database(spark, name)
     if not spark.catalog.tableExists(table):
-        options = read_options(quoted, multiline, keep_empty_text) | _STRICT_DATES
+        options = read_options(quoted, multiline, lossless) | _STRICT_DATES
         spark.catalog.createTable(table, SharedPath(spark, location).qualified(), "csv", schema, **options)
-    return _without_non_values(spark.table(table))
+    return _without_non_values(spark.table(table), keep_infinities=lossless)
 
 
 def save_table(df: DataFrame, name: str, format: str = "csv") -> DataFrame:
@@ -97,11 +97,11 @@ def _in_current_database(spark: SparkSession, name: str) -> str:
     return f"{spark.catalog.currentDatabase()}.{identifier(name)}"
 
 
-def _without_non_values(table: DataFrame) -> DataFrame:
+def _without_non_values(table: DataFrame, keep_infinities: bool) -> DataFrame:
     """Null for what Spark's CSV reader lets through although it is no number or day: infinities and year 0."""
     repairs = {}
     for name, kind in table.dtypes:
-        if kind in ("float", "double"):
+        if kind in ("float", "double") and not keep_infinities:
             repairs[name] = F.when(F.abs(as_column(name)) != float("inf"), as_column(name))
         elif kind == "date":
             repairs[name] = F.when(F.year(as_column(name)).between(1, 9999), as_column(name))

@@ -1,16 +1,19 @@
 """Reading and writing comma-separated files.
 
 A field that holds a comma, a quote or a line break stands in double quotes, inner quotes are doubled,
-and backslashes mean nothing. Files written here also tell null (an empty field) from empty text (``""``).
+and backslashes mean nothing. Files written here also tell null (an empty field) from empty text (``""``),
+and spell out infinite floats. Readers honour both when asked to be ``lossless``.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelyard.concurrency import map_concurrently
+from reelyard.functions.columns import as_column
+from reelyard.functions.text_values import to_declared_type
 from reelyard.operators.rows import conform_to_schema
 from reelyard.operators.sizing import estimated_bytes
 from reelyard.sources.csv_records import assemble_records, read_lines, split_fields
@@ -31,7 +34,7 @@ WRITE_OPTIONS = {
 }
 
 
-def read_options(quoted: bool = True, multiline: bool = True, keep_empty_text: bool = False) -> dict[str, str]:
+def read_options(quoted: bool = True, multiline: bool = True, lossless: bool = False) -> dict[str, str]:
     """Reader options for a folder tree of files that each start with a header.
 
     Spark reads a file with multi-line records in one task, so turn ``multiline`` off where no field can
@@ -39,7 +42,7 @@ def read_options(quoted: bool = True, multiline: bool = True, keep_empty_text: b
     """
     options = {"header": "true", "recursiveFileLookup": "true"}
     options |= {"escape": '"', "multiLine": str(multiline).lower()} if quoted else {"quote": ""}
-    return options | (KEEP_EMPTY_TEXT if keep_empty_text else {})
+    return options | (KEEP_EMPTY_TEXT if lossless else {})
 
 
 def has_text(schema: T.StructType) -> bool:
@@ -52,7 +55,7 @@ def read_csv(
     path: str,
     schema: T.StructType | None = None,
     multiline: bool = True,
-    keep_empty_text: bool = False,
+    lossless: bool = False,
     max_task_bytes: int = MAX_TASK_BYTES,
 ) -> DataFrame:
     """Read a CSV file or folder.
@@ -64,17 +67,20 @@ def read_csv(
     Spark's reader gives a whole multi-line file to one task. With a schema, a file above ``max_task_bytes``
     is instead read line by line by many tasks, and its records are put together again.
     """
-    reader = spark.read.options(**read_options(multiline=multiline, keep_empty_text=keep_empty_text))
+    reader = spark.read.options(**read_options(multiline=multiline, lossless=lossless))
     if schema is None:
         return reader.csv(path, inferSchema=True)
     fields = reader.schema(as_text(schema)).csv(path)
     if multiline and estimated_bytes(fields) > max_task_bytes and _largest_file(spark, path) > max_task_bytes:
-        fields = _read_by_lines(spark, path, schema.names, keep_empty_text)
+        fields = _read_by_lines(spark, path, schema.names, lossless)
+    if lossless:
+        floats = [column for column in schema if isinstance(column.dataType, (T.FloatType, T.DoubleType))]
+        fields = fields.withColumns({column.name: _float_or_infinity(column) for column in floats})
     return conform_to_schema(fields, schema)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files with headers. Read it with ``keep_empty_text`` to lose nothing."""
+    """Write a new folder of CSV files with headers. A ``lossless`` read gives the same rows back."""
     df.write.options(header="true", **WRITE_OPTIONS).csv(path)
 
 
@@ -85,12 +91,18 @@ def export_csv_folders(spark: SparkSession, tables: Mapping[str, DataFrame], fol
     return locations
 
 
+def _float_or_infinity(column: T.StructField) -> Column:
+    text = as_column(column.name)
+    infinity = F.when(text.isin("Infinity", "-Infinity"), text.cast(column.dataType))
+    return infinity.otherwise(to_declared_type(text, column.dataType))
+
+
 def _largest_file(spark: SparkSession, path: str) -> int:
     return spark.read.load(path, "binaryFile", recursiveFileLookup=True).agg(F.max("length")).first()[0]
 
 
-def _read_by_lines(spark: SparkSession, path: str, names: list[str], keep_empty_text: bool) -> DataFrame:
+def _read_by_lines(spark: SparkSession, path: str, names: list[str], lossless: bool) -> DataFrame:
     records = assemble_records(read_lines(spark, {"csv": path})).where(~F.col("is_header"))
     records = records.select(split_fields("record").alias("fields"))
     fields = records.select([F.get("fields", index).alias(name) for index, name in enumerate(names)])
-    return fields if keep_empty_text else fields.na.replace("", None)
+    return fields if lossless else fields.na.replace("", None)

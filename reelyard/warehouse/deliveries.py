@@ -23,7 +23,7 @@ _INFERRED_TYPES = {"integer": T.LongType(), "float": T.DoubleType(), "boolean":
 
 
 def register_datasets(
-    spark: SparkSession, locations: Mapping[str, str], single_line: Collection[str] = (), keep_empty_text: bool = False
+    spark: SparkSession, locations: Mapping[str, str], single_line: Collection[str] = (), lossless: bool = False
 ) -> dict[str, DataFrame]:
     """Register the five datasets' folders as typed external tables of the current database.
 
@@ -31,7 +31,7 @@ def register_datasets(
     """
     return {
         name: register_external_table(
-            spark, name, schema, locations[name], multiline=name not in single_line, keep_empty_text=keep_empty_text
+            spark, name, schema, locations[name], multiline=name not in single_line, lossless=lossless
         )
         for name, schema in schemas.DECLARED.items()
     }

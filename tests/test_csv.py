@@ -14,7 +14,7 @@ from reelyard.sources.csv_files import read_csv, write_csv
 from reelyard.sources.csv_records import assemble_records, delivered_file_name, read_lines, restore_files, split_fields
 from reelyard.sources.store import TableStore
 from reelyard.warehouse import deliveries
-from tests.helpers import NAN, assert_same_rows, physical_plan, rows, settings, table
+from tests.helpers import INF, NAN, assert_same_rows, physical_plan, rows, settings, table
 
 LINES = "line_id bigint, dataset string, file_name string, line string"
 ID_AND_TEXT = T.StructType().add("id", T.LongType()).add("text", T.StringType())
@@ -59,9 +59,10 @@ def test_a_misfit_field_does_not_harm_its_record(spark, tmp_path, max_task_bytes
 
 @either_reader
 def test_written_files_read_back_unchanged(spark, tmp_path, max_task_bytes):
-    df = table(spark, "a string, b string, x float", [(a, b, x) for a in AWKWARD for b, x in [("", NAN), (None, 1e-7)]])
+    values = [(a, b, x) for a in AWKWARD for b, x in [("", NAN), (None, 1e-7), ("\r", -INF)]]
+    df = table(spark, "a string, b string, x float", values)
     write_csv(df, str(tmp_path / "out"))
-    read_back = read_csv(spark, str(tmp_path / "out"), df.schema, keep_empty_text=True, max_task_bytes=max_task_bytes)
+    read_back = read_csv(spark, str(tmp_path / "out"), df.schema, lossless=True, max_task_bytes=max_task_bytes)
     assert_same_rows(read_back, df)
 
 
