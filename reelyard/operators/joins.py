@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ MAX_HOT_KEYS = 1000
 _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 _SAMPLE_BYTES = 2**20
 _MIN_SAMPLE_SHARE = 0.001
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,10 @@ class Salting:
     def join_columns(self) -> list[str]:
         return [self.key, SALT] if self.ways else [self.key]
 
+    def is_hot(self) -> Column:
+        """Whether a row's key is one of those that are spread."""
+        return _fingerprint(self.key).isin(*self.ways)
+
     def spread(self, facts: DataFrame) -> DataFrame:
         """Give each row one of its key's salts, the same again when a lost task is rerun.
 
@@ -48,7 +54,8 @@ class Salting:
         """
         if not self.ways:
             return facts
-        digest = F.xxhash64(*map(as_column, facts.columns), F.spark_partition_id())
+        hashable = [name for name, kind in facts.dtypes if not _UNHASHABLE.search(kind)]
+        digest = F.xxhash64(*map(as_column, hashable), F.spark_partition_id())
         return facts.withColumn(SALT, F.pmod(digest, self._ways()).cast("int"))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
@@ -58,8 +65,7 @@ class Salting:
     def _ways(self) -> Column:
         """A map literal is searched entry by entry, so a set lookup first spares the ordinary rows."""
         entries = ", ".join(f"{value}L, {count}" for value, count in self.ways.items())
-        value = _fingerprint(self.key)
-        return F.when(value.isin(*self.ways), F.expr(f"map({entries})")[value]).otherwise(1)
+        return F.when(self.is_hot(), F.expr(f"map({entries})")[_fingerprint(self.key)]).otherwise(1)
 
 
 def lookup_join(
