@@ -1,8 +1,9 @@
 """Finding benchmark items inside documents by SimHash windows, in DataFrame functions only.
 
 1. Windows of about the size of each item slide over every document, and each gets a 63-bit SimHash of its words
-   (Charikar, 2002). Items of similar length share a window size. Document windows advance by a stride while the
-   item's take every offset, so every copy of an item holds a window with the very fingerprint of one of its own.
+   (Charikar, 2002). Items of similar length share a width, and those beyond 54 words the widest, of 47. Document
+   windows advance by a stride while the item's take every offset, so every copy of an item holds a window with the
+   very fingerprint of one of its own.
 2. Fingerprints are cut into ``radius + 1`` blocks. Two that differ in at most ``radius`` bits agree on a whole
    block, so a join on the blocks finds every such pair (Manku et al., 2007).
 3. For each pair, the passage of exactly the item's length is compared with the item by weighted shingles.
@@ -12,10 +13,9 @@ candidate passages are shuffled, not the corpus.
 """
 
 import math
-from collections.abc import Collection
+from collections import defaultdict
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +27,11 @@ from reelyard.sources.scratch import materialize
 
 FINGERPRINT_BITS = 63
 
-# The 63 vote counters of a SimHash are packed into nine longs, its lanes, as seven fields of nine bits each.
-_LANES = 9
-_FIELD_ONES = sum(1 << shift for shift in range(0, FINGERPRINT_BITS, _LANES))
+# Each width of window and its stride. A width serves the items of at least width + stride - 1 words.
+# The widths are odd, so that votes never tie.
+STRIDE_OF_WIDTH = {1: 1, 3: 1, 5: 1, 7: 2, 11: 4, 15: 4, 19: 4, 23: 6, 31: 6, 39: 8, 47: 8}
 
-# A window is up to five tiles of `stride` words. At most 320 words, its votes cannot overflow a field.
-_MOST_TILES = 5
-_STRIDES = (1, 2, 4, 8, 16, 32, 64)
+_ALL_BITS = -1
 
 
 @dataclass(frozen=True)
@@ -55,8 +53,8 @@ class Matching:
     index_rows: int = 1_000_000
 
     def __post_init__(self):
-        if not 0 <= self.radius < FINGERPRINT_BITS or self.segment_words % max(_STRIDES):
-            raise ValueError(f"radius must be below {FINGERPRINT_BITS}, and segment_words a multiple of {max(_STRIDES)}")
+        if not 0 <= self.radius < FINGERPRINT_BITS:
+            raise ValueError(f"radius must be from 0 to {FINGERPRINT_BITS - 1}, got {self.radius}")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -87,58 +85,38 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return without_documents(docs, materialize(contaminated, "contaminated"))
 
 
-def window_fingerprints(texts: DataFrame, shapes: Column, strides: Collection[int]) -> DataFrame:
-    """One row per window of the ``words``, with its ``stride``, ``tiles``, ``window_start`` and ``fingerprint``.
+def window_fingerprints(texts: DataFrame, shapes: Column) -> DataFrame:
+    """One row per window of the ``words``, with its ``width``, ``window_start`` and ``fingerprint``.
 
-    ``shapes`` lists the (stride, tiles) to slide. A bit is set if it is in the hashes of most of the window's words.
+    ``shapes`` lists each ``stride`` with its ``widths``. A bit is set if it is in the hashes of most of the words.
     """
-    # The tiles of one stride are the sums of pairs of tiles of the stride before it, with the lanes end to end.
-    padding = F.array_repeat(F.lit(0).cast("bigint"), F.pmod(-F.size("words"), F.lit(max(strides))))
-    hashes = F.concat(F.transform("words", lambda word: F.xxhash64(word)), padding)
-    tiled = texts.withColumn("hashes", F.coalesce(hashes, F.array()))
-    tiled = tiled.withColumn("votes_1", F.concat(*(_lane(F.col("hashes"), lane) for lane in range(_LANES))))
-    for finer, stride in pairwise(stride for stride in _STRIDES if stride <= max(strides)):
-        tiled = tiled.withColumn(f"votes_{stride}", _pair_sums(F.col(f"votes_{finer}")))
-
-    # The sums below have no branch and no nullable input, which keeps their generated code small enough for the JIT.
-    stride, tiles, tile = F.col("stride"), F.col("tiles"), F.col("tile")
-    votes = F.coalesce(*(F.when(stride == size, F.col(f"votes_{size}")) for size in sorted(strides)), F.array())
-    top_bit = 2 ** (_LANES - 1)
-    sliding = (
-        tiled.select("*", F.inline(shapes))
-        .where(stride * tiles <= F.size("words"))
-        .withColumn("votes", votes)
-        .withColumn("lane_length", (F.size("votes") / _LANES).cast("int"))
-        .withColumn("head_start", (top_bit - 1 - F.shiftright(stride * tiles, 1)) * F.lit(_FIELD_ONES))
-        .fillna(0, ["lane_length", "head_start"])
-        .withColumns({f"counts_{step}": F.when(tiles > step, -1).otherwise(0) for step in range(1, _MOST_TILES)})
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), (F.size("words") / stride).cast("int") - tiles)))
+    width, start, widest = F.col("width"), F.col("window_start"), max(STRIDE_OF_WIDTH)
+    hashes = F.concat(F.transform("words", lambda word: F.xxhash64(word)), F.array_repeat(F.lit(0), widest))
+    windows = (
+        texts.withColumn("hashes", F.coalesce(hashes, F.array()))
+        .select("*", F.inline(shapes))
+        .withColumn("window_start", F.explode(F.sequence(F.lit(0), F.size("words"), "stride")))
+        .selectExpr(*texts.columns, "widths", "window_start", *(f"hashes[window_start + {n}] h{n}" for n in range(widest)))
+        .withColumn("width", F.explode("widths"))
+        .where(start + width <= F.size("words"))
     )
-
-    def majority(lane: int) -> Column:
-        """With the head start, a field reaches its top bit exactly if it counts more than half of the words."""
-        first = tile + F.col("lane_length") * lane
-        total = F.col("votes")[first] + F.col("head_start")
-        for step in range(1, _MOST_TILES):
-            counts = F.col(f"counts_{step}")
-            total += F.col("votes")[(first + step).bitwiseAND(counts)].bitwiseAND(counts)
-        return F.shiftright(total.bitwiseAND(_FIELD_ONES * top_bit), _LANES - 1 - lane)
-
-    fingerprint = reduce(lambda bits, more: bits.bitwiseOR(more), map(majority, range(_LANES))).alias("fingerprint")
-    return sliding.select(*texts.columns, stride, tiles, (tile * stride).alias("window_start"), fingerprint)
+    # A narrower window is filled up with votes that cancel in pairs.
+    votes = [F.expr(f"if(width > {n}, h{n}, {_ALL_BITS * (n % 2)}L)") for n in range(widest)]
+    voted = _with_majority(windows, [*texts.columns, "width", "window_start"], votes)
+    return voted.withColumn("fingerprint", F.col("majority").bitwiseAND(2**FINGERPRINT_BITS - 1)).drop("majority")
 
 
 def hamming_blocks(windows: DataFrame, radius: int) -> DataFrame:
-    """Repeat each window with ``radius + 1`` values of ``block``. Near windows of one shape share at least one."""
+    """Repeat each window with ``radius + 1`` values of ``block``. Near windows of one width share at least one."""
     bounds = [FINGERPRINT_BITS * block // (radius + 1) for block in range(radius + 2)]
     masks = F.array(*(F.lit(2**high - 2**low).cast("bigint") for low, high in pairwise(bounds)))
-    block = F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask")), F.col("mask") - F.col("stride") * F.col("tiles"))
-    return windows.withColumn("mask", F.explode(masks)).withColumn("block", block).drop("mask", "stride", "tiles")
+    block = F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask")), F.col("mask") - F.col("width"))
+    return windows.withColumn("mask", F.explode(masks)).withColumn("block", block).drop("mask", "width")
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0).distinct()
-    items = items.withColumns({"item": F.monotonically_increasing_id(), "shape": _window_shape(F.size("words"))})
+    items = items.withColumns({"item": F.monotonically_increasing_id(), "width": _window_width(F.size("words"))})
     items = materialize(items, "benchmark-items")
 
     wanted = items.select("item", "item_id", _shingles(F.col("words"), matching.shingle_words).alias("wanted"))
@@ -152,22 +130,20 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
 
 def _candidates(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """The ``passage`` at each ``first_word`` where a window of a document is near a window of an ``item``."""
-    width = F.col("shape.stride") * F.col("shape.tiles")
-    last_offset = F.size("words") - width
-    shapes, longest, window_count = items.agg(
-        F.sort_array(F.collect_set("shape")), F.max(F.size("words")), F.sum(last_offset + 1)
-    ).first()
-    shapes = shapes or [(1, 1)]
-    strides = {stride for stride, _ in shapes}
-
-    excerpts = items.select("*", F.size("words").alias("length"), F.explode(F.sequence(F.lit(0), last_offset)).alias("offset"))
-    excerpts = excerpts.withColumn("words", F.slice("words", F.col("offset") + 1, width))
-    index = hamming_blocks(window_fingerprints(excerpts, F.array("shape"), strides), matching.radius)
-    index = index.select("block", F.col("fingerprint").alias("item_fingerprint"), "item", "offset", "length")
+    length = F.size("words")
+    sizes = [F.sort_array(F.collect_set("width")), F.max(length), F.sum(length - F.col("width") + 1)]
+    widths, longest, window_count = items.agg(*sizes).first()
+
+    excerpts = items.select("item", "words", length.alias("length"), F.col("width").alias("own_width"))
+    index = window_fingerprints(excerpts, F.array(_shape(1, F.array("own_width"))))
+    index = hamming_blocks(index.drop("words", "own_width"), matching.radius)
+    index = index.withColumnsRenamed({"fingerprint": "item_fingerprint", "window_start": "offset"})
+    index = materialize(index, "item-windows")
 
     segments = _segments(docs, matching.segment_words, overlap=longest or 0)
-    all_shapes = F.array(*(_shape(*shape) for shape in shapes))
-    probes = hamming_blocks(window_fingerprints(segments, all_shapes, strides), matching.radius)
+    by_stride = groupby(widths or [1], STRIDE_OF_WIDTH.get)
+    shapes = F.array(*(_shape(stride, F.lit(list(its_widths))) for stride, its_widths in by_stride))
+    probes = hamming_blocks(window_fingerprints(segments, shapes), matching.radius)
     parts = math.ceil((window_count or 1) * (matching.radius + 1) / matching.index_rows)
     part = F.pmod(F.xxhash64("item", "offset", "block"), F.lit(parts))
     pairs = union_all(probes.join(F.broadcast(index.where(part == number)), "block") for number in range(parts))
@@ -184,24 +160,40 @@ def _segments(docs: DataFrame, length: int, overlap: int) -> DataFrame:
     return cut.withColumn("words", F.slice("words", F.col("segment_start") + 1, length + overlap))
 
 
-def _window_shape(length: Column) -> Column:
+def _window_width(length: Column) -> Column:
     """The widest window that fits into so many words wherever they start relative to its stride."""
-    shapes = [(stride, tiles) for stride in _STRIDES for tiles in range(1, _MOST_TILES + 1)]
-    shapes.sort(key=lambda shape: (shape[0] * shape[1], shape[0]), reverse=True)
-    return F.coalesce(*(F.when(length >= stride * (tiles + 1) - 1, _shape(stride, tiles)) for stride, tiles in shapes))
+    return F.greatest(*(F.when(length >= width + stride - 1, width) for width, stride in STRIDE_OF_WIDTH.items()))
 
 
-def _shape(stride: int, tiles: int) -> Column:
-    return F.struct(F.lit(stride).alias("stride"), F.lit(tiles).alias("tiles"))
+def _shape(stride: int, widths: Column) -> Column:
+    return F.struct(F.lit(stride).alias("stride"), widths.alias("widths"))
 
 
-def _lane(hashes: Column, lane: int) -> Column:
-    return F.transform(hashes, lambda bits: F.shiftright(bits, lane).bitwiseAND(_FIELD_ONES))
+def _with_majority(df: DataFrame, kept: list[str], votes: list[Column]) -> DataFrame:
+    """The kept columns and the ``majority``, bit by bit, of an odd number of longs.
 
-
-def _pair_sums(values: Column) -> Column:
-    evens = F.slice(F.sequence(F.lit(0), F.size(values), F.lit(2)), 1, F.shiftright(F.size(values), 1))
-    return F.transform(evens, lambda even: values[even] + values[even.bitwiseOR(1)])
+    All 64 counts are taken at once by a tree of full adders, each of which turns three digits of one binary place
+    into one of that place and one of the next. Unlike a loop over an array, this stays in generated code. The counts
+    get a head start with which they reach their highest place exactly at a majority.
+    """
+    needed = len(votes) // 2 + 1
+    highest = needed.bit_length()
+    head_start = 2**highest - needed
+    digits = {place: [f"{_ALL_BITS}L"] * (head_start >> place & 1) for place in range(highest)}
+    df = df.select(*kept, *(vote.alias(f"vote_{number}") for number, vote in enumerate(votes)))
+    digits[0] += df.columns[len(kept) :]
+    while any(len(digits[place]) > 1 for place in range(highest)):
+        sums = defaultdict(list, {highest: list(digits.get(highest, []))})
+        for place in range(highest):
+            pending = digits[place] + ["0L"] * (len(digits[place]) == 2)
+            while len(pending) >= 3:
+                a, b, c, *pending = pending
+                sums[place].append(f"{a} ^ {b} ^ {c}")
+                sums[place + 1].append(f"({a} & {b}) | ({c} & ({a} | {b}))")
+            sums[place] += pending
+        digits = {place: [f"digit_{place}_{n}" for n in range(len(terms))] for place, terms in sums.items()}
+        df = df.selectExpr(*kept, *(f"{term} AS {name}" for p in sums for term, name in zip(sums[p], digits[p])))
+    return df.selectExpr(*kept, f"{' | '.join(digits[highest])} AS majority")
 
 
 def _words() -> Column:

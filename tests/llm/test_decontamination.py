@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelyard.llm.decontamination import (
     FINGERPRINT_BITS,
+    STRIDE_OF_WIDTH,
     Matching,
     drop_contaminated,
     find_contamination,
@@ -28,14 +29,14 @@ def weighted_similarity(a, b):
 def test_fingerprints_are_the_majority_of_the_word_hashes(spark):
     texts = table(spark, "words array<string>", [(words(random.Random(0), 330) + ["same"] * 330,)])
     hashes = texts.select(F.transform("words", lambda word: F.xxhash64(word))).first()[0]
-    shapes = [(1, 1), (2, 5), (4, 3), (64, 5)]
-    column = F.array(*(F.struct(F.lit(s).alias("stride"), F.lit(t).alias("tiles")) for s, t in shapes))
+    shapes = list(STRIDE_OF_WIDTH.items())
+    column = F.array(*(F.struct(F.lit(s).alias("stride"), F.lit([w]).alias("widths")) for w, s in shapes))
 
     def simhash(window):
         return sum(2**bit for bit in range(FINGERPRINT_BITS) if 2 * sum(h >> bit & 1 for h in window) > len(window))
 
-    expected = [(s, t, at, simhash(hashes[at : at + s * t])) for s, t in shapes for at in range(0, 661 - s * t, s)]
-    assert_same_rows(window_fingerprints(texts, column, [1, 2, 4, 64]).drop("words"), expected)
+    expected = [(w, at, simhash(hashes[at : at + w])) for w, stride in shapes for at in range(0, 661 - w, stride)]
+    assert_same_rows(window_fingerprints(texts, column).drop("words"), expected)
 
 
 @pytest.mark.parametrize("radius", [0, 3, 6])
@@ -43,8 +44,8 @@ def test_blocks_join_every_pair_within_the_radius(spark, radius):
     rng, pairs = random.Random(radius), []
     for number in range(300):
         fingerprint, flips = rng.getrandbits(FINGERPRINT_BITS), rng.sample(range(FINGERPRINT_BITS), radius)
-        pairs += [(number, 2, 5, fingerprint), (number, 2, 5, fingerprint ^ sum(2**bit for bit in flips))]
-    blocks = hamming_blocks(table(spark, "pair int, stride int, tiles int, fingerprint bigint", pairs), radius)
+        pairs += [(number, 11, fingerprint), (number, 11, fingerprint ^ sum(2**bit for bit in flips))]
+    blocks = hamming_blocks(table(spark, "pair int, width int, fingerprint bigint", pairs), radius)
     assert blocks.groupBy("pair", "block").count().where("count = 2").select("pair").distinct().count() == 300
 
 
