@@ -4,6 +4,8 @@ Data written here outlives any executor. Each use gets a new folder, which is re
 application ends, or earlier at the end of an enclosing :func:`scratch_scope`.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -19,7 +21,7 @@ _scoped_folders: ContextVar[list[OwnedFolder] | None] = ContextVar("scoped_folde
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder, which this call also makes sure Spark's own checkpoints can use.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -27,6 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="reelyard-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

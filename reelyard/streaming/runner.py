@@ -1,12 +1,12 @@
 """Feeding and starting streams."""
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelyard.sessions import settings
 from reelyard.sources.scratch import scratch_folder, scratch_scope
 from reelyard.sources.store import Draft, TableStore
 
@@ -55,22 +55,14 @@ def stream_into_store(
             apply(draft, batch)
             draft.properties["batch_id"] = batch_id
 
-    with _state_on_disk(stream.sparkSession):
+    with settings(stream.sparkSession, _state_on_disk(stream.sparkSession)):
         writer = resumable_writer(stream, f"{store.folder}/_checkpoint", interval)
         return writer.outputMode("update").foreachBatch(publish).start()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Make streams started in the block keep their state in RocksDB, unless the session has chosen otherwise.
+def _state_on_disk(spark: SparkSession) -> dict[str, str]:
+    """The settings that keep a stream's state in RocksDB, unless the session has chosen otherwise.
 
     No job here drops late rows, so state is never evicted and would outgrow the executors' heaps.
     """
-    defaults = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-    for key, value in defaults.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in defaults:
-            spark.conf.unset(key)
+    return {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}

@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.helpers import AS_IF_LARGE, settings
+from reelyard.sessions import settings
+from tests.helpers import AS_IF_LARGE
 from tests.odd_data import write_odd_tables
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from reelyard.operators.blocked import BlockedTable
 from reelyard.operators.joins import Salting, join_null_safe, lookup_join
-from tests.helpers import assert_same_rows, physical_plan, rows, settings, table
+from reelyard.sessions import settings
+from tests.helpers import assert_same_rows, physical_plan, rows, table
 
 
 @pytest.fixture(scope="module")
