@@ -19,14 +19,18 @@ _BARE_NONE = r"""(?s)\G((?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|[^'"N]++)*+
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})"
 _JSON_OPTIONS = {"allowUnquotedControlChars": "true", "allowNonNumericNumbers": "false"}
 
+# A key that no data is expected to hold.
+_END = "end_5d0f3b9c71e2"
+_END_MARKER = f'{{"{_END}":"true"}}'
+
 
 def parse_object(text: ColumnOrName, normalize: bool = True) -> Column:
     """A readable object as ``map<string, string>``. Looking up a repeated key gives its first value.
 
     With ``normalize=False``, text that holds a bare ``None`` or a ``\\xNN`` escape is unreadable.
     """
-    parsed = _parse_whole(as_column(text), T.MapType(T.StringType(), T.StringType()), normalize)
-    return only_if(parsed, lambda result: result["complete"])["value"]
+    parsed = _parse_before(as_column(text), _END_MARKER, T.MapType(T.StringType(), T.StringType()), normalize)
+    return only_if(parsed, lambda values: F.get(values, 1)[_END].isNotNull())[0]
 
 
 def parse_entries(text: ColumnOrName, fields: Sequence[str] | T.StructType, normalize: bool = True) -> Column:
@@ -37,8 +41,13 @@ def parse_entries(text: ColumnOrName, fields: Sequence[str] | T.StructType, norm
     """
     if not isinstance(fields, T.StructType):
         fields = T.StructType([T.StructField(name, T.StringType()) for name in fields])
-    parsed = _parse_whole(as_column(text), T.ArrayType(fields), normalize)
-    return only_if(parsed, lambda result: result["complete"] & F.forall(result["value"], F.isnotnull))["value"]
+    list_type = T.ArrayType(T.StructType([*fields, T.StructField(_END, T.StringType())]))
+
+    def is_readable(lists: Column) -> Column:
+        return F.get(F.get(lists, 1), 0)[_END].isNotNull() & F.forall(F.get(lists, 0), F.isnotnull)
+
+    entries = only_if(_parse_before(as_column(text), f"[{_END_MARKER}]", list_type, normalize), is_readable)[0]
+    return F.transform(entries, lambda entry: entry.dropFields(_END))
 
 
 def entry_names(text: ColumnOrName) -> Column:
@@ -56,11 +65,9 @@ def joined_names(entries: ColumnOrName, separator: str = ",") -> Column:
     return F.array_join(as_column(entries)["name"], separator, "None")
 
 
-def _parse_whole(text: Column, value_type: T.DataType, normalize: bool) -> Column:
-    """Parse the text as a field of a wrapper whose second field is reached only if nothing is left over."""
+def _parse_before(text: Column, marker: str, value_type: T.DataType, normalize: bool) -> Column:
+    """Parse an array of the text and the marker. The marker comes second only if the text is exactly one value."""
     if normalize:
         text = F.when(text.contains("None"), F.regexp_replace(text, _BARE_NONE, "$1null")).otherwise(text)
         text = F.regexp_replace(text, _HEX_ESCAPE, r"$1\\u00$2")
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    schema = T.StructType().add("value", value_type).add("complete", T.BooleanType())
-    return F.from_json(wrapped, schema, _JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{marker}]")), T.ArrayType(value_type), _JSON_OPTIONS)

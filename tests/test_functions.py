@@ -12,7 +12,8 @@ from reelyard.functions import epoch, nested_text, text_values
 from reelyard.functions.columns import is_finite
 from reelyard.functions.hashing import hash_fraction, label_by_share
 from reelyard.functions.vectors import unit_vector
-from tests.helpers import INF, NAN, assert_same_rows, rows, settings, table
+from reelyard.sessions import settings
+from tests.helpers import INF, NAN, assert_same_rows, rows, table
 
 
 @pytest.fixture(params=["true", "false"])
@@ -59,9 +60,15 @@ def test_only_whole_lists_of_objects_are_readable(spark):
     readable = {"[{'name': 'a'}, {}]": ["a", None], " [ ] ": [], "[{'name': None}]": [None], "[{'name': 1}]": ["1"]}
     unreadable = ["[{'name': 'a'}, {'na", "[{'name': 'a'}", "{'name': 'a'}", "[{}] x", "[{}]}", "[None]", "[{}, 5]"]
     unreadable += ["4.3", "False", "None", "", None]
+    unreadable += ["[{'name': 'a'}], 'x': 1", "[{'name': 'a'}], [{}]", "[{'name': 'a'}]]", "[{'name': 'a'}], [{}]] x"]
     check(spark, nested_text.entry_names("x"), readable | dict.fromkeys(unreadable))
 
 
+def test_a_value_of_the_wrong_type_does_not_harm_its_entry(spark):
+    entries = nested_text.parse_entries("x", T.StructType.fromDDL("id int, name string"))
+    check(spark, entries, {"[{'id': 'x', 'name': 'a'}, {'id': 2}]": [(None, "a"), (2, None)]})
+
+
 def test_names_survive_being_written_as_python_literals(spark):
     rng = random.Random(1)
     pieces = ["'", '"', "\\", "\xa0", "\\xa0", "None", ": None,", "N", "\n", "\t", "{", "]", ",", " ", "é", "🎬"]
@@ -73,7 +80,7 @@ def test_names_survive_being_written_as_python_literals(spark):
 
 def test_objects_give_the_first_value_of_a_repeated_key(spark):
     cases = {"{'k': 1, 'k': 2}": "1", "{'k': None, 'k': 2}": None}
-    cases |= dict.fromkeys(["{'K': 1}", "[{'k': 1}]", "{'k': 1} x"])
+    cases |= dict.fromkeys(["{'K': 1}", "[{'k': 1}]", "{'k': 1} x", "{'k': 1}, 'p': '/p.jpg'", "{'k': 1}, {}"])
     check(spark, nested_text.parse_object("x")["k"], cases)
 
 
