@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.batches import ship_with_tasks
@@ -43,21 +43,22 @@ def top_cooccurring(
     pairs = materialize(memberships.select("member", "item").na.drop().distinct(), "memberships")
     members = materialize(pairs.groupBy("member").agg(F.count("*").alias("items")).where("items > 1"), "members")
 
-    # A qualifying pair cannot owe all its shared members to the `min_shared - 1` largest ones. Those need
-    # not propose partners, then: they travel as one bit per item and are added to the pairs that others find.
+    # A qualifying pair cannot owe all its shared members to an item's own `min_shared - 1` largest ones. Those need
+    # not propose partners for it, then: they travel as one bit per item and are added to the pairs that others find.
     largest = members.where(F.col("items") > entries_per_basket).orderBy(F.desc("items"), "member")
-    flagged = [row.member for row in largest.take(min(max(min_shared - 1, 0), _MAX_FLAGGED_MEMBERS))]
-    flag = F.coalesce(*[F.when(F.col("member") == id_, 1 << bit) for bit, id_ in enumerate(flagged)], F.lit(0))
+    flagged = {1 << bit: row for bit, row in enumerate(largest.take(_MAX_FLAGGED_MEMBERS))}
+    flag = F.coalesce(*[F.when(F.col("member") == member, bit) for bit, (member, _) in flagged.items()], F.lit(0))
 
     sized = lookup_join(pairs, members, "member", "left").withColumn("flag", flag.cast("bigint"))
-    proposes = F.col("items").isNotNull() & (F.col("flag") == 0)
     items = sized.groupBy("item").agg(
-        F.count("*").alias("members"),
-        F.bit_or("flag").alias("flags"),
-        F.sum(F.when(proposes, F.col("items"))).alias("load"),
+        F.count("*").alias("members"), F.bit_or("flag").alias("flags"), F.sum("items").alias("load")
     )
-    items = materialize(items.where((F.col("members") >= min_shared) & F.col("load").isNotNull()), "items")
-    entries = lookup_join(sized.where(proposes), items, "item", keys_like=pairs)
+    left_out = F.col("left_out")
+    spared = sum(F.when(left_out.bitwiseAND(bit) != 0, size).otherwise(0) for bit, (_, size) in flagged.items())
+    items = items.withColumn("left_out", _lowest_bits(F.col("flags"), min_shared - 1))
+    items = items.withColumn("load", F.col("load") - spared)
+    items = materialize(items.where((F.col("members") >= min_shared) & (F.col("load") > 0)), "items")
+    entries = lookup_join(sized.where(F.col("items").isNotNull()), items, "item", keys_like=pairs)
 
     (load,) = items.agg(F.sum("load")).first()
     partitions = partitions_for(pairs)
@@ -81,6 +82,12 @@ def top_cooccurring(
     return best.select("item", "rank", "partner", "shared", similarity.alias("similarity"))
 
 
+def _lowest_bits(bits: Column, count: int) -> Column:
+    """The lowest ``count`` of the bits that are set."""
+    higher = F.aggregate(F.array_repeat(F.lit(1), count), bits, lambda rest, one: rest.bitwiseAND(rest - one))
+    return bits.bitwiseXOR(higher)
+
+
 def _deliver_baskets(entries: DataFrame, tasks: int, entries_per_task: int, entries_per_basket: int) -> DataFrame:
     """Per task and bounded part of a member's basket: that part, and the member's items that the task owns."""
     parts = F.ceil(F.col("items") / entries_per_basket)
@@ -90,8 +97,9 @@ def _deliver_baskets(entries: DataFrame, tasks: int, entries_per_task: int, entr
     sharers = F.ceil(F.col("load") / entries_per_task)
     task = F.pmod(F.hash("item") + F.pmod(F.xxhash64("member"), sharers), F.lit(tasks)).cast("int")
     orders = (
-        entries.groupBy("member", task.alias("task"), parts.alias("parts"))
-        .agg(F.collect_list(F.struct(*_ENTRY_FIELDS, (sharers == 1).alias("whole"))).alias("owned"))
+        entries.where(F.col("flag").bitwiseAND(F.col("left_out")) == 0)
+        .groupBy("member", task.alias("task"), parts.alias("parts"))
+        .agg(F.collect_list(F.struct("item", "members", "left_out", (sharers == 1).alias("whole"))).alias("owned"))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     )
     return orders.join(baskets.hint("merge"), ["member", "part"]).select(
@@ -111,7 +119,7 @@ def _count_partners(baskets: pa.Table, k: int, min_shared: int) -> pa.Table:
     for item, rows in _owned_items(baskets["owned"].combine_chunks()):
         positions = np.repeat(ends[rows] - np.cumsum(sizes[rows]), sizes[rows])
         partners, counted = np.unique(entries[positions + np.arange(len(positions))], return_counts=True)
-        flagged = np.bitwise_count(flags[partners] & item["flags"])
+        flagged = np.bitwise_count(flags[partners] & item["left_out"])
         shared, kept = counted + flagged, np.flatnonzero(ids[partners] != item["item"])
         if item["whole"]:
             kept = kept[shared[kept] >= min_shared]

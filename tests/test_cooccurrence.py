@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import pytest
 
+from reelyard.operators import cooccurrence
 from reelyard.operators.cooccurrence import top_cooccurring
 from tests.helpers import assert_same_rows, rows, table
 
@@ -39,5 +40,16 @@ def test_partners_with_a_hot_item_and_members_of_everything(spark, min_shared, l
     assert_same_rows(actual, brute_force(memberships, 4, min_shared))
 
 
+def test_heavy_members_with_different_items_cause_no_quadratic_counting(spark, monkeypatch):
+    deliver, delivered = cooccurrence._deliver_baskets, []
+    monkeypatch.setattr(cooccurrence, "_deliver_baskets", lambda *args: delivered.append(deliver(*args)) or delivered[0])
+    rng = random.Random(2)
+    heavy = [(-member, item) for member in range(1, 6) for item in range(200 * member, 200 * member + 400)]
+    light = [(member, rng.randrange(390, 420)) for member in range(100) for _ in range(4)]
+    actual = top_cooccurring(table(spark, SCHEMA, heavy + light), 4, 3, entries_per_basket=50)
+    assert_same_rows(actual, brute_force(heavy + light, 4, 3))
+    assert delivered[0].selectExpr("sum(size(owned) * size(item))").first()[0] <= 4 * len(light)
+
+
 def test_items_without_partners_give_no_rows(spark):
     assert rows(top_cooccurring(table(spark, SCHEMA, [(1, 1), (2, 1), (3, 2)]), 10)) == []
