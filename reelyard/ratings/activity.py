@@ -5,26 +5,30 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.epoch import month_label, utc_month_start
 from reelyard.operators.frequent import TRACKED_VALUES, frequent_values
-from reelyard.operators.quantiles import discrete_quantile, rank_values
+from reelyard.operators.quantiles import discrete_quantile
+from reelyard.operators.ranking import with_running_total
 from reelyard.ratings.selection import by_side, dated_ratings, totals_by_side, usable_ratings
 
 
 def movie_rating_stats(ratings: DataFrame) -> DataFrame:
     """Per ``movieid``: how many ratings and raters it has, their spread, and the first and last time."""
     ratings = usable_ratings(ratings)
-    raters = ratings.groupBy("movieid").agg(
-        F.count("*").alias("rating_count"), F.count_distinct("userid").alias("user_count")
+    values = ratings.groupBy("movieid", F.col("rating").cast("double").alias("value")).agg(
+        F.count("*").alias("frequency"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
     )
-    spread = ratings.groupBy("movieid").agg(
-        F.avg("rating").alias("mean_rating"),
-        F.stddev_samp("rating").alias("stddev_rating"),
-        F.min("timestamp").alias("first_timestamp"),
-        F.max("timestamp").alias("last_timestamp"),
+    count, total, squares = (F.sum(F.col("frequency") * F.col("value") ** power) for power in range(3))
+    deviations = F.when(F.count("*") > 1, F.abs(squares * count - total * total) / count).otherwise(0.0)
+    figures = with_running_total(values, ["movieid"], ["value"], "frequency").groupBy("movieid").agg(
+        F.sum("frequency").alias("rating_count"),
+        (total / count).alias("mean_rating"),
+        F.sqrt(F.try_divide(deviations, count - 1)).alias("stddev_rating"),
+        discrete_quantile(0.25).alias("p25"),
+        discrete_quantile(0.75).alias("p75"),
+        F.min("first").alias("first_timestamp"),
+        F.max("last").alias("last_timestamp"),
     )
-    quartiles = rank_values(ratings, ["movieid"], "rating").groupBy("movieid")
-    quartiles = quartiles.agg(discrete_quantile(0.25).alias("p25"), discrete_quantile(0.75).alias("p75"))
-    figures = ["mean_rating", "stddev_rating", "p25", "p75", "first_timestamp", "last_timestamp"]
-    return raters.join(spread, "movieid").join(quartiles, "movieid").select(*raters.columns, *figures)
+    raters = ratings.groupBy("movieid").agg(F.count_distinct("userid").alias("user_count"))
+    return figures.join(raters, "movieid").select(*figures.columns[:2], "user_count", *figures.columns[2:])
 
 
 def monthly_rating_activity(ratings: DataFrame) -> DataFrame:
