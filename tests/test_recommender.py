@@ -4,7 +4,6 @@ import hashlib
 import math
 import random
 from collections import Counter, defaultdict
-from contextlib import closing
 
 import numpy as np
 import pytest
@@ -18,10 +17,11 @@ from reelyard.recommender.biases import fit_biases
 from reelyard.recommender.incremental import fold_in_users
 from reelyard.recommender.model import AlsSettings, RatingModel, predict_ratings
 from reelyard.recommender.popular import first_unseen
-from reelyard.recommender.training import RatingMatrix, fit_als
+from reelyard.recommender.training import fit_als
+from reelyard.sessions import settings
 from reelyard.sources.store import TableStore
 from tests.factors import assert_best_lists, best_vectors, vectors_of
-from tests.helpers import NAN, assert_same_rows, catalogue, movie, ratings_of, rows, table
+from tests.helpers import AS_IF_LARGE, NAN, assert_same_rows, catalogue, movie, ratings_of, rows, table
 
 
 @pytest.fixture(scope="module")
@@ -72,13 +72,13 @@ def test_the_model_fits_its_training_rows_under_their_64_bit_ids(model, train, u
     assert_well_fitted(model, train)
 
 
-def test_ids_too_hot_for_one_task_train_as_well(parts, train, monkeypatch):
-    monkeypatch.delattr("reelyard.recommender.training.ALS")
-    with closing(RatingMatrix(parts[0], max_id_ratings=100)) as matrix:
-        model = matrix.fit()
-    assert_well_fitted(model, train)
-    error = evaluation.held_out_error(model, parts[1]).first()
-    assert error.rmse < error.mean_rmse
+def test_the_same_rows_and_seed_give_the_same_model_however_they_are_partitioned(spark, parts):
+    fitted = []
+    for partitions, plans in [(2, {}), (16, AS_IF_LARGE)]:
+        with settings(spark, plans | {"spark.sql.shuffle.partitions": str(partitions)}):
+            factors = fit_als(parts[0].repartition(partitions), AlsSettings(max_iter=4)).factor_table()
+        fitted.append({tuple(row[:3]): row.value for row in factors.collect()})
+    assert fitted[0] == pytest.approx(fitted[1], abs=1e-4)
 
 
 def test_a_saved_model_loads_unchanged(spark, model, tmp_path):
