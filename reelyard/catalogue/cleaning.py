@@ -53,16 +53,28 @@ def surviving_rows(raw: DataFrame, blocked_ids: Sequence[int] = BLOCKED_IDS) ->
     return deduplicate(screen_movies(raw, blocked_ids), MOVIE_IDENTITY, _survivor_order(raw))
 
 
-def clean_movies(raw: DataFrame, blocked_ids: Sequence[int] = BLOCKED_IDS) -> DataFrame:
+def collection_keys_of(movies: DataFrame, max_keys: int | None = None) -> list[str]:
+    """The usual four collection keys, then the others of these rows. More than ``max_keys``, if set, is an error."""
+    collections = movies.select("belongs_to_collection").distinct()
+    found = discover_map_keys(collections, parse_object("belongs_to_collection"), max_keys)
+    return list(dict.fromkeys([*COLLECTION_KEYS, *found]))
+
+
+def clean_movies(
+    raw: DataFrame,
+    blocked_ids: Sequence[int] = BLOCKED_IDS,
+    keys: Sequence[str] | None = None,
+    max_keys: int | None = None,
+) -> DataFrame:
     """The screened, deduplicated, typed and flattened catalogue.
 
-    The collection becomes one text column per key: the usual four, and any others that one pass over
-    the data finds.
+    The collection becomes one text column for each of ``keys``, by default those that :func:`collection_keys_of`
+    finds in the surviving rows.
     """
-    collections = screen_movies(raw, blocked_ids).select("belongs_to_collection").distinct()
-    found = discover_map_keys(collections, parse_object("belongs_to_collection"))
+    if keys is None:
+        keys = collection_keys_of(cleaned_columns(raw, "belongs_to_collection", blocked_ids=blocked_ids), max_keys)
     movies = _with_types(surviving_rows(raw, blocked_ids), raw.columns)
-    return _with_names(_with_collection(movies, list(dict.fromkeys([*COLLECTION_KEYS, *found]))), NAME_COLUMNS)
+    return _with_names(_with_collection(movies, keys), NAME_COLUMNS)
 
 
 def cleaned_columns(raw: DataFrame, *columns: str, blocked_ids: Sequence[int] = BLOCKED_IDS) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelyard.catalogue.cleaning import RENAMED_COLUMNS
 from reelyard.functions.nested_text import distinct_names, parse_entries
-from reelyard.operators.nested import explode_entities, map_key_counts, parse_json_map, widen_map
+from reelyard.operators.nested import discover_map_keys, explode_entities, map_key_counts, parse_json_map, widen_map
 from reelyard.operators.rows import project
 from reelyard.operators.sizing import use_all_cores
 
@@ -23,10 +23,14 @@ def collection_keys(raw: DataFrame) -> DataFrame:
     return map_key_counts(parse_json_map(raw, "belongs_to_collection", "collection"), "collection")
 
 
-def widen_collection(raw: DataFrame) -> DataFrame:
-    """Per raw row: its own id and poster, and one text column for every collection key in the data."""
+def widen_collection(raw: DataFrame, max_keys: int | None = None) -> DataFrame:
+    """Per raw row: its own id and poster, and one text column for every collection key in the data.
+
+    More than ``max_keys`` keys, if that is set, are an error.
+    """
     parsed = parse_json_map(raw, "belongs_to_collection", "collection")
-    return widen_map(project(parsed, RENAMED_COLUMNS | {"collection": "collection"}), "collection")
+    keys = discover_map_keys(parsed, "collection", max_keys)
+    return widen_map(project(parsed, RENAMED_COLUMNS | {"collection": "collection"}), "collection", keys)
 
 
 def movie_entities(movies: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.catalogue import audits, cleaning, entities, reports, statistics, updates
+from reelyard.operators.nested import CASE_SENSITIVE
+from reelyard.sessions import settings
+from reelyard.sources.scratch import materialize
 from reelyard.sources.store import scratch_store
 from reelyard.sources.tables import read_datasets, read_table
 
@@ -165,11 +168,16 @@ def collection_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def widen_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the collections with a column per discovered key, and return the five known keys."""
-    widened = entities.widen_collection(raw_movies(spark, data_dir))
-    stored = scratch_store(spark, "catalogue").write("collections", widened)
-    absent = {key: F.lit(None).cast("string") for key in _KNOWN_COLLECTION_KEYS if key not in stored.columns}
-    return stored.withColumns(absent).select(*cleaning.RENAMED_COLUMNS.values(), *_KNOWN_COLLECTION_KEYS)
+    """Store the collections with a column per discovered key, and return the five known keys.
+
+    Keys may differ only in case, so the stored table is written and read case-sensitively.
+    """
+    with settings(spark, {CASE_SENSITIVE: "true"}):
+        widened = entities.widen_collection(raw_movies(spark, data_dir))
+        stored = scratch_store(spark, "catalogue").write("collections", widened)
+        absent = {key: F.lit(None).cast("string") for key in _KNOWN_COLLECTION_KEYS if key not in stored.columns}
+        known = stored.withColumns(absent).select(*cleaning.RENAMED_COLUMNS.values(), *_KNOWN_COLLECTION_KEYS)
+        return materialize(known, "known-keys")
 
 
 def movie_entities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from, so batches may come in any order and any number of times.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.catalogue.cleaning import MOVIE_IDENTITY, clean_movies
+from reelyard.catalogue.cleaning import MOVIE_IDENTITY, clean_movies, collection_keys_of
 from reelyard.operators.joins import join_null_safe, lookup_join
 from reelyard.operators.ranking import top_per_group
 from reelyard.sources.scratch import materialize, scratch_scope
@@ -19,19 +19,23 @@ CLEANED = "clean_movies"
 
 UPDATE_ORDER = ("updated_at", "update_id")
 
+_COLLECTION_KEYS = "collection_keys"
 
-def store_catalogue(store: TableStore, raw: DataFrame) -> None:
+
+def store_catalogue(store: TableStore, raw: DataFrame, max_keys: int | None = None) -> None:
     """Publish the raw catalogue and its cleaned table as the starting point for updates."""
     with store.commit() as draft:
         write_raw_catalogue(draft, raw)
-        draft.write(CLEANED, clean_movies(raw))
+        cleaned = draft.write(CLEANED, clean_movies(raw, max_keys=max_keys))
+        draft.properties[_COLLECTION_KEYS] = collection_keys_of(cleaned)
 
 
-def upsert_catalogue(store: TableStore, updates: DataFrame) -> None:
+def upsert_catalogue(store: TableStore, updates: DataFrame, max_keys: int | None = None) -> None:
     """Merge a batch of updates into both stored tables at once.
 
     Only the movies that an updated id described before or describes now are cleaned again. That can bring
-    back a row of another id that had been dropped as its duplicate.
+    back a row of another id that had been dropped as its duplicate. A batch that changes the set of collection
+    keys changes the columns, and has the cleaned table rebuilt; more than ``max_keys``, if set, are an error.
     """
     with scratch_scope(), store.commit() as draft:
         before = draft.read(CATALOGUE)
@@ -40,7 +44,11 @@ def upsert_catalogue(store: TableStore, updates: DataFrame) -> None:
         touched = superseded.select(*MOVIE_IDENTITY).unionByName(applied.select(*MOVIE_IDENTITY)).distinct()
         touched = materialize(touched, "touched-movies")
         rivals = _rows_describing(draft.read(CATALOGUE).drop(*UPDATE_ORDER), touched)
-        draft.replace(CLEANED, clean_movies(materialize(rivals, "rivals")), MOVIE_IDENTITY, of=touched)
+        known = draft.properties[_COLLECTION_KEYS]
+        draft.replace(CLEANED, clean_movies(materialize(rivals, "rivals"), keys=known), MOVIE_IDENTITY, of=touched)
+        if (keys := collection_keys_of(draft.read(CLEANED), max_keys)) != known:
+            draft.write(CLEANED, clean_movies(draft.read(CATALOGUE).drop(*UPDATE_ORDER), keys=keys))
+            draft.properties[_COLLECTION_KEYS] = keys
 
 
 def write_raw_catalogue(draft: Draft, raw: DataFrame) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from reelyard.functions.columns import ColumnOrName, as_column, quoted
 from reelyard.functions.nested_text import joined_names, parse_entries, parse_object
 
-MAX_MAP_KEYS = 1000
+CASE_SENSITIVE = "spark.sql.caseSensitive"
 
 
 def parse_json_map(df: DataFrame, column: str, out: str, normalize: bool = True) -> DataFrame:
@@ -54,10 +54,11 @@ def distinct_map_keys(df: DataFrame, column: ColumnOrName) -> DataFrame:
     return df.select(F.explode(F.map_keys(as_column(column))).alias("key")).distinct()
 
 
-def discover_map_keys(df: DataFrame, column: ColumnOrName, max_keys: int = MAX_MAP_KEYS) -> list[str]:
-    """The keys of a map column in ascending order. More of them than a table can sensibly hold is an error."""
-    keys = [row.key for row in distinct_map_keys(df, column).take(max_keys + 1)]
-    if len(keys) > max_keys:
+def discover_map_keys(df: DataFrame, column: ColumnOrName, max_keys: int | None = None) -> list[str]:
+    """The keys of a map column in ascending order. Set ``max_keys`` to get an error instead of a very wide table."""
+    distinct = distinct_map_keys(df, column)
+    keys = [row.key for row in (distinct.collect() if max_keys is None else distinct.take(max_keys + 1))]
+    if max_keys is not None and len(keys) > max_keys:
         raise ValueError(f"the map has more than {max_keys} different keys; name the ones you need")
     return sorted(keys)
 
@@ -65,17 +66,19 @@ def discover_map_keys(df: DataFrame, column: ColumnOrName, max_keys: int = MAX_M
 def widen_map(df: DataFrame, column: str, keys: Sequence[str] | None = None, allow_clashes: bool = False) -> DataFrame:
     """Replace a map column by one column per key, by default every key in the data.
 
-    A key with the name of a kept column is an error, unless clashes are allowed. A name that is taken, if
-    only in another case, gets underscores appended; lower-case keys have the first claim.
+    A key with the name of a kept column is an error, unless clashes are allowed. A name that is taken gets
+    underscores appended. Unless the session is case-sensitive, a name is also taken in every other case, and
+    lower-case keys have the first claim.
     """
     keys = discover_map_keys(df, column) if keys is None else keys
+    fold = str if df.sparkSession.conf.get(CASE_SENSITIVE) == "true" else str.lower
     kept = [name for name in df.columns if name != column]
-    taken, names = {name.lower() for name in kept}, {}
-    if not allow_clashes and (clashes := [key for key in keys if key.lower() in taken]):
+    taken, names = set(map(fold, kept)), {}
+    if not allow_clashes and (clashes := [key for key in keys if fold(key) in taken]):
         raise ValueError(f"map keys clash with column names: {clashes}")
     for key in sorted(keys, key=lambda key: key != key.lower()):
         names[key] = key
-        while names[key].lower() in taken:
+        while fold(names[key]) in taken:
             names[key] += "_"
-        taken.add(names[key].lower())
+        taken.add(fold(names[key]))
     return df.select(*map(quoted, kept), *[as_column(column)[key].alias(names[key]) for key in keys])

@@ -5,7 +5,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from reelyard.catalogue import cleaning, queries, reports, updates
+from reelyard.catalogue import audits, cleaning, queries, reports, updates
+from reelyard.operators.nested import CASE_SENSITIVE
+from reelyard.sessions import settings
 from reelyard.sources.store import Draft, TableStore
 from tests.helpers import NAN, assert_same_rows, catalogue, movie, physical_plan, rows, table
 
@@ -38,6 +40,32 @@ def test_unusual_collection_keys_become_columns_too(spark):
     assert rows(cleaned) == [(None, "Saga", "1920", "Movie 1", "The Saga")]
 
 
+def test_any_number_of_collection_keys_is_cleaned_unless_a_limit_is_set(spark):
+    keys = {f"k{n}": n for n in range(1001)}
+    dropped = movie(2, title="Movie 1", belongs_to_collection="{'of_a_duplicate': 1}")
+    raw = catalogue(spark, movie(1, belongs_to_collection=repr(keys)), dropped)
+    cleaned = cleaning.clean_movies(raw).first().asDict()
+    assert all(cleaned[key] == str(n) for key, n in keys.items()) and "of_a_duplicate" not in cleaned
+    with pytest.raises(ValueError, match="more than 1000"):
+        cleaning.clean_movies(raw, max_keys=1000)
+
+
+def test_widened_collections_are_stored_under_their_exact_keys(spark, store, tmp_path, monkeypatch):
+    raw = catalogue(spark, movie(1, belongs_to_collection="{'Name': 'A', 'name': 'a', 'ID': 5}"))
+    raw.write.parquet(str(tmp_path / "movies_metadata.parquet"))
+    monkeypatch.setattr(queries, "scratch_store", lambda *_: store)
+    assert rows(queries.widen_collection(spark, str(tmp_path)).select("id", "name")) == [(None, "a")]
+    with settings(spark, {CASE_SENSITIVE: "true"}):
+        stored = store.read("collections").drop(*cleaning.RENAMED_COLUMNS.values())
+        assert stored.first().asDict() == {"ID": "5", "Name": "A", "name": "a"}
+
+
+def test_nested_text_with_a_trailing_key_is_listed_as_unparsable(spark):
+    texts = {"genres": "[{'id': 1, 'name': 'Drama'}], 'x': 1", "belongs_to_collection": "{'name': 'A'}, 'p': '/p.jpg'"}
+    listed = audits.unparsable_values(catalogue(spark, movie(1, **texts)))
+    assert_same_rows(listed, [(column, text, 1) for column, text in texts.items()])
+
+
 @pytest.mark.parametrize("columns", [("title",), ("budget", "id_ori"), ("name", "genres_value", "poster_path_ori")])
 def test_some_cleaned_columns_equal_those_of_the_whole_table(spark, odd_data, columns):
     raw = queries.raw_movies(spark, odd_data)
@@ -79,6 +107,16 @@ def test_updates_give_the_same_table_in_any_order(spark, store, order):
     assert_same_rows(store.read(updates.CLEANED).select("id_ori", "title"), expected)
 
 
+@pytest.mark.parametrize("stored_key, later_key", [("Part", "part"), ("part", "Part")])
+def test_updates_that_change_the_collection_keys_equal_cleaning_afresh(spark, store, stored_key, later_key):
+    kept, later = (movie(n, belongs_to_collection=repr({key: n})) for n, key in [(1, stored_key), (2, later_key)])
+    updates.store_catalogue(store, catalogue(spark, kept, movie(2, belongs_to_collection="{'gone': 1}")))
+    updates.upsert_catalogue(store, scrape(spark, 1, 1, later))
+    afresh = cleaning.clean_movies(catalogue(spark, kept, later))
+    assert store.read(updates.CLEANED).columns == afresh.columns
+    assert_same_rows(store.read(updates.CLEANED), afresh)
+
+
 def test_a_merge_that_stops_halfway_changes_neither_table(spark, store, monkeypatch):
     replace = Draft.replace
 
