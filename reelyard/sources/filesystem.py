@@ -25,6 +25,10 @@ class SharedPath:
         """The bytes of all files at or below this path."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def children(self) -> list[str]:
+        """The names of the files and folders directly inside this folder."""
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+
     def make_folder(self) -> None:
         """Create the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)

@@ -8,44 +8,50 @@ version intact, and nothing is ever overwritten or deleted::
     output/genre_counts/v1-3f0c.../part-*.parquet
     output/genre_counts/v2-9ab1.../part-*.parquet
 
+Changes are settled when they are written, so reading a table is always a plain Parquet scan. A table may be kept in
+*parts*, such as hash buckets or days, so that a small change meets only a small share of it.
+
 A store takes one writer at a time and any number of readers.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from itertools import groupby
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelyard.operators.joins import join_null_safe
+from reelyard.functions.columns import quoted
+from reelyard.operators.joins import lookup_join
+from reelyard.operators.sizing import shuffle_partitions
 from reelyard.sources.filesystem import SharedPath
 from reelyard.sources.scratch import scratch_folder
 
-MAX_LAYERS = 5
 MAX_APPENDED_FOLDERS = 32
 
+_PART = "_part"
+_FILE_IN_TABLE = r"/(v\d+-[0-9a-f]{32}(/_part=[^/]+)?/[^/]+)$"
 
-@dataclass
-class _Layer:
-    """Folders of rows, and the folder of the keys whose rows in earlier layers no longer count."""
 
-    rows: list[str]
-    replaces: str | None = None
+def hash_buckets(spark: SparkSession, *columns: str) -> str:
+    """A ``part_by`` for 64-bit id columns, with as many buckets as the session has shuffle partitions."""
+    ids = ", ".join(f"bigint({quoted(name)})" for name in columns)
+    return f"pmod(xxhash64({ids}), {shuffle_partitions(spark)})"
 
 
 @dataclass
 class _Table:
-    """A base layer, one layer for each replacement since, and the columns that replacements match on."""
+    """``part_by`` is SQL for a row's part number. Each folder lists those of its files that no longer count."""
 
     schema: dict[str, Any]
-    layers: list[_Layer]
-    key: list[str] = field(default_factory=list)
+    part_by: str | None
+    folders: dict[str, list[str]] = field(default_factory=dict)
 
 
 class Snapshot:
@@ -55,10 +61,7 @@ class Snapshot:
         self.spark, self.folder, self.version = spark, folder, version
         listing = json.loads(_version_file(spark, folder, version).read_text()) if version else {}
         self.properties: dict[str, Any] = listing.get("properties", {})
-        self._tables = {
-            name: _Table(table["schema"], [_Layer(**layer) for layer in table["layers"]], table["key"])
-            for name, table in listing.get("tables", {}).items()
-        }
+        self._tables = {name: _Table(**table) for name, table in listing.get("tables", {}).items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -67,96 +70,116 @@ class Snapshot:
         """The names of this version's tables."""
         return sorted(self._tables)
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows in this version, whatever is published later."""
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows in this version, whatever is published later.
+
+        With ``near``, only the parts in which those rows would lie are read.
+        """
         if name not in self:
             raise KeyError(f"version {self.version} of {self.folder} has no table {name!r}")
-        return self._current_rows(self._tables[name], self._tables[name].layers)
+        return self._scan(self._tables[name], _folders_near(self._tables[name], near))
 
     def folders(self, name: str) -> list[str]:
         """The folders that the table needs in this version; its other folders hold only history."""
-        layers = self._tables[name].layers
-        used = {path for layer in layers for path in (*layer.rows, layer.replaces) if path}
-        return [f"{self.folder}/{path}" for path in sorted(used)]
+        return [f"{self.folder}/{path}" for path in sorted(self._tables[name].folders)]
 
-    def _scan(self, table: _Table, paths: Sequence[str]) -> DataFrame:
+    def _scan(self, table: _Table, paths: Iterable[str]) -> DataFrame:
+        current = (self._files(table, path) if table.folders.get(path) else [path] for path in paths)
         reader = self.spark.read.schema(T.StructType.fromJson(table.schema))
-        return reader.parquet(*[f"{self.folder}/{path}" for path in paths])
+        return reader.parquet(*[f"{self.folder}/{path}" for group in current for path in group])
 
-    def _replaced_keys(self, table: _Table, layers: Sequence[_Layer]) -> DataFrame:
-        return self._scan(table, [layer.replaces for layer in layers]).select(table.key)
+    def _files(self, table: _Table, folder: str) -> list[str]:
+        names = set(self._path(folder).children()) - set(table.folders[folder])
+        return [f"{folder}/{name}" for name in sorted(names) if name.endswith(".parquet")]
 
-    def _current_rows(self, table: _Table, layers: Sequence[_Layer]) -> DataFrame:
-        parts = []
-        for position, layer in enumerate(layers):
-            rows = self._scan(table, layer.rows)
-            if later := layers[position + 1 :]:
-                rows = join_null_safe(rows, self._replaced_keys(table, later), table.key, "left_anti")
-            parts.append(rows)
-        return reduce(DataFrame.unionByName, parts)
+    def _path(self, path: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.folder}/{path}")
 
 
 class Draft(Snapshot):
     """The next version while it is being written. Reading it shows the changes made so far.
 
-    Each method returns the rows it was given as read back from storage, so they are computed once.
+    Each method creates the table if need be, and returns the new rows as read back from storage, so they are computed
+    once. ``part_by`` is SQL for an integer with a bounded number of values, and counts when a table is created.
     """
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, part_by: str | None = None) -> DataFrame:
         """Make these rows the whole table."""
-        path = self._write_folder(name, rows)
-        self._tables[name] = _Table(rows.schema.jsonValue(), [_Layer([path])])
-        return self.read(name)
+        self._tables[name] = _Table(rows.schema.jsonValue(), part_by)
+        return self._add(name, rows)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to the table, creating it if need be."""
+    def append(self, name: str, rows: DataFrame, part_by: str | None = None) -> DataFrame:
+        """Add rows to the table."""
         if name not in self:
-            return self.write(name, rows)
-        table = self._admit_columns(name, rows)
-        path = self._write_folder(name, rows)
-        table.layers[-1].rows.append(path)
-        if len(table.layers[-1].rows) > MAX_APPENDED_FOLDERS:
-            self._merge_small_folders(name)
-        return self._scan(table, [path])
+            return self.write(name, rows, part_by)
+        added = self._add(name, rows)
+        self._merge_small_folders(name)
+        return added
+
+    def merge(
+        self, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], part_by: str | None = None
+    ) -> DataFrame:
+        """Rewrite the parts in which the rows fall as ``combine`` of their stored rows together with the new ones."""
+        if name not in self:
+            return self.write(name, combine(rows), part_by)
+        touched = _folders_near(self._tables[name], rows)
+        return self._add(name, combine(self._take_out(name, touched).unionByName(rows)))
 
     def replace(self, name: str, rows: DataFrame, key: Sequence[str], of: DataFrame | None = None) -> DataFrame:
         """Put the rows in place of all stored rows with the same key, nulls being equal.
 
-        ``of`` lists the keys to replace when some of them get no new rows. Only the change is written,
-        so its cost does not depend on the size of the table.
+        ``of`` lists the keys to replace when some of them get no new rows. A scan of the key columns finds the files
+        that hold such a row, and only those are rewritten. Hot keys are salted.
         """
         if name not in self:
             return self.write(name, rows)
-        table = self._admit_columns(name, rows)
-        if table.key not in ([], list(key)):
-            raise ValueError(f"table {name!r} is keyed by {table.key}, not {list(key)}")
-        table.key = list(key)
-        path = self._write_folder(name, rows)
-        replaces = path if of is None else self._write_folder(name, of.select(table.key))
-        table.layers.append(_Layer([path], replaces))
-        if len(table.layers) > MAX_LAYERS:
-            self._merge_layers(name)
-        return self._scan(table, [path])
-
-    def _merge_small_folders(self, name: str) -> None:
-        """Keep the number of folders bounded: rewrite the smaller half of the appended ones as one."""
+        table, whole_key = self._tables[name], F.struct(*key).alias("_key")
+        located = self.read(name).select(whole_key, "_metadata.file_path")
+        added = self._add(name, rows)
+        keys = (added if of is None else of).select(whole_key)
+        matched = lookup_join(located, keys, "_key", "left_semi").select("file_path").distinct()
+        paths = matched.select(F.regexp_extract("file_path", _FILE_IN_TABLE, 1)).collect()
+        if files := [f"{name}/{path}" for (path,) in paths]:
+            others = lookup_join(self._scan(table, files).select("*", whole_key), keys, "_key", "left_anti")
+            self._add(name, others.drop("_key"))
+            self._retire(table, files)
+        self._merge_small_folders(name)
+        return added
+
+    def _add(self, name: str, rows: DataFrame) -> DataFrame:
+        table, folder = self._admit_columns(name, rows), f"{name}/v{self.version + 1}-{uuid4().hex}"
+        if table.part_by is None:
+            rows.write.parquet(f"{self.folder}/{folder}")
+            added = [folder]
+        else:
+            parted = rows.withColumn(_PART, F.expr(table.part_by)).hint("rebalance", _PART)
+            parted.write.parquet(f"{self.folder}/{folder}", partitionBy=_PART)
+            added = [f"{folder}/{part}" for part in self._path(folder).children() if part.startswith(_PART)]
+        table.folders |= {path: [] for path in added}
+        return self._scan(table, added)
+
+    def _take_out(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """Strike folders from the table's list, and return their rows."""
         table = self._tables[name]
-        by_size, half = sorted(table.layers[-1].rows, key=self._size), MAX_APPENDED_FOLDERS // 2
-        table.layers[-1].rows = [*by_size[half:], self._write_folder(name, self._scan(table, by_size[:half]))]
+        rows = self._scan(table, folders)
+        for folder in folders:
+            del table.folders[folder]
+        return rows
 
-    def _merge_layers(self, name: str) -> None:
-        """Keep reads simple: merge the changes, and rewrite the base only once they have outgrown it."""
-        table = self._tables[name]
-        base, *changes = table.layers
-        if self._size(*(path for layer in changes for path in layer.rows)) >= self._size(*base.rows):
-            table.layers = [_Layer([self._write_folder(name, self.read(name))])]
-        else:
-            rows = self._write_folder(name, self._current_rows(table, changes))
-            keys = self._write_folder(name, self._replaced_keys(table, changes).distinct())
-            table.layers = [base, _Layer([rows], keys)]
+    def _retire(self, table: _Table, files: Sequence[str]) -> None:
+        for folder, paths in groupby(sorted(file.rsplit("/", 1) for file in files), lambda path: path[0]):
+            table.folders[folder] += [file_name for _, file_name in paths]
+            if not self._files(table, folder):
+                del table.folders[folder]
 
-    def _size(self, *paths: str) -> int:
-        return sum(SharedPath(self.spark, f"{self.folder}/{path}").size() for path in paths)
+    def _merge_small_folders(self, name: str) -> None:
+        """Keep the number of folders bounded: where a part has too many, rewrite the smaller half as one."""
+        small = []
+        for _, group in groupby(sorted(self._tables[name].folders, key=_part_of), _part_of):
+            if len(folders := list(group)) > MAX_APPENDED_FOLDERS:
+                small += sorted(folders, key=lambda folder: self._path(folder).size())[: MAX_APPENDED_FOLDERS // 2]
+        if small:
+            self._add(name, self._take_out(name, small))
 
     def _admit_columns(self, name: str, rows: DataFrame) -> _Table:
         """Extend the table by the columns it lacks; earlier rows read null there."""
@@ -170,11 +193,6 @@ class Draft(Snapshot):
         table.schema = schema.jsonValue()
         return table
 
-    def _write_folder(self, name: str, rows: DataFrame) -> str:
-        path = f"{name}/v{self.version + 1}-{uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{path}")
-        return path
-
     def _publish(self) -> None:
         tables = {name: asdict(table) for name, table in self._tables.items()}
         listing = json.dumps({"tables": tables, "properties": self.properties})
@@ -224,5 +242,16 @@ def scratch_store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, scratch_folder(spark, label))
 
 
+def _folders_near(table: _Table, rows: DataFrame | None) -> list[str]:
+    if rows is None or table.part_by is None:
+        return list(table.folders)
+    parts = {str(part) for (part,) in rows.selectExpr(table.part_by).distinct().collect()}
+    return [folder for folder in table.folders if _part_of(folder) in parts]
+
+
+def _part_of(folder: str) -> str:
+    return folder.partition(f"/{_PART}=")[2]
+
+
 def _version_file(spark: SparkSession, folder: str, version: int) -> SharedPath:
     return SharedPath(spark, f"{folder}/_versions/{version}.json")

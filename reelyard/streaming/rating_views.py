@@ -1,7 +1,4 @@
-"""Streams that keep summaries of the ratings current.
-
-Spark's state holds the running aggregates, and each batch writes only what it changed.
-"""
+"""Streams that keep summaries of the ratings current."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +8,7 @@ from reelyard.functions.epoch import utc_week_start
 from reelyard.operators.ranking import top_per_group
 from reelyard.ratings.selection import dated_ratings, usable_ratings, vote
 from reelyard.sources.scratch import materialize
-from reelyard.sources.store import Draft, TableStore
+from reelyard.sources.store import Draft, TableStore, hash_buckets
 from reelyard.streaming.runner import stream_into_store
 
 LATEST_RATINGS = "latest_ratings"
@@ -21,12 +18,20 @@ WEEKLY_TOP_MOVIES = "weekly_top_movies"
 def track_latest_ratings(ratings: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
     """Keep each user's current opinion of each movie, and the ``vote_count`` behind it.
 
-    The latest vote wins, then the higher one, so a late row never displaces a newer one.
+    The latest vote wins, then the higher one, so a late row never displaces a newer one. The stored table is the only
+    state: a batch is merged into the hash buckets that it touches.
     """
     pair = ["userid", "movieid"]
-    opinions = usable_ratings(ratings).groupBy(pair).agg(F.max(vote()).alias("vote"), F.count("*").alias("vote_count"))
-    changes = opinions.select(*pair, "vote.rating", "vote.timestamp", "vote_count")
-    return stream_into_store(changes, store, lambda draft, batch: draft.replace(LATEST_RATINGS, batch, pair), interval)
+
+    def latest(votes: DataFrame) -> DataFrame:
+        opinions = votes.groupBy(pair).agg(F.max(vote()).alias("vote"), F.sum("vote_count").alias("vote_count"))
+        return opinions.select(*pair, "vote.rating", "vote.timestamp", "vote_count")
+
+    def merge(draft: Draft, batch: DataFrame) -> None:
+        draft.merge(LATEST_RATINGS, batch, latest, hash_buckets(draft.spark, *pair))
+
+    votes = usable_ratings(ratings).select(*pair, "rating", "timestamp", F.lit(1).cast("bigint").alias("vote_count"))
+    return stream_into_store(votes, store, merge, interval)
 
 
 def track_weekly_top_movies(

@@ -65,7 +65,7 @@ def store_all_info(store: TableStore, metadata: DataFrame, ratings: DataFrame, c
 
 
 def refresh_all_info(store: TableStore, updates: DataFrame, ratings: DataFrame, credits: DataFrame) -> None:
-    """Apply catalogue updates to the stored wide table, writing only the rows of the movies that changed."""
+    """Apply catalogue updates to the stored wide table, rewriting only the files that hold a changed movie."""
     with store.commit() as draft:
         changed = apply_updates(draft, updates)
         draft.replace(ALL_INFO, join_all_info(changed, ratings, credits), ["id"], of=changed)

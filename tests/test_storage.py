@@ -9,8 +9,8 @@ import pytest
 
 from reelyard.concurrency import map_concurrently
 from reelyard.sources.scratch import materialize_parts, scratch_folder, scratch_scope, shared_folder
-from reelyard.sources.store import MAX_LAYERS, TableStore
-from tests.helpers import assert_same_rows, rows, table
+from reelyard.sources.store import TableStore
+from tests.helpers import assert_same_rows, physical_plan, rows, table
 
 PAIRS = "k int, v string"
 
@@ -83,13 +83,11 @@ def test_the_slower_of_two_writers_fails(store):
     assert store.snapshot().properties == {"winner": True}
 
 
-@pytest.mark.parametrize("base_rows", [3, 3000], ids=["changes outgrow the base", "base stays"])
-def test_many_changes_equal_applying_them_to_a_list(spark, store, base_rows):
+def test_many_changes_equal_applying_them_to_a_list_and_are_read_without_a_join(spark, store, either_size):
     rng = random.Random(1)
-    expected = [(k, "base") for k in [None, 1, *range(base_rows)]]
-    store.write("t", table(spark, PAIRS, expected))
-    base = store.snapshot().folders("t")
-    for step in range(MAX_LAYERS + 2):
+    expected = [(k, "untouched") for k in range(10, 3000)]
+    untouched = store.write("t", table(spark, PAIRS, expected)).inputFiles()
+    for step in range(7):
         keys = rng.sample([None, *range(6)], 3)
         new, extra = [(k, f"step {step}") for k in keys[:2]], [(keys[0], "appended")]
         with store.commit() as draft:
@@ -97,7 +95,20 @@ def test_many_changes_equal_applying_them_to_a_list(spark, store, base_rows):
             draft.append("t", table(spark, PAIRS, extra))
         expected = [row for row in expected if row[0] not in keys] + new + extra
     assert_same_rows(store.read("t"), expected)
-    assert (base[0] in store.snapshot().folders("t")) == (base_rows > 3)
+    assert set(untouched) < set(store.read("t").inputFiles())
+    assert not any(node in physical_plan(store.read("t")) for node in ("Exchange", "Join"))
+
+
+def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, store):
+    def merge(values):
+        with store.commit() as draft:
+            draft.merge("t", table(spark, PAIRS, values), lambda df: df.distinct(), "pmod(k, 4)")
+        return set(store.snapshot().folders("t"))
+
+    before, after = merge([(k, "a") for k in range(8)]), merge([(1, "a"), (5, "b")])
+    assert len(before & after) == 3 and merge([]) == after
+    assert_same_rows(store.read("t"), [*((k, "a") for k in range(8)), (5, "b")])
+    assert_same_rows(store.snapshot().read("t", near=table(spark, "k int", [(9,)])), [(1, "a"), (5, "a"), (5, "b")])
 
 
 def test_many_appends_keep_few_folders(spark, store, monkeypatch):
