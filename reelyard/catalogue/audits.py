@@ -9,7 +9,9 @@ from reelyard.catalogue.cleaning import MOVIE_IDENTITY, UNKNOWN_ENTRIES, screen_
 from reelyard.functions.nested_text import entry_names, parse_object
 from reelyard.functions.text_values import is_number, to_date
 from reelyard.operators import duplicates, profiling
+from reelyard.operators.combining import stack_labelled
 from reelyard.operators.components import cluster_by_shared_keys
+from reelyard.sources.scratch import materialize
 from reelyard.sources.tables import TABLE_OF_DATASET
 
 # The name under which the inventory lists each dataset.
@@ -29,9 +31,22 @@ def table_inventory(datasets: Mapping[str, DataFrame]) -> DataFrame:
 
 def missing_counts(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """Missing values per table and column. The catalogue is measured after screening, the rest raw."""
-    measured = {**datasets, "metadata": screen_movies(datasets["metadata"])}
-    counts = {TABLE_OF_DATASET[name]: profiling.missing_counts(df) for name, df in measured.items()}
-    return profiling.stack_labelled(counts, "table_name")
+    return _row_and_missing_counts(datasets).drop("row_count")
+
+
+def inventory_and_missing_counts(datasets: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Both audits, for inputs that are costly to read. Only the catalogue is read more than once."""
+    counts = materialize(_row_and_missing_counts(datasets), "counts")
+
+    def size(name: str) -> DataFrame:
+        if name == "metadata":
+            rows = datasets[name].agg(F.count("*"))
+        else:
+            rows = counts.where(F.col("table_name") == TABLE_OF_DATASET[name]).agg(F.max("row_count"))
+        return rows.toDF("row_count").withColumn("column_count", F.lit(len(datasets[name].columns)))
+
+    inventory = stack_labelled({label: size(name) for name, label in INVENTORY_NAMES.items()}, "file_name")
+    return inventory, counts.drop("row_count")
 
 
 def duplicate_groups(raw: DataFrame) -> DataFrame:
@@ -70,3 +85,9 @@ def unparsable_values(raw: DataFrame) -> DataFrame:
     )
     failing = raw.unpivot([], columns, "column_name", "raw_value").where(value.isNotNull() & fails)
     return failing.groupBy(name, value).agg(F.count("*").alias("row_count"))
+
+
+def _row_and_missing_counts(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    measured = {**datasets, "metadata": screen_movies(datasets["metadata"])}
+    counts = {TABLE_OF_DATASET[name]: profiling.row_and_missing_counts(df) for name, df in measured.items()}
+    return stack_labelled(counts, "table_name")

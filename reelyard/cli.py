@@ -9,7 +9,7 @@ from reelyard.plans import catalogue_analysis, publishing, recommender_run, ware
 from reelyard.recommender.model import AlsSettings
 from reelyard.sources import schemas
 from reelyard.sources.catalog import DEFAULT_DATABASE
-from reelyard.sources.csv_records import read_lines
+from reelyard.sources.csv_files import read_records
 from reelyard.sources.store import TableStore
 from reelyard.streaming import ingest
 from reelyard.warehouse import deliveries
@@ -29,13 +29,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def analyse_catalogue(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Audit and clean the catalogue, and store every report."""
-    return catalogue_analysis.output_sizes(catalogue_analysis.analyse_catalogue(spark, args.input, args.output))
+    outputs = catalogue_analysis.analyse_catalogue(spark, args.input, args.output, args.max_keys)
+    return catalogue_analysis.output_sizes(outputs)
 
 
 def check_delivery(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the good records of a delivery and quarantine the bad ones."""
     store = TableStore(spark, args.output)
-    deliveries.load_delivery(store, read_lines(spark, _dataset_folders(args.input)))
+    deliveries.load_delivery(store, read_records(spark, _dataset_folders(args.input)))
     return store.read(deliveries.QUARANTINE).groupBy("dataset", "reason").count().orderBy("dataset", "reason")
 
 
@@ -75,7 +76,9 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(name, help=meaning)
         return options
 
-    command(analyse_catalogue, input=_INPUT_HELP, output=_OUTPUT_HELP)
+    options = command(analyse_catalogue, input=_INPUT_HELP, output=_OUTPUT_HELP)
+    options.add_argument("--max-keys", type=int, help="fail if the collections have more different keys than this")
+
     command(check_delivery, input=_INPUT_HELP, output=_OUTPUT_HELP)
 
     options = command(build_warehouse, input=_INPUT_HELP)

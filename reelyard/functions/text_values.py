@@ -13,9 +13,19 @@ from reelyard.functions.columns import ColumnOrName, as_column
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
 _NUMBER_WITHOUT_EXPONENT = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
+_NUMBER_OR_NAN = rf"{_NUMBER}|\ANaN\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _BOOLEAN = r"(?i)\A(true|false)\z"
 
+# How a CSV field must be spelled to fit each kind of declared type.
+_SPELLINGS = {
+    T.IntegralType: _INTEGER,
+    T.FloatType: _NUMBER_OR_NAN,
+    T.DoubleType: _NUMBER_OR_NAN,
+    T.BooleanType: _BOOLEAN,
+    T.DateType: _DATE,
+}
+
 
 def is_number(text: ColumnOrName) -> Column:
     """Whether the text is a sign, digits, a fraction and an exponent, all but the digits optional."""
@@ -51,13 +61,15 @@ def to_declared_type(text: ColumnOrName, data_type: T.DataType) -> Column:
     Integers take no fraction and no spaces, floats also take ``NaN``, and booleans take ``true`` or
     ``false`` in any case.
     """
-    text = as_column(text)
-    if isinstance(data_type, T.DateType):
-        return to_date(text)
-    if isinstance(data_type, T.IntegralType):
-        return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
-    if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        return F.when(is_number(text) | (text == "NaN"), text.try_cast(data_type))
-    if isinstance(data_type, T.BooleanType):
-        return F.when(text.rlike(_BOOLEAN), text.try_cast(data_type))
-    return text.try_cast(data_type)
+    text, spelling = as_column(text), _spelling(data_type)
+    return F.when(text.rlike(spelling), text.try_cast(data_type)) if spelling else text.try_cast(data_type)
+
+
+def declared_type_sql(text: str, data_type: T.DataType) -> str:
+    """:func:`to_declared_type` as SQL text, for a view in the catalog."""
+    value, spelling = f"try_cast({text} AS {data_type.simpleString()})", _spelling(data_type)
+    return f"if({text} RLIKE r'{spelling}', {value}, NULL)" if spelling else value
+
+
+def _spelling(data_type: T.DataType) -> str | None:
+    return next((spelling for kind, spelling in _SPELLINGS.items() if isinstance(data_type, kind)), None)

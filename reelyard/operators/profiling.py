@@ -27,9 +27,14 @@ def table_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def missing_counts(df: DataFrame) -> DataFrame:
     """Per ``column_name``: the ``missing_count`` of null and NaN values. Flags and timestamps are skipped."""
+    return row_and_missing_counts(df).drop("row_count")
+
+
+def row_and_missing_counts(df: DataFrame) -> DataFrame:
+    """:func:`missing_counts` beside the table's ``row_count``, from the same pass."""
     profiled = [column for column in df.schema if not isinstance(column.dataType, _UNPROFILED_TYPES)]
     tests = {column.name: is_missing(column.name, column.dataType) for column in profiled}
-    return _count_per_column(df, tests, "missing_count").drop("row_count")
+    return _count_per_column(df, tests, "missing_count")
 
 
 def null_counts(df: DataFrame) -> DataFrame:

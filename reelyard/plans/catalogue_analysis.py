@@ -7,20 +7,14 @@ from reelyard.catalogue.cleaning import clean_movies
 from reelyard.concurrency import map_concurrently
 from reelyard.operators.profiling import table_inventory
 from reelyard.sources import schemas
-from reelyard.sources.csv_files import has_text, read_csv
+from reelyard.sources.csv_files import read_csv
 from reelyard.sources.scratch import materialize, scratch_scope
 from reelyard.sources.store import Snapshot, TableStore
 
 INPUT_SCHEMAS = schemas.DECLARED | {"metadata": schemas.RAW_METADATA}
 
-# What is computed from the raw datasets, by output name.
-RAW_OUTPUTS = {
-    "clean_movies": lambda datasets: clean_movies(datasets["metadata"]),
-    "table_inventory": audits.table_inventory,
-    "missing_counts": audits.missing_counts,
-    "duplicate_groups": lambda datasets: audits.duplicate_groups(datasets["metadata"]),
-    "duplicate_row_total": lambda datasets: audits.duplicate_row_total(datasets["metadata"]),
-}
+# What is computed from the raw catalogue, by output name.
+DUPLICATE_AUDITS = {"duplicate_groups": audits.duplicate_groups, "duplicate_row_total": audits.duplicate_row_total}
 
 # What is computed from the stored cleaned table, by output name.
 REPORTS = {
@@ -41,22 +35,32 @@ REPORTS = {
 }
 
 
-def analyse_catalogue(spark: SparkSession, input_dir: str, output_dir: str) -> Snapshot:
+def analyse_catalogue(spark: SparkSession, input_dir: str, output_dir: str, max_keys: int | None = None) -> Snapshot:
     """Read one CSV subfolder per dataset, and publish all outputs as one version of the output folder.
 
-    The CSV text is parsed once. The reports read the stored cleaned table, so they all see the same rows.
+    The CSV text is parsed once, and only the catalogue is copied. The reports read the stored cleaned table, so they
+    all see the same rows. Set ``max_keys`` to fail if the collections have more different keys than that.
     """
 
-    def load(name: str) -> DataFrame:
+    def read(name: str) -> DataFrame:
         schema = INPUT_SCHEMAS[name]
-        return materialize(read_csv(spark, f"{input_dir}/{name}", schema, has_text(schema), lossless=True), name)
+        rows = read_csv(spark, f"{input_dir}/{name}", schema, schemas.has_text(schema), lossless=True)
+        return materialize(rows, name) if name == "metadata" else rows
+
+    def audit() -> None:
+        inventory, missing = audits.inventory_and_missing_counts(datasets)
+        outputs = {"table_inventory": inventory, "missing_counts": missing}
+        outputs |= {name: find(datasets["metadata"]) for name, find in DUPLICATE_AUDITS.items()}
+        map_concurrently(spark, lambda name: draft.write(name, outputs[name]), outputs)
+
+    def report() -> None:
+        movies = draft.write("clean_movies", clean_movies(datasets["metadata"], max_keys=max_keys))
+        map_concurrently(spark, lambda name: draft.write(name, REPORTS[name](movies)), REPORTS)
 
     store = TableStore(spark, output_dir)
     with scratch_scope(), store.commit() as draft:
-        datasets = dict(zip(INPUT_SCHEMAS, map_concurrently(spark, load, INPUT_SCHEMAS)))
-        map_concurrently(spark, lambda name: draft.write(name, RAW_OUTPUTS[name](datasets)), RAW_OUTPUTS)
-        movies = draft.read("clean_movies")
-        map_concurrently(spark, lambda name: draft.write(name, REPORTS[name](movies)), REPORTS)
+        datasets = dict(zip(INPUT_SCHEMAS, map_concurrently(spark, read, INPUT_SCHEMAS)))
+        map_concurrently(spark, lambda step: step(), [audit, report])
     return store.snapshot()
 
 

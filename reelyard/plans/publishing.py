@@ -14,7 +14,7 @@ from reelyard.recommender.model import USER_FACTORS, RatingModel
 from reelyard.recommender.training import fit_als
 from reelyard.sources import schemas
 from reelyard.sources.catalog import DEFAULT_DATABASE, ensure_database, register_external_table
-from reelyard.sources.csv_records import restore_files
+from reelyard.sources.csv_files import restore_files
 from reelyard.sources.scratch import materialize, scratch_scope
 from reelyard.sources.store import TableStore
 

@@ -4,12 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelyard.concurrency import map_concurrently
 from reelyard.sources import schemas
 from reelyard.sources.catalog import DEFAULT_DATABASE, ensure_database, require_absent, save_table
-from reelyard.sources.csv_files import has_text
-from reelyard.warehouse.all_info import ALL_INFO, join_all_info
+from reelyard.sources.scratch import materialize, scratch_scope
+from reelyard.warehouse.all_info import ALL_INFO, CREDIT_COLUMNS, MOVIE_COLUMNS, RATING_COLUMNS, join_all_info
 from reelyard.warehouse.deliveries import register_datasets
 
+_JOINED_COLUMNS = {"metadata": MOVIE_COLUMNS, "ratings": ("movieid", *RATING_COLUMNS), "credits": ("id", *CREDIT_COLUMNS)}
+
 
 def build_warehouse(
     spark: SparkSession, locations: Mapping[str, str], database: str = DEFAULT_DATABASE, format: str = "csv"
@@ -22,7 +25,12 @@ def build_warehouse(
     """
     require_absent(spark, f"{database}.{ALL_INFO}")
     ensure_database(spark, database)
-    numeric_only = [name for name, schema in schemas.DECLARED.items() if not has_text(schema)]
+    numeric_only = [name for name, schema in schemas.DECLARED.items() if not schemas.has_text(schema)]
     tables = register_datasets(spark, locations, single_line=numeric_only, lossless=True)
-    wide = join_all_info(tables["metadata"], tables["ratings"], tables["credits"])
-    return save_table(wide, f"{database}.{ALL_INFO}", format)
+
+    def parse_once(name: str) -> DataFrame:
+        return materialize(tables[name].select(*_JOINED_COLUMNS[name]), name)
+
+    with scratch_scope():
+        wide = join_all_info(*map_concurrently(spark, parse_once, _JOINED_COLUMNS))
+        return save_table(wide, f"{database}.{ALL_INFO}", format)

@@ -5,12 +5,11 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelyard.functions.columns import as_column
 from reelyard.functions.columns import quoted as identifier
-from reelyard.sources.csv_files import KEEP_EMPTY_TEXT, WRITE_OPTIONS, read_options
+from reelyard.sources.csv_files import LINE_SCHEMA, UNUSED_TOKEN, WRITE_OPTIONS, line_source, table_records_sql
+from reelyard.sources.csv_records import typing_steps
 from reelyard.sources.filesystem import SharedPath
 from reelyard.sources.scratch import scratch_folder
 
@@ -19,7 +18,9 @@ DEFAULT_DATABASE = "movies"
 # A file of multi-line records is read by one task, so text tables are written in files of moderate size.
 _RECORDS_PER_FILE = 250_000
 
-_STRICT_DATES = {"dateFormat": "yyyy-MM-dd", "enableDateTimeParsingFallback": "false"}
+# Spark reads every field equal to its nullValue option as null, even a quoted one. Pointing the option
+# at an unused token leaves the unquoted empty field as the only null.
+_KEEP_EMPTY_TEXT = {"nullValue": UNUSED_TOKEN}
 
 
 class TableExistsError(RuntimeError):
@@ -62,14 +63,29 @@ def register_external_table(
 ) -> DataFrame:
     """Expose a folder of CSV files as a typed table of the current database, unless it has one of that name.
 
-    Nothing is copied, and dropping the table leaves the files. Headers are skipped, fields are taken by
-    position, and a field that is missing or cannot be read as its type is null.
+    The folder becomes the external table ``<name>_lines``, and ``name`` is a view that gives its records their types
+    just as ``read_csv`` does. Nothing is copied, and dropping either leaves the files. With ``quoted=False`` every
+    comma splits and every line is a record.
     """
-    table = _in_current_database(spark, name)
+    table, lines = _in_current_database(spark, name), _in_current_database(spark, f"{name}_lines")
     if not spark.catalog.tableExists(table):
-        options = read_options(quoted, multiline, lossless) | _STRICT_DATES
-        spark.catalog.createTable(table, SharedPath(spark, location).qualified(), "csv", schema, **options)
-    return _without_non_values(spark.table(table), keep_infinities=lossless)
+        require_absent(spark, lines)
+        source, options = line_source(multiline and quoted)
+        spark.catalog.createTable(lines, SharedPath(spark, location).qualified(), source, LINE_SCHEMA, **options)
+        query = table_records_sql(lines, multiline and quoted)
+        for columns in typing_steps(schema, quoted, lossless):
+            query = f"(SELECT {', '.join(columns)} FROM {query})"
+        spark.sql(f"CREATE VIEW {table} AS {query}")
+    return spark.table(table)
+
+
+def drop_external_table(spark: SparkSession, name: str) -> None:
+    """Take what :func:`register_external_table` registered out of the catalog. The files stay."""
+    lines = _in_current_database(spark, f"{name}_lines")
+    if spark.catalog.getTable(lines).tableType != "EXTERNAL":
+        raise ValueError(f"{lines} is not an external table")
+    spark.sql(f"DROP VIEW IF EXISTS {_in_current_database(spark, name)}")
+    spark.sql(f"DROP TABLE {lines}")
 
 
 def save_table(df: DataFrame, name: str, format: str = "csv") -> DataFrame:
@@ -84,11 +100,10 @@ def save_table(df: DataFrame, name: str, format: str = "csv") -> DataFrame:
         df.write.format(format).saveAsTable(name)
     elif len(df.columns) == 1:
         # A lone empty field would be an empty line, which readers skip, so nulls are spelled out.
-        as_text.options(**KEEP_EMPTY_TEXT).saveAsTable(name)
+        as_text.options(**_KEEP_EMPTY_TEXT).saveAsTable(name)
     else:
         as_text.saveAsTable(name)
-        marker = _literal(KEEP_EMPTY_TEXT["nullValue"])
-        spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ('nullValue' = {marker})")
+        spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ('nullValue' = {_literal(UNUSED_TOKEN)})")
     return spark.table(name)
 
 
@@ -97,16 +112,5 @@ def _in_current_database(spark: SparkSession, name: str) -> str:
     return f"{spark.catalog.currentDatabase()}.{identifier(name)}"
 
 
-def _without_non_values(table: DataFrame, keep_infinities: bool) -> DataFrame:
-    """Null for what Spark's CSV reader lets through although it is no number or day: infinities and year 0."""
-    repairs = {}
-    for name, kind in table.dtypes:
-        if kind in ("float", "double") and not keep_infinities:
-            repairs[name] = F.when(F.abs(as_column(name)) != float("inf"), as_column(name))
-        elif kind == "date":
-            repairs[name] = F.when(F.year(as_column(name)).between(1, 9999), as_column(name))
-    return table.withColumns(repairs)
-
-
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

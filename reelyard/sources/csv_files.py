@@ -2,10 +2,10 @@
 
 A field that holds a comma, a quote or a line break stands in double quotes, inner quotes are doubled,
 and backslashes mean nothing. Files written here also tell null (an empty field) from empty text (``""``),
-and spell out infinite floats. Readers honour both when asked to be ``lossless``.
+which readers honour when asked to be ``lossless``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +14,12 @@ from pyspark.sql import types as T
 from reelyard.concurrency import map_concurrently
 from reelyard.functions.columns import as_column
 from reelyard.functions.text_values import to_declared_type
-from reelyard.operators.rows import conform_to_schema
-from reelyard.operators.sizing import estimated_bytes
-from reelyard.sources.csv_records import assemble_records, read_lines, split_fields
-from reelyard.sources.schemas import as_text
+from reelyard.operators.combining import union_all
+from reelyard.sources.csv_records import fields_sql, in_chunks, placed_lines_sql, records_sql, typing_steps, unquoted_sql
+from reelyard.sources.filesystem import SharedPath
 
-MAX_TASK_BYTES = 2**30
-
-# Spark reads every field equal to its nullValue option as null, even a quoted one. Pointing the option
-# at a random token leaves the unquoted empty field as the only null.
-KEEP_EMPTY_TEXT = {"nullValue": "null-7c1e0b52a9d44f6e8b35d0c8f2a6e417"}
+# A token that no data is expected to hold, for switching off a reader option that must have some value.
+UNUSED_TOKEN = "~7c1e0b52a9d44f6e8b35d0c8f2a6e417"
 
 WRITE_OPTIONS = {
     "escape": '"',
@@ -33,55 +29,90 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+LINE_SCHEMA = T.StructType().add("line", T.StringType())
 
-def read_options(quoted: bool = True, multiline: bool = True, lossless: bool = False) -> dict[str, str]:
-    """Reader options for a folder tree of files that each start with a header.
+# The types that a column without a declared one may get, narrowest first.
+_INFERRED_TYPES = (T.IntegerType(), T.LongType(), T.DoubleType(), T.BooleanType(), T.DateType(), T.StringType())
 
-    Spark reads a file with multi-line records in one task, so turn ``multiline`` off where no field can
-    hold a line break. With ``quoted=False`` every comma splits and every line is a record.
-    """
-    options = {"header": "true", "recursiveFileLookup": "true"}
-    options |= {"escape": '"', "multiLine": str(multiline).lower()} if quoted else {"quote": ""}
-    return options | (KEEP_EMPTY_TEXT if lossless else {})
+# Every scan of the same files has the same splits, and so gives a line the same id.
+_PLACE_IN_FILE = ("_metadata.file_block_start AS chunk", "monotonically_increasing_id() AS line_id")
 
 
-def has_text(schema: T.StructType) -> bool:
-    """Whether any column is text, and so may hold line breaks."""
-    return any(isinstance(column.dataType, T.StringType) for column in schema)
+def line_source(multiline: bool = True) -> tuple[str, dict[str, str]]:
+    """The format and options that read a folder tree as whole lines, splitting large files among tasks.
+
+    Where every line is a record, Spark's CSV reader skips the headers and the blank lines on the way.
+    """
+    options = {"recursiveFileLookup": "true"}
+    if multiline:
+        return "text", options | {"lineSep": "\n"}
+    return "csv", options | {"header": "true", "sep": UNUSED_TOKEN, "quote": ""}
+
+
+def table_records_sql(table: str, multiline: bool = True) -> str:
+    """A query for each ``record`` after the headers, from a catalog table over a :func:`line_source`."""
+    if not multiline:
+        return f"(SELECT line AS record FROM {table})"
+    lines = f"(SELECT '' AS dataset, _metadata.file_path AS file_name, {', '.join(_PLACE_IN_FILE)}, line FROM {table})"
+    return f"(SELECT record FROM {records_sql(lines, chunks_are_splits=True)} WHERE NOT is_header)"
+
+
+def read_records(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
+    """``dataset``, ``file_name``, ``is_header`` and the raw ``record``, from the files in each dataset's folder."""
+    lines = union_all(
+        _read_lines(spark, location).select(
+            F.lit(dataset).alias("dataset"),
+            _path_below(SharedPath(spark, location).qualified()).alias("file_name"),
+            *map(F.expr, _PLACE_IN_FILE),
+            "line",
+        )
+        for dataset, location in locations.items()
+    )
+    return spark.sql(records_sql("{lines}", chunks_are_splits=True), lines=lines)
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType | None = None,
-    multiline: bool = True,
-    lossless: bool = False,
-    max_task_bytes: int = MAX_TASK_BYTES,
+    spark: SparkSession, path: str, schema: T.StructType | None = None, multiline: bool = True, lossless: bool = False
 ) -> DataFrame:
-    """Read a CSV file or folder.
+    """Read a CSV file or folder, in the same way at every size and with many tasks to a large file.
 
-    Without a schema, names come from the header and types from an extra pass over the values. With one,
-    fields are taken by position: extra fields are ignored, and a field that is missing or does not fit
-    its type is null without harming the rest of its record.
+    Without a schema, names come from the first file's header and types from an extra pass over all values. Fields
+    are taken by position: extra fields are ignored, and a field that is missing or does not fit its type is null.
 
-    Spark's reader gives a whole multi-line file to one task. With a schema, a file above ``max_task_bytes``
-    is instead read line by line by many tasks, and its records are put together again.
+    Turn ``multiline`` off where no field can hold a line break. That saves a pass, and skips lines of blanks.
     """
-    reader = spark.read.options(**read_options(multiline=multiline, lossless=lossless))
     if schema is None:
-        return reader.csv(path, inferSchema=True)
-    fields = reader.schema(as_text(schema)).csv(path)
-    if multiline and estimated_bytes(fields) > max_task_bytes and _largest_file(spark, path) > max_task_bytes:
-        fields = _read_by_lines(spark, path, schema.names, lossless)
-    if lossless:
-        floats = [column for column in schema if isinstance(column.dataType, (T.FloatType, T.DoubleType))]
-        fields = fields.withColumns({column.name: _float_or_infinity(column) for column in floats})
-    return conform_to_schema(fields, schema)
+        schema = _infer_schema(read_records(spark, {"": path}))
+    if multiline:
+        records = read_records(spark, {"": path}).where("NOT is_header")
+    else:
+        records = _read_lines(spark, path, multiline=False).toDF("record")
+    return typed_records(records, schema, lossless=lossless)
+
+
+def typed_records(
+    records: DataFrame, schema: T.StructType, keep: Sequence[str] = (), quoted: bool = True, lossless: bool = False
+) -> DataFrame:
+    """The fields of each raw ``record`` as the columns of the schema, followed by the kept columns."""
+    for columns in typing_steps(schema, quoted, lossless):
+        records = records.selectExpr(*columns, *keep)
+    return records
+
+
+def field_texts(records: DataFrame) -> DataFrame:
+    """One row per field in place of each raw ``record``: its ``index`` from 0, and its ``text``, null if empty."""
+    fields = records.selectExpr("*", f"posexplode({fields_sql('record')}) AS (index, text)")
+    return fields.withColumn("text", F.expr(unquoted_sql("text"))).drop("record")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files with headers. A ``lossless`` read gives the same rows back."""
-    df.write.options(header="true", **WRITE_OPTIONS).csv(path)
+    """Write a new folder of CSV files with headers. A ``lossless`` read gives the same rows back.
+
+    An infinite float is written as a number too large for any float, since the word is not a number to a reader.
+    """
+    floats = [name for name, kind in df.dtypes if kind in ("float", "double")]
+    spelled = {name: F.replace(as_column(name).cast("string"), F.lit("Infinity"), F.lit("1e999")) for name in floats}
+    df.withColumns(spelled).write.options(header="true", **WRITE_OPTIONS).csv(path)
 
 
 def export_csv_folders(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
@@ -91,18 +122,56 @@ def export_csv_folders(spark: SparkSession, tables: Mapping[str, DataFrame], fol
     return locations
 
 
-def _float_or_infinity(column: T.StructField) -> Column:
-    text = as_column(column.name)
-    infinity = F.when(text.isin("Infinity", "-Infinity"), text.cast(column.dataType))
-    return infinity.otherwise(to_declared_type(text, column.dataType))
+def restore_files(lines: DataFrame, folder: str, datasets: Sequence[str]) -> dict[str, str]:
+    """Write the files of the datasets from a table of their lines into a new folder, and return each dataset's own.
+
+    A large file is cut between records into pieces that each repeat its header line, so that many tasks write it.
+    :func:`delivered_file_name` recovers the original name.
+    """
+    spark, file = lines.sparkSession, ["dataset", "file_name"]
+    placed = spark.sql(placed_lines_sql("{lines}"), lines=in_chunks(lines.where(F.col("dataset").isin(*datasets))))
+    columns = [*file, "piece", "line_id", "line"]
+    headers = placed.where("is_header").drop("piece").join(placed.select(*file, "piece").distinct(), file)
+    pieces = headers.select(columns).union(placed.where("NOT is_header").select(columns))
+    ordered = pieces.repartition(*file, "piece").sortWithinPartitions(*file, "piece", "line_id")
+    ordered.drop("line_id").write.partitionBy(*file, "piece").text(folder)
+    locations = {dataset: f"{folder}/dataset={dataset}" for dataset in datasets}
+    for location in locations.values():
+        SharedPath(spark, location).make_folder()
+    return locations
+
+
+def delivered_file_name() -> Column:
+    """In a file scan, the name under which the row's file was delivered."""
+    restored = F.regexp_extract(_decoded(F.col("_metadata.file_path")), r"/file_name=([^/]+)/piece=\d+/[^/]+$", 1)
+    return _decoded(F.coalesce(F.nullif(restored, F.lit("")), F.col("_metadata.file_name")))
+
+
+def _read_lines(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    source, options = line_source(multiline)
+    return spark.read.load(path, source, LINE_SCHEMA, **options)
+
+
+def _infer_schema(records: DataFrame) -> T.StructType:
+    """The fields of the first file's header, each with the narrowest type that all of its values fit."""
+    is_value = ~F.col("is_header") & F.col("text").isNotNull()
+    fits = [F.bool_and(F.when(is_value, to_declared_type("text", kind).isNotNull())) for kind in _INFERRED_TYPES]
+    heading = F.min(F.when(F.col("is_header"), F.struct("file_name", "text"))).alias("heading")
+    columns = field_texts(records).groupBy("index").agg(heading, F.array(*fits).alias("fits"))
+    columns = sorted(columns.where("heading IS NOT NULL").collect())
+    headings = [column.heading.text or "_c" for column in columns if column.heading[0] == columns[0].heading[0]]
+    folded, schema = [name.lower() for name in [*headings, "_c"]], T.StructType()
+    for index, (name, column) in enumerate(zip(headings, columns)):
+        kind = next((kind for kind, fit in zip(_INFERRED_TYPES, column.fits) if fit), T.StringType())
+        schema.add(name if folded.count(name.lower()) == 1 else f"{name}{index}", kind)
+    return schema
 
 
-def _largest_file(spark: SparkSession, path: str) -> int:
-    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).agg(F.max("length")).first()[0]
+def _path_below(folder: str) -> Column:
+    """In a file scan, the file's path relative to the scanned folder."""
+    relative = F.substr(_decoded(F.col("_metadata.file_path")), F.lit(len(folder) + 2))
+    return F.coalesce(F.nullif(relative, F.lit("")), _decoded(F.col("_metadata.file_name")))
 
 
-def _read_by_lines(spark: SparkSession, path: str, names: list[str], lossless: bool) -> DataFrame:
-    records = assemble_records(read_lines(spark, {"csv": path})).where(~F.col("is_header"))
-    records = records.select(split_fields("record").alias("fields"))
-    fields = records.select([F.get("fields", index).alias(name) for index, name in enumerate(names)])
-    return fields if lossless else fields.na.replace("", None)
+def _decoded(path: Column) -> Column:
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -1,164 +1,163 @@
-"""CSV deliveries as rows of physical lines: ``dataset``, ``file_name``, ``line_id`` and ``line``.
+"""From the physical lines of CSV files to records and typed fields, with many tasks to a file.
 
-Spark's reader hides a record's raw text and field count, and gives a whole multi-line file to one task.
-Working on lines avoids both. A line break is inside a quoted field exactly when an odd number of quotes
-precedes it in its file, and that count is a running total that many tasks can share.
-"""
+Spark's own reader gives a whole multi-line file to one task, hides a record's raw text, and takes ``4f`` for a
+number. Here a file is read as rows of ``dataset``, ``file_name``, ``chunk``, ``line_id`` and ``line``, where chunks
+ascend within a file and line ids within a chunk.
+
+A quote opens only at the start of a field. Whether a line ends inside quotes then depends only on whether it began
+inside them, so two flags describe it: it ``opens`` a quote if it begins outside, and it ``closes`` the quote if it
+begins inside. The same flags describe a whole chunk, and only those summaries meet to tell how each chunk begins.
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+The steps are SQL text, so that a view in the catalog reads a file exactly as a DataFrame does.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reelyard.functions.columns import ColumnOrName, as_column
-from reelyard.sources.filesystem import SharedPath
+from reelyard.functions.columns import quoted as identifier
+from reelyard.functions.text_values import declared_type_sql
 from reelyard.sources.scratch import materialize
 
-LINES_PER_CHUNK = 16_384
-MAX_LINES_PER_RECORD = 100_000
-BYTES_PER_PIECE = 16 * 2**20
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
+_FIELD_AND_COMMA = rf'\G((?:{_OPEN_FIELD}")?[^,]*+),'
 
-_FILE = ["dataset", "file_name"]
-_FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"(?=,)|[^,]*+),'
+_CHUNKS_OF_FILE = "PARTITION BY dataset, file_name ORDER BY chunk"
+_PIECE = "PARTITION BY dataset, file_name, piece"
+_LINES_OF_PIECE = f"{_PIECE} ORDER BY chunk, line_id"
 
 
-def read_lines(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
-    """The lines of the files in each dataset's folder. Many tasks share a large file."""
-    scans = [
-        spark.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
-            F.lit(dataset).alias("dataset"),
-            _path_below(SharedPath(spark, location).qualified()).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row"),
-            F.col("value").alias("line"),
-        )
-        for dataset, location in locations.items()
-    ]
-    rows = materialize(reduce(DataFrame.unionByName, scans), "lines")
-    first_rows = rows.groupBy(*_FILE, "block").agg(F.min("row").alias("first_row"))
-    # A block holds at most one line more than it has bytes, so these ids cannot overlap.
-    line_id = 2 * F.col("block") + F.col("row") - F.col("first_row")
-    return rows.join(first_rows, [*_FILE, "block"]).select(*_FILE, line_id.alias("line_id"), "line")
+def in_chunks(lines: DataFrame) -> DataFrame:
+    """Give a table of lines its ``chunk`` column. Chunks are of similar size however sparse the line ids are."""
+    ranged = lines.repartitionByRange("dataset", "file_name", "line_id")
+    return materialize(ranged.withColumn("chunk", F.spark_partition_id()), "lines")
+
 
+def assemble_records(lines: DataFrame) -> DataFrame:
+    """The records of a table of lines, as described for :func:`records_sql`."""
+    return lines.sparkSession.sql(records_sql("{lines}"), lines=in_chunks(lines))
 
-def assemble_records(
-    lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK, max_lines: int = MAX_LINES_PER_RECORD
-) -> DataFrame:
-    """Join the lines of each record, and drop empty lines outside quotes.
 
-    Gives ``dataset``, ``file_name``, the ``line_id`` of the first line, ``is_header`` and the raw ``record``.
-    Only chunks of lines that a multi-line record touches are sorted. A quote still open after ``max_lines``
-    lines is taken for a stray one: those lines stay separate records instead of piling up in one task.
+def records_sql(lines: str, chunks_are_splits: bool = False) -> str:
+    """A query for ``dataset``, ``file_name``, ``is_header`` and the raw ``record``, without the empty lines.
+
+    A record may have any number of lines. A quote that is still open at the end of its file is a stray one, and the
+    lines from there on are records of their own. Only chunks that a multi-line record touches are sorted.
     """
-    lines = _in_chunks(lines, lines_per_chunk)
-    placed = lines.join(materialize(_describe_chunks(lines, max_lines), "chunks"), [*_FILE, "chunk"])
-
-    simple = placed.where("simple").withColumnRenamed("line", "record")
-    earlier_lines = Window.partitionBy(*_FILE, "chunk").orderBy("line_id")
-    toggles = F.col("toggles_before") + F.sum("toggle").over(earlier_lines) - F.col("toggle")
-    alone = (F.col("toggles") % 2 == 0) & (F.col("toggle") == 0)
-    joined = (
-        placed.where(~F.col("simple"))
-        .withColumn("toggles", toggles)
-        .groupBy(*_FILE, "header_id", F.expr("toggles div 2").alias("span"), F.when(alone, F.col("line_id")))
-        .agg(
-            F.min("line_id").alias("line_id"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"], "\n").alias("record"),
+    placed = placed_lines_sql(lines, chunks_are_splits)
+    sorted_lines = _with_open_after(_with_flags(f"(SELECT * FROM {placed} WHERE NOT simple)"), _LINES_OF_PIECE)
+    return f"""(
+        SELECT dataset, file_name, is_header, trim(TRAILING '\\r' FROM record) AS record
+        FROM (
+            SELECT dataset, file_name, is_header, line AS record FROM {placed} WHERE simple
+            UNION ALL
+            SELECT dataset, file_name, bool_or(is_header),
+                array_join(sort_array(collect_list(struct(chunk, line_id, line))).line, '\\n')
+            FROM (
+                SELECT *,
+                    count_if(NOT open_after) OVER ({_LINES_OF_PIECE}) - int(NOT open_after) AS number,
+                    count_if(NOT open_after) OVER ({_PIECE}) AS finished
+                FROM {sorted_lines}
+            )
+            GROUP BY dataset, file_name, piece, number, if(number = finished, struct(chunk, line_id), NULL)
         )
-    )
-    is_header = (F.col("line_id") == F.col("header_id")).alias("is_header")
-    columns = [*_FILE, "line_id", is_header, F.rtrim("record", F.lit("\r")).alias("record")]
-    records = simple.select(columns).unionByName(joined.select(columns))
-    return records.where(F.col("is_header") | (F.col("record") != ""))
+        WHERE is_header OR record NOT IN ('', '\\r')
+    )"""
+
 
+def placed_lines_sql(lines: str, chunks_are_splits: bool = False) -> str:
+    """A query that adds to each line ``is_header``, its ``piece``, and whether it is ``simple``: a record by itself.
 
-def split_fields(record: ColumnOrName) -> Column:
-    """The fields of a raw record as an array, without their quoting. An empty field is null unless quoted."""
-    record = as_column(record)
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.transform(F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ",")), _unquote)
+    A piece is a chunk whose bounds are moved to the next start of a record. If the chunks are the splits of a file
+    scan, their summaries are no larger than the list of splits that Spark holds anyway, and are broadcast.
+    """
+    return f"""(
+        SELECT {"/*+ BROADCAST(chunks) */" if chunks_are_splits else ""} dataset, file_name, chunk, line_id, line,
+            is_first AND line_id = first_id AS is_header,
+            if(continues AND line_id <= coalesce(first_close, line_id), open_since, chunk) AS piece,
+            if(open_before, NOT continues, NOT any_opens) AS simple
+        FROM {lines} JOIN {_chunks_sql(lines)} AS chunks USING (dataset, file_name, chunk)
+    )"""
 
 
-def restore_files(
-    lines: DataFrame, folder: str, datasets: Sequence[str], bytes_per_piece: int = BYTES_PER_PIECE
-) -> dict[str, str]:
-    """Write the files of the datasets into a new folder, and return each dataset's own folder.
+def fields_sql(record: str, quoted: bool = True) -> str:
+    """An expression for the fields of a raw record, still in their quotes. Unless ``quoted``, every comma splits."""
+    plain = f"split({record}, ',')"
+    with_quotes = f"regexp_extract_all(concat({record}, ','), r'{_FIELD_AND_COMMA}')"
+    return f"""if(contains({record}, '"'), {with_quotes}, {plain})""" if quoted else plain
 
-    A large file is cut between records into pieces that each repeat its header line, so that writing and
-    reading it are both parallel. :func:`delivered_file_name` recovers the original name.
-    """
-    lines = _in_chunks(lines.where(F.col("dataset").isin(*datasets)), LINES_PER_CHUNK)
-    starts_record = F.col("simple") | (F.col("toggles_before") % 2 == 0)
-    piece = F.max(F.when(starts_record, F.expr(f"offset div {bytes_per_piece}")))
-    in_file = Window.partitionBy(_FILE)
-    chunks = _describe_chunks(lines, MAX_LINES_PER_RECORD).withColumns(
-        {"own_piece": piece.over(in_file.orderBy("chunk")), "last_piece": piece.over(in_file)}
-    )
-    through = F.when(F.col("line_id") == F.col("header_id"), F.col("last_piece")).otherwise(F.col("own_piece"))
-    pieces = [*_FILE, "piece"]
-    (
-        lines.join(chunks, [*_FILE, "chunk"])
-        .select(*_FILE, F.explode(F.sequence("own_piece", through)).alias("piece"), "line_id", "line")
-        .repartition(*pieces)
-        .sortWithinPartitions(*pieces, "line_id")
-        .drop("line_id")
-        .write.partitionBy(*pieces)
-        .text(folder)
-    )
-    locations = {dataset: f"{folder}/dataset={dataset}" for dataset in datasets}
-    for location in locations.values():
-        SharedPath(lines.sparkSession, location).make_folder()
-    return locations
-
-
-def delivered_file_name() -> Column:
-    """In a file scan, the name under which the row's file was delivered."""
-    restored = F.regexp_extract(_decoded(F.col("_metadata.file_path")), r"/file_name=([^/]+)/piece=\d+/[^/]+$", 1)
-    return _decoded(F.coalesce(F.nullif(restored, F.lit("")), F.col("_metadata.file_name")))
-
-
-def _in_chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
-    """Add the line's ``chunk``, and ``toggle``: 1 if it leaves a quote open or closes one, else 0."""
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    return lines.withColumns({"chunk": F.expr(f"line_id div {lines_per_chunk}"), "toggle": quotes % 2})
-
-
-def _describe_chunks(lines: DataFrame, max_lines: int) -> DataFrame:
-    """Per chunk: what precedes it in its file, and whether each of its lines is a record of its own."""
-    in_file = Window.partitionBy(_FILE).orderBy("chunk")
-    chunks = (
-        lines.groupBy(*_FILE, "chunk")
-        .agg(
-            F.sum("toggle").alias("toggles"),
-            F.count("*").alias("lines"),
-            F.sum(F.octet_length("line") + 1).alias("bytes"),
-            F.min("line_id").alias("first_id"),
-        )
-        .withColumns(
-            {
-                "toggles_before": F.sum("toggles").over(in_file) - F.col("toggles"),
-                "offset": F.sum("bytes").over(in_file) - F.col("bytes"),
-                "header_id": F.min("first_id").over(in_file),
-            }
-        )
-    )
-    unchanged = F.col("toggles") == 0
-    run_length = F.sum(F.when(unchanged, F.col("lines"))).over(Window.partitionBy(*_FILE, "toggles_before"))
-    simple = unchanged & ((F.col("toggles_before") % 2 == 0) | (run_length > max_lines))
-    return chunks.select(*_FILE, "chunk", "toggles_before", "offset", "header_id", simple.alias("simple"))
 
+def unquoted_sql(field: str, lossless: bool = False) -> str:
+    """An expression for the text of a field. An empty one is null, but if ``lossless``, ``""`` is empty text."""
+    empty = "''" if lossless else """'', '""'"""
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN {field} IN ({empty}) THEN NULL WHEN {field} LIKE '"%"' THEN {inner} ELSE {field} END"""
 
-def _unquote(text: Column) -> Column:
-    inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-    return F.when(text.like('"%"'), inner).when(text != "", text)
 
+def typing_steps(schema: T.StructType, quoted: bool = True, lossless: bool = False) -> list[list[str]]:
+    """Successive select lists that lead from a raw ``record`` to the columns of the schema.
 
-def _path_below(folder: str) -> Column:
-    """In a file scan, the file's path relative to the scanned folder."""
-    relative = F.substr(_decoded(F.col("_metadata.file_path")), F.lit(len(folder) + 2))
-    return F.coalesce(F.nullif(relative, F.lit("")), _decoded(F.col("_metadata.file_name")))
+    Fields are taken by position. Extra fields are ignored, and a field that is missing or does not fit its type is
+    null without harming the rest of its record.
+    """
+    names = [identifier(name) for name in schema.names]
+    texts = [unquoted_sql(name, lossless) if quoted else f"nullif({name}, '')" for name in names]
+    return [
+        [f"{fields_sql('record', quoted)} AS fields"],
+        [f"get(fields, {position}) AS {name}" for position, name in enumerate(names)],
+        [f"{text} AS {name}" for text, name in zip(texts, names)],
+        [f"{declared_type_sql(name, column.dataType)} AS {name}" for name, column in zip(names, schema)],
+    ]
 
 
-def _decoded(path: Column) -> Column:
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+def _chunks_sql(lines: str) -> str:
+    """Per chunk: whether it begins inside quotes, whether it then ``continues`` a record, and where that began."""
+    summaries = f"""(
+        SELECT *, coalesce(decider.opens != flipped, flipped) AS opens, coalesce(decider.opens = flipped, flipped) AS closes
+        FROM (
+            SELECT *, size(filter(flips, id -> decider IS NULL OR id > decider.line_id)) % 2 = 1 AS flipped
+            FROM (
+                SELECT dataset, file_name, chunk,
+                    min(line_id) AS first_id,
+                    min(if(closes, line_id, NULL)) AS first_close,
+                    bool_or(opens) AS any_opens,
+                    max(if(opens != closes, struct(line_id, opens), NULL)) AS decider,
+                    collect_list(if(opens AND closes, line_id, NULL)) AS flips
+                FROM {_with_flags(lines)}
+                GROUP BY dataset, file_name, chunk
+            )
+        )
+    )"""
+    return f"""(
+        SELECT dataset, file_name, chunk, first_id, first_close, any_opens, open_before, is_first,
+            open_before AND coalesce(chunk <= last_closing, false) AS continues,
+            max(if(NOT open_before OR first_close IS NOT NULL, chunk, NULL))
+                OVER ({_CHUNKS_OF_FILE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS open_since
+        FROM (
+            SELECT *,
+                lag(open_after, 1, false) OVER ({_CHUNKS_OF_FILE}) AS open_before,
+                row_number() OVER ({_CHUNKS_OF_FILE}) = 1 AS is_first,
+                max(if(first_close IS NULL, NULL, chunk)) OVER (PARTITION BY dataset, file_name) AS last_closing
+            FROM {_with_open_after(summaries, _CHUNKS_OF_FILE)}
+        )
+    )"""
+
+
+def _with_flags(lines: str) -> str:
+    return f"""(
+        SELECT *,
+            contains(line, '"') AND line RLIKE r'{_ENDS_INSIDE_QUOTES}' AS opens,
+            contains(line, '"') AND concat('"', line) NOT RLIKE r'{_ENDS_INSIDE_QUOTES}' AS closes
+        FROM {lines}
+    )"""
+
+
+def _with_open_after(rows: str, window: str) -> str:
+    """Add whether a quote is open after each row. A row with one flag decides that, and one with both flips it."""
+    return f"""(
+        SELECT *,
+            (flip_count + coalesce(last(if(opens != closes, flip_count + int(opens), NULL), true) OVER ({window}), 0))
+                % 2 = 1 AS open_after
+        FROM (SELECT *, count_if(opens AND closes) OVER ({window}) AS flip_count FROM {rows})
+    )"""

@@ -11,8 +11,8 @@ def _schema(**fields: T.DataType) -> T.StructType:
 
 
 def as_text(schema: T.StructType, *names: str) -> T.StructType:
-    """The schema with the named columns, or else all of them, as strings."""
-    return _schema(**{f.name: _TEXT if f.name in names or not names else f.dataType for f in schema})
+    """The schema with the named columns as strings."""
+    return _schema(**{f.name: _TEXT if f.name in names else f.dataType for f in schema})
 
 
 RATINGS = _schema(userid=_LONG, movieid=_LONG, rating=_FLOAT, timestamp=_LONG)
@@ -50,3 +50,8 @@ METADATA = _schema(
 RAW_METADATA = as_text(METADATA, "budget", "popularity", "release_date")
 
 DECLARED = {"ratings": RATINGS, "metadata": METADATA, "credits": CREDITS, "keywords": KEYWORDS, "links": LINKS}
+
+
+def has_text(schema: T.StructType) -> bool:
+    """Whether any column is text, and so may hold line breaks."""
+    return any(isinstance(column.dataType, T.StringType) for column in schema)

@@ -1,17 +1,20 @@
 """Streams that bring arriving ratings into the warehouse."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelyard.operators.combining import union_all
 from reelyard.operators.joins import lookup_join
-from reelyard.operators.rows import conform_to_schema
 from reelyard.operators.sizing import fits_broadcast
 from reelyard.ratings.selection import is_usable, rejection_reason
 from reelyard.sources import schemas
-from reelyard.sources.csv_files import read_options
-from reelyard.sources.csv_records import delivered_file_name
-from reelyard.sources.scratch import materialize
+from reelyard.sources.csv_files import delivered_file_name, typed_records
+from reelyard.sources.scratch import materialize_parts
 from reelyard.sources.store import Draft, TableStore
 from reelyard.streaming.runner import resumable_writer, stream_into_store
 from reelyard.warehouse.all_info import ALL_INFO, join_all_info
@@ -19,12 +22,35 @@ from reelyard.warehouse.deliveries import QUARANTINE
 
 CLEAN_RATINGS = "clean_ratings"
 
+_SECONDS_PER_DAY = 86_400
+
+# Periods this far apart share a part of the clean table, so that absurd timestamps cannot make countless folders.
+_PERIODS = 2**14
+
+# A period is current if it holds this share of a batch. The votes of other periods count as late.
+_CURRENT_SHARE = 0.01
+
 
 def watch_rating_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The typed rows of the CSV files that land in a folder, each with its ``file_name``."""
-    reader = spark.readStream.schema(schemas.as_text(schemas.RATINGS))
-    rows = reader.options(maxFilesPerTrigger=files_per_batch, **read_options(quoted=False)).csv(folder)
-    return conform_to_schema(rows.withColumn("file_name", delivered_file_name()), schemas.RATINGS)
+    """The typed rows of the CSV files that land in a folder, each with its ``file_name``.
+
+    Every line after a file's first is a row unless it is empty. Spark's CSV reader would also drop lines of blanks,
+    so the files are read as text. A stream cannot number its lines; a header shows by the change of file instead.
+    """
+
+    def changes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = np.zeros(1, np.int64)
+        for batch in batches:
+            files = np.concatenate([previous, batch.to_numpy()])
+            previous = files[-1:]
+            yield pa.array(files[1:] != files[:-1])
+
+    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, recursiveFileLookup=True)
+    is_new_file = F.arrow_udf(changes, "boolean").asNondeterministic()
+    split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    is_header = is_new_file(F.xxhash64(*split)) & (split[1] == 0)
+    records = lines.select(F.col("value").alias("record"), delivered_file_name().alias("file_name"), is_header.alias("skip"))
+    return typed_records(records.where("NOT skip AND record != ''"), schemas.RATINGS, ["file_name"], quoted=False)
 
 
 def load_into_table(stream: DataFrame, table: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
@@ -42,21 +68,27 @@ def totals_per_file(loaded: DataFrame) -> DataFrame:
     )
 
 
-def validate_ratings(ratings: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
+def validate_ratings(
+    ratings: DataFrame, store: TableStore, interval: str | None = None, period_days: int = 1
+) -> StreamingQuery:
     """Keep each valid vote once in ``clean_ratings``, and every invalid row with its reason in ``quarantine``.
 
     A vote may be sent again after any time, so Spark's own deduplication would have to hold a second copy of
-    the whole table as state. Instead a batch is checked against the stored votes of the period that it spans,
-    and Parquet's statistics let the scan skip all others.
+    the whole table as state. Instead the table is stored in periods of ``period_days``, and a vote is checked against
+    its own period only. Late votes are few but touch many periods, so they are checked apart from the current ones,
+    which lets them be broadcast.
     """
+    period = f"pmod(timestamp div {period_days * _SECONDS_PER_DAY}, {_PERIODS})"
 
     def sort_out(draft: Draft, batch: DataFrame) -> None:
         judged, valid = batch.withColumn("reason", rejection_reason()), F.col("reason").isNull()
         draft.append(QUARANTINE, judged.where(~valid))
-        votes = judged.where(valid).select(schemas.RATINGS.names).distinct()
-        if CLEAN_RATINGS in draft:
-            votes = _not_yet_stored(materialize(votes, "votes"), draft.read(CLEAN_RATINGS))
-        draft.append(CLEAN_RATINGS, votes)
+        votes = judged.where(valid).select(schemas.RATINGS.names)
+        if CLEAN_RATINGS not in draft:
+            draft.write(CLEAN_RATINGS, votes.distinct(), period)
+            return
+        groups = _current_and_late(votes, period)
+        draft.append(CLEAN_RATINGS, union_all(_not_in(draft.read(CLEAN_RATINGS, near=new), new) for new in groups))
 
     return stream_into_store(ratings, store, sort_out, interval)
 
@@ -80,8 +112,15 @@ def extend_all_info(
     return stream_into_store(ratings, store, append, interval)
 
 
-def _not_yet_stored(votes: DataFrame, stored: DataFrame) -> DataFrame:
-    stored = stored.where(F.col("timestamp").between(*votes.agg(F.min("timestamp"), F.max("timestamp")).first()))
+def _current_and_late(votes: DataFrame, period: str) -> list[DataFrame]:
+    counts = dict(votes.groupBy(F.expr(period)).count().collect())
+    least = _CURRENT_SHARE * sum(counts.values())
+    is_current = F.expr(period).isin([number for number, count in counts.items() if count >= least])
+    timed = votes.distinct().withColumn("arrival", F.when(is_current, "current").otherwise("late"))
+    return materialize_parts(timed, "arrival", ["current", "late"], "votes")
+
+
+def _not_in(stored: DataFrame, votes: DataFrame) -> DataFrame:
     if fits_broadcast(votes):
         stored = stored.join(F.broadcast(votes), votes.columns, "left_semi")
     return votes.join(stored, votes.columns, "left_anti")

@@ -12,7 +12,8 @@ from reelyard.operators.combining import stack_labelled
 from reelyard.operators.profiling import null_counts
 from reelyard.sources import schemas
 from reelyard.sources.catalog import register_external_table
-from reelyard.sources.csv_records import assemble_records, split_fields
+from reelyard.sources.csv_files import field_texts
+from reelyard.sources.csv_records import fields_sql, unquoted_sql
 from reelyard.sources.scratch import materialize, materialize_parts, scratch_scope
 from reelyard.sources.store import Draft, TableStore
 
@@ -27,7 +28,7 @@ def register_datasets(
 ) -> dict[str, DataFrame]:
     """Register the five datasets' folders as typed external tables of the current database.
 
-    Name in ``single_line`` the datasets whose records never span lines, so that Spark can split their files.
+    Name in ``single_line`` the datasets whose records never span lines, which saves a pass over their files.
     """
     return {
         name: register_external_table(
@@ -42,16 +43,13 @@ def column_yield(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_labelled({name: null_counts(df) for name, df in tables.items()}, "table_name")
 
 
-def infer_schemas(lines: DataFrame) -> DataFrame:
+def infer_schemas(records: DataFrame) -> DataFrame:
     """Per dataset and header field: the narrowest type that every one of its values fits.
 
     The names come from the dataset's first file. Empty fields are no values, and a column without values,
     or with a single stray word, is a ``string``.
     """
-    fields = assemble_records(lines).select(
-        "dataset", "file_name", "is_header", F.posexplode(split_fields("record")).alias("index", "text")
-    )
-    fields = fields.na.fill({"text": ""})
+    fields = field_texts(records).na.fill({"text": ""})
     is_value = ~F.col("is_header") & (F.col("text") != "")
     fits = {name: ~is_value | to_declared_type("text", kind).isNotNull() for name, kind in _INFERRED_TYPES.items()}
     heading = F.when(F.col("is_header"), F.col("text")).alias("heading")
@@ -80,8 +78,8 @@ def check_records(records: DataFrame, schema: T.StructType) -> DataFrame:
     A good record has no reason and its typed fields in ``row``. A bad one has ``too_few_fields``,
     ``too_many_fields``, or a ``bad_value`` in the named column.
     """
-    records = records.withColumn("fields", split_fields("record"))
-    texts = {column.name: F.nullif(F.get("fields", index), F.lit("")) for index, column in enumerate(schema)}
+    records = records.withColumn("fields", F.expr(fields_sql("record")))
+    texts = {column.name: F.expr(unquoted_sql(f"get(fields, {index})")) for index, column in enumerate(schema)}
     typed = [to_declared_type(texts[column.name], column.dataType).alias(column.name) for column in schema]
     records = records.withColumns({"field_count": F.size("fields"), "row": F.struct(*typed)})
 
@@ -91,9 +89,9 @@ def check_records(records: DataFrame, schema: T.StructType) -> DataFrame:
     return records.withColumn("reason", _reason(count, len(schema))).drop("fields")
 
 
-def load_delivery(store: TableStore, lines: DataFrame, declared: Mapping[str, T.StructType] = schemas.DECLARED) -> None:
+def load_delivery(store: TableStore, records: DataFrame, declared: Mapping[str, T.StructType] = schemas.DECLARED) -> None:
     """Publish the good records of each dataset as a typed table, and the bad ones, raw, as ``quarantine``."""
-    records = assemble_records(lines.where(F.col("dataset").isin(*declared))).where(~F.col("is_header"))
+    records = records.where(F.col("dataset").isin(*declared) & ~F.col("is_header"))
     records = records.select("dataset", "file_name", "record")
     with scratch_scope(), store.commit() as draft:
         parts = dict(zip(declared, materialize_parts(records, "dataset", list(declared), "records")))

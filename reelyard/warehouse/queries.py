@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelyard.ratings.selection import load_ratings
 from reelyard.sources import schemas
 from reelyard.sources.catalog import register_external_table, save_table, scratch_database
-from reelyard.sources.csv_files import read_csv
-from reelyard.sources.csv_records import restore_files
+from reelyard.sources.csv_files import read_csv, restore_files
+from reelyard.sources.csv_records import assemble_records
 from reelyard.sources.scratch import scratch_folder
 from reelyard.sources.store import scratch_store
 from reelyard.sources.tables import read_datasets, read_table
@@ -34,13 +34,13 @@ def read_metadata_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_credits_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered credits files, named by their header and typed by Spark's inference."""
+    """The delivered credits files, named by their header and typed by their values."""
     return read_csv(spark, delivered_folders(spark, data_dir, "credits")["credits"])
 
 
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and types that the delivered files turn out to have."""
-    return deliveries.infer_schemas(read_table(spark, data_dir, "csv_lines"))
+    return deliveries.infer_schemas(assemble_records(read_table(spark, data_dir, "csv_lines")))
 
 
 def register_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def load_ratings_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery's good records, and return the bad ones with file and reason."""
     store = scratch_store(spark, "delivery")
-    deliveries.load_delivery(store, read_table(spark, data_dir, "csv_lines"))
+    deliveries.load_delivery(store, assemble_records(read_table(spark, data_dir, "csv_lines")))
     return store.read(deliveries.QUARANTINE)
 
 

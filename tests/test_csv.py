@@ -9,19 +9,28 @@ from pathlib import Path
 import pytest
 from pyspark.sql import types as T
 
-from reelyard.sources import catalog
-from reelyard.sources.csv_files import read_csv, write_csv
-from reelyard.sources.csv_records import assemble_records, delivered_file_name, read_lines, restore_files, split_fields
+from reelyard.ratings.selection import load_ratings
+from reelyard.sessions import settings
+from reelyard.sources import catalog, schemas
+from reelyard.sources.csv_files import delivered_file_name, read_csv, read_records, restore_files, typed_records, write_csv
+from reelyard.sources.csv_records import assemble_records
 from reelyard.sources.store import TableStore
+from reelyard.streaming import ingest
 from reelyard.warehouse import deliveries
-from tests.helpers import INF, NAN, assert_same_rows, physical_plan, rows, settings, table
+from tests.helpers import AS_IF_LARGE, INF, NAN, assert_same_rows, rows, table
 
 LINES = "line_id bigint, dataset string, file_name string, line string"
 ID_AND_TEXT = T.StructType().add("id", T.LongType()).add("text", T.StringType())
 AWKWARD = [None, "", " ", " a ", "NULL", "NaN", "\\N", '"', '""', '",', "\\", '\\"']
 AWKWARD += [",", "\t", "\n", "a\r\nb", "#", "é" * 70_000]
 
-either_reader = pytest.mark.parametrize("max_task_bytes", [2**30, 1], ids=["file by file", "line by line"])
+SMALL_SPLITS = AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "300"}
+
+
+@pytest.fixture(params=[1, 40], ids=["one chunk", "many chunks"])
+def either_chunking(request, spark):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": str(request.param)}):
+        yield
 
 
 def random_file(seed, records):
@@ -49,21 +58,26 @@ def test_reading_infers_types_and_keeps_quoted_text_whole(spark, tmp_path):
     assert df.dtypes == [("Id", "int"), ("Text", "string")] and rows(df) == [(1, 'a, "b"\nc\\')]
 
 
-@either_reader
-def test_a_misfit_field_does_not_harm_its_record(spark, tmp_path, max_task_bytes):
-    folder = folder_with(tmp_path, 'x,y\r\n12.0,\\N\r\n\r\n3\r\n4,"",extra\r\n')
-    df = read_csv(spark, folder, ID_AND_TEXT, max_task_bytes=max_task_bytes)
-    assert rows(df) == [(None, "\\N"), (3, None), (4, None)]
-    assert ("FileScan csv" in physical_plan(df)) == (max_task_bytes > 1)
+def test_inferred_columns_get_distinct_names_and_strict_types(spark, tmp_path):
+    df = read_csv(spark, folder_with(tmp_path, "a,A,,day,flag,none\n1,4f,2.5,1994-01-05,TRUE\n9999999999,3,1,,,,extra\n"))
+    assert df.columns == ["a0", "A1", "_c2", "day", "flag", "none"]
+    assert [kind for _, kind in df.dtypes] == ["bigint", "string", "double", "date", "boolean", "string"]
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_misfit_field_does_not_harm_its_record(spark, tmp_path, multiline):
+    folder = folder_with(tmp_path, 'x,y\r\n12.0,\\N\r\n\r\n3\r\n4,"",extra\r\n"5"," a,b "\r\n#, \r\n')
+    expected = [(None, "\\N"), (3, None), (4, None), (5, " a,b "), (None, " ")]
+    assert_same_rows(read_csv(spark, folder, ID_AND_TEXT, multiline), expected)
 
 
-@either_reader
-def test_written_files_read_back_unchanged(spark, tmp_path, max_task_bytes):
-    values = [(a, b, x) for a in AWKWARD for b, x in [("", NAN), (None, 1e-7), ("\r", -INF)]]
+@pytest.mark.parametrize("split_bytes", ["128m", "30k"])
+def test_written_files_read_back_unchanged(spark, tmp_path, split_bytes):
+    values = [(a, b, x) for a in AWKWARD for b, x in [("", NAN), (None, 1e-7), ("\r", -INF), ("b", None)]]
     df = table(spark, "a string, b string, x float", values)
     write_csv(df, str(tmp_path / "out"))
-    read_back = read_csv(spark, str(tmp_path / "out"), df.schema, lossless=True, max_task_bytes=max_task_bytes)
-    assert_same_rows(read_back, df)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert_same_rows(read_csv(spark, str(tmp_path / "out"), df.schema, lossless=True), df)
 
 
 @pytest.mark.parametrize("columns", [["a"], ["a", "b"]])
@@ -91,7 +105,8 @@ def test_external_tables_are_registered_once_and_leave_their_files(spark, tmp_pa
         catalog.register_external_table(spark, "days", schema, folder)
         catalog.register_external_table(spark, "days", ID_AND_TEXT, str(tmp_path))
         assert rows(spark.table("days")) == [(1, date(1994, 1, 5)), (None, None), (3, None)]
-        spark.sql("DROP TABLE days")
+        catalog.drop_external_table(spark, "days")
+        assert spark.catalog.listTables() == []
     assert Path(folder, "a b.csv").exists() and spark.catalog.currentDatabase() == before
 
 
@@ -102,46 +117,92 @@ def test_unquoted_tables_split_at_every_comma(spark, tmp_path):
     assert rows(plain) == [(1, '"a'), (None, None), (3, None)]
 
 
-@pytest.mark.parametrize("lines_per_chunk", [1, 7000, 10**9])
-def test_records_are_assembled_across_chunks(spark, lines_per_chunk):
-    (first, first_text), (second, second_text) = random_file(1, 200), random_file(2, 30)
-    records = assemble_records(lines_of(spark, {"a": first_text, "b": second_text}), lines_per_chunk)
-    expected = [(name, False, row) for name, fields in [("a", first), ("b", second)] for row in fields]
-    expected += [(name, True, ["id", "text"]) for name in "ab"]
-    assert_same_rows(records.select("file_name", "is_header", split_fields("record")), expected)
+@pytest.mark.parametrize("quoted", [True, False])
+def test_catalog_tables_take_only_numbers_for_floats(spark, tmp_path, quoted):
+    fits = {"3.5": 3.5, " 2 ": 2.0, "NaN": NAN, "1e39": INF}
+    cases = fits | dict.fromkeys(["4f", "3d", ".5", "5.", "0x1p2", "Inf", "Infinity", "-NaN", ""])
+    folder = folder_with(tmp_path, "h\n" + "".join(f"{n},1,{text},1\n" for n, text in enumerate(cases)))
+    with catalog.scratch_database(spark):
+        catalog.register_external_table(spark, "votes", schemas.RATINGS, folder, quoted)
+        assert_same_rows(spark.table("votes").select("userid", "rating"), enumerate(cases.values()))
+        assert_same_rows(load_ratings(spark, "votes").select("userid", "rating"), enumerate(fits.values()))
 
 
-def test_a_stray_quote_does_not_swallow_the_file(spark):
-    lines = lines_of(spark, {"a": 'h\n1,5" nail\n' + "2,b\n" * 300})
-    records = [record for (record,) in rows(assemble_records(lines, 10_000, max_lines=50).select("record"))]
-    assert max(record.count("\n") for record in records) < 10
-    assert sum(record.count("\n") + 1 for record in records) == 302
+def test_a_table_and_a_stream_both_keep_a_line_of_spaces(spark, tmp_path):
+    folder = folder_with(tmp_path, "1,1,1,1\n" + "1,2,3.5,4\n  \n\n" * 50)
+    expected = [(1, 2, 3.5, 4), (None, None, None, None)] * 50
+    with catalog.scratch_database(spark) as database, settings(spark, SMALL_SPLITS):
+        assert_same_rows(catalog.register_external_table(spark, "votes", schemas.RATINGS, folder), expected)
+        arriving = ingest.watch_rating_files(spark, folder)
+        ingest.load_into_table(arriving, f"{database}.loaded", str(tmp_path / "progress")).awaitTermination()
+        assert_same_rows(spark.table("loaded").drop("file_name"), expected)
 
 
-def test_large_files_are_restored_in_pieces_cut_between_records(spark, tmp_path):
+def test_records_are_assembled_across_chunks(spark, either_chunking):
+    (first, first_text), (second, second_text) = random_file(1, 200), random_file(2, 30)
+    records = assemble_records(lines_of(spark, {"a": first_text, "b": second_text}))
+    expected = [(int(n), text, name, False) for name, fields in [("a", first), ("b", second)] for n, text in fields]
+    expected += [(None, "text", name, True) for name in "ab"]
+    assert_same_rows(typed_records(records, ID_AND_TEXT, ["file_name", "is_header"]), expected)
+
+
+@pytest.mark.parametrize("stray", ['12" single', '"never closed'])
+@pytest.mark.parametrize("splits", [{}, SMALL_SPLITS], ids=["one split", "many splits"])
+def test_a_stray_quote_does_not_swallow_the_file(spark, tmp_path, stray, splits):
+    expected = [(n, stray if n == 2 else "b") for n in range(1000)]
+    folder = folder_with(tmp_path, "h\n" + "".join(f"{n},{text}\n" for n, text in expected))
+    with settings(spark, splits):
+        assert_same_rows(read_csv(spark, folder, ID_AND_TEXT), expected)
+
+
+def test_misplaced_quotes_end_records_where_a_sequential_reader_ends_them(spark, either_chunking):
+    rng, files, expected = random.Random(5), {}, []
+    for name in "abc":
+        files[name] = "h\n" + "".join(rng.choices('a,""\n', k=1500)) + 'a"a\n'
+        lines, done = files[name].split("\n")[:-1], 0
+        for _ in (reader := csv.reader(f"{line}\n" for line in lines)):
+            expected.append((name, "\n".join(lines[done : reader.line_num])))
+            done = reader.line_num
+    records = assemble_records(lines_of(spark, files))
+    assert_same_rows(records.select("file_name", "record"), [row for row in expected if row[1]])
+
+
+def test_a_record_of_any_number_of_lines_stays_whole(spark, tmp_path):
+    long_text = "line\n" * 150_001 + "end"
+    text = f'id,text\n1,"{long_text}"\n2,b\n'
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        assert_same_rows(read_csv(spark, folder_with(tmp_path, text), ID_AND_TEXT), [(1, long_text), (2, "b")])
+    inferred = deliveries.infer_schemas(assemble_records(lines_of(spark, {"f": text})))
+    assert_same_rows(inferred, [("d", 1, "id", "integer", 2), ("d", 2, "text", "string", 2)])
+
+
+def test_large_files_are_restored_in_pieces_cut_between_records(spark, tmp_path, as_if_large):
     fields, text = random_file(3, 300)
     lines = lines_of(spark, {"odd/name +%20.csv": text})
-    folders = restore_files(lines, str(tmp_path / "files"), ["d", "absent"], bytes_per_piece=500)
-    restored = read_csv(spark, folders["d"], ID_AND_TEXT)
+    folders = restore_files(lines, str(tmp_path / "files"), ["d", "absent"])
+    restored = spark.read.text(folders["d"], recursiveFileLookup=True)
     assert len(restored.inputFiles()) > 3
-    assert_same_rows(restored, [(int(n), value) for n, value in fields])
-    names = spark.read.text(folders["d"], recursiveFileLookup=True).select(delivered_file_name()).distinct()
-    assert rows(names) == [("odd/name +%20.csv",)]
+    assert rows(restored.select(delivered_file_name()).distinct()) == [("odd/name +%20.csv",)]
+    assert_same_rows(read_csv(spark, folders["d"], ID_AND_TEXT), [(int(n), value) for n, value in fields])
     assert rows(read_csv(spark, folders["absent"], ID_AND_TEXT)) == []
 
 
 def test_one_multi_line_file_is_read_by_many_tasks(spark, tmp_path):
     fields, text = random_file(4, 400)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        lines = read_lines(spark, {"d": folder_with(tmp_path, text)})
-    records = assemble_records(lines, 100).where("NOT is_header")
-    assert_same_rows(records.select("file_name", split_fields("record")), [("a b.csv", row) for row in fields])
+    folder, expected = folder_with(tmp_path, text), [(int(n), value) for n, value in fields]
+    with settings(spark, SMALL_SPLITS), catalog.scratch_database(spark):
+        records = read_records(spark, {"d": folder}).where("NOT is_header")
+        assert_same_rows(typed_records(records, ID_AND_TEXT, ["file_name"]), [(*row, "a b.csv") for row in expected])
+        registered = catalog.register_external_table(spark, "texts", ID_AND_TEXT, folder)
+        assert_same_rows(registered, expected)
+        assert_same_rows(registered.where("id = 7"), expected[7:8])
+        assert registered.selectExpr("spark_partition_id()").distinct().count() >= 8
 
 
 def test_every_record_is_either_loaded_or_quarantined(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     lines = lines_of(spark, {"f": 'id,text\n1,"a\n\nb"\n,\n\n2\n3,a,b\n\\N,"x\ny"\n'})
-    deliveries.load_delivery(store, lines, {"d": ID_AND_TEXT, "empty": ID_AND_TEXT})
+    deliveries.load_delivery(store, assemble_records(lines), {"d": ID_AND_TEXT, "empty": ID_AND_TEXT})
     assert_same_rows(store.read("d"), [(1, "a\n\nb"), (None, None)])
     assert rows(store.read("empty")) == []
     quarantined = [

@@ -4,18 +4,29 @@ import pytest
 
 from reelyard import cli
 from reelyard.duckdb_sql import load_sql
-from reelyard.plans import catalogue_analysis, publishing, recommender_run
+from reelyard.plans import catalogue_analysis, publishing, recommender_run, warehouse_build
 from reelyard.recommender.lists import MOVIE_LISTS, USER_LISTS
 from reelyard.recommender.model import RatingModel
 from reelyard.sources import schemas
-from reelyard.sources.catalog import TableExistsError, scratch_database
+from reelyard.sources.catalog import TableExistsError, drop_external_table, scratch_database
 from reelyard.sources.csv_files import export_csv_folders
 from reelyard.sources.store import TableStore
 from reelyard.sources.tables import read_datasets, read_table
 from reelyard.warehouse import all_info
 from reelyard.warehouse.queries import all_info_inputs
 from tests.factors import assert_best_lists, vectors_of
-from tests.helpers import assert_matches_sql, assert_same_rows, duckdb_over, rows
+from tests.helpers import (
+    INF,
+    assert_matches_sql,
+    assert_same_rows,
+    catalogue,
+    duckdb_over,
+    movie,
+    physical_plan,
+    ratings_of,
+    rows,
+    table,
+)
 
 
 @pytest.fixture(scope="module")
@@ -52,9 +63,10 @@ def test_a_delivery_is_checked_from_its_files(spark, small_data, csv_inputs, tmp
 def test_the_warehouse_is_built_once_and_feeds_the_recommender(spark, small_data, csv_inputs, database, tmp_path):
     build = ["build-warehouse", csv_inputs, "--database", database, "--format", "parquet"]
     cli.main(build)
-    kinds = {table.name: table.tableType for table in spark.catalog.listTables(database)}
-    assert kinds == dict.fromkeys(schemas.DECLARED, "EXTERNAL") | {"all_info": "MANAGED"}
-    spark.sql("DROP TABLE links")
+    kinds = {entry.name: entry.tableType for entry in spark.catalog.listTables(database)}
+    folders = {f"{name}_lines": "EXTERNAL" for name in schemas.DECLARED}
+    assert kinds == folders | dict.fromkeys(schemas.DECLARED, "VIEW") | {"all_info": "MANAGED"}
+    drop_external_table(spark, "links")
     with pytest.raises(TableExistsError):
         cli.main(build)
     assert not spark.catalog.tableExists("links")
@@ -70,6 +82,19 @@ def test_the_warehouse_is_built_once_and_feeds_the_recommender(spark, small_data
     assert summary.scored_rows >= 500 and summary.rmse < summary.mean_rmse
 
 
+def test_the_warehouse_types_its_columns_as_the_direct_join_does(spark, database, tmp_path):
+    spellings = ["4f", ".5", "5.", "0x1p2", "Inf", "Infinity", "-NaN", "1e39", "2.5"]
+    numbers = range(len(spellings))
+    datasets = {name: table(spark, schema, []) for name, schema in schemas.DECLARED.items()} | {
+        "metadata": catalogue(spark, *(movie(n, popularity=spellings[n], runtime=-INF) for n in numbers)),
+        "ratings": ratings_of(spark, [(1, n, INF, 1) for n in numbers]),
+        "credits": table(spark, schemas.CREDITS, [("a\nb", "", n) for n in numbers]),
+    }
+    built = warehouse_build.build_warehouse(spark, export_csv_folders(spark, datasets, str(tmp_path)), database)
+    assert_same_rows(built, all_info.join_all_info(datasets["metadata"], datasets["ratings"], datasets["credits"]))
+    assert_same_rows(built.select("id", "popularity"), enumerate([None] * 7 + [INF, 2.5]))
+
+
 def test_rating_files_are_loaded_from_the_command_line(spark, small_data, csv_inputs, database, tmp_path):
     for _ in range(2):
         cli.main(["load-rating-files", f"{csv_inputs}/ratings", f"{database}.ratings", str(tmp_path)])
@@ -102,10 +127,15 @@ def test_publishing_resumes_after_each_stage_without_repeating_it(spark, small_d
     assert_same_rows(published.select("userid", "user_ratings").distinct(), counts)
 
 
-def test_a_refresh_keeps_the_stored_files_and_changes_nothing_the_second_time(spark, odd_data, tmp_path):
+def test_a_refresh_leaves_a_plain_table_and_changes_nothing_the_second_time(spark, odd_data, tmp_path, as_if_large):
     store, (metadata, ratings, credits) = TableStore(spark, str(tmp_path)), all_info_inputs(spark, odd_data)
     all_info.store_all_info(store, metadata, ratings, credits)
-    for _ in range(2):
-        all_info.refresh_all_info(store, read_table(spark, odd_data, "metadata_updates"), ratings, credits)
-    assert set(store.snapshot(1).folders("all_info")) < set(store.snapshot().folders("all_info"))
-    assert_same_rows(store.read("all_info"), store.snapshot(2).read("all_info"))
+    updates = read_table(spark, odd_data, "metadata_updates")
+    first_id = updates.join(store.read("all_info"), "id", "left_semi").agg({"id": "max"}).first()[0]
+    for batch in (updates.where(f"id = {first_id}"), updates, updates):
+        all_info.refresh_all_info(store, batch, ratings, credits)
+
+    built, one_changed, refreshed, again = (set(store.snapshot(n).read("all_info").inputFiles()) for n in range(1, 5))
+    assert 0 < len(built - one_changed) < len(built) / 2 and refreshed == again
+    assert "Exchange" not in physical_plan(store.read("all_info"))
+    assert_same_rows(store.read("all_info"), all_info.join_all_info(store.read("catalogue"), ratings, credits))
