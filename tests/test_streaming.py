@@ -2,22 +2,25 @@
 
 import random
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import types as T
 
+from reelyard.recommender.incremental import RATING_HISTORY
 from reelyard.recommender.lists import USER_LISTS
 from reelyard.recommender.model import FACTOR_SCHEMA, AlsSettings, RatingModel
+from reelyard.sessions import settings
 from reelyard.sources import schemas
 from reelyard.sources.catalog import scratch_database
 from reelyard.sources.filesystem import SharedPath
-from reelyard.sources.store import TableStore
+from reelyard.sources.store import Snapshot, TableStore
 from reelyard.streaming import catalogue_views, ingest, model_upkeep, rating_views
 from reelyard.streaming.runner import replay_as_stream, stream_into_store
 from reelyard.warehouse.all_info import ALL_INFO, join_all_info
 from tests.factors import assert_best_lists, best_vectors, vectors_of
-from tests.helpers import NAN, assert_same_rows, catalogue, movie, ratings_of, rows, settings, table
+from tests.helpers import NAN, assert_same_rows, catalogue, movie, ratings_of, rows, table
 
 DAY = 86_400
 
@@ -116,6 +119,20 @@ def test_validation_drops_resent_rows_however_late(inbox, store):
     assert_same_rows(store.read(ingest.QUARANTINE).select("reason"), zip(reasons))
 
 
+def test_a_very_late_vote_is_checked_against_its_own_day_only(inbox, store, monkeypatch):
+    stored = [(user, 1, 3.0, day * DAY) for day in range(30) for user in range(10)]
+    inbox.deliver(stored)
+    ingest.validate_ratings(inbox.stream(), store).awaitTermination()
+
+    read, scans = Snapshot.read, []
+    monkeypatch.setattr(Snapshot, "read", lambda *args, **near: scans.append(read(*args, **near)) or scans[-1])
+    new = [(user, 2, 3.0, 29 * DAY) for user in range(200)]
+    inbox.deliver([*new, stored[0]])
+    ingest.validate_ratings(inbox.stream(), store).awaitTermination()
+    assert [scan.count() for scan in scans] == [10, 10]
+    assert_same_rows(store.read(ingest.CLEAN_RATINGS), stored + new)
+
+
 def test_late_votes_never_displace_newer_ones(inbox, store):
     def start():
         return rating_views.track_latest_ratings(inbox.stream(), store)
@@ -126,6 +143,7 @@ def test_late_votes_never_displace_newer_ones(inbox, store):
     start().awaitTermination()
     expected = [(1, 1, 2.0, 50, 2), (1, 2, 1.0, -5, 2), (2, 1, 1.5, 7, 3), (3, 3, 3.0, 3, 1)]
     assert_same_rows(store.read(rating_views.LATEST_RATINGS), expected)
+    assert not Path(store.folder, "_checkpoint", "state").exists()
 
 
 def test_late_rows_lift_a_movie_onto_an_old_leaderboard(inbox, store):
@@ -170,13 +188,14 @@ def test_monthly_errors_add_up_across_batches(spark, inbox, store):
     assert_same_rows(model_upkeep.monthly_prediction_error(store), expected)
 
 
-def test_a_small_batch_updates_only_what_it_touches_and_lists_stay_exact(inbox, store):
+@pytest.mark.parametrize("copies", [1, 400], ids=["small batch", "batch larger than the history"])
+def test_a_batch_updates_only_what_it_touches_and_lists_stay_exact(inbox, store, copies):
     def start():
         return model_upkeep.refresh_recommendations(inbox.stream(), store, AlsSettings(rank=3, max_iter=3, reg=0.1))
 
     rng = random.Random(1)
     first = [(rng.randrange(60), rng.randrange(80), rng.randrange(1, 6) * 1.0) for _ in range(900)]
-    second = [(1, 2, 5.0), (2**40, 3, 4.0), (2**41, 2**42, 5.0)]
+    second = [(1, 2, 5.0), (2**40, 3, 4.0), (2**41, 2**42, 5.0)] * copies
     inbox.deliver(first)
     start().awaitTermination()
     before = RatingModel.read(store.snapshot())
@@ -185,9 +204,23 @@ def test_a_small_batch_updates_only_what_it_touches_and_lists_stay_exact(inbox,
 
     model = RatingModel.read(store.snapshot())
     users, movies = vectors_of(model.users), vectors_of(model.movies)
-    assert_same_rows(store.read(model_upkeep.RATING_HISTORY), first + second)
+    assert_same_rows(store.read(RATING_HISTORY), first + second)
     assert {row[0] for row in rows(model.users.subtract(before.users))} == {1, 2**40, 2**41}
     assert {row[0] for row in rows(model.movies.subtract(before.movies))} == {2, 3, 2**42}
     best = best_vectors([(item, user, rating) for user, item, rating in first + second], users, 0.1)
     assert all(movies[item] == pytest.approx(best[item], abs=1e-4) for _, item, _ in second)
     assert_best_lists(store.read(USER_LISTS), users, movies)
+
+
+def test_retraining_is_a_step_of_its_own_and_unusable_batches_change_nothing(inbox, store):
+    votes, unusable = [(1, 1, 4.0), (1, 2, 2.0), (2, 1, 5.0), (2, 3, 1.0)], [(None, 1, 1.0)]
+    for batch in (unusable, votes[:2], votes[2:], unusable):
+        inbox.deliver(batch)
+        model_upkeep.refresh_recommendations(inbox.stream(), store, AlsSettings(2, 1, 0.1)).awaitTermination()
+    assert_same_rows(store.read(USER_LISTS), store.snapshot(3).read(USER_LISTS))
+
+    model_upkeep.retrain_recommendations(store)
+    model = RatingModel.read(store.snapshot())
+    users, movies = vectors_of(model.users), vectors_of(model.movies)
+    assert all(users[user] == pytest.approx(best, abs=1e-4) for user, best in best_vectors(votes, movies, 0.1).items())
+    assert_best_lists(store.read(USER_LISTS), users, movies)
