@@ -36,7 +36,18 @@ class Salting:
         share = min(max(_SAMPLE_BYTES / max(estimated_bytes(facts), 1), _MIN_SAMPLE_SHARE), 1.0)
         values = facts.select(key).sample(share, seed=0).select(_fingerprint(key).alias("value"))
         counts = dict(values.rollup("value").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        portion = math.ceil(counts.pop(None, 0) / (2 * shuffle_partitions(facts.sparkSession)))
+        total = counts.pop(None, 0)
+        return cls._above_half_a_partition(facts, key, counts, total)
+
+    @classmethod
+    def of_counts(cls, counted: DataFrame, key: str, rows: str) -> "Salting":
+        """The same without reading the facts, from a table that holds their number of ``rows`` for each key."""
+        largest = counted.orderBy(F.desc(rows)).select(_fingerprint(key), rows).take(MAX_HOT_KEYS)
+        return cls._above_half_a_partition(counted, key, dict(largest), counted.agg(F.sum(rows)).first()[0] or 0)
+
+    @classmethod
+    def _above_half_a_partition(cls, df: DataFrame, key: str, counts: dict[int, int], total: int) -> "Salting":
+        portion = math.ceil(total / (2 * shuffle_partitions(df.sparkSession)))
         return cls(key, {value: math.ceil(rows / portion) for value, rows in counts.items() if rows > portion})
 
     @property

@@ -7,7 +7,7 @@ application ends, or earlier at the end of an enclosing :func:`scratch_scope`.
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -62,9 +62,15 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
     This cuts lineage, fixes random choices, and tells the planner the true size of the result.
     """
-    path = f"{scratch_folder(df.sparkSession, label)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return materialize_result(df.sparkSession, lambda: df, label)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Like :func:`materialize`, and the scratch data that ``compute`` makes on the way is removed at once."""
+    path = f"{scratch_folder(spark, label)}/rows"
+    with scratch_scope():
+        (df := compute()).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize_parts(df: DataFrame, column: str, values: Sequence[str], label: str) -> list[DataFrame]:

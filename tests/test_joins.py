@@ -72,3 +72,9 @@ def test_joins_that_would_repeat_lookup_rows_are_refused(facts, lookup):
 
 def test_null_safe_join_works_on_one_table(lookup):
     assert rows(join_null_safe(lookup, lookup.where("label = 'd'"), ["key"], "left_semi")) == [(None, "d")]
+
+
+def test_counts_per_key_give_the_same_salting_as_the_rows(spark):
+    facts = spark.range(3000).selectExpr("if(id < 1000, NULL, id) AS k")
+    salting = Salting.of_counts(facts.groupBy("k").count(), "k", "count")
+    assert salting == Salting.measure(facts, "k") and list(salting.ways.values()) == [6]

@@ -8,7 +8,14 @@ from urllib.parse import urlparse
 import pytest
 
 from reelyard.concurrency import map_concurrently
-from reelyard.sources.scratch import materialize_parts, scratch_folder, scratch_scope, shared_folder
+from reelyard.sources.scratch import (
+    materialize,
+    materialize_parts,
+    materialize_result,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
 from reelyard.sources.store import TableStore
 from tests.helpers import assert_same_rows, physical_plan, rows, table
 
@@ -47,6 +54,13 @@ def test_a_scope_removes_only_its_own_folders(spark):
     assert outside.is_dir() and not any(folder.exists() for folder in inside)
 
 
+def test_a_result_outlives_the_scratch_data_that_it_was_computed_from(spark):
+    steps = []
+    result = materialize_result(spark, lambda: steps.append(materialize(spark.range(3), "step")) or steps[0], "test")
+    assert not any(Path(urlparse(file).path).exists() for file in steps[0].inputFiles())
+    assert_same_rows(result, zip(range(3)))
+
+
 def test_parts_without_rows_are_empty_tables(spark):
     first, second = materialize_parts(table(spark, PAIRS, [(1, "a")]), "v", ["a", "b"], "test")
     assert (rows(first), rows(second), second.columns) == ([(1,)], [], ["k"])
