@@ -2,9 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of raw tables. All but the
 last return the columns of ``documents``. Nulls, repeated rows and extra columns are treated as in ``reelyard.llm``,
-and an empty input gives an empty output.
+and an empty input gives an empty output. From the command line::
+
+    python corpus_pipeline.py tables/ token-ids/
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,23 +25,32 @@ from reelyard.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts without letters or in none of them."""
+    """Learn the languages from the labelled documents, and drop the texts without letters or in none of them.
+
+    A document with a null ``lang`` is judged like any other. If all are null, only the texts without letters go.
+    """
     docs = use_all_cores(docs)
     return keep_identified(docs, fit_language_model(docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines, drop the documents that had nothing else, and recount the shortened ones."""
+    """Delete repeated runs of lines, drop the documents that had nothing else, and recount the shortened ones.
+
+    The document with the lowest id keeps a run. Null and empty texts stay, and repeated rows are edited alike.
+    """
     return drop_repeated_lines(docs, length_column="n_chars")
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the lowest id, of each group of near copies. Texts without words form no groups."""
+    """Keep one row, with the lowest id, of each group of near copies.
+
+    Null ids come last, and repeated rows become one. Null texts and texts without words form no groups and stay.
+    """
     return drop_near_duplicates(use_all_cores(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table."""
+    """Drop the documents that hold an item of the ``benchmark`` table. Null and empty texts match nothing."""
     return drop_contaminated(use_all_cores(docs), read_table(spark, sf_dir, "benchmark"))
 
 
@@ -61,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline in the session that the environment configures, and write its result."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and tokenize a text corpus.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    args = parser.parse_args(argv)
+    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
