@@ -85,7 +85,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows whose text has a language with at least this score. A model without languages keeps none."""
+    """The rows whose text has a language with at least this score. A null text, or one without letters, has none.
+
+    A model that learned no language cannot judge, and keeps every text with a letter.
+    """
+    if not model.languages:
+        return docs.where(valid_text().rlike(r"\p{L}"))
     result = per_text(partial(_identify, model, SWITCH_PENALTY), _RESULT)
     return docs.where(result["score"] >= max(min_score, np.finfo(float).tiny.item()))
 

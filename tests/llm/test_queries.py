@@ -96,4 +96,10 @@ def test_each_stage_of_the_pipeline_drops_what_it_should(spark, small_data, item
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     table(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, "item_id bigint, text string", []).write.parquet(f"{tmp_path}/benchmark.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/ids"])
+    assert spark.read.parquet(f"{tmp_path}/ids").collect() == []
+
+
+def test_a_corpus_without_language_labels_loses_only_the_texts_without_letters(spark, small_data):
+    docs = table(spark, DOCUMENTS, [(1, "words"), (2, "404 ***"), (3, None), (4, "語")])
+    assert_same_rows(corpus_pipeline.keep_known_languages(spark, docs, small_data).select("doc_id"), [(1,), (4,)])
