@@ -1,7 +1,5 @@
 """Tokenizing many texts with the ``tokenizers`` library, without asking it about the same word twice."""
 
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,15 +13,18 @@ REMEMBERED_BYTES = 64 * 2**20
 _ID_LISTS = pa.list_(pa.uint32())
 _BYTES_PER_CALL = 4096
 
-# A tokenizer that keeps white space, or whose tokens span it, encodes this differently from its single words.
-_PROBE = " It's  one of the\ttwo,\n\nor 12 3 naïve İs. 日本語 ... é ́ \r\n"
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+_LATIN_ONLY = "^[ -ÿŒœ]*$"
+
+# A tokenizer that keeps case or white space, or whose tokens span words and marks, encodes this differently in parts.
+_PROBE = " It's  One of THE\ttwo,\n\nor 12 3 naïve İs. Été, 日本語 ... é ́ end.\r\n"
 
 
 class WordTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    If the tokenizer drops white space, a text's ids are those of its words, and the ids of the words seen first are
-    remembered, up to ``REMEMBERED_BYTES``. Any other tokenizer gets whole texts.
+    If the tokenizer drops case and white space, a text's ids are those of its words, and the ids of the words seen
+    first are remembered, up to ``REMEMBERED_BYTES``. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -31,36 +32,61 @@ class WordTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
-        self._by_word = self._ids(_PROBE) == list(chain.from_iterable(map(self._ids, _PROBE.split())))
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        self._by_word = self._encode_by_word(pa.array([_PROBE])).to_pylist() == [self._ids(_PROBE)]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        if not self._by_word:
-            return pa.array([np.array(self._ids(text), np.uint32) for text in texts.to_pylist()], _ID_LISTS)
+        if self._by_word:
+            return self._encode_by_word(texts)
+        return pa.array([np.array(self._ids(text), np.uint32) for text in texts.to_pylist()], _ID_LISTS)
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.values.dictionary_encode()
-        return join_lists(self._look_up(words.dictionary).take(words.indices), split.offsets.to_numpy())
+        halves = _stems_and_marks(words.dictionary).dictionary_encode()
+        ids = join_lists(self._look_up(halves.dictionary).take(halves.indices), np.arange(0, len(halves) + 1, 2))
+        return join_lists(ids.take(words.indices), split.offsets.to_numpy())
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words."""
         asked = pc.index_in(self._words, words)
         rows = np.full(len(words), -1)
         rows[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
-        new = words.filter(rows < 0)
-        rows[rows < 0] = len(self._words) + np.arange(len(new))
-        word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, text_portions(new, _BYTES_PER_CALL))])
+        unknown = np.flatnonzero(rows < 0)
+        is_latin = pc.match_substring_regex(words.take(unknown), _LATIN_ONLY).to_numpy(zero_copy_only=False)
+        all_words, all_ids = [self._words], [self._word_ids]
+        for new, encode in ((unknown[is_latin], self._encode_joined), (unknown[~is_latin], self._encode_listed)):
+            rows[new] = sum(map(len, all_words)) + np.arange(len(new))
+            all_words.append(words.take(new))
+            all_ids += map(encode, text_portions(all_words[-1], _BYTES_PER_CALL))
+        word_ids = pa.concat_arrays(all_ids)
         if self._words.nbytes + self._word_ids.nbytes < REMEMBERED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
+            self._words, self._word_ids = pa.concat_arrays(all_words), word_ids
         return word_ids.take(rows)
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
+    def _encode_listed(self, words: pa.Array) -> pa.Array:
         encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words))
         return as_lists(np.array(encoding.ids, np.uint32), offsets_of(counts))
 
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """Faster than a list, but parts the ids by their offsets, so normalizing must not move any character."""
+        encoding = self._tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
+        token_starts = np.array([start for start, _ in encoding.offsets], np.int64)
+        word_starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
+        return as_lists(np.array(encoding.ids, np.uint32), np.searchsorted(token_starts, word_starts))
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two entries for each word, so that "The" and "the," share one. Any other kind of word stays whole."""
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    stems = pc.if_else(is_plain, pc.ascii_rtrim(pc.ascii_lower(words), ".,"), words)
+    marks = pc.if_else(pc.less(pc.binary_length(stems), pc.binary_length(words)), pc.utf8_slice_codeunits(words, -1), "")
+    return pa.concat_arrays([stems, marks]).take(np.arange(2 * len(words)).reshape(2, -1).T.ravel())
+
+
 ship_with_tasks(__name__)

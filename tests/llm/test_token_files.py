@@ -47,8 +47,10 @@ def test_damage_is_detected(field):
 def test_remembering_words_changes_no_id(name):
     rng, definition = random.Random(0), Path(tokenizer_path(name)).read_text(encoding="utf-8")
     parts = [*"aAbJéİΣß1.,!'<| \t\n\x0b\x1c\x85\xa0́̌🙂語", "  ", "'s", "word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    parts += ["É", " Word, ", "\u0344", "\u0323", "\u0958", "\u1112\u1161", "\u2000", "\u212b"]
     library, tokenizer = Tokenizer.from_str(definition), WordTokenizer(definition)
-    for _ in range(3):
+    assert tokenizer._by_word == (name == WORD_TOKENIZER)
+    for _ in range(10):
         texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(1000)]
         expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
         assert tokenizer.encode(pa.array(texts)).to_pylist() == expected
