@@ -6,10 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.columns import as_column
-from reelyard.operators.joins import lookup_join
+from reelyard.llm.sieve import sieve
+from reelyard.operators.joins import Salting, lookup_join
+from reelyard.operators.sizing import fits_broadcast
+from reelyard.sources.scratch import materialize
 
 KEY = "key"
 
+_NUMBER = f"{KEY}.number"
+
 
 def document_key() -> Column:
     """A small value that identifies a document even if its id is null or repeats. Keys sort in corpus order."""
@@ -34,20 +39,45 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def with_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Add the columns of a stored table that has one row for every key. Its ``rows`` tell how often the key repeats."""
+    salting, facts = Salting.of_counts(decisions, KEY, "rows"), decisions.drop("rows")
+    added = facts.drop(KEY).columns
+    joined = salting.spread(_keyed(docs, *added)).join(salting.replicate(facts), salting.join_columns, "left")
+    return joined.select("document.*", *added)
+
+
 def with_facts(docs: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add the columns of a table that has at most one row per key. They are null for the other documents."""
+    """Add the columns of a stored table that has one row for some of the keys. They are null for the others."""
     added = facts.drop(KEY).columns
-    return lookup_join(_keyed(docs, *added), facts, KEY, "left").select("document.*", *added)
+    likely, others = _sift(_keyed(docs, *added), facts)
+    joined = lookup_join(likely, facts, KEY, "left").unionByName(others, allowMissingColumns=True)
+    return joined.select("document.*", *added)
+
+
+def with_texts(listed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``text`` to a stored table that has one row for some of the keys."""
+    likely, _ = sieve(docs.select(document_key(), "text"), listed, _NUMBER)
+    return likely.dropDuplicates([KEY]).join(listed, KEY)
 
 
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of all documents but the listed ones."""
-    return lookup_join(_keyed(docs), keys.select(KEY), KEY, "left_anti").select("document.*")
+    """The rows of all documents but those that a stored table lists."""
+    likely, others = _sift(_keyed(docs), keys)
+    return lookup_join(likely, keys.select(KEY), KEY, "left_anti").unionByName(others).select("document.*")
+
+
+def kept_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row of each document that is ``kept`` by decisions like those of :func:`with_decisions`."""
+    surplus = materialize(decisions.where("NOT kept OR rows > 1").select(KEY, "kept"), "surplus")
+    likely, others = sieve(_keyed(docs), surplus, _NUMBER)
+    single = likely.dropDuplicates([KEY]).join(surplus.where("NOT kept"), KEY, "left_anti")
+    return single.unionByName(others).select("document.*")
 
 
-def without_copies(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Like :func:`without_documents`, but a document that was delivered repeatedly keeps only one row."""
-    return _keyed(docs).dropDuplicates([KEY]).join(keys.select(KEY), KEY, "left_anti").select("document.*")
+def _sift(keyed: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that must be joined with a table, and those that need not. A broadcast join needs no sifting."""
+    return (keyed, keyed.limit(0)) if fits_broadcast(listed) else sieve(keyed, listed, _NUMBER)
 
 
 def _keyed(docs: DataFrame, *replaced: str) -> DataFrame:

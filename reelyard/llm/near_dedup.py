@@ -20,14 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.llm.documents import KEY, document_key, id_of, text_or_empty, with_facts, without_copies
+from reelyard.llm.documents import KEY, document_key, id_of, kept_once, text_or_empty, with_decisions, with_texts
 from reelyard.llm.shingle_sets import band_buckets, confirm_links, shingle_sets
+from reelyard.llm.sieve import sieve
 from reelyard.llm.text_batches import as_lists, per_text, text_bytes
 from reelyard.operators.batches import ship_with_tasks
 from reelyard.operators.components import connected_components
 from reelyard.operators.joins import lookup_join
 from reelyard.operators.ranking import with_running_total
-from reelyard.sources.scratch import materialize
+from reelyard.sources.scratch import materialize, materialize_result
 
 _HASH_BYTES = 8
 
@@ -62,31 +63,36 @@ def mark_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     ``kept`` marks the first document of each component in corpus order, and repeated rows agree on it. A text with
     fewer words than a shingle is one shingle. A text without words, or null, is linked with nothing.
     """
-    return with_facts(docs, _decisions(docs, resemblance))
+    return with_decisions(docs, _decisions(docs, resemblance))
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """Exactly one row for each component, of its first document."""
-    return without_copies(docs, _decisions(docs, resemblance).where(~F.col("kept")))
+    return kept_once(docs, _decisions(docs, resemblance))
 
 
 def _decisions(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
+    return materialize_result(docs.sparkSession, lambda: _decide(docs, resemblance), "near-duplicates")
+
+
+def _decide(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     sketch = per_text(partial(_sketch, resemblance), "n_shingles bigint, buckets array<bigint>").alias("sketch")
     digest = F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")
-    sketches = docs.select(document_key(), digest, sketch).select(KEY, "digest", "sketch.*")
-    sketches = materialize(sketches.withColumn("node", F.monotonically_increasing_id()), "sketches")
+    sketches = materialize(docs.select(document_key(), digest, sketch).select(KEY, "digest", "sketch.*"), "sketches")
 
-    worded = sketches.where("n_shingles > 0")
-    texts = materialize(worded.groupBy("digest").agg(F.min("node").alias("node"), F.min(KEY).alias("first")), "texts")
-    components = _link(docs, worded.join(texts.select("node"), "node"), resemblance)
+    alike = [F.first(name).alias(name) for name in ("n_shingles", "buckets")]
+    nodes = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min(KEY).alias(KEY), *alike)
+    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    components = _link(docs, nodes, resemblance)
 
-    texts = materialize(_labelled(texts, components, "component"), "linked-texts")
-    leaders = texts.groupBy("component").agg(F.min("first").alias("leader"))
+    texts = materialize(_labelled(nodes.select("node", "digest", KEY), components, "component"), "linked-texts")
+    leaders = texts.groupBy("component").agg(F.min(KEY).alias("leader"))
     led = lookup_join(texts, leaders, "component").select("digest", "leader")
-    documents = sketches.select(KEY, "digest", "n_shingles").distinct()
+    documents = sketches.groupBy(KEY, "digest", "n_shingles").agg(F.count("*").alias("rows"))
     leader = F.coalesce("leader", KEY)
     decided = lookup_join(documents, led, "digest", "left", keys_like=sketches.select("digest"))
-    return decided.select(KEY, "n_shingles", id_of(leader).alias("component_id"), (leader == F.col(KEY)).alias("kept"))
+    kept = (leader == F.col(KEY)).alias("kept")
+    return decided.select(KEY, "rows", "n_shingles", id_of(leader).alias("component_id"), kept)
 
 
 def _link(docs: DataFrame, nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -96,34 +102,41 @@ def _link(docs: DataFrame, nodes: DataFrame, resemblance: Resemblance) -> DataFr
     clusters = connected_components(hub_of_member.select("node", F.col("hub.node").alias("hub")))
     hubs = _labelled(hub_of_member.groupBy("node").agg(F.max("hub")["node"].alias("hub")), clusters, "cluster")
 
-    candidates = materialize(nodes.join(hubs, "node").drop("digest"), "candidates")
-    texts = docs.select(document_key(), "text").join(candidates.select(KEY), KEY, "left_semi").dropDuplicates([KEY])
-    shingles = per_text(partial(shingle_sets, size=resemblance.shingle_words), "binary")
-    sets = materialize(texts.join(candidates, KEY).select("node", "buckets", shingles.alias("shingles")), "shingle-sets")
+    candidates = materialize(nodes.select("node", KEY, "n_shingles").join(hubs, "node"), "candidates")
+    whole = per_text(partial(_whole_sets, resemblance), "shingles binary, buckets array<bigint>").alias("whole")
+    sets = materialize(with_texts(candidates, docs).select("node", whole).select("node", "whole.*"), "shingle-sets")
 
-    placed = _in_blocks(candidates.select("node", "n_shingles", "cluster", "hub"), ["hub"], resemblance)
+    placed = _in_blocks(candidates.drop(KEY), ["hub"], resemblance)
     visits = placed.select(F.explode(F.array("node", "hub")).alias("node"), F.array("block").alias("tile"))
     links = _confirm(visits.distinct().withColumn("component", F.col("node")), sets, resemblance)
     components = connected_components(links)
     if placed.where("block.number > 0").isEmpty():
         return components
-    members = members.join(_labelled(placed, components, "component"), "node")
-    visits = _remaining_visits(_hopeful(_open_buckets(members), sets, resemblance.threshold), resemblance)
-    return connected_components(components.union(_confirm(visits, sets, resemblance)))
+    members = _open_buckets(members.join(_labelled(placed, components, "component"), "node"))
+    if members.isEmpty() or (members := _hopeful(members, sets, resemblance.threshold)).isEmpty():
+        return components
+    links = _confirm(_remaining_visits(members, resemblance), sets, resemblance)
+    return connected_components(components.union(links))
 
 
-def _sketch(resemblance: Resemblance, texts: pa.Array) -> pa.Array:
+def _whole_sets(resemblance: Resemblance, texts: pa.Array) -> pa.StructArray:
     sets = shingle_sets(texts, resemblance.shingle_words)
-    sizes = pc.divide(pc.binary_length(sets), _HASH_BYTES).cast(pa.int64())
     buckets = band_buckets(sets, resemblance.bands, resemblance.permutations_per_band)
+    return pa.StructArray.from_arrays([sets, buckets], ["shingles", "buckets"])
+
+
+def _sketch(resemblance: Resemblance, texts: pa.Array) -> pa.StructArray:
+    sets, buckets = _whole_sets(resemblance, texts).flatten()
+    sizes = pc.divide(pc.binary_length(sets), _HASH_BYTES).cast(pa.int64())
     return pa.StructArray.from_arrays([sizes, buckets], ["n_shingles", "buckets"])
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each ``node`` of each ``bucket`` that holds more than one."""
-    members = materialize(nodes.select("node", F.explode("buckets").alias("bucket")), "buckets")
+    members = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = materialize(members.groupBy("bucket").count().where("count > 1").select("bucket"), "shared-buckets")
-    return lookup_join(members, shared, "bucket", "left_semi")
+    likely, _ = sieve(members, shared, "bucket")
+    return lookup_join(materialize(likely, "likely-members"), shared, "bucket", "left_semi")
 
 
 def _hubs(members: DataFrame) -> DataFrame:
