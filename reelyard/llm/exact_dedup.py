@@ -11,10 +11,10 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelyard.llm.documents import KEY, document_key, id_of, text_or_empty, with_facts, without_copies
+from reelyard.llm.documents import KEY, document_key, id_of, kept_once, text_or_empty, with_decisions
 from reelyard.operators.combining import union_all
 from reelyard.operators.joins import Salting, lookup_join
-from reelyard.sources.scratch import materialize
+from reelyard.sources.scratch import materialize, materialize_result
 
 BLOCK_BYTES = 2048
 
@@ -28,12 +28,12 @@ def mark_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
     A null text equals an empty one. ``keep_id`` is null only if no row of the group has an id. Repeated rows each
     count in the size and agree on ``kept``.
     """
-    return with_facts(docs, _decisions(docs, block_bytes))
+    return with_decisions(docs, _decisions(docs, block_bytes))
 
 
 def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Exactly one row for each text: one with the largest id."""
-    return without_copies(docs, _decisions(docs, block_bytes).where(~F.col("kept")))
+    return kept_once(docs, _decisions(docs, block_bytes))
 
 
 def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -52,11 +52,12 @@ def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
 
 
 def _decisions(docs: DataFrame, block_bytes: int) -> DataFrame:
-    identities = materialize(text_identities(docs, block_bytes), "identities")
+    identities = materialize_result(docs.sparkSession, lambda: text_identities(docs, block_bytes), "identities")
     doc_id = id_of(F.col(KEY))
     groups = identities.groupBy("identity").agg(F.max(doc_id).alias("keep_id"), F.sum("rows").alias("group_size"))
     decided = lookup_join(identities, groups, "identity")
-    return decided.select(KEY, "keep_id", "group_size", doc_id.eqNullSafe(F.col("keep_id")).alias("kept"))
+    kept = doc_id.eqNullSafe(F.col("keep_id")).alias("kept")
+    return materialize(decided.select(KEY, "rows", "keep_id", "group_size", kept), "exact-duplicates")
 
 
 def _blocks(docs: DataFrame, size: int) -> DataFrame:
