@@ -7,7 +7,7 @@
 4. Equal extensions are grouped, and all but the earliest are deleted. They overlap to cover a repeat of any length.
 
 Grouping the extensions, rather than extending one pair of positions at a time, keeps the work linear for a line
-that stands in a third of the corpus. Until the deletions are applied, only hashes and positions are shuffled.
+that stands in a third of the corpus. Only hashes and positions are shuffled, and at last the texts that lose lines.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelyard.llm.documents import KEY, document_key, let, text_or_empty, with_facts
 from reelyard.operators.joins import lookup_join
-from reelyard.sources.scratch import materialize
+from reelyard.sources.scratch import materialize, materialize_result
 
 MIN_CHARS = 50
 
@@ -34,9 +34,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
     """
     if min_chars < 2:
         raise ValueError(f"min_chars must be at least 2, got {min_chars}")
-    outlines = materialize(_outlines(docs, min_chars), "line-outlines")
-    runs = materialize(_extend(_shared_positions(outlines), outlines), "line-runs")
-    edited = with_facts(docs, materialize(_later_lines(runs), "removed-lines"))
+    edited = with_facts(docs, materialize_result(docs.sparkSession, lambda: _deletions(docs, min_chars), "removed-lines"))
     removed = F.col("removed_lines")
 
     def remaining(lines: Column) -> Column:
@@ -61,6 +59,11 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, length_colu
     return kept.select(*(value.alias(name) for name, value in columns.items()))
 
 
+def _deletions(docs: DataFrame, min_chars: int) -> DataFrame:
+    outlines = materialize(_outlines(docs, min_chars), "line-outlines")
+    return _later_lines(materialize(_extend(_shared_positions(outlines), outlines), "line-runs"))
+
+
 def _outlines(docs: DataFrame, min_chars: int) -> DataFrame:
     """Per document, for each line: its hash, where the window from it ``ends``, and where the one up to it ``starts``.
 
