@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from reelyard.llm.documents import KEY, document_key, id_of, text_or_empty, with_facts, without_documents
 from reelyard.operators.combining import union_all
 from reelyard.operators.joins import lookup_join
-from reelyard.sources.scratch import materialize
+from reelyard.sources.scratch import materialize, materialize_result
 
 FINGERPRINT_BITS = 63
 
@@ -81,8 +81,11 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of the documents in which no item is found."""
-    contaminated = _matches(docs, benchmark, matching).select(KEY).distinct()
-    return without_documents(docs, materialize(contaminated, "contaminated"))
+
+    def contaminated() -> DataFrame:
+        return _matches(docs, benchmark, matching).select(KEY).distinct()
+
+    return without_documents(docs, materialize_result(docs.sparkSession, contaminated, "contaminated"))
 
 
 def window_fingerprints(texts: DataFrame, shapes: Column) -> DataFrame:
