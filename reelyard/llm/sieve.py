@@ -6,21 +6,27 @@ from pyspark.sql import functions as F
 from reelyard.sources.scratch import materialize
 
 BITS_PER_VALUE = 64
-MAX_BITS = 2**29
+MAX_BITS = 2**28
+
+_WORD_BITS = 64
+_PAGE_WORDS = 16
 
 
 def sieve(rows: DataFrame, listed: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose value may occur in a stored table, and those whose value certainly does not.
 
-    Each listed value sets one bit of a bitmap, which is broadcast and never exceeds 64 MB. An overfull bitmap only
+    Each listed value sets one bit of a bitmap, which is broadcast and never exceeds 32 MB. An overfull bitmap only
     spares fewer rows.
     """
     bits = min(BITS_PER_VALUE * (listed.count() + 1), MAX_BITS)
-    bit = F.pmod(F.xxhash64(column), F.lit(bits)) + 1
-    page, position = F.bitmap_bucket_number(bit).alias("page"), F.bitmap_bit_position(bit)
-    pages = materialize(listed.groupBy(page).agg(F.bitmap_construct_agg(position).alias("bitmap")), "sieve")
+    bit = F.pmod(F.xxhash64(column), F.lit(bits))
+    page = F.floor(bit / (_WORD_BITS * _PAGE_WORDS)).alias("page")
+    word, position = (F.floor(bit / _WORD_BITS) % _PAGE_WORDS).cast("int"), (bit % _WORD_BITS).cast("int")
+
+    places = listed.select(page, word.alias("word"), position.alias("position"))
+    words = [F.expr(f"bit_or(if(word = {number}, shiftleft(1L, position), 0L))") for number in range(_PAGE_WORDS)]
+    pages = materialize(places.groupBy("page").agg(F.array(*words).alias("words")), "sieve")
 
-    byte = F.conv(F.hex(F.substring("bitmap", F.shiftright(position, 3).cast("int") + 1, 1)), 16, 10).cast("int")
-    is_set = F.getbit(byte, (position % 8).cast("int")).eqNullSafe(1)
+    is_set = F.getbit(F.col("words")[word], position).eqNullSafe(1)
     paged = rows.select("*", page).join(F.broadcast(pages), "page", "left")
     return paged.where(is_set).select(rows.columns), paged.where(~is_set).select(rows.columns)

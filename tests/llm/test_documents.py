@@ -12,7 +12,7 @@ LISTED = [(None, "listed"), (0, "listed"), *((n * 2**33, "listed") for n in rang
 OTHERS = [(None, "other"), (0, "other"), *((n, "other") for n in range(1, 5000))]
 
 
-@pytest.mark.parametrize("bits", [2**29, 100], ids=["roomy", "overfull"])
+@pytest.mark.parametrize("bits", [2**28, 100], ids=["roomy", "overfull"])
 def test_a_sieve_of_any_size_loses_no_row(spark, as_if_large, monkeypatch, bits):
     monkeypatch.setattr("reelyard.llm.sieve.MAX_BITS", bits)
     docs, facts = corpus(spark, LISTED + OTHERS), corpus(spark, LISTED).select(document_key(), F.lit(1).alias("fact"))
