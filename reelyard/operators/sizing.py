@@ -1,8 +1,10 @@
 """Decisions that depend on how large a table is."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _SMALL_INPUT_BYTES_PER_CORE = 4 * 2**20
+_ADAPTIVE_COALESCING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -34,3 +36,17 @@ def use_all_cores(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if estimated_bytes(df) < cores * _SMALL_INPUT_BYTES_PER_CORE else df
+
+
+def without_tiny_files(df: DataFrame) -> DataFrame:
+    """Gather the result of small inputs into fewer partitions before it is written, unless Spark will do so itself.
+
+    The rows are still computed by all tasks. Each partition moves as a whole, so a rerun task cannot split one.
+    """
+    spark = df.sparkSession
+    if all(spark.conf.get(setting) == "true" for setting in _ADAPTIVE_COALESCING):
+        return df
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    input_bytes = sum(int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size()))
+    files = max(input_bytes // _SMALL_INPUT_BYTES_PER_CORE, spark.sparkContext.defaultParallelism)
+    return df.repartitionById(files, F.spark_partition_id()) if 2 * files < shuffle_partitions(spark) else df

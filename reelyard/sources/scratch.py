@@ -13,6 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelyard.operators.sizing import without_tiny_files
 from reelyard.sources.filesystem import OwnedFolder, SharedPath
 
 _scoped_folders: ContextVar[list[OwnedFolder] | None] = ContextVar("scoped_folders", default=None)
@@ -69,7 +70,7 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame], la
     """Like :func:`materialize`, and the scratch data that ``compute`` makes on the way is removed at once."""
     path = f"{scratch_folder(spark, label)}/rows"
     with scratch_scope():
-        (df := compute()).write.parquet(path)
+        without_tiny_files(df := compute()).write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -6,8 +6,10 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelyard.concurrency import map_concurrently
+from reelyard.sessions import settings
 from reelyard.sources.scratch import (
     materialize,
     materialize_parts,
@@ -61,6 +63,14 @@ def test_a_result_outlives_the_scratch_data_that_it_was_computed_from(spark):
     assert_same_rows(result, zip(range(3)))
 
 
+def test_a_small_result_of_many_partitions_is_stored_in_few_files(spark, as_if_large):
+    cores = spark.sparkContext.defaultParallelism
+    with settings(spark, {"spark.sql.shuffle.partitions": str(5 * cores)}):
+        stored = materialize(spark.range(5000).repartition("id").withColumn("task", F.spark_partition_id()), "test")
+    assert len(stored.inputFiles()) <= cores and stored.select("task").distinct().count() == 5 * cores
+    assert_same_rows(stored.select("id"), zip(range(5000)))
+
+
 def test_parts_without_rows_are_empty_tables(spark):
     first, second = materialize_parts(table(spark, PAIRS, [(1, "a")]), "v", ["a", "b"], "test")
     assert (rows(first), rows(second), second.columns) == ([(1,)], [], ["k"])
