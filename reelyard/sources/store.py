@@ -134,7 +134,7 @@ class Draft(Snapshot):
         if name not in self:
             return self.write(name, rows)
         table, whole_key = self._tables[name], F.struct(*key).alias("_key")
-        located = self.read(name).select(whole_key, "_metadata.file_path")
+        located, earlier = self.read(name).select(whole_key, "_metadata.file_path"), dict(table.folders)
         added = self._add(name, rows)
         keys = (added if of is None else of).select(whole_key)
         matched = lookup_join(located, keys, "_key", "left_semi").select("file_path").distinct()
@@ -143,6 +143,8 @@ class Draft(Snapshot):
             others = lookup_join(self._scan(table, files).select("*", whole_key), keys, "_key", "left_anti")
             self._add(name, others.drop("_key"))
             self._retire(table, files)
+        elif added.isEmpty():
+            table.folders = earlier
         self._merge_small_folders(name)
         return added
 

@@ -24,7 +24,7 @@ ID_AND_TEXT = T.StructType().add("id", T.LongType()).add("text", T.StringType())
 AWKWARD = [None, "", " ", " a ", "NULL", "NaN", "\\N", '"', '""', '",', "\\", '\\"']
 AWKWARD += [",", "\t", "\n", "a\r\nb", "#", "é" * 70_000]
 
-SMALL_SPLITS = AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "300"}
+SMALL_SPLITS = AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.shuffle.partitions": "40"}
 
 
 @pytest.fixture(params=[1, 40], ids=["one chunk", "many chunks"])
