@@ -69,9 +69,8 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with the raw tables as views."""
     connection = duckdb.connect()
-    for name in RAW_TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
