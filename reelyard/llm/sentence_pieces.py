@@ -39,8 +39,8 @@ from reelyard.llm.text_batches import (
 from reelyard.operators.batches import ship_with_tasks
 
 _RESULT = "piece_ids array<int>, round_trip boolean"
-_BATCH_BYTES = 6 * 2**20
-_INDEX_BYTES = 2**19
+_BATCH_BYTES = 2**21
+_INDEX_BYTES = 2**18
 _FEW_EDGES = 32
 
 # Models that normalize text, score whole paths or let pieces span words all encode this differently.

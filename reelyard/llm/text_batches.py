@@ -1,6 +1,7 @@
 """Running NumPy over many texts at once inside a task, in portions of bounded size."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -26,12 +27,30 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result: str, portion_bytes
     """A column computed from ``text`` by a function that maps an array of texts to as many values."""
 
     def in_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (compute(texts) for batch in batches for texts in text_portions(batch, portion_bytes))
+        with returning_memory():
+            yield from (compute(texts) for batch in batches for texts in text_portions(batch, portion_bytes))
 
     # Without the mark, a filter on the result would make the optimizer compute it a second time.
     return F.arrow_udf(in_task, result).asNondeterministic()(valid_text())
 
 
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Let Arrow reuse what NumPy frees during a task, and give it all back to the system afterwards.
+
+    A Python worker outlives its task, and would otherwise hold its peak beside the executor for the rest of the job.
+    """
+    earlier, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    earlier.release_unused()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(earlier)
+        for pool in (earlier, shared):
+            pool.release_unused()
+
+
 def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing those of the same names."""
     added: T.StructType = docs.select(fields).schema[0].dataType
