@@ -16,7 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.llm.scripts import NGRAM_BITS, NGRAM_SIZES, SCRIPTS, Alphabet, Words, unicode_alphabet
-from reelyard.llm.text_batches import PORTION_BYTES, as_lists, per_text, run_starts, text_portions, valid_text, with_fields
+from reelyard.llm.text_batches import (
+    PORTION_BYTES,
+    as_lists,
+    limit_batches,
+    per_text,
+    run_starts,
+    text_portions,
+    valid_text,
+    with_fields,
+)
 from reelyard.llm.viterbi import best_labels
 from reelyard.operators.batches import ship_with_tasks
 
@@ -48,6 +57,7 @@ class LanguageModel:
 
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
     """Count the n-grams and scripts of every ``text`` that has a ``lang``. A language needs a letter to be learned."""
+    limit_batches(labelled.sparkSession)
     texts = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), valid_text().alias("text"))
     partial_counts = texts.mapInArrow(partial(_count_features, unicode_alphabet()), "lang string, feature int, n long")
     totals = partial_counts.groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()

@@ -24,6 +24,7 @@ from reelyard.functions.columns import as_column
 from reelyard.llm.piece_vocabulary import SPACE_MARK, PieceVocabulary, read_vocabulary
 from reelyard.llm.suffix_array import occurrences
 from reelyard.llm.text_batches import (
+    BATCH_BYTES,
     PORTION_BYTES,
     as_binaries,
     as_lists,
@@ -39,7 +40,6 @@ from reelyard.llm.text_batches import (
 from reelyard.operators.batches import ship_with_tasks
 
 _RESULT = "piece_ids array<int>, round_trip boolean"
-_BATCH_BYTES = 2**21
 _INDEX_BYTES = 2**18
 _FEW_EDGES = 32
 
@@ -66,7 +66,7 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
         ids = encode_texts(vocabulary, texts)
         return pa.StructArray.from_arrays([ids, pc.equal(decode_ids(vocabulary, ids), texts)], ["piece_ids", "round_trip"])
 
-    return with_fields(docs, per_text(encode, _RESULT, _BATCH_BYTES))
+    return with_fields(docs, per_text(encode, _RESULT, BATCH_BYTES))
 
 
 def decode_pieces(df: DataFrame, vocabulary: PieceVocabulary, ids: str = "piece_ids", out: str = "text") -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,18 @@ from reelyard.llm.documents import text_or_empty
 from reelyard.operators.batches import ship_with_tasks
 
 PORTION_BYTES = 2**20
+BATCH_BYTES = 2**21
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in small batches from now on, unless the session has chosen a size itself.
+
+    A batch is held several times over outside the executor's heap, and may be 64 MB by default.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def valid_text() -> Column:
@@ -30,6 +42,7 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result: str, portion_bytes
         with returning_memory():
             yield from (compute(texts) for batch in batches for texts in text_portions(batch, portion_bytes))
 
+    limit_batches(SparkSession.active())
     # Without the mark, a filter on the result would make the optimizer compute it a second time.
     return F.arrow_udf(in_task, result).asNondeterministic()(valid_text())
 
