@@ -95,11 +95,12 @@ def window_fingerprints(texts: DataFrame, shapes: Column) -> DataFrame:
     """
     width, start, widest = F.col("width"), F.col("window_start"), max(STRIDE_OF_WIDTH)
     hashes = F.concat(F.transform("words", lambda word: F.xxhash64(word)), F.array_repeat(F.lit(0), widest))
+    word_hashes = [f"hashes[window_start + {n}] h{n}" for n in range(widest)]
     windows = (
         texts.withColumn("hashes", F.coalesce(hashes, F.array()))
         .select("*", F.inline(shapes))
         .withColumn("window_start", F.explode(F.sequence(F.lit(0), F.size("words"), "stride")))
-        .selectExpr(*texts.columns, "widths", "window_start", *(f"hashes[window_start + {n}] h{n}" for n in range(widest)))
+        .selectExpr(*texts.columns, "widths", "window_start", *word_hashes)
         .withColumn("width", F.explode("widths"))
         .where(start + width <= F.size("words"))
     )

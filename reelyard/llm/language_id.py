@@ -147,7 +147,8 @@ def _identify(model: LanguageModel, switch_penalty: float, texts: pa.Array) -> p
         first, last, label = (column[letters[words.text[first]] > 0] for column in (first, last, label))
 
     names = pa.array([*model.languages, UNDETERMINED])
-    spans = pa.StructArray.from_arrays([words.start[first], words.end[last], names.take(label)], ["start", "end", "lang"])
+    fields = [words.start[first], words.end[last], names.take(label)]
+    spans = pa.StructArray.from_arrays(fields, ["start", "end", "lang"])
     columns = {
         "lang_pred": names.take(np.where(letters > 0, covered.argmax(axis=1), count)),
         "score": np.minimum(covered.max(axis=1) / np.maximum(letters, 1), 1.0),

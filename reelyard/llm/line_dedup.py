@@ -34,8 +34,8 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
     """
     if min_chars < 2:
         raise ValueError(f"min_chars must be at least 2, got {min_chars}")
-    edited = with_facts(docs, materialize_result(docs.sparkSession, lambda: _deletions(docs, min_chars), "removed-lines"))
-    removed = F.col("removed_lines")
+    deletions = materialize_result(docs.sparkSession, lambda: _deletions(docs, min_chars), "removed-lines")
+    edited, removed = with_facts(docs, deletions), F.col("removed_lines")
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)

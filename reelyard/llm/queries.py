@@ -63,7 +63,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every text. A quarter of the ids is ``held_out`` of training, and null ids are in neither part."""
+    """The language of every text. A quarter of the ids is ``held_out`` of training; null ids are in neither part."""
     docs = _documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     identified = identify_languages(docs, fit_language_model(docs.where(~held_out)))

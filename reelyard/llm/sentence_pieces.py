@@ -64,7 +64,8 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
 
     def encode(texts: pa.Array) -> pa.Array:
         ids = encode_texts(vocabulary, texts)
-        return pa.StructArray.from_arrays([ids, pc.equal(decode_ids(vocabulary, ids), texts)], ["piece_ids", "round_trip"])
+        round_trip = pc.equal(decode_ids(vocabulary, ids), texts)
+        return pa.StructArray.from_arrays([ids, round_trip], ["piece_ids", "round_trip"])
 
     return with_fields(docs, per_text(encode, _RESULT, BATCH_BYTES))
 
@@ -131,7 +132,9 @@ def _symbols(vocabulary: PieceVocabulary, words: pa.Array) -> np.ndarray:
     return np.insert(symbols[kept], offsets_of(kept)[offsets[1:]], 0)
 
 
-def _relax(vocabulary: PieceVocabulary, starts: np.ndarray, ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _relax(
+    vocabulary: PieceVocabulary, starts: np.ndarray, ids: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Per position: the id of the edge that wins it, and whether it is open, meaning that no edge passes over it.
 
     The stretches between open positions are independent. Edges are sorted by their position within their stretch,

@@ -47,7 +47,8 @@ def write_token_files(
     """
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
-    texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"), F.spark_partition_id().alias("origin"))
+    origin = F.spark_partition_id().alias("origin")
+    texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"), origin)
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.col("origin")]
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     plain = ordered.mapInArrow(partial(_plain_blocks, tokenizer, end_id, block_tokens), _PLAIN_BLOCKS)
