@@ -11,7 +11,11 @@ from reelyard.sources.scratch import materialize, scratch_scope
 from reelyard.warehouse.all_info import ALL_INFO, CREDIT_COLUMNS, MOVIE_COLUMNS, RATING_COLUMNS, join_all_info
 from reelyard.warehouse.deliveries import register_datasets
 
-_JOINED_COLUMNS = {"metadata": MOVIE_COLUMNS, "ratings": ("movieid", *RATING_COLUMNS), "credits": ("id", *CREDIT_COLUMNS)}
+_JOINED_COLUMNS = {
+    "metadata": MOVIE_COLUMNS,
+    "ratings": ("movieid", *RATING_COLUMNS),
+    "credits": ("id", *CREDIT_COLUMNS),
+}
 
 
 def build_warehouse(

@@ -15,7 +15,14 @@ from reelyard.concurrency import map_concurrently
 from reelyard.functions.columns import as_column
 from reelyard.functions.text_values import to_declared_type
 from reelyard.operators.combining import union_all
-from reelyard.sources.csv_records import fields_sql, in_chunks, placed_lines_sql, records_sql, typing_steps, unquoted_sql
+from reelyard.sources.csv_records import (
+    fields_sql,
+    in_chunks,
+    placed_lines_sql,
+    records_sql,
+    typing_steps,
+    unquoted_sql,
+)
 from reelyard.sources.filesystem import SharedPath
 
 # A token that no data is expected to hold, for switching off a reader option that must have some value.

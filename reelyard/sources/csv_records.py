@@ -114,7 +114,9 @@ def typing_steps(schema: T.StructType, quoted: bool = True, lossless: bool = Fal
 def _chunks_sql(lines: str) -> str:
     """Per chunk: whether it begins inside quotes, whether it then ``continues`` a record, and where that began."""
     summaries = f"""(
-        SELECT *, coalesce(decider.opens != flipped, flipped) AS opens, coalesce(decider.opens = flipped, flipped) AS closes
+        SELECT *,
+            coalesce(decider.opens != flipped, flipped) AS opens,
+            coalesce(decider.opens = flipped, flipped) AS closes
         FROM (
             SELECT *, size(filter(flips, id -> decider IS NULL OR id > decider.line_id)) % 2 = 1 AS flipped
             FROM (

@@ -49,7 +49,7 @@ def watch_rating_files(spark: SparkSession, folder: str, files_per_batch: int =
     is_new_file = F.arrow_udf(changes, "boolean").asNondeterministic()
     split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     is_header = is_new_file(F.xxhash64(*split)) & (split[1] == 0)
-    records = lines.select(F.col("value").alias("record"), delivered_file_name().alias("file_name"), is_header.alias("skip"))
+    records = lines.withColumns({"record": F.col("value"), "file_name": delivered_file_name(), "skip": is_header})
     return typed_records(records.where("NOT skip AND record != ''"), schemas.RATINGS, ["file_name"], quoted=False)
 
 

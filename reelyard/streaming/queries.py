@@ -31,7 +31,7 @@ def stream_load_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the ratings into a clean table, stored in periods of 30 days, and a quarantine, and return the clean table."""
+    """Sort the ratings into a quarantine and a clean table of 30-day periods, and return the clean table."""
     store = scratch_store(spark, "validation")
     ingest.validate_ratings(replay_as_stream(raw_ratings(spark, data_dir)), store, period_days=30).awaitTermination()
     return store.read(ingest.CLEAN_RATINGS)

@@ -89,7 +89,9 @@ def check_records(records: DataFrame, schema: T.StructType) -> DataFrame:
     return records.withColumn("reason", _reason(count, len(schema))).drop("fields")
 
 
-def load_delivery(store: TableStore, records: DataFrame, declared: Mapping[str, T.StructType] = schemas.DECLARED) -> None:
+def load_delivery(
+    store: TableStore, records: DataFrame, declared: Mapping[str, T.StructType] = schemas.DECLARED
+) -> None:
     """Publish the good records of each dataset as a typed table, and the bad ones, raw, as ``quarantine``."""
     records = records.where(F.col("dataset").isin(*declared) & ~F.col("is_header"))
     records = records.select("dataset", "file_name", "record")

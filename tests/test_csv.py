@@ -12,7 +12,14 @@ from pyspark.sql import types as T
 from reelyard.ratings.selection import load_ratings
 from reelyard.sessions import settings
 from reelyard.sources import catalog, schemas
-from reelyard.sources.csv_files import delivered_file_name, read_csv, read_records, restore_files, typed_records, write_csv
+from reelyard.sources.csv_files import (
+    delivered_file_name,
+    read_csv,
+    read_records,
+    restore_files,
+    typed_records,
+    write_csv,
+)
 from reelyard.sources.csv_records import assemble_records
 from reelyard.sources.store import TableStore
 from reelyard.streaming import ingest
