@@ -35,6 +35,12 @@ def utc_week_start(seconds: ColumnOrName) -> Column:
     return F.trunc(utc_day(seconds), "week")
 
 
+def first_second_from(time: ColumnOrName) -> Column:
+    """The first whole second since 1970 that is not before a UTC timestamp without zone."""
+    since_1970 = as_column(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.ceil(since_1970.cast("decimal(20, 6)")).cast("bigint")
+
+
 def month_label(day: ColumnOrName) -> Column:
     """The month of a date, written ``yyyy-MM``."""
     return F.substring(as_column(day).cast("string"), 1, len("yyyy-MM"))
