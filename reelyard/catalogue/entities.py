@@ -82,6 +82,18 @@ def keyword_counts(keywords: DataFrame) -> DataFrame:
     return listed.groupBy("keyword").agg(F.count_distinct("id").alias("movie_count"))
 
 
+def movie_features(keywords: DataFrame, credits: DataFrame) -> DataFrame:
+    """A movie's ``id`` with each keyword name and each person of its cast or crew as a ``feature``, perhaps repeatedly.
+
+    A prefix keeps a keyword from ever equalling a person.
+    """
+    names = use_all_cores(keywords).select("id", F.explode(distinct_names("keywords")).alias("name"))
+    people = _list_entries(use_all_cores(credits.withColumnRenamed("id", "movie")), "movie", _CREDIT_LISTS, ["id"])
+    topics = names.select("id", F.concat(F.lit("keyword "), "name").alias("feature"))
+    person = F.concat(F.lit("person "), F.col("id").try_cast("bigint").cast("string"))
+    return topics.union(people.select("movie", person)).dropna()
+
+
 def _list_entries(df: DataFrame, key: str, kinds: dict[str, str], fields: list[str]) -> DataFrame:
     """The entries of several list columns from one scan, each labelled with its column's ``kind``."""
     lists = df.unpivot(key, [F.col(name).alias(kind) for name, kind in kinds.items()], "kind", "text")
