@@ -5,7 +5,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelyard.catalogue import history
 from reelyard.plans import catalogue_analysis, publishing, recommender_run, warehouse_build
+from reelyard.ratings import bursts
+from reelyard.recommender import related
 from reelyard.recommender.model import AlsSettings
 from reelyard.sources import schemas
 from reelyard.sources.catalog import DEFAULT_DATABASE
@@ -18,6 +21,8 @@ Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 _INPUT_HELP = f"folder with one subfolder of CSV files for each of: {', '.join(schemas.DECLARED)}"
 _OUTPUT_HELP = "folder in which the outputs are published"
+_METADATA_HELP = "catalog table of the raw catalogue"
+_RATINGS_HELP = "catalog table of ratings"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -57,6 +62,25 @@ def publish_recommendations(spark: SparkSession, args: argparse.Namespace) -> Da
     return publishing.recommend_from_files(spark, args.ratings, args.output, args.database).groupBy().count()
 
 
+def screen_ratings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Quarantine the votes that single-movie accounts cast in bursts, and store the rest for training."""
+    rule = bursts.BurstRule(args.min_ratings, args.factor, args.prior_days)
+    outputs = bursts.screen_ratings(TableStore(spark, args.output), spark.table(args.ratings), rule)
+    return outputs.read(bursts.BURSTS).orderBy("suspect_count", ascending=False)
+
+
+def build_history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store every version of the catalogue's records, and each rating with the version that was valid for it."""
+    inputs = map(spark.table, (args.metadata, args.updates, args.ratings, args.links))
+    return history.store_history(TableStore(spark, args.output), *inputs).read(history.HISTORY).groupBy().count()
+
+
+def relate_titles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store each movie's most related titles by keywords, cast and crew."""
+    inputs = map(spark.table, (args.metadata, args.keywords, args.credits))
+    return related.publish_related_titles(TableStore(spark, args.output), *inputs, args.length).groupBy().count()
+
+
 def load_rating_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append the rating files that have landed in a folder to a table, each exactly once."""
     arriving = ingest.watch_rating_files(spark, args.ratings)
@@ -85,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--database", default=DEFAULT_DATABASE)
     options.add_argument("--format", default="csv", choices=["csv", "parquet", "orc"], help="format of all_info")
 
-    options = command(run_recommender, table="catalog table of ratings", output=_OUTPUT_HELP)
+    options = command(run_recommender, table=_RATINGS_HELP, output=_OUTPUT_HELP)
     options.add_argument("--rank", type=int, default=AlsSettings.rank)
     options.add_argument("--iterations", type=int, default=AlsSettings.max_iter)
     options.add_argument("--regularization", type=float, default=AlsSettings.reg)
@@ -94,6 +118,29 @@ def _parser() -> argparse.ArgumentParser:
     options = command(publish_recommendations, ratings="folder of rating files", output=_OUTPUT_HELP)
     options.add_argument("--database", default=DEFAULT_DATABASE)
 
+    options = command(screen_ratings, ratings=_RATINGS_HELP, output=_OUTPUT_HELP)
+    options.add_argument("--min-ratings", type=int, default=bursts.BurstRule.min_ratings)
+    options.add_argument("--factor", type=int, default=bursts.BurstRule.factor)
+    options.add_argument("--prior-days", type=int, default=bursts.BurstRule.prior_days)
+
+    command(
+        build_history,
+        metadata=_METADATA_HELP,
+        updates="catalog table of later scrapes",
+        ratings=_RATINGS_HELP,
+        links="catalog table of links",
+        output=_OUTPUT_HELP,
+    )
+
+    options = command(
+        relate_titles,
+        metadata=_METADATA_HELP,
+        keywords="catalog table of keywords",
+        credits="catalog table of credits",
+        output=_OUTPUT_HELP,
+    )
+    options.add_argument("--length", type=int, default=related.LIST_LENGTH, help="titles in each list")
+
     options = command(
         load_rating_files, ratings="folder of rating files", table="table to extend", checkpoint="folder for progress"
     )

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelyard.catalogue import history
 from reelyard.plans import catalogue_analysis, publishing, recommender_run, warehouse_build
+from reelyard.ratings import bursts
+from reelyard.recommender.related import publish_related_titles
 from reelyard.sources.catalog import scratch_database
 from reelyard.sources.csv_files import export_csv_folders
 from reelyard.sources.filesystem import SharedPath
 from reelyard.sources.scratch import scratch_folder
+from reelyard.sources.store import TableStore
 from reelyard.sources.tables import read_datasets, read_table, table_path
 
 
@@ -39,3 +43,22 @@ def files_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "csv_lines")
     with scratch_database(spark) as database:
         return publishing.recommend_from_lines(lines, scratch_folder(spark, "recommendations"), database)
+
+
+def screen_rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the suspect ratings apart from those fit for training, and return the report of the bursts."""
+    store = TableStore(spark, scratch_folder(spark, "screening"))
+    return bursts.screen_ratings(store, read_table(spark, data_dir, "ratings")).read(bursts.BURSTS)
+
+
+def build_catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all versions of the catalogue's records and the version of each rating, and summarize every version."""
+    inputs = [read_table(spark, data_dir, name) for name in ("movies_metadata", "metadata_updates", "ratings", "links")]
+    store = TableStore(spark, scratch_folder(spark, "history"))
+    return history.version_summary(history.store_history(store, *inputs))
+
+
+def content_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return each movie's ten most related titles by keywords, cast and crew."""
+    inputs = [read_table(spark, data_dir, name) for name in ("movies_metadata", "movie_keywords", "credits")]
+    return publish_related_titles(TableStore(spark, scratch_folder(spark, "related-titles")), *inputs)
