@@ -5,7 +5,8 @@
    windows advance by a stride while the item's take every offset, so every copy of an item holds a window with the
    very fingerprint of one of its own.
 2. Fingerprints are cut into ``radius + 1`` blocks. Two that differ in at most ``radius`` bits agree on a whole
-   block, so a join on the blocks finds every such pair (Manku et al., 2007).
+   block, so a join on the blocks finds every such pair (Manku et al., 2007). An edit now and then flips more bits,
+   so an item is also indexed by narrower windows that fit between the edits it can afford. Those must be equal.
 3. For each pair, the passage of exactly the item's length is compared with the item by weighted shingles.
 
 Words are runs of letters and digits, in any case, so spacing and punctuation do not hide a copy. Only the
@@ -29,10 +30,13 @@ FINGERPRINT_BITS = 63
 
 # Each width of window and its stride. A width serves the items of at least width + stride - 1 words.
 # The widths are odd, so that votes never tie.
-STRIDE_OF_WIDTH = {1: 1, 3: 1, 5: 1, 7: 2, 11: 4, 15: 4, 19: 4, 23: 6, 31: 6, 39: 8, 47: 8}
+STRIDE_OF_WIDTH = {1: 1, 3: 1, 5: 1, 7: 2, 9: 4, 11: 4, 15: 4, 19: 4, 23: 6, 31: 6, 39: 8, 47: 8}
 
 _ALL_BITS = -1
 
+# Edits that hit light shingles can take this many times more of them than if all weighed the same.
+_UNEVEN_WEIGHTS = 1.5
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -40,7 +44,7 @@ class Matching:
 
     ``similarity`` is the least Jaccard similarity of their sets of ``shingle_words``-word shingles, each weighing
     its number of characters. A shorter item is one shingle. Unchanged copies are always found, and edited ones
-    whenever a window stays within ``radius`` bits.
+    whenever an item-sized window stays within ``radius`` bits or a window between two edits is intact.
 
     The last two settings bound memory and do not decide what counts as a match: long texts are scanned in overlapping
     segments, and the index is broadcast in parts of about ``index_rows`` rows of 50 bytes, one scan for each part.
@@ -110,18 +114,17 @@ def window_fingerprints(texts: DataFrame, shapes: Column) -> DataFrame:
     return voted.withColumn("fingerprint", F.col("majority").bitwiseAND(2**FINGERPRINT_BITS - 1)).drop("majority")
 
 
-def hamming_blocks(windows: DataFrame, radius: int) -> DataFrame:
-    """Repeat each window with ``radius + 1`` values of ``block``. Near windows of one width share at least one."""
-    bounds = [FINGERPRINT_BITS * block // (radius + 1) for block in range(radius + 2)]
-    masks = F.array(*(F.lit(2**high - 2**low).cast("bigint") for low, high in pairwise(bounds)))
+def hamming_blocks(windows: DataFrame, *radii: int) -> DataFrame:
+    """Repeat each window with r + 1 values of ``block`` for each radius r. Windows of one width within r share one."""
+    cuts = ([FINGERPRINT_BITS * block // (radius + 1) for block in range(radius + 2)] for radius in sorted(set(radii)))
+    masks = F.array(*(F.lit(2**high - 2**low).cast("bigint") for bounds in cuts for low, high in pairwise(bounds)))
     block = F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask")), F.col("mask") - F.col("width"))
     return windows.withColumn("mask", F.explode(masks)).withColumn("block", block).drop("mask", "width")
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0).distinct()
-    items = items.withColumns({"item": F.monotonically_increasing_id(), "width": _window_width(F.size("words"))})
-    items = materialize(items, "benchmark-items")
+    items = materialize(items.withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
 
     wanted = items.select("item", "item_id", _shingles(F.col("words"), matching.shingle_words).alias("wanted"))
     compared = lookup_join(materialize(_candidates(docs, items, matching), "passages"), wanted, "item")
@@ -134,21 +137,14 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
 
 def _candidates(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """The ``passage`` at each ``first_word`` where a window of a document is near a window of an ``item``."""
-    length = F.size("words")
-    sizes = [F.sort_array(F.collect_set("width")), F.max(length), F.sum(length - F.col("width") + 1)]
-    widths, longest, window_count = items.agg(*sizes).first()
-
-    excerpts = items.select("item", "words", length.alias("length"), F.col("width").alias("own_width"))
-    index = window_fingerprints(excerpts, F.array(_shape(1, F.array("own_width"))))
-    index = hamming_blocks(index.drop("words", "own_width"), matching.radius)
-    index = index.withColumnsRenamed({"fingerprint": "item_fingerprint", "window_start": "offset"})
-    index = materialize(index, "item-windows")
+    index = materialize(_index(items, matching), "item-windows")
+    widths, longest, rows = index.agg(F.sort_array(F.collect_set("own_width")), F.max("length"), F.count("*")).first()
 
     segments = _segments(docs, matching.segment_words, overlap=longest or 0)
     by_stride = groupby(widths or [1], STRIDE_OF_WIDTH.get)
     shapes = F.array(*(_shape(stride, F.lit(list(its_widths))) for stride, its_widths in by_stride))
-    probes = hamming_blocks(window_fingerprints(segments, shapes), matching.radius)
-    parts = math.ceil((window_count or 1) * (matching.radius + 1) / matching.index_rows)
+    probes = hamming_blocks(window_fingerprints(segments, shapes), matching.radius, 0)
+    parts = math.ceil((rows or 1) / matching.index_rows)
     part = F.pmod(F.xxhash64("item", "offset", "block"), F.lit(parts))
     pairs = union_all(probes.join(F.broadcast(index.where(part == number)), "block") for number in range(parts))
     near = pairs.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= matching.radius)
@@ -158,6 +154,27 @@ def _candidates(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFr
     return near.select(KEY, "item", (F.col("segment_start") + start).alias("first_word"), passage).distinct()
 
 
+def _index(items: DataFrame, matching: Matching) -> DataFrame:
+    """The blocks of the items' windows at every ``offset``: item-sized ones for the radius, narrower ones whole."""
+    length = F.size("words")
+    wide, narrow = _window_width(length), _window_width(_intact_words(length, matching))
+    sized = items.select("item", "words", length.alias("length"), wide.alias("wide"), narrow.alias("narrow"))
+    windows = window_fingerprints(sized, F.array(_shape(1, F.array_distinct(F.array("wide", "narrow")))))
+    windows = materialize(windows.drop("words", "narrow").withColumn("own_width", F.col("width")), "item-fingerprints")
+    near = hamming_blocks(windows.where("width = wide"), matching.radius)
+    equal = hamming_blocks(windows.where("width < wide"), 0)
+    return near.union(equal).withColumnsRenamed({"fingerprint": "item_fingerprint", "window_start": "offset"})
+
+
+def _intact_words(length: Column, matching: Matching) -> Column:
+    """How many words in a row stay as they are when an item gets all the edits it can afford, evenly spread."""
+    similarity, overlap = matching.similarity, matching.shingle_words - 1
+    shingles = F.greatest(length - overlap, F.lit(1))
+    lost = shingles * min(_UNEVEN_WEIGHTS * (1 - similarity) / (1 + similarity), 1 - similarity)
+    runs = F.floor(lost / max(overlap, 1)) + 1
+    return F.least(F.greatest(F.ceil((shingles - F.round(lost)) / runs), F.lit(1)) + overlap, length)
+
+
 def _segments(docs: DataFrame, length: int, overlap: int) -> DataFrame:
     texts = docs.select(document_key(), _words().alias("words"))
     cut = texts.withColumn("segment_start", F.explode(F.sequence(F.lit(0), F.size("words"), F.lit(length))))

@@ -74,6 +74,22 @@ def test_edited_copies_get_their_exact_similarity(spark):
     assert_same_rows(found, [(n, 5, best[n], 21) for n in range(3)])
 
 
+def test_randomly_edited_copies_are_found_whenever_they_are_similar_enough(spark):
+    rng = random.Random(4)
+    items = {n: words(rng, n) for n in [*range(14, 64), 100, 150, 250]}
+    docs, expected = [], set()
+    for length, item in [*items.items()] * 30:
+        passage = list(item)
+        for _ in range(max(length // 45, 1)):
+            passage[rng.choice([0, -1, rng.randrange(length), rng.randrange(length)])] = f"new{rng.randrange(99)}"
+        if weighted_similarity(passage, item) >= 0.8:
+            expected.add((len(docs), length))
+        docs.append((len(docs), " ".join(words(rng, rng.randrange(30)) + passage + words(rng, 9))))
+    benchmark = benchmark_of(spark, [(n, " ".join(item)) for n, item in items.items()])
+    missed = expected - set(rows(find_contamination(corpus(spark, docs), benchmark).select("doc_id", "item_id")))
+    assert len(expected) > 900 and not missed, f"missed {len(missed)} of {len(expected)}"
+
+
 def test_odd_rows_of_both_tables(spark, as_if_large):
     item = f"Straße, {prose(7, 20)}."
     benchmark = benchmark_of(spark, [(1, item), (1, item), (2, item), (None, prose(8, 9)), (3, None), (4, "...")])
