@@ -127,7 +127,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     items = materialize(items.withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
 
     wanted = items.select("item", "item_id", _shingles(F.col("words"), matching.shingle_words).alias("wanted"))
-    compared = lookup_join(materialize(_candidates(docs, items, matching), "passages"), wanted, "item")
+    compared = lookup_join(_candidates(docs, items, matching), wanted, "item")
     compared = compared.withColumn("found", _shingles(F.col("passage"), matching.shingle_words))
     similarity = _weight(F.array_intersect("found", "wanted")) / _weight(F.array_union("found", "wanted"))
     best = F.max(F.struct(similarity.alias("similarity"), -F.col("first_word"), "first_word")).alias("best")
@@ -136,7 +136,10 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
 
 
 def _candidates(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """The ``passage`` at each ``first_word`` where a window of a document is near a window of an ``item``."""
+    """The ``passage`` at each ``first_word`` where a window of a document is near a window of an ``item``.
+
+    Each part of the index is joined in a job of its own, so that no job broadcasts more than one.
+    """
     index = materialize(_index(items, matching), "item-windows")
     widths, longest, rows = index.agg(F.sort_array(F.collect_set("own_width")), F.max("length"), F.count("*")).first()
 
@@ -146,9 +149,12 @@ def _candidates(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFr
     probes = hamming_blocks(window_fingerprints(segments, shapes), matching.radius, 0)
     parts = math.ceil((rows or 1) / matching.index_rows)
     part = F.pmod(F.xxhash64("item", "offset", "block"), F.lit(parts))
-    pairs = union_all(probes.join(F.broadcast(index.where(part == number)), "block") for number in range(parts))
-    near = pairs.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= matching.radius)
+    joins = (probes.join(F.broadcast(index.where(part == number)), "block") for number in range(parts))
+    return union_all(materialize(_passages(pairs, matching.radius), "passages") for pairs in joins)
+
 
+def _passages(pairs: DataFrame, radius: int) -> DataFrame:
+    near = pairs.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
     start = F.greatest(F.col("window_start") - F.col("offset"), F.lit(0))
     passage = F.slice("words", start + 1, F.col("length")).alias("passage")
     return near.select(KEY, "item", (F.col("segment_start") + start).alias("first_word"), passage).distinct()
