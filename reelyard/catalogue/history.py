@@ -19,6 +19,8 @@ from reelyard.sources.store import Snapshot, TableStore
 HISTORY = "catalogue_history"
 VERSIONED_RATINGS = "versioned_ratings"
 
+_VERSION_COLUMNS = ("version", "update_id", "valid_from", "valid_to")
+
 
 def store_history(
     store: TableStore, raw: DataFrame, updates: DataFrame, ratings: DataFrame, links: DataFrame
@@ -34,7 +36,7 @@ def version_summary(outputs: Snapshot) -> DataFrame:
     """Per stored version: its period, title and vote count, and the ``rating_count`` of that period."""
     matched = outputs.read(VERSIONED_RATINGS).where(F.col("version").isNotNull())
     counts = matched.groupBy("id", "version").agg(F.count("*").alias("rating_count"))
-    history = outputs.read(HISTORY).select("id", "version", "update_id", "valid_from", "valid_to", "title", "vote_count")
+    history = outputs.read(HISTORY).select("id", *_VERSION_COLUMNS, "title", "vote_count")
     return history.join(counts, ["id", "version"], "left").fillna({"rating_count": 0})
 
 
@@ -56,7 +58,7 @@ def record_versions(raw: DataFrame, updates: DataFrame) -> DataFrame:
     starts = _numbered(outline.join(as_before, as_before.columns, "left_anti").select("id", "valid_from"))
     ends = starts.select("id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
     versions = join_null_safe(records, starts.join(ends, ["id", "version"], "left"), ["id", "valid_from"])
-    return versions.select(*raw.columns, "version", "update_id", "valid_from", "valid_to")
+    return versions.select(*raw.columns, *_VERSION_COLUMNS)
 
 
 def with_record_version(ratings: DataFrame, links: DataFrame, history: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def test_no_features_give_no_lists(spark):
 
 
 def test_the_command_relates_titles_by_keywords_and_people(spark, tmp_path):
-    keywords = [(1, "[{'name': '7'}, {'name': 'sea'}]"), (2, "[{'name': 'sea'}]"), (9, "[{'name': 'sea'}]"), (4, "[{'na")]
+    keywords = [(1, "[{'name': '7'}, {'name': 'sea'}]"), (2, "[{'name': 'sea'}]"), (9, "[{'name': 'sea'}]"), (4, "[{")]
     credits = [("[{'id': 7}, {'id': 7}]", "[]", 3), (None, "[{'id': 7}, {'id': None}]", 4), ("[{'id': 7}]", "[]", None)]
     inputs = {
         "movies": catalogue(spark, *map(movie, (1, 2, 3, 4))),

@@ -44,7 +44,8 @@ def test_versions_and_their_ratings(spark, tmp_path):
     expected = [
         *[(10, time, 1, version) for time, version in [(-(2**63), 0), (99, 0), (100, 1), (200, 1), (201, 2)]],
         *[(10, 2**63 - 1, 1, 2), (10, None, 1, None), (11, 150, 1, 1), (11, 150, 1, 1)],
-        *[(20, 99, 2, None), (20, 100, 2, 1), (30, 5, 3, 0), (40, 5, 4, None), (50, 5, None, None), (60, 5, None, None)],
+        *[(20, 99, 2, None), (20, 100, 2, 1), (30, 5, 3, 0)],
+        *[(40, 5, 4, None), (50, 5, None, None), (60, 5, None, None)],
     ]
     ratings = [(1, movieid, 3.0, time) for movieid, time, _, _ in expected] + [(1, 10, NAN, 5), (None, 10, 3.0, 5)]
     links = [(10, 1), (11, 1), (20, 2), (30, 3), (40, 4), (50, None)]

@@ -30,6 +30,8 @@ SIZE_SENSITIVE = [
     ratings.director_ratings,
     ratings.sample_reconciliation,
     recommender.cold_start_report,
+    plans.build_catalogue_history,
+    plans.content_recommender_job,
     streaming.stream_all_info,
 ]
 
