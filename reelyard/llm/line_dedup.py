@@ -101,7 +101,7 @@ def _further_lines(sizes: Column, min_chars: int) -> Column:
 
 
 def _shared_positions(outlines: DataFrame) -> DataFrame:
-    """Per document, the ``positions`` of its fingerprints that were also selected somewhere else."""
+    """Per document, the sorted ``positions`` of its fingerprints that were also selected somewhere else."""
 
     def lowest(end: Column, start: Column) -> Column:
         window = F.slice("hashes", start + 1, end - start + 1)
@@ -112,26 +112,29 @@ def _shared_positions(outlines: DataFrame) -> DataFrame:
     fingerprints = materialize(outlines.select(KEY, F.inline(selected)), "line-fingerprints")
     shared = fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     matched = lookup_join(fingerprints, materialize(shared, "shared-lines"), "fingerprint", "left_semi")
-    return matched.groupBy(KEY).agg(F.collect_list("position").alias("positions"))
+    return matched.groupBy(KEY).agg(F.sort_array(F.collect_list("position")).alias("positions"))
 
 
 def _extend(matched: DataFrame, outlines: DataFrame) -> DataFrame:
-    """The windows that hold a matched position: their ``first`` and ``last`` line and a hash of the whole ``run``."""
-    starts, ends = F.col("starts"), F.col("ends")
+    """The windows that hold a matched position: their ``first`` and ``last`` line and a hash of the whole ``run``.
+
+    A position leaves to its neighbours the windows that also hold them, so there are at most two for each line.
+    """
+    starts, ends, positions = F.col("starts"), F.col("ends"), F.col("positions")
 
     def window(first: Column, last: Column) -> Column:
         lines = F.slice("hashes", first + 1, last - first + 1)
         return F.struct(first.alias("first"), last.alias("last"), F.xxhash64(lines).alias("run"))
 
-    def around(position: Column) -> Column:
-        backwards = F.sequence(position, F.coalesce(F.get(starts, position - 1) + 1, F.lit(0)))
-        forwards = F.sequence(position, F.coalesce(F.get(ends, position + 1), F.size(ends)) - 1)
+    def around(position: Column, index: Column) -> Column:
+        before = F.greatest(F.get(starts, position - 1), F.get(positions, index - 1), F.lit(-1))
+        after = F.least(F.get(ends, position + 1), F.get(positions, index + 1), F.size(ends))
         return F.concat(
-            F.transform(backwards, lambda first: window(first, ends[first])),
-            F.transform(forwards, lambda last: window(starts[last], last)),
+            F.transform(F.sequence(before + 1, position), lambda first: window(first, ends[first])),
+            F.transform(F.sequence(position, after - 1), lambda last: window(starts[last], last)),
         )
 
-    windows = outlines.join(matched, KEY).select(KEY, F.inline(F.flatten(F.transform("positions", around))))
+    windows = outlines.join(matched, KEY).select(KEY, F.inline(F.flatten(F.transform(positions, around))))
     return windows.dropna(subset=["first", "last"]).distinct()
 
 
@@ -140,5 +143,15 @@ def _later_lines(runs: DataFrame) -> DataFrame:
     occurrences = runs.groupBy("run").agg(F.min(F.struct(KEY, "last")).alias("earliest"), F.count("*").alias("count"))
     repeated = lookup_join(runs, occurrences.where("count > 1"), "run")
     later = repeated.where(F.struct(KEY, F.col("first").alias("last")) > F.col("earliest"))
-    lines = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
-    return later.groupBy(KEY).agg(F.sort_array(lines).alias("removed_lines"))
+    spans = F.sort_array(F.collect_list(F.struct("first", "last")))
+    return later.groupBy(KEY).agg(let(spans, _covered_lines).alias("removed_lines"))
+
+
+def _covered_lines(spans: Column) -> Column:
+    """The sorted lines of sorted spans. These overlap heavily, so each lists only what it adds to the one before."""
+
+    def added(span: Column, index: Column) -> Column:
+        first = F.greatest(span["first"], F.get(spans, index - 1)["last"] + 1)
+        return F.sequence(F.least(first, span["last"]), span["last"])
+
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(spans, added))))

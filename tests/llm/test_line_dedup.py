@@ -39,6 +39,15 @@ def test_odd_rows_stay_as_they_are_and_a_null_id_comes_last(spark):
     assert_same_rows(remove_repeated_lines(corpus(spark, values)), expected)
 
 
+@pytest.mark.parametrize(("line", "first_run"), [("", 50), ("ab", 17)])
+def test_very_many_equal_short_lines_shrink_to_their_first_run(spark, line, first_run):
+    count = 100_000
+    text = "\n".join([line] * count)
+    earlier, later = sorted(remove_repeated_lines(corpus(spark, [(1, text), (2, f"{text}\nend")])).collect())
+    assert tuple(earlier) == (1, "\n".join([line] * first_run), list(range(first_run, count)))
+    assert tuple(later) == (2, "end", list(range(count)))
+
+
 def test_emptied_documents_go_and_shortened_ones_are_recounted(spark):
     line = prose(3, 20)
     values = [(1, line, 7), (2, f"{line}\n", 7), (3, f"own\n{line}", 7), (4, "", 7), (5, None, None)]
