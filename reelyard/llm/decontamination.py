@@ -47,14 +47,14 @@ class Matching:
     whenever an item-sized window stays within ``radius`` bits or a window between two edits is intact.
 
     The last two settings bound memory and do not decide what counts as a match: long texts are scanned in overlapping
-    segments, and the index is broadcast in parts of about ``index_rows`` rows of 50 bytes, one scan for each part.
+    segments, and the index is broadcast in parts of about ``index_rows`` windows of 100 bytes, one scan for each part.
     """
 
     similarity: float = 0.8
     shingle_words: int = 5
     radius: int = 6
     segment_words: int = 8192
-    index_rows: int = 1_000_000
+    index_rows: int = 500_000
 
     def __post_init__(self):
         if not 0 <= self.radius < FINGERPRINT_BITS:
@@ -119,7 +119,7 @@ def hamming_blocks(windows: DataFrame, *radii: int) -> DataFrame:
     cuts = ([FINGERPRINT_BITS * block // (radius + 1) for block in range(radius + 2)] for radius in sorted(set(radii)))
     masks = F.array(*(F.lit(2**high - 2**low).cast("bigint") for bounds in cuts for low, high in pairwise(bounds)))
     block = F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask")), F.col("mask") - F.col("width"))
-    return windows.withColumn("mask", F.explode(masks)).withColumn("block", block).drop("mask", "width")
+    return windows.withColumn("mask", F.explode(masks)).withColumn("block", block).drop("mask")
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -141,35 +141,46 @@ def _candidates(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFr
     Each part of the index is joined in a job of its own, so that no job broadcasts more than one.
     """
     index = materialize(_index(items, matching), "item-windows")
-    widths, longest, rows = index.agg(F.sort_array(F.collect_set("own_width")), F.max("length"), F.count("*")).first()
+    widths, longest, rows = index.agg(F.sort_array(F.collect_set("width")), F.max("length"), F.count("*")).first()
 
     segments = _segments(docs, matching.segment_words, overlap=longest or 0)
     by_stride = groupby(widths or [1], STRIDE_OF_WIDTH.get)
     shapes = F.array(*(_shape(stride, F.lit(list(its_widths))) for stride, its_widths in by_stride))
     probes = hamming_blocks(window_fingerprints(segments, shapes), matching.radius, 0)
     parts = math.ceil((rows or 1) / matching.index_rows)
-    part = F.pmod(F.xxhash64("item", "offset", "block"), F.lit(parts))
-    joins = (probes.join(F.broadcast(index.where(part == number)), "block") for number in range(parts))
-    return union_all(materialize(_passages(pairs, matching.radius), "passages") for pairs in joins)
+    part = F.pmod(F.xxhash64("item", "offset"), F.lit(parts))
+    joins = (_near_windows(probes, index.where(part == number), matching.radius) for number in range(parts))
+    return union_all(materialize(_passages(near), "passages") for near in joins)
 
 
-def _passages(pairs: DataFrame, radius: int) -> DataFrame:
-    near = pairs.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
+def _near_windows(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
+    """Each probe with the windows of the index that share its block and lie within the radius.
+
+    Most share a block by chance. A block therefore holds bare fingerprints in one array, which is scanned far faster
+    than rows are joined, and only the few near ones are looked up.
+    """
+    blocks = hamming_blocks(index.where("item_sized"), radius).union(hamming_blocks(index.where("NOT item_sized"), 0))
+    lists = blocks.groupBy("block").agg(F.collect_set("fingerprint").alias("listed"))
+    met = probes.join(F.broadcast(lists), "block").withColumn("other", F.explode("listed"))
+    near = met.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= radius)
+    places = index.select(F.xxhash64("width", "fingerprint").alias("window"), "item", "offset", "length")
+    return near.withColumn("window", F.xxhash64("width", "other")).join(F.broadcast(places), "window")
+
+
+def _passages(near: DataFrame) -> DataFrame:
     start = F.greatest(F.col("window_start") - F.col("offset"), F.lit(0))
     passage = F.slice("words", start + 1, F.col("length")).alias("passage")
     return near.select(KEY, "item", (F.col("segment_start") + start).alias("first_word"), passage).distinct()
 
 
 def _index(items: DataFrame, matching: Matching) -> DataFrame:
-    """The blocks of the items' windows at every ``offset``: item-sized ones for the radius, narrower ones whole."""
+    """The fingerprints of the items' windows at every ``offset``: the ``item_sized`` ones, and the narrower ones."""
     length = F.size("words")
     wide, narrow = _window_width(length), _window_width(_intact_words(length, matching))
     sized = items.select("item", "words", length.alias("length"), wide.alias("wide"), narrow.alias("narrow"))
     windows = window_fingerprints(sized, F.array(_shape(1, F.array_distinct(F.array("wide", "narrow")))))
-    windows = materialize(windows.drop("words", "narrow").withColumn("own_width", F.col("width")), "item-fingerprints")
-    near = hamming_blocks(windows.where("width = wide"), matching.radius)
-    equal = hamming_blocks(windows.where("width < wide"), 0)
-    return near.union(equal).withColumnsRenamed({"fingerprint": "item_fingerprint", "window_start": "offset"})
+    offset, item_sized = F.col("window_start").alias("offset"), (F.col("width") == F.col("wide")).alias("item_sized")
+    return windows.select("item", "length", offset, "width", "fingerprint", item_sized)
 
 
 def _intact_words(length: Column, matching: Matching) -> Column:
