@@ -34,11 +34,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines, drop the documents that had nothing else, and recount the shortened ones.
+    """Delete boilerplate and repeated runs of lines, drop the documents left blank, and recount the shortened ones.
 
     The document with the lowest id keeps a run. Null and empty texts stay, and repeated rows are edited alike.
     """
-    return drop_repeated_lines(docs, length_column="n_chars")
+    return drop_repeated_lines(docs, length_column="n_chars", lone_words=True)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@
 2. Positions are joined by fingerprint. Most occur once and drop out here.
 3. Each remaining position is extended backwards and forwards into the runs that just reach ``min_chars``.
 4. Equal extensions are grouped, and all but the earliest are deleted. They overlap to cover a repeat of any length.
+5. A line too short to fill a window is counted over the corpus, and is a run of its own if its copies together fill one.
 
 Grouping the extensions, rather than extending one pair of positions at a time, keeps the work linear for a line
 that stands in a third of the corpus. Only hashes and positions are shuffled, and at last the texts that lose lines.
@@ -22,19 +23,22 @@ MIN_CHARS = 50
 _BLANKS = " \t\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, lone_words: bool = False) -> DataFrame:
     """Delete from ``text`` the runs of lines that stood earlier in the corpus, and add ``removed_lines``.
 
-    A run counts from ``min_chars`` characters, one line or many, so a stray "}" or "Yes." stays. Lines are compared
-    without the blanks around them, and each counts one character more for its end. Earlier means in an earlier
-    document, or wholly before it in the same one. ``removed_lines`` holds the deleted line numbers, from 0.
+    A run counts from ``min_chars`` characters, one line or many. A shorter line that is not blank counts once all its
+    copies together have that many, so boilerplate goes and a chance repeat stays. Lines without a blank inside, such
+    as the "}" that source code needs, are counted in that way only with ``lone_words``, which suits prose.
+
+    Lines are compared without the blanks around them, and each counts one character more for its end. Earlier means in
+    an earlier document, or wholly before it in the same one. ``removed_lines`` holds the deleted line numbers, from 0.
 
     A text that loses nothing is unchanged, null included, and one that loses all lines is empty. Repeated rows are
     one document and do not delete from each other.
     """
     if min_chars < 2:
         raise ValueError(f"min_chars must be at least 2, got {min_chars}")
-    deletions = materialize_result(docs.sparkSession, lambda: _deletions(docs, min_chars), "removed-lines")
+    deletions = materialize_result(docs.sparkSession, lambda: _deletions(docs, min_chars, lone_words), "removed-lines")
     edited, removed = with_facts(docs, deletions), F.col("removed_lines")
 
     def remaining(lines: Column) -> Column:
@@ -45,12 +49,14 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
     return edited.withColumns({"text": text, "removed_lines": F.coalesce(removed, F.array())})
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, length_column: str | None = None) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_chars: int = MIN_CHARS, length_column: str | None = None, lone_words: bool = False
+) -> DataFrame:
     """Like :func:`remove_repeated_lines`, but with the same columns, and without the documents that it leaves blank.
 
     ``length_column``, if the documents have it, is set to the number of characters of each shortened text.
     """
-    edited = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("original")), min_chars)
+    edited = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("original")), min_chars, lone_words)
     untouched, original = F.size("removed_lines") == 0, F.col("original")
     columns = {name: original[name] for name in docs.columns} | {"text": F.col("text")}
     if length_column in columns:
@@ -59,21 +65,29 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, length_colu
     return kept.select(*(value.alias(name) for name, value in columns.items()))
 
 
-def _deletions(docs: DataFrame, min_chars: int) -> DataFrame:
-    outlines = materialize(_outlines(docs, min_chars), "line-outlines")
-    return _later_lines(materialize(_extend(_shared_positions(outlines), outlines), "line-runs"))
+def _deletions(docs: DataFrame, min_chars: int, lone_words: bool) -> DataFrame:
+    outlines = materialize(_outlines(docs, min_chars, lone_words), "line-outlines")
+    runs = _extend(_shared_positions(outlines), outlines).unionByName(_boilerplate(outlines, min_chars))
+    return _later_lines(materialize(runs, "line-runs"))
 
 
-def _outlines(docs: DataFrame, min_chars: int) -> DataFrame:
+def _outlines(docs: DataFrame, min_chars: int, lone_words: bool) -> DataFrame:
     """Per document, for each line: its hash, where the window from it ``ends``, and where the one up to it ``starts``.
 
-    The last two are null where the text is over before a window is full.
+    The last two are null where the text is over before a window is full. ``short_sizes`` has the sizes of the lines
+    that could be boilerplate, and 0 for the others.
     """
+
+    def short_size(line: Column) -> Column:
+        size = F.length(line) + 1
+        return F.when((size < min_chars) & line.rlike(r"\S" if lone_words else r"\S\s+\S"), size).otherwise(0)
+
     lines = F.transform(F.split(text_or_empty(), "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
     measured = docs.select(document_key(), lines.alias("lines")).select(
         KEY,
         F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
         F.transform("lines", lambda line: F.length(line) + 1).alias("sizes"),
+        F.transform("lines", short_size).alias("short_sizes"),
     )
 
     def window_end(_: Column, line: Column) -> Column:
@@ -138,6 +152,15 @@ def _extend(matched: DataFrame, outlines: DataFrame) -> DataFrame:
     return windows.dropna(subset=["first", "last"]).distinct()
 
 
+def _boilerplate(outlines: DataFrame, min_chars: int) -> DataFrame:
+    """As runs of one line, every copy of the short lines whose copies together reach ``min_chars``."""
+    lines = outlines.select(KEY, F.posexplode(F.arrays_zip("hashes", "short_sizes")).alias("first", "line"))
+    short = lines.withColumns({"run": F.col("line.hashes"), "size": F.col("line.short_sizes")}).where("size > 0")
+    common = short.groupBy("run").agg(F.sum("size").alias("chars")).where(F.col("chars") >= min_chars).select("run")
+    copies = short.select(KEY, "first", F.col("first").alias("last"), "run")
+    return lookup_join(copies, materialize(common, "boilerplate"), "run", "left_semi")
+
+
 def _later_lines(runs: DataFrame) -> DataFrame:
     """Per document, the lines of its runs that begin after the end of the earliest equal run."""
     occurrences = runs.groupBy("run").agg(F.min(F.struct(KEY, "last")).alias("earliest"), F.count("*").alias("count"))

@@ -41,8 +41,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of lines that stood earlier in the corpus, and which lines those were."""
-    edited = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    """Each text without the boilerplate and runs of lines that stood earlier, and which lines those were."""
+    edited = remove_repeated_lines(read_table(spark, data_dir, "documents"), lone_words=True)
     return edited.select("doc_id", "text", F.size("removed_lines").cast("bigint").alias("n_removed"), "removed_lines")
 
 

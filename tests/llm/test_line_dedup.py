@@ -2,7 +2,9 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from reelyard.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
+from reelyard.llm.queries import deduplicated_lines
 from tests.helpers import assert_same_rows, table
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 
@@ -53,3 +55,24 @@ def test_emptied_documents_go_and_shortened_ones_are_recounted(spark):
     values = [(1, line, 7), (2, f"{line}\n", 7), (3, f"own\n{line}", 7), (4, "", 7), (5, None, None)]
     kept = drop_repeated_lines(table(spark, "doc_id bigint, text string, n bigint", values), length_column="n")
     assert_same_rows(kept, [(1, line, 7), (3, "own", 3), (4, "", 7), (5, None, None)])
+
+
+def between_own_lines(doc_id, *lines):
+    return doc_id, "\n".join([f"top of {doc_id}", *lines, f"end of {doc_id}"])
+
+
+def test_boilerplate_of_any_length_keeps_only_its_first_copy(spark, tmp_path):
+    boilerplate = ["Subscribe to our weekly letter"] * 2 + ["Read more"] * 5 + ["広告"] * 17 + ["*"] * 25
+    lines = boilerplate + ["Yes."] * 9 + [" "] * 60
+    values = [between_own_lines(n, line) for n, line in enumerate(lines)]
+    expected = [between_own_lines(n) if line in boilerplate[:n] else values[n] for n, line in enumerate(lines)]
+    docs = corpus(spark, values)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(deduplicated_lines(spark, str(tmp_path)).select("doc_id", "text"), expected)
+    assert_same_rows(corpus_pipeline.deduplicate_lines(spark, docs, str(tmp_path)), expected)
+
+
+def test_source_code_loses_its_boilerplate_but_not_its_braces(spark, as_if_large):
+    values = [between_own_lines(n, "// Do not edit", "}") for n in range(30)]
+    expected = [values[0], values[0], *(between_own_lines(n, "}") for n in range(1, 30))]
+    assert_same_rows(drop_repeated_lines(corpus(spark, [values[0], *values])), expected)
