@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.llm.decontamination import drop_contaminated
+from reelyard.llm.decontamination import COPIES_AND_EXCERPTS, drop_contaminated
 from reelyard.llm.language_id import fit_language_model, keep_identified
 from reelyard.llm.line_dedup import drop_repeated_lines
 from reelyard.llm.near_dedup import drop_near_duplicates
@@ -50,8 +50,11 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table. Null and empty texts match nothing."""
-    return drop_contaminated(use_all_cores(docs), read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the ``benchmark`` table. Null and empty texts match nothing.
+
+    Excerpts count too, because deleting repeated lines can leave only a part of an item.
+    """
+    return drop_contaminated(use_all_cores(docs), read_table(spark, sf_dir, "benchmark"), COPIES_AND_EXCERPTS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@
 2. Fingerprints are cut into ``radius + 1`` blocks. Two that differ in at most ``radius`` bits agree on a whole
    block, so a join on the blocks finds every such pair (Manku et al., 2007). An edit now and then flips more bits,
    so an item is also indexed by narrower windows that fit between the edits it can afford. Those must be equal.
-3. For each pair, the passage of exactly the item's length is compared with the item by weighted shingles.
+3. Around each pair, the passages that begin and end with a shingle of the item are compared with it by weighted
+   shingles, so a copy may be shorter or longer than the item.
 
 Words are runs of letters and digits, in any case, so spacing and punctuation do not hide a copy. Only the
 candidate passages are shuffled, not the corpus.
@@ -15,7 +16,7 @@ candidate passages are shuffled, not the corpus.
 
 import math
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +47,9 @@ class Matching:
     its number of characters. A shorter item is one shingle. Unchanged copies are always found, and edited ones
     whenever an item-sized window stays within ``radius`` bits or a window between two edits is intact.
 
+    With ``verbatim_words``, so many words of an item in a row count too, however low the similarity. They are always
+    found, which catches an item that is quoted in part or has lost some of its lines.
+
     The last two settings bound memory and do not decide what counts as a match: long texts are scanned in overlapping
     segments, and the index is broadcast in parts of about ``index_rows`` windows of 100 bytes, one scan for each part.
     """
@@ -53,12 +57,19 @@ class Matching:
     similarity: float = 0.8
     shingle_words: int = 5
     radius: int = 6
+    verbatim_words: int | None = field(default=None, kw_only=True)
     segment_words: int = 8192
     index_rows: int = 500_000
 
     def __post_init__(self):
         if not 0 <= self.radius < FINGERPRINT_BITS:
             raise ValueError(f"radius must be from 0 to {FINGERPRINT_BITS - 1}, got {self.radius}")
+        if self.verbatim_words is not None and self.verbatim_words < self.shingle_words:
+            raise ValueError(f"verbatim_words must be at least {self.shingle_words}, got {self.verbatim_words}")
+
+
+# Thirteen words in a row are the usual sign of a leak into training data (Brown et al., 2020).
+COPIES_AND_EXCERPTS = Matching(verbatim_words=13)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -126,24 +137,49 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0).distinct()
     items = materialize(items.withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
 
-    wanted = items.select("item", "item_id", _shingles(F.col("words"), matching.shingle_words).alias("wanted"))
+    words, passage, run = F.col("words"), F.col("passage"), matching.verbatim_words
+    size = F.least(F.size(words), F.lit(matching.shingle_words))
+    wanted = items.withColumn("wanted", _shingles(words, size))
+    verbatim = F.arrays_overlap(_shingles(passage, run), _shingles(words, run)) if run else F.lit(False)
     compared = lookup_join(_candidates(docs, items, matching), wanted, "item")
-    compared = compared.withColumn("found", _shingles(F.col("passage"), matching.shingle_words))
+    compared = _trimmed(compared.withColumns({"found": _shingles(passage, size), "verbatim": verbatim}))
     similarity = _weight(F.array_intersect("found", "wanted")) / _weight(F.array_union("found", "wanted"))
     best = F.max(F.struct(similarity.alias("similarity"), -F.col("first_word"), "first_word")).alias("best")
-    matches = compared.groupBy(KEY, "item_id").agg(best).select(KEY, "item_id", "best.similarity", "best.first_word")
-    return matches.where(F.col("similarity") >= matching.similarity)
+    scored = compared.groupBy(KEY, "item_id").agg(best, F.bool_or("verbatim").alias("verbatim"))
+    matches = scored.where((F.col("best.similarity") >= matching.similarity) | F.col("verbatim"))
+    return matches.select(KEY, "item_id", "best.similarity", "best.first_word")
+
+
+def _trimmed(compared: DataFrame) -> DataFrame:
+    """Each stretch of the ``found`` shingles from the start of a run of ``wanted`` ones to the end of such a run.
+
+    The most similar stretch is among them: a wanted shingle at its edge never harms, and a foreign one never helps.
+    """
+    shared, first, last = F.col("shared"), F.col("first"), F.col("last")
+
+    def edges(step: int) -> Column:
+        return F.array_compact(
+            F.transform(shared, lambda here, at: F.when(here & ~F.get(shared, at + step).eqNullSafe(True), at))
+        )
+
+    return (
+        compared.withColumn("shared", F.transform("found", lambda shingle: F.array_contains("wanted", shingle)))
+        .withColumn("first", F.explode(edges(-1)))
+        .withColumn("last", F.explode(F.filter(edges(1), lambda at: at >= first)))
+        .withColumn("found", F.slice("found", first + 1, last - first + 1))
+        .withColumn("first_word", F.col("first_word") + first)
+    )
 
 
 def _candidates(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """The ``passage`` at each ``first_word`` where a window of a document is near a window of an ``item``.
+    """The ``passage``, from ``first_word`` on, around each window of a document that is near one of an ``item``.
 
     Each part of the index is joined in a job of its own, so that no job broadcasts more than one.
     """
     index = materialize(_index(items, matching), "item-windows")
     widths, longest, rows = index.agg(F.sort_array(F.collect_set("width")), F.max("length"), F.count("*")).first()
 
-    segments = _segments(docs, matching.segment_words, overlap=longest or 0)
+    segments = _segments(docs, matching.segment_words, overlap=2 * (longest or 0))
     by_stride = groupby(widths or [1], STRIDE_OF_WIDTH.get)
     shapes = F.array(*(_shape(stride, F.lit(list(its_widths))) for stride, its_widths in by_stride))
     probes = hamming_blocks(window_fingerprints(segments, shapes), matching.radius, 0)
@@ -168,15 +204,18 @@ def _near_windows(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame
 
 
 def _passages(near: DataFrame) -> DataFrame:
-    start = F.greatest(F.col("window_start") - F.col("offset"), F.lit(0))
-    passage = F.slice("words", start + 1, F.col("length")).alias("passage")
+    """Where an unchanged copy would stand, and as many words again on either side for what was inserted."""
+    aligned, length = F.col("window_start") - F.col("offset"), F.col("length")
+    start = F.greatest(aligned - length, F.lit(0))
+    passage = F.slice("words", start + 1, aligned + 2 * length - start).alias("passage")
     return near.select(KEY, "item", (F.col("segment_start") + start).alias("first_word"), passage).distinct()
 
 
 def _index(items: DataFrame, matching: Matching) -> DataFrame:
     """The fingerprints of the items' windows at every ``offset``: the ``item_sized`` ones, and the narrower ones."""
     length = F.size("words")
-    wide, narrow = _window_width(length), _window_width(_intact_words(length, matching))
+    intact = F.least(_intact_words(length, matching), F.lit(matching.verbatim_words))
+    wide, narrow = _window_width(length), _window_width(intact)
     sized = items.select("item", "words", length.alias("length"), wide.alias("wide"), narrow.alias("narrow"))
     windows = window_fingerprints(sized, F.array(_shape(1, F.array_distinct(F.array("wide", "narrow")))))
     offset, item_sized = F.col("window_start").alias("offset"), (F.col("width") == F.col("wide")).alias("item_sized")
@@ -184,12 +223,17 @@ def _index(items: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _intact_words(length: Column, matching: Matching) -> Column:
-    """How many words in a row stay as they are when an item gets all the edits it can afford, evenly spread."""
+    """How many words in a row stay as they are when an item gets all the edits it can afford, evenly spread.
+
+    Cutting off its ends brings in no foreign shingles, so a short item can lose more words that way.
+    """
     similarity, overlap = matching.similarity, matching.shingle_words - 1
     shingles = F.greatest(length - overlap, F.lit(1))
     lost = shingles * min(_UNEVEN_WEIGHTS * (1 - similarity) / (1 + similarity), 1 - similarity)
     runs = F.floor(lost / max(overlap, 1)) + 1
-    return F.least(F.greatest(F.ceil((shingles - F.round(lost)) / runs), F.lit(1)) + overlap, length)
+    between_edits = F.ceil((shingles - F.round(lost)) / runs)
+    between_cuts = F.floor(shingles * (1 - _UNEVEN_WEIGHTS * (1 - similarity)))
+    return F.least(F.greatest(F.least(between_edits, between_cuts), F.lit(1)) + overlap, length)
 
 
 def _segments(docs: DataFrame, length: int, overlap: int) -> DataFrame:
@@ -239,7 +283,7 @@ def _words() -> Column:
     return F.regexp_extract_all(F.upper(text_or_empty()), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
-def _shingles(words: Column, size: int) -> Column:
+def _shingles(words: Column, size: Column | int) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
     return F.transform(starts, lambda start: F.array_join(F.slice(words, start, size), " "))
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.llm.decontamination import mark_contaminated
+from reelyard.llm.decontamination import COPIES_AND_EXCERPTS, mark_contaminated
 from reelyard.llm.documents import text_or_empty
 from reelyard.llm.exact_dedup import mark_exact_duplicates
 from reelyard.llm.language_id import fit_language_model, identify_languages
@@ -35,8 +35,9 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which benchmark items each document holds."""
-    marked = mark_contaminated(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    """Which benchmark items each document holds, whole or in part."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    marked = mark_contaminated(_documents(spark, data_dir), benchmark, COPIES_AND_EXCERPTS)
     return marked.select("doc_id", "contaminated", "item_ids", "similarity")
 
 

@@ -1,8 +1,10 @@
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reelyard.llm.decontamination import (
     FINGERPRINT_BITS,
     STRIDE_OF_WIDTH,
@@ -26,6 +28,12 @@ def weighted_similarity(a, b):
     return sum(map(len, a & b)) / sum(map(len, a | b))
 
 
+def best_passage(text, item):
+    """The similarity and first word of the earliest best passage, by trying those of every length."""
+    scored = ((weighted_similarity(text[a:b], item), a) for a, b in combinations(range(len(text) + 1), 2))
+    return max(scored, key=lambda passage: passage[0])
+
+
 def test_fingerprints_are_the_majority_of_the_word_hashes(spark):
     texts = table(spark, "words array<string>", [(words(random.Random(0), 330) + ["same"] * 330,)])
     hashes = texts.select(F.transform("words", lambda word: F.xxhash64(word))).first()[0]
@@ -67,11 +75,11 @@ def test_edited_copies_get_their_exact_similarity(spark):
     item = words(rng, 70)
     passages = [item[:-1] + ["new"], ["new"] + item[1:], item[:3] + ["new"] + item[4:], item[:35], sorted(item)]
     texts = [words(rng, 21) + passage + words(rng, 50) for passage in passages]
-    best = [max(weighted_similarity(text[at : at + 70], item) for at in range(len(text))) for text in texts]
+    best = [best_passage(text, item) for text in texts]
     docs = corpus(spark, enumerate(map(" ".join, texts)))
     found = find_contamination(docs, benchmark_of(spark, [(5, " ".join(item))]))
-    assert [similarity >= 0.8 for similarity in best] == [True, True, True, False, False]
-    assert_same_rows(found, [(n, 5, best[n], 21) for n in range(3)])
+    assert [similarity >= 0.8 for similarity, _ in best] == [True, True, True, False, False]
+    assert_same_rows(found, [(n, 5, *best[n]) for n in range(3)])
 
 
 def test_randomly_edited_copies_are_found_whenever_they_are_similar_enough(spark):
@@ -90,6 +98,39 @@ def test_randomly_edited_copies_are_found_whenever_they_are_similar_enough(spark
     assert len(expected) > 900 and not missed, f"missed {len(missed)} of {len(expected)}"
 
 
+def test_shorter_and_longer_copies_are_found_whenever_they_are_similar_enough(spark):
+    # The items and their damaged copies are made up for the test.
+    rng = random.Random(5)
+    items = {n: words(rng, n) for n in [*range(10, 64), 100, 250]}
+    docs, expected = [], {}
+    for length, item in [*items.items()] * 6:
+        at, cut = rng.randrange(length), rng.randint(1, length // 4)
+        inserted = (item[:at] + words(rng, count) + item[at:] for count in (1, cut))
+        for passage in (item[:at] + item[at + 1 :], *inserted, item[:-cut], item[cut:]):
+            if (similarity := weighted_similarity(passage, item)) >= 0.8:
+                expected[len(docs), length] = similarity
+            docs.append((len(docs), " ".join(words(rng, rng.randrange(70)) + passage + words(rng, 30))))
+    benchmark = benchmark_of(spark, [(n, " ".join(item)) for n, item in items.items()])
+    matches = find_contamination(corpus(spark, docs), benchmark, Matching(segment_words=64)).collect()
+    found = {(row.doc_id, row.item_id): row.similarity for row in matches}
+    missed = expected.keys() - found.keys()
+    assert len(expected) > 800 and not missed, f"missed {len(missed)} of {len(expected)}"
+    assert all(found[copy] >= similarity for copy, similarity in expected.items())
+
+
+def test_the_pipeline_drops_excerpts_and_an_item_that_lost_an_inner_line(spark, tmp_path):
+    # The item and its remains are made up for the test.
+    item = [f"item{n}" for n in range(48)]
+    lines = [" ".join(item[:19]), " ".join(item[19:29]), " ".join(item[29:])]
+    benchmark_of(spark, [(1, "\n".join(lines))]).write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def excerpts(count):
+        return [" ".join([prose(at, at % 7), *item[at : at + count], prose(at, 9)]) for at in range(49 - count)]
+
+    docs = corpus(spark, enumerate([f"{prose(1, 9)}\n{lines[0]}\n{lines[2]}", *excerpts(13), *excerpts(12)]))
+    assert_same_rows(corpus_pipeline.decontaminate(spark, docs, str(tmp_path)).select("text"), zip(excerpts(12)))
+
+
 def test_odd_rows_of_both_tables(spark, as_if_large):
     item = f"Straße, {prose(7, 20)}."
     benchmark = benchmark_of(spark, [(1, item), (1, item), (2, item), (None, prose(8, 9)), (3, None), (4, "...")])
