@@ -4,12 +4,19 @@ The phrases are the telling words of the public licence texts and of their usual
 case, American spelling, and only letters and digits between single spaces. Licences have their SPDX names.
 """
 
-# A sentence without one of these word stems is not compared with the phrases.
+# A sentence whose normal form has one of these word stems is legal, even if none of the phrases is in it.
 LEGAL_STEMS = (
-    *("licen", "right", "permi", "distribut", "warrant", "acknowledg", "as is", "public domain"),
+    *("licen", "right", "permi", "distribut", "warrant", "acknowledg", " as is ", "public domain"),
     *("gpl", "creative commons", "released under", "published under", "provided under", "available under"),
 )
 
+# Everyday words of the phrases that have no legal stem. A sentence with only these is legal if a phrase is in it.
+# A bare "or later" is not among them: "Needs Python 3 or later." must not widen the licence stated before it.
+EVERYDAY_STEMS = (
+    *("subject to", "governed by", "it under", "any later version"),
+    *("advertising materials", "endorse or promote", "software is provided"),
+)
+
 _UNDER = "(?:(?:licensed|released|distributed|available|published|provided|it) under|subject to|governed by)"
 _NOTICE = f"(?:{_UNDER} (?:the terms of )?(?:the |an? )?|spdx license identifier |^license )"
 _VERSION = "(?: license)?(?: as published by the free software foundation)?(?: either)? (?:version |v ?)?"

@@ -1,6 +1,6 @@
 """Recognizing licences by their sentences (German, Manabe and Inoue, 2010), in DataFrame functions only.
 
-A text is split into sentences. Those with a legal word are normalized and mapped to the ids of known sentences,
+A text is split into normalized sentences. Those with a telling word are mapped to the ids of known sentences,
 and ordered rules then match the sequence of ids. The scan works row by row and shuffles nothing.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.llm.documents import let, text_or_empty
-from reelyard.llm.licence_rules import LEGAL_STEMS, RULES, SENTENCES, TERMS
+from reelyard.llm.licence_rules import EVERYDAY_STEMS, LEGAL_STEMS, RULES, SENTENCES, TERMS
 
 UNKNOWN = "?"
 
@@ -51,11 +51,12 @@ def sentence_ids(text: Column, sentences: Mapping[str, str] = SENTENCES) -> Colu
             for name, phrase in sentences.items()
         ]
         ids = F.sort_array(F.filter(F.array(*places), lambda place: place["at"] > 0))["id"]
-        return let(ids, lambda known: F.when(F.size(known) > 0, known).otherwise(F.array(F.lit(UNKNOWN))))
+        legal = _has_stem(sentence, LEGAL_STEMS)
+        return let(ids, lambda known: F.when((F.size(known) == 0) & legal, F.array(F.lit(UNKNOWN))).otherwise(known))
 
     split = F.split(F.regexp_replace(F.lower(text), _TAG_LINE, "$1. "), _SENTENCE_END)
-    legal = F.filter(split, lambda sentence: F.greatest(*(sentence.contains(stem) for stem in LEGAL_STEMS)))
-    return F.flatten(F.transform(F.transform(legal, _normalize), identify))
+    telling = F.filter(F.transform(split, _normalize), lambda words: _has_stem(words, LEGAL_STEMS + EVERYDAY_STEMS))
+    return F.flatten(F.transform(telling, identify))
 
 
 def match_rules(ids: Column, rules: Sequence[tuple[str, Sequence[str]]] = RULES) -> Column:
@@ -79,6 +80,11 @@ def _normalize(sentence: Column) -> Column:
     return F.replace(words, F.lit("licence"), F.lit("license"))
 
 
+def _has_stem(sentence: Column, stems: Sequence[str]) -> Column:
+    padded = F.concat(F.lit(" "), sentence, F.lit(" "))
+    return let(padded, lambda words: F.greatest(*(words.contains(stem) for stem in stems)))
+
+
 def _in_a_row(ids: Column) -> Column:
     return F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">"))
 

@@ -47,6 +47,36 @@ def test_licences_are_told_by_their_sentences_and_their_order(spark):
     assert scanned[15].licence_sentences == ["mit-grant", "?", "mit-keep-notice"]
 
 
+def scanned_column(spark, texts, name):
+    return [row[name] for row in scan_licences(corpus(spark, enumerate(texts))).orderBy("doc_id").collect()]
+
+
+def test_phrases_are_known_when_wrapped_or_without_a_legal_word(spark):
+    # The notices are made up for the test.
+    cases = {
+        "Released\nunder CC BY-NC 4.0.": ["notice:CC-BY-NC-4.0"],
+        "It is dedicated to the public\n * domain.": ["public-domain"],
+        "This work is subject to CC BY-NC 4.0.": ["notice:CC-BY-NC-4.0"],
+        "Use is governed by the MPL 2.0.": ["notice:MPL-2.0"],
+        "You may use it under CC0.": ["notice:CC0-1.0"],
+        "The software is provided as-is.": ["as-is"],
+        "Or, at your option, any later version.": ["or-later"],
+        "All advertising materials mentioning features or use of this software must display it.": ["bsd-advertising"],
+        BSD[3].replace("permission", "consent"): ["bsd-endorsement"],
+        "Released\nunder terms of our own.": ["?"],
+    }
+    assert scanned_column(spark, cases, "licence_sentences") == list(cases.values())
+
+
+def test_everyday_sentences_neither_break_nor_widen_a_licence(spark):
+    # The notices are made up for the test.
+    cases = {
+        f"{MIT_GRANT} Plans are subject to change. It has\nissues. {MIT_NOTICE}": ["MIT"],
+        "Released under the GPL v2. Needs Python 3 or later.": ["GPL-2.0-only"],
+    }
+    assert scanned_column(spark, cases, "licences") == list(cases.values())
+
+
 def test_odd_rows_state_nothing(spark):
     scanned = scan_licences(corpus(spark, ODD_ROWS)).collect()
     assert [row[2:] for row in scanned] == [([], [], "unstated")] * len(ODD_ROWS)
