@@ -19,13 +19,17 @@ _JOINED_COLUMNS = {
 
 
 def build_warehouse(
-    spark: SparkSession, locations: Mapping[str, str], database: str = DEFAULT_DATABASE, format: str = "csv"
+    spark: SparkSession,
+    locations: Mapping[str, str],
+    database: str = DEFAULT_DATABASE,
+    format: str = "csv",
+    text_compression: str = "gzip",
 ) -> DataFrame:
     """Register each dataset's folder in the database, store ``all_info`` there, and return it as stored.
 
     The database and the five external tables are created if absent, and the database becomes the current
     one. If ``all_info`` exists, the job fails before changing anything. As text it repeats a movie's credits
-    for every rating; ``format="parquet"`` is many times smaller.
+    for every rating, so its files are compressed. A movie's rows are adjacent, and the repeats then cost little.
     """
     require_absent(spark, f"{database}.{ALL_INFO}")
     ensure_database(spark, database)
@@ -37,4 +41,4 @@ def build_warehouse(
 
     with scratch_scope():
         wide = join_all_info(*map_concurrently(spark, parse_once, _JOINED_COLUMNS))
-        return save_table(wide, f"{database}.{ALL_INFO}", format)
+        return save_table(wide, f"{database}.{ALL_INFO}", format, text_compression)

@@ -88,14 +88,16 @@ def drop_external_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE {lines}")
 
 
-def save_table(df: DataFrame, name: str, format: str = "csv") -> DataFrame:
+def save_table(df: DataFrame, name: str, format: str = "csv", text_compression: str = "none") -> DataFrame:
     """Store the rows as a new managed table and return them as the catalog reads them back.
 
-    A CSV table has comma-separated, newline-ended records and no header, and keeps every value intact.
+    A CSV table has comma-separated, newline-ended records and no header, and keeps every value intact. Its files are
+    compressed with the codec that ``text_compression`` names.
     """
     spark = df.sparkSession
     require_absent(spark, name)
     as_text = df.write.format("csv").options(multiLine="true", maxRecordsPerFile=_RECORDS_PER_FILE, **WRITE_OPTIONS)
+    as_text = as_text.option("compression", text_compression)
     if format != "csv":
         df.write.format(format).saveAsTable(name)
     elif len(df.columns) == 1:

@@ -10,6 +10,7 @@ from reelyard.recommender.model import RatingModel
 from reelyard.sources import schemas
 from reelyard.sources.catalog import TableExistsError, drop_external_table, scratch_database
 from reelyard.sources.csv_files import export_csv_folders
+from reelyard.sources.filesystem import SharedPath
 from reelyard.sources.store import TableStore
 from reelyard.sources.tables import read_datasets, read_table
 from reelyard.warehouse import all_info
@@ -95,6 +96,19 @@ def test_the_warehouse_types_its_columns_as_the_direct_join_does(spark, database
     assert_same_rows(built.select("id", "popularity"), enumerate([None] * 7 + [INF, 2.5]))
 
 
+def test_credits_that_repeat_for_every_rating_take_little_room(spark, database, tmp_path):
+    casts = str([{"id": n, "name": f"Person {n}"} for n in range(100)])
+    datasets = {name: table(spark, schema, []) for name, schema in schemas.DECLARED.items()} | {
+        "metadata": catalogue(spark, movie(1)),
+        "ratings": ratings_of(spark, [(n, 1, 3.0, n) for n in range(2000)]),
+        "credits": table(spark, schemas.CREDITS, [(casts, "[]", 1)]),
+    }
+    built = warehouse_build.build_warehouse(spark, export_csv_folders(spark, datasets, str(tmp_path)), database)
+    records = [(f',,[],1{"," * 11}3.0,{n},"{casts}",[]',) for n in range(2000)]
+    assert_same_rows(spark.read.text(built.inputFiles()), records)
+    assert sum(SharedPath(spark, file).size() for file in built.inputFiles()) < 2000 * len(casts) / 20
+
+
 def test_rating_files_are_loaded_from_the_command_line(spark, small_data, csv_inputs, database, tmp_path):
     for _ in range(2):
         cli.main(["load-rating-files", f"{csv_inputs}/ratings", f"{database}.ratings", str(tmp_path)])
