@@ -1,8 +1,9 @@
 """For every item, the items that share the most members with it, exactly and without a self-join.
 
-Joining memberships to themselves would emit every pair within a member's items. Instead each task owns
-some items and receives, as arrays, the baskets of their members. It counts partners in memory and emits
-only the best. An item with too many members for one task is shared by several, whose counts are added.
+Joining memberships to themselves would emit every pair within a member's items. Instead the items are dealt into
+groups, with a task for every two groups. It owns the items of the first and receives, as arrays, what their members
+hold of the second, so a membership is copied once per group however large its basket. The task counts partners in
+memory and emits only the best. An item with too many members for one task is shared by several, whose counts are added.
 """
 
 import math
@@ -17,14 +18,14 @@ from pyspark.sql import functions as F
 from reelyard.operators.batches import ship_with_tasks
 from reelyard.operators.joins import lookup_join
 from reelyard.operators.ranking import top_per_group
-from reelyard.operators.sizing import partitions_for
 from reelyard.sources.scratch import materialize
 
 ENTRIES_PER_TASK = 8_000_000
 ENTRIES_PER_BASKET = 4096
 
 _MAX_FLAGGED_MEMBERS = 62
-_ENTRY_FIELDS = ("item", "members", "flags")
+_PAIRS_PER_STEP = 2**18
+_ITEM_FACTS = ("members", "flags", "left_out", "sharers")
 _COUNT_COLUMNS = ["item", "partner", "item_members", "partner_members", "counted", "flagged"]
 
 
@@ -51,26 +52,33 @@ def top_cooccurring(
 
     sized = lookup_join(pairs, members, "member", "left").withColumn("flag", flag.cast("bigint"))
     items = sized.groupBy("item").agg(
-        F.count("*").alias("members"), F.bit_or("flag").alias("flags"), F.sum("items").alias("load")
+        F.count("*").alias("members"),
+        F.bit_or("flag").alias("flags"),
+        F.count("items").alias("entries"),
+        F.sum("items").alias("load"),
     )
     left_out = F.col("left_out")
     spared = sum(F.when(left_out.bitwiseAND(bit) != 0, size).otherwise(0) for bit, (_, size) in flagged.items())
     items = items.withColumn("left_out", _lowest_bits(F.col("flags"), min_shared - 1))
     items = items.withColumn("load", F.col("load") - spared)
     items = materialize(items.where((F.col("members") >= min_shared) & (F.col("load") > 0)), "items")
-    entries = lookup_join(sized.where(F.col("items").isNotNull()), items, "item", keys_like=pairs)
 
-    (load,) = items.agg(F.sum("load")).first()
-    partitions = partitions_for(pairs)
-    tasks = partitions * max(math.ceil((load or 0) / (entries_per_task * partitions)), 1)
+    (entry_count,) = items.agg(F.sum("entries")).first()
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    groups = math.ceil(max((entry_count or 0) / entries_per_task, math.sqrt(cores)))
+    items = items.withColumn("sharers", F.least(F.ceil(F.col("load") / entries_per_task), F.lit(groups)))
+    entries = lookup_join(sized.where(F.col("items").isNotNull()), items, "item", keys_like=pairs)
+    owner = (_group(groups) + F.pmod(F.xxhash64("member"), F.col("sharers"))) % groups
+    owner = F.when(F.col("flag").bitwiseAND(left_out) == 0, owner).alias("owner")
+    entries = materialize(entries.select("member", "item", "items", owner), "entries")
 
-    def count_partners(baskets: pa.Table) -> pa.Table:
-        return _count_partners(baskets, k, min_shared)
+    def count_partners(baskets: pa.Table, facts: pa.Table) -> pa.Table:
+        return _count_partners(baskets, facts, k, min_shared)
 
+    delivered = _deliver_baskets(entries, groups, entries_per_basket), _deliver_facts(items, groups)
+    baskets, facts = (side.repartitionById(groups**2, "task").groupBy("task") for side in delivered)
     counts = (
-        _deliver_baskets(entries, tasks, entries_per_task, entries_per_basket)
-        .repartitionById(partitions, "task")
-        .groupBy("task")
+        baskets.cogroup(facts)
         .applyInArrow(count_partners, ", ".join(f"{name} bigint" for name in _COUNT_COLUMNS))
         .groupBy("item", "partner", "item_members", "partner_members")
         .agg((F.sum("counted") + F.max("flagged")).alias("shared"))
@@ -88,56 +96,64 @@ def _lowest_bits(bits: Column, count: int) -> Column:
     return bits.bitwiseXOR(higher)
 
 
-def _deliver_baskets(entries: DataFrame, tasks: int, entries_per_task: int, entries_per_basket: int) -> DataFrame:
-    """Per task and bounded part of a member's basket: that part, and the member's items that the task owns."""
-    parts = F.ceil(F.col("items") / entries_per_basket)
-    baskets = entries.groupBy("member", F.pmod(F.xxhash64("item"), parts).alias("part")).agg(
-        F.collect_list(F.struct(*_ENTRY_FIELDS)).alias("basket")
-    )
-    sharers = F.ceil(F.col("load") / entries_per_task)
-    task = F.pmod(F.hash("item") + F.pmod(F.xxhash64("member"), sharers), F.lit(tasks)).cast("int")
-    orders = (
-        entries.where(F.col("flag").bitwiseAND(F.col("left_out")) == 0)
-        .groupBy("member", task.alias("task"), parts.alias("parts"))
-        .agg(F.collect_list(F.struct("item", "members", "left_out", (sharers == 1).alias("whole"))).alias("owned"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    )
-    return orders.join(baskets.hint("merge"), ["member", "part"]).select(
-        "task", "owned", *[F.col("basket")[name].alias(name) for name in _ENTRY_FIELDS]
-    )
+def _group(groups: int | Column) -> Column:
+    return F.pmod(F.xxhash64("item"), F.lit(groups))
+
+
+def _task(owner: Column, group: Column, groups: int) -> Column:
+    return (owner % groups * groups + group % groups).cast("int").alias("task")
 
 
-def _count_partners(baskets: pa.Table, k: int, min_shared: int) -> pa.Table:
+def _deliver_baskets(entries: DataFrame, groups: int, entries_per_basket: int) -> DataFrame:
+    """Per task and member, in bounded parts: the items ``owned`` by the task, and each ``item`` to pair them with."""
+    part = _group(groups * F.ceil(F.col("items") / (groups * entries_per_basket))).alias("part")
+    baskets = entries.groupBy("member", part).agg(F.collect_list("item").alias("item"))
+    orders = entries.where(F.col("owner").isNotNull()).groupBy("member", "owner", part)
+    orders = orders.agg(F.collect_list("item").alias("owned")).drop("part")
+    task = _task(F.col("owner"), F.col("part"), groups)
+    return orders.join(baskets.hint("merge"), "member").select(task, "owned", "item")
+
+
+def _deliver_facts(items: DataFrame, groups: int) -> DataFrame:
+    """Per task, the facts of the items that it owns or may find as partners."""
+    items = items.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    owned = items.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("sharers") - 1)))
+    owned = owned.select(_task(_group(groups) + F.col("share"), F.col("other"), groups), "item", *_ITEM_FACTS)
+    return owned.union(items.select(_task(F.col("other"), _group(groups), groups), "item", *_ITEM_FACTS))
+
+
+def _count_partners(baskets: pa.Table, facts: pa.Table, k: int, min_shared: int) -> pa.Table:
     """Count the partners of each owned item: the best ``k`` if the task has all its members, else all."""
-    entries, entry_members, entry_flags = (pc.list_flatten(baskets[name]).to_numpy() for name in _ENTRY_FIELDS)
-    ids, first, entries = np.unique(entries, return_index=True, return_inverse=True)
-    members, flags, entries = entry_members[first], entry_flags[first], entries.astype(np.int32)
-    sizes = pc.list_value_length(baskets["item"]).to_numpy()
-    ends = np.cumsum(sizes)
-
-    results = []
-    for item, rows in _owned_items(baskets["owned"].combine_chunks()):
-        positions = np.repeat(ends[rows] - np.cumsum(sizes[rows]), sizes[rows])
-        partners, counted = np.unique(entries[positions + np.arange(len(positions))], return_counts=True)
-        flagged = np.bitwise_count(flags[partners] & item["left_out"])
-        shared, kept = counted + flagged, np.flatnonzero(ids[partners] != item["item"])
-        if item["whole"]:
-            kept = kept[shared[kept] >= min_shared]
-            closeness = shared[kept].astype(float) ** 2 / members[partners[kept]]
-            kept = kept[np.argsort(-closeness, kind="stable")[:k]]
-        partners = partners[kept]
-        columns = (item["item"], ids[partners], item["members"], members[partners], counted[kept], flagged[kept])
-        results.append(np.array(np.broadcast_arrays(*columns), dtype=np.int64))
+    ids, first = np.unique(facts["item"].to_numpy(), return_index=True)
+    members, flags, left_out, sharers = (facts[name].to_numpy()[first] for name in _ITEM_FACTS)
+
+    results = [np.empty((len(_COUNT_COLUMNS), 0), np.int64)]
+    for items, partners, counted in _counted_pairs(baskets, pa.array(ids)) if len(baskets) else ():
+        flagged = np.bitwise_count(flags[partners] & left_out[items])
+        shared, is_split = counted + flagged, sharers[items] > 1
+        kept = np.flatnonzero((items != partners) & (is_split | (shared >= min_shared)))
+        closeness = shared[kept].astype(float) ** 2 / members[partners[kept]]
+        kept = kept[np.lexsort((-closeness, items[kept]))]
+        kept = kept[is_split[kept] | (np.arange(len(kept)) - np.searchsorted(items[kept], items[kept]) < k)]
+        items, partners = items[kept], partners[kept]
+        columns = (ids[items], ids[partners], members[items], members[partners], counted[kept], flagged[kept])
+        results.append(np.array(columns, dtype=np.int64))
     return pa.table(list(np.hstack(results)), _COUNT_COLUMNS)
 
 
-def _owned_items(owned: pa.ListArray) -> Iterator[tuple[dict, np.ndarray]]:
-    """Each item that the task owns, with the rows of its members' baskets."""
-    items, rows = owned.flatten(), pc.list_parent_indices(owned).to_numpy()
-    ids = items.field("item").to_numpy()
-    order = np.argsort(ids)
-    for group in np.split(order, np.flatnonzero(np.diff(ids[order])) + 1):
-        yield items[group[0]].as_py(), rows[group]
+def _counted_pairs(baskets: pa.Table, ids: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For a few owned items at a time, in order: the places in ``ids`` of item and partner, and their count."""
+    entries, owned = (pc.index_in(pc.list_flatten(baskets[name]), ids).to_numpy() for name in ("item", "owned"))
+    sizes, owned_sizes = (pc.list_value_length(baskets[name]).to_numpy() for name in ("item", "owned"))
+    ends, order = np.cumsum(sizes), np.argsort(owned)
+    owned, basket_rows = owned[order], np.repeat(np.arange(len(baskets), dtype=np.int32), owned_sizes)[order]
+    steps = np.cumsum(np.bincount(owned, sizes[basket_rows])) // _PAIRS_PER_STEP
+    cuts = np.searchsorted(owned, np.flatnonzero(np.diff(steps)) + 1)
+    for items, rows in zip(np.split(owned, cuts), np.split(basket_rows, cuts)):
+        positions = np.repeat(ends[rows] - np.cumsum(sizes[rows]), sizes[rows])
+        pairs = np.repeat(items.astype(np.int64) << 32, sizes[rows]) | entries[positions + np.arange(len(positions))]
+        pairs, counted = np.unique(pairs, return_counts=True)
+        yield pairs >> 32, pairs & (2**32 - 1), counted
 
 
 ship_with_tasks(__name__)

@@ -51,5 +51,16 @@ def test_heavy_members_with_different_items_cause_no_quadratic_counting(spark, m
     assert delivered[0].selectExpr("sum(size(owned) * size(item))").first()[0] <= 4 * len(light)
 
 
+def test_large_baskets_are_not_copied_for_each_of_their_items(spark, monkeypatch):
+    deliver, sent = cooccurrence._deliver_baskets, []
+    monkeypatch.setattr(cooccurrence, "_deliver_baskets", lambda *args: sent.append(deliver(*args)) or sent[0])
+    monkeypatch.setattr(cooccurrence, "_PAIRS_PER_STEP", 500)
+    rng = random.Random(3)
+    memberships = [(member, item) for member in range(10) for item in rng.sample(range(600), 200)]
+    actual = top_cooccurring(table(spark, SCHEMA, memberships), 4, 3, entries_per_task=2000)
+    assert_same_rows(actual, brute_force(memberships, 4, 3))
+    assert sent[0].selectExpr("sum(size(item))").first()[0] <= 20 * len(memberships)
+
+
 def test_items_without_partners_give_no_rows(spark):
     assert rows(top_cooccurring(table(spark, SCHEMA, [(1, 1), (2, 1), (3, 2)]), 10)) == []
