@@ -4,7 +4,9 @@ A rating reaches the catalogue through ``links``, which gives its ``movieid`` a
 answer allows, ratings are totalled per movie first, so only those totals are joined.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.catalogue.entities import directors, movie_genres
@@ -13,11 +15,13 @@ from reelyard.catalogue.statistics import MEASURES
 from reelyard.functions.epoch import utc_year
 from reelyard.operators.combining import with_all_labels
 from reelyard.operators.correlation import correlate_with_samples, pooled_moments, sample_moments
-from reelyard.operators.joins import lookup_join
+from reelyard.operators.joins import Salting, lookup_join
 from reelyard.operators.ranking import top_per_group
 from reelyard.ratings.selection import dated_ratings, usable_ratings
 from reelyard.sources.scratch import materialize
 
+RATINGS_PER_TASK = 1_000_000
+
 # A sketch keeps 2**14 hashes: it is exact up to that many users, and beyond has a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -85,17 +89,29 @@ def audience_per_genre(ratings: DataFrame, links: DataFrame, movies: DataFrame)
 
 
 def user_genre_profiles(ratings: DataFrame, links: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per user and genre: how many ratings and how high, beside the user's overall mean and as a share."""
+    """Per user and genre: how many ratings and how high, beside the user's overall mean and as a share.
+
+    The ratings are dealt by user into tasks of bounded size before they multiply by genre. Hot users are spread.
+    """
     ratings = usable_ratings(ratings).select("userid", "movieid", "rating")
-    overall = ratings.groupBy("userid").agg(F.count("*").alias("user_ratings"), F.avg("rating").alias("user_mean"))
-    return (
-        lookup_join(ratings, _genres_by_movieid(links, movies), "movieid")
-        .groupBy("userid", "genre")
-        .agg(F.count("*").alias("rating_count"), F.avg("rating").alias("mean_rating"))
-        .join(overall, "userid")
-        .withColumn("rating_share", F.col("rating_count") / F.col("user_ratings"))
-        .drop("user_ratings")
-    )
+    tasks = max(math.ceil(ratings.count() / RATINGS_PER_TASK), ratings.sparkSession.sparkContext.defaultParallelism)
+    salting = Salting.measure(ratings, "userid", tasks)
+    genres = _genres_by_movieid(links, movies).groupBy("movieid").agg(F.collect_list("genre").alias("genres"))
+    rows = lookup_join(ratings, materialize(genres, "genre-lists"), "movieid", "left")
+
+    # Every rating also counts under a null genre, which so holds the user's overall figures.
+    genre = F.explode(F.array_append(F.coalesce("genres", F.array()), F.lit(None).cast("string")))
+    rows = salting.spread(rows).repartition(tasks, *salting.join_columns).withColumn("genre", genre)
+    totals = rows.groupBy(*salting.join_columns, "genre")
+    totals = totals.agg(F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum"))
+    if salting.ways:
+        totals = totals.repartition(tasks, "userid")
+
+    def overall(figure: str) -> Column:
+        return F.max(F.when(F.isnull("genre"), F.col(figure))).over(Window.partitionBy("userid"))
+
+    figures = {"user_mean": overall("mean_rating"), "rating_share": F.col("rating_count") / overall("rating_count")}
+    return totals.groupBy("userid", "genre").agg(*_count_and_mean()).withColumns(figures).where("genre IS NOT NULL")
 
 
 def director_ratings(ratings: DataFrame, links: DataFrame, credits: DataFrame) -> DataFrame:

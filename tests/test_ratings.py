@@ -1,4 +1,4 @@
-"""The rating reports that estimate, against exact counts."""
+"""The rating reports that estimate or divide their work, against exact counts."""
 
 from collections import Counter
 
@@ -27,6 +27,18 @@ def test_large_audiences_are_close_and_unmoved_by_repeats(spark):
     assert len(estimates) == 1 and abs(estimates.pop() - 200_000) < 0.05 * 200_000
 
 
+def test_genre_profiles_are_summed_in_bounded_tasks_even_for_a_hot_user(spark, monkeypatch):
+    monkeypatch.setattr(audience, "RATINGS_PER_TASK", 10, raising=False)
+    votes = [(0, n % 4, 1.0 + n % 4) for n in range(100)] + [(user, 1, 3.0) for user in range(1, 101)]
+    links = table(spark, "movieid bigint, tmdbid bigint", [(0, 5), (1, 6)])
+    genres = [(5, "[{'name': 'Drama'}, {'name': 'War'}]"), (6, "[{'name': 'War'}]")]
+    movies = table(spark, "id_ori bigint, genres string", genres)
+    profiles = audience.user_genre_profiles(ratings_of(spark, votes), links, movies)
+    hot = [(0, "Drama", 25, 1.0, 2.5, 0.25), (0, "War", 50, 1.5, 2.5, 0.5)]
+    assert_same_rows(profiles, hot + [(user, "War", 1, 3.0, 3.0, 1.0) for user in range(1, 101)])
+    assert profiles.rdd.getNumPartitions() >= len(votes) / 10
+
+
 def test_the_most_rated_movies_are_within_their_bounds(spark, odd_data):
     counts = Counter(row.movieid for row in queries.raw_ratings(spark, odd_data).collect() if row.movieid is not None)
     top = queries.approx_most_rated_movies(spark, odd_data).collect()
