@@ -1,14 +1,34 @@
 """Separating each movie's quality from each user's generosity."""
 
 from contextlib import closing
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.blocked import BlockedTable
+from reelyard.operators.alternating import AlternatingBlocks
+from reelyard.operators.batches import ship_with_tasks
 from reelyard.operators.combining import stack_labelled
-from reelyard.ratings.selection import usable_ratings
-from reelyard.sources.scratch import materialize
+from reelyard.ratings.selection import SIDES, usable_ratings
+
+
+class _DampedMean(NamedTuple):
+    """The rule that makes a bias, held as a vector of one number, from what the other side leaves unexplained."""
+
+    global_mean: float
+    damping: float
+    size: int = 1
+    dtype: type = np.float64
+
+    def sums(self, biases: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+        return (ratings - self.global_mean - biases[:, :, 0]).sum(axis=1, keepdims=True)
+
+    def solve(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return sums / (counts[:, None] + self.damping)
+
+    def fit(self, biases: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+        return self.solve(self.sums(biases, ratings), np.full(*ratings.shape))
 
 
 def fit_biases(ratings: DataFrame, passes: int = 10, damping: float = 10.0) -> DataFrame:
@@ -22,21 +42,11 @@ def fit_biases(ratings: DataFrame, passes: int = 10, damping: float = 10.0) -> D
     if passes < 1:
         raise ValueError(f"passes must be positive, got {passes}")
     ratings = usable_ratings(ratings).select("userid", "movieid", "rating")
-    global_mean = F.lit(ratings.agg(F.avg("rating")).first()[0]).cast("double")
-    unexplained = F.sum(F.col("rating") - global_mean - F.col("bias"))
-    figures = [F.count("*").alias("rating_count"), (unexplained / (F.count("*") + damping)).alias("bias")]
-
-    def damped_means(rows: DataFrame, key: str) -> DataFrame:
-        return materialize(rows.groupBy(key).agg(*figures), "biases")
-
-    with (
-        closing(BlockedTable(ratings, "userid", "movieid")) as by_user,
-        closing(BlockedTable(ratings, "movieid", "userid")) as by_movie,
-    ):
-        with_user_bias = ratings.withColumn("bias", F.lit(0.0))
-        for _ in range(passes):
-            movies = damped_means(with_user_bias, "movieid")
-            users = damped_means(by_user.join(movies.drop("rating_count")), "userid")
-            with_user_bias = by_movie.join(users.drop("rating_count"))
-    sides = {"user": users.withColumnRenamed("userid", "id"), "movie": movies.withColumnRenamed("movieid", "id")}
-    return stack_labelled(sides, "side").withColumn("global_mean", global_mean)
+    count, global_mean = ratings.agg(F.count("*"), F.avg("rating").cast("double")).first()
+    with closing(AlternatingBlocks(ratings, list(SIDES.values()), "rating", count)) as blocks:
+        sides = blocks.fit(_DampedMean(global_mean, damping), F.array(F.lit(0.0)), passes)
+    figures = [F.col("vector")[0].alias("bias"), F.lit(global_mean).cast("double").alias("global_mean")]
+    return stack_labelled(dict(zip(SIDES, sides)), "side").select("side", "id", "rating_count", *figures)
+
+
+ship_with_tasks(__name__)

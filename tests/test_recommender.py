@@ -19,6 +19,7 @@ from reelyard.recommender.model import AlsSettings, RatingModel, predict_ratings
 from reelyard.recommender.popular import first_unseen
 from reelyard.recommender.training import fit_als
 from reelyard.sessions import settings
+from reelyard.sources import scratch
 from reelyard.sources.store import TableStore
 from tests.factors import assert_best_lists, best_vectors, vectors_of
 from tests.helpers import AS_IF_LARGE, NAN, assert_same_rows, catalogue, movie, ratings_of, rows, table
@@ -192,6 +193,17 @@ def test_biases_with_a_hot_user_and_a_hot_movie(spark, as_if_large, passes):
     assert_same_rows(actual, [(side, key, value) for side in bias for key, value in bias[side].items()])
 
 
+def test_biases_leave_nothing_on_disk_but_their_two_tables(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path))
+    biases = fit_biases(ratings_of(spark, [(1, 2, 3.0)]), passes=3)
+    assert_same_rows(biases, [("user", 1, 1, 0.0, 3.0), ("movie", 2, 1, 0.0, 3.0)])
+    assert len(list(tmp_path.iterdir())) == 2
+
+
+def test_no_usable_ratings_give_no_biases(spark):
+    assert rows(fit_biases(ratings_of(spark, [(1, None, 3.0)]), passes=1)) == []
+
+
 def test_tuning_refits_the_best_candidate_and_never_sees_the_test_rows(spark, odd_data, parts, train):
     fit, validate, test = splitting.hold_out(raw_ratings(spark, odd_data), tuning.FIT_VALIDATE_TEST)
     assert_same_rows(test, parts[1])
