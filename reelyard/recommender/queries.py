@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelyard.catalogue.queries import cleaned_movies
 from reelyard.operators.combining import stack_labelled
 from reelyard.ratings.queries import movie_titles, raw_ratings
-from reelyard.ratings.selection import usable_ratings
+from reelyard.ratings.selection import usable_ratings, without_times
 from reelyard.recommender import biases, content, evaluation, incremental, lists, popular, splitting, tuning
 from reelyard.recommender.model import RatingModel, predict_ratings
 from reelyard.recommender.training import fit_als
@@ -61,7 +61,7 @@ def rating_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare four settings on validation data, store the best model, and return the comparison."""
-    fit, validate, _ = splitting.hold_out(raw_ratings(spark, data_dir), tuning.FIT_VALIDATE_TEST)
+    fit, validate, _ = splitting.hold_out(without_times(raw_ratings(spark, data_dir)), tuning.FIT_VALIDATE_TEST)
     result = tuning.tune_als(fit, validate)
     result.model.save(scratch_store(spark, "model"))
     return result.report

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelyard.operators import alternating, block_fitting
 from reelyard.operators.alternating import AlternatingBlocks
+from reelyard.operators.batches import unpacked
 from reelyard.operators.least_squares import Ridge
 from reelyard.recommender.model import AlsSettings
 from reelyard.recommender.training import fit_als
@@ -45,3 +46,27 @@ def test_training_leaves_nothing_on_disk_but_the_model(spark, monkeypatch, tmp_p
     monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path))
     fit_als(ratings_of(spark, votes), AlsSettings(max_iter=3))
     assert len(list(tmp_path.iterdir())) == 2
+
+
+@pytest.mark.parametrize("count", [2000, 12], ids=["full sections", "empty sections"])
+def test_sorting_in_sections_changes_no_vector_and_delivers_none_twice(spark, as_if_large, monkeypatch, votes, count):
+    monkeypatch.setattr(alternating, "ROWS_PER_SECTION", max(count // 30, 1))
+    votes, store, delivered = votes[:count], alternating._stored, []
+
+    def recording(parcels, folder):
+        stored = store(parcels, folder)
+        vectors = stored.where((F.col("kind") == block_fitting.VECTORS) & (F.col("part") >= 0))
+        delivered.append([id for row in vectors.collect() for id in unpacked(bytes(row.data))["id"]])
+        return stored
+
+    monkeypatch.setattr(alternating, "_stored", recording)
+    with closing(AlternatingBlocks(ratings_of(spark, votes), ("userid", "movieid"), "rating", count)) as blocks:
+        fitted = blocks.fit(Ridge(2, 0.1), F.expr("array(1D, id % 7)"), 1)
+        assert blocks._sections > 1
+    _, _, by_first_pass, _ = delivered
+    assert 0 < len(by_first_pass) == len(set(by_first_pass))
+
+    start = {user: np.array([1.0, user % 7]) for user, _, _ in votes}
+    movies = best_vectors([(item, user, rating) for user, item, rating in votes], start, 0.1)
+    for side, expected in zip(fitted, (best_vectors(votes, movies, 0.1), movies)):
+        assert vectors_of(side) == {id: pytest.approx(vector, abs=1e-4) for id, vector in expected.items()}
