@@ -3,6 +3,7 @@
 from contextlib import closing
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,3 +71,21 @@ def test_sorting_in_sections_changes_no_vector_and_delivers_none_twice(spark, as
     movies = best_vectors([(item, user, rating) for user, item, rating in votes], start, 0.1)
     for side, expected in zip(fitted, (best_vectors(votes, movies, 0.1), movies)):
         assert vectors_of(side) == {id: pytest.approx(vector, abs=1e-4) for id, vector in expected.items()}
+
+
+def test_ids_with_equally_many_rows_are_fitted_together_across_a_million_rows():
+    ids, calls = np.repeat(np.arange(20_000), np.arange(20_000) % 100 + 1), []
+
+    class Counting(Ridge):
+        def fit(self, features, labels):
+            calls.append(len(labels))
+            return super().fit(features, labels)
+
+    zeros = np.zeros(len(ids), int)
+    dealt = block_fitting._parcel(block_fitting.ROWS, 0, id=ids, hot=zeros > 0, other=zeros, delivery=zeros, label=ids)
+    section = block_fitting.lay_out(pa.Table.from_batches([dealt])).to_batches()
+    delivery = block_fitting._parcel(block_fitting.VECTORS, 0, id=zeros[:1], vector=np.ones((1, 1)))
+    parcels = block_fitting.refit(Counting(1, 1.0), 1, range(1), None, [*section, delivery])
+    fitted = unpacked(*(parcel["data"][0].as_py() for parcel in parcels))
+    assert (fitted["vector"][:, 0] == fitted["id"] / 2).all()
+    assert sum(calls) == 20_000 and len(calls) < 150
