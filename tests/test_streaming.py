@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import types as T
 
+from reelyard.recommender import incremental
 from reelyard.recommender.incremental import RATING_HISTORY
 from reelyard.recommender.lists import USER_LISTS
 from reelyard.recommender.model import FACTOR_SCHEMA, AlsSettings, RatingModel
@@ -224,3 +225,27 @@ def test_retraining_is_a_step_of_its_own_and_unusable_batches_change_nothing(inb
     users, movies = vectors_of(model.users), vectors_of(model.movies)
     assert all(users[user] == pytest.approx(best, abs=1e-4) for user, best in best_vectors(votes, movies, 0.1).items())
     assert_best_lists(store.read(USER_LISTS), users, movies)
+
+
+def test_only_a_small_batch_joins_ratings_to_vectors_and_it_builds_on_a_large_one(inbox, store, monkeypatch):
+    monkeypatch.setattr("reelyard.operators.alternating.ROWS_PER_SECTION", 200)
+    equations, joined = incremental._movie_equations, []
+
+    def counting(ratings, model):
+        joined.append(ratings.count())
+        return equations(ratings, model)
+
+    monkeypatch.setattr(incremental, "_movie_equations", counting)
+    rng = random.Random(2)
+    votes = [(rng.randrange(60), rng.choice([0, rng.randrange(50)]), rng.randrange(1, 6) * 1.0) for _ in range(600)]
+    last = [(1, 0, 5.0), (1, 7, 1.0)]
+    for batch in (votes[:300], votes[300:], last):
+        inbox.deliver(batch)
+        model_upkeep.refresh_recommendations(inbox.stream(), store, AlsSettings(2, 1, 0.1)).awaitTermination()
+    assert max(joined) == sum(user == 1 for user, _, _ in votes + last)
+
+    model = RatingModel.read(store.snapshot())
+    users, movies = vectors_of(model.users), vectors_of(model.movies)
+    best = best_vectors([(item, user, rating) for user, item, rating in votes + last], users, 0.1)
+    assert all(movies[item] == pytest.approx(best[item], abs=1e-4) for _, item, _ in last)
+    assert_best_lists(store.read(USER_LISTS), users, movies)
