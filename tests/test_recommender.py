@@ -21,6 +21,7 @@ from reelyard.recommender.training import fit_als
 from reelyard.sessions import settings
 from reelyard.sources import scratch
 from reelyard.sources.store import TableStore
+from reelyard.streaming.queries import stream_prediction_error
 from tests.factors import assert_best_lists, best_vectors, vectors_of
 from tests.helpers import AS_IF_LARGE, NAN, assert_same_rows, catalogue, movie, ratings_of, rows, table
 
@@ -68,6 +69,22 @@ def test_a_random_split_is_complete_and_draws_copies_separately(spark, odd_data)
     assert sum(half.count() for half in halves) == 400 and 160 < halves[0].count() < 240
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        stream_prediction_error,
+    ],
+)
+def test_a_split_is_stored_without_times_where_nothing_reads_them(spark, odd_data, monkeypatch, query):
+    def interrupt(df, *rest):
+        raise RuntimeError(*df.columns)
+
+    monkeypatch.setattr(splitting, "materialize_parts", interrupt)
+    with pytest.raises(RuntimeError) as stored:
+        query(spark, odd_data)
+    assert stored.value.args == ("userid", "movieid", "rating", "split")
+
+
 def test_the_model_fits_its_training_rows_under_their_64_bit_ids(model, train, users):
     assert len({user % 2**32 for user in users}) < len(users)
     assert_well_fitted(model, train)
