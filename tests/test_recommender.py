@@ -11,6 +11,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from reelyard.catalogue.cleaning import clean_movies
+from reelyard.operators.joins import lookup_join
 from reelyard.ratings.queries import movie_titles, raw_ratings
 from reelyard.recommender import content, evaluation, lists, queries, splitting, tuning
 from reelyard.recommender.biases import fit_biases
@@ -124,6 +125,19 @@ def test_predictions_are_dot_products_and_beat_the_mean(model, parts, train, use
     assert len(known) < test.count() and rmse < mean_rmse
 
 
+def test_only_vectors_of_the_smaller_side_travel_with_the_rows(spark, monkeypatch):
+    factors = spark.range(5000).selectExpr("id", "array(float(id)) AS vector", "1L AS rating_count")
+    sides, carried = [scratch.materialize(factors.limit(count), "factors") for count in (5000, 5)], []
+
+    def recording(facts, *rest, **options):
+        carried.extend(name for name in facts.columns if name.endswith("_vector"))
+        return lookup_join(facts, *rest, **options)
+
+    monkeypatch.setattr("reelyard.recommender.model.lookup_join", recording)
+    predicted = predict_ratings(RatingModel(*sides, AlsSettings(rank=1), 3.0), ratings_of(spark, [(70, 3, 1.0)]))
+    assert rows(predicted.select("prediction")) == [(210.0,)] and carried == ["_movieid_vector"]
+
+
 def test_lists_for_users_and_for_movies(model, users, movies):
     assert_best_lists(lists.recommend_for_users(model), users, movies)
     assert_best_lists(lists.recommend_for_items(model), movies, users)
