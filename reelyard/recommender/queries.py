@@ -74,7 +74,7 @@ def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many held-out liked movies the model's lists find, against lists of popular movies."""
-    train, test = _train_and_test(spark, data_dir)
+    train, test = _timeless_train_and_test(spark, data_dir)
     return evaluation.ranking_quality(fit_als(train), train, test)
 
 
@@ -129,6 +129,10 @@ def _train_and_test(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return splitting.hold_out(raw_ratings(spark, data_dir))
 
 
+def _timeless_train_and_test(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return splitting.hold_out(without_times(raw_ratings(spark, data_dir)))
+
+
 def _publish_lists(model: RatingModel, name: str, make_lists: Callable[[RatingModel], DataFrame]) -> DataFrame:
     with scratch_store(model.users.sparkSession, "recommendations").commit() as draft:
         return draft.write(name, make_lists(model.write(draft)))
