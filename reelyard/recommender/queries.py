@@ -86,7 +86,7 @@ def predict_new_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the model and every trained user's ten best movies, and return the lists."""
-    train, _ = _train_and_test(spark, data_dir)
+    train, _ = _timeless_train_and_test(spark, data_dir)
     return _publish_lists(fit_als(train), lists.USER_LISTS, lists.recommend_for_users)
 
 
