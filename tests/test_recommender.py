@@ -76,6 +76,7 @@ def test_a_random_split_is_complete_and_draws_copies_separately(spark, odd_data)
         stream_prediction_error,
         queries.ranking_quality,
         queries.recommend_for_users,
+        queries.recommend_for_movies,
     ],
 )
 def test_a_split_is_stored_without_times_where_nothing_reads_them(spark, odd_data, monkeypatch, query):
