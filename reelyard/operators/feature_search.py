@@ -9,31 +9,40 @@ they share over the product of their norms.
    than the mass that either item has left from there on (the suffix bound of Bayardo, Ma and Srikant, 2007). A
    feature's holders are ranked by that bound into levels of doubling size, and an item visits only the levels that
    could reach its floor. A common feature is light and comes last, so few of its holders are ever visited.
-3. Bit signatures of the remaining features rule out most visited pairs, and the rest are scored on their full sets.
+3. Bit signatures of the remaining features, with separate words for the light ones, bound how much more a visited pair
+   can share. That rules out most of them, and the rest are scored on their full sets.
+
+The bounds are reckoned in single precision, which halves what is shuffled for them. Scores are in double precision.
 
 The features of one item must fit in a row. The holders of one feature may be any number.
 """
 
+import math
 from functools import reduce
-from operator import or_
+from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.operators.joins import lookup_join
 from reelyard.operators.ranking import top_per_group, with_running_total
-from reelyard.operators.sizing import use_all_cores
+from reelyard.operators.sizing import fits_broadcast, use_all_cores
 from reelyard.sources.scratch import materialize
 
 HOLDERS_PER_CELL = 1024
 DECIMALS = 9
 
 _FIRST_LEVEL = 16
-_SIGNATURE = [f"signature_{word}" for word in range(4)]
+_CELLS_PER_SORT = 64
+
+# A signature has this many words for the features up to each mass.
+_WORDS_BY_MASS = {math.log(64) ** 2: 1, math.log(1024) ** 2: 2, math.inf: 3}
+_HIGHEST_MASSES = [mass for mass, words in _WORDS_BY_MASS.items() for _ in range(words)]
+_SIGNATURE = [f"signature_{word}" for word in range(len(_HIGHEST_MASSES))]
 _AS_PARTNER = {"item": "partner"} | {name: f"partner_{name}" for name in ("norm", "rest", "codes", *_SIGNATURE)}
 
-# Similarities this close may round to the same value, so a bound must miss a floor by more.
-_SLACK = 2 * 10.0**-DECIMALS
+# A bound must miss a floor by more than single precision, and the rounding of similarities, can account for.
+_SLACK = 2.0**-19 + 2 * 10.0**-DECIMALS
 
 
 def top_similar_sets(
@@ -44,12 +53,13 @@ def top_similar_sets(
     ``item_count`` includes the items without features. Partners share a feature that not every item has. They are
     ranked by similarity to nine decimals, then by id. Repeated rows count once, and rows with a null not at all.
     """
-    postings = use_all_cores(materialize(_postings(features, item_count), "postings"))
+    postings = materialize(_postings(features, item_count), "postings")
     vectors = materialize(_vectors(postings), "feature-vectors")
     pairs = materialize(_candidates(postings, vectors, k, holders_per_cell), "candidates")
 
     partners = vectors.drop("masses").withColumnsRenamed(_AS_PARTNER)
-    compared = lookup_join(lookup_join(use_all_cores(pairs), partners, "partner"), vectors, "item", keys_like=pairs)
+    compared = lookup_join(use_all_cores(pairs) if fits_broadcast(vectors) else pairs, partners, "partner")
+    compared = lookup_join(compared, vectors, "item", keys_like=pairs)
     compared = compared.withColumn("common", F.array_intersect("codes", "partner_codes"))
     masses = F.transform("common", lambda code: F.col("masses")[F.array_position("codes", code) - 1])
     similarity = F.aggregate(masses, F.lit(0.0), lambda a, b: a + b) / (F.col("norm") * F.col("partner_norm"))
@@ -63,6 +73,7 @@ def _postings(features: DataFrame, item_count: int) -> DataFrame:
     """Per item and feature that others hold too: the feature's ``code`` and ``mass``, and the item's ``norm``.
 
     ``rest`` is the item's mass in this feature and its commoner ones, and the signature has a bit for each of those.
+    ``hidden`` counts the ones whose bit was taken already.
     """
     held = materialize(features.select("item", "feature").dropna().distinct(), "features")
     counts = held.groupBy("feature").agg(F.count("*").alias("holders")).where(F.col("holders") < item_count)
@@ -74,14 +85,16 @@ def _postings(features: DataFrame, item_count: int) -> DataFrame:
         common_first.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0, Window.unboundedFollowing)
     )
     bit = F.expr("shiftleft(1L, int(xxhash64(code) & 63))")
-    word = F.pmod(F.hash("code"), F.lit(len(_SIGNATURE)))
+    words = {mass: _HIGHEST_MASSES.index(mass) + F.pmod(F.hash("code"), F.lit(n)) for mass, n in _WORDS_BY_MASS.items()}
+    word = F.coalesce(*[F.when(F.col("mass") <= highest, number) for highest, number in words.items()])
     signature = [
         F.coalesce(F.bit_or(F.when(word == number, bit)).over(commoner), F.lit(0)).alias(name)
         for number, name in enumerate(_SIGNATURE)
     ]
     rest, norm = F.sum("mass").over(so_far).alias("rest"), F.sqrt(F.sum("mass").over(whole)).alias("norm")
-    postings = weighed.select("item", "code", "mass", "holders", rest, norm, *signature)
-    return postings.where("holders > 1").drop("holders")
+    signed = F.count("*").over(commoner).alias("signed")
+    postings = weighed.select("item", "code", "mass", "holders", rest, norm, signed, *signature).where("holders > 1")
+    return postings.withColumn("hidden", F.col("signed") - reduce(add, map(F.bit_count, _SIGNATURE))).drop("signed")
 
 
 def _vectors(postings: DataFrame) -> DataFrame:
@@ -92,36 +105,66 @@ def _vectors(postings: DataFrame) -> DataFrame:
 
 def _candidates(postings: DataFrame, vectors: DataFrame, k: int, holders_per_cell: int) -> DataFrame:
     """The pairs of ``item`` and ``partner`` that no bound keeps out of the item's best ``k``."""
+    postings = postings.withColumns({name: F.col(name).cast("float") for name in ("mass", "rest", "norm")})
     # Items with the same vector tie in every list, so only the lowest ids among them can be listed.
     listable = top_per_group(vectors, ["codes", "norm"], ["item"], k + 1).select("item")
-    holders = _ranked_holders(lookup_join(postings, listable, "item", "left_semi"), holders_per_cell)
+    surplus = materialize(vectors.select("item").join(listable, "item", "left_anti"), "surplus")
+    holders = _ranked_holders(lookup_join(postings, surplus, "item", "left_anti"), holders_per_cell)
     seekers = lookup_join(postings, materialize(_floors(postings, holders, k), "floors"), "item", "left")
-    seekers = seekers.withColumn("needed", (F.coalesce("floor", F.lit(0.0)) - _SLACK) * F.col("norm"))
-    met = lookup_join(_visits(seekers, holders), holders.drop("code"), "cell")
+    needed = (F.coalesce("floor", F.lit(0.0)) - _SLACK * F.col("norm")).cast("float")
+    visits = _visits(seekers.withColumn("needed", needed), holders)
+    met = lookup_join(visits, holders.drop("code"), "cell", keys_like=holders.select(_first_cell()))
 
-    share_more = reduce(or_, (F.col(name).bitwiseAND(F.col(_AS_PARTNER[name])) != 0 for name in _SIGNATURE))
-    at_most = F.when(share_more, F.least("rest", "partner_rest")).otherwise(F.col("mass"))
-    promising = met.where(at_most / F.col("partner_norm") >= F.col("needed"))
+    needed = F.col("needed") * F.col("partner_norm")
+    promising = met.where((F.least("rest", "partner_rest") >= needed) & (_signed_mass() >= needed))
     return promising.where("item != partner").select("item", "partner").distinct()
 
 
+def _first_cell() -> Column:
+    """The first cell of a posting's feature, which nearly all its holders visit."""
+    return F.struct("code", F.lit(0).cast("bigint").alias("level"), F.lit(1).cast("bigint").alias("part")).alias("cell")
+
+
+def _signed_mass() -> Column:
+    """The most that a pair can share, going by its feature and by the bits that both signatures have."""
+    bits = [F.bit_count(F.col(name).bitwiseAND(F.col(_AS_PARTNER[name]))) for name in _SIGNATURE]
+    mass = F.col("mass").cast("double")
+    highest = [F.least(mass, F.lit(limit)) for limit in _HIGHEST_MASSES]
+    hidden = F.when(reduce(add, bits) > 0, F.col("hidden")).otherwise(0)
+    return reduce(add, (count * each for count, each in zip(bits, highest)), (1 + hidden) * mass)
+
+
 def _ranked_holders(postings: DataFrame, holders_per_cell: int) -> DataFrame:
-    """The postings as partners, each in a ``cell`` of bounded size within a level of its feature."""
-    ranked = with_running_total(postings, ["code"], [(F.col("rest") / F.col("norm")).desc(), "item"], F.lit(1))
+    """The postings as partners, each in a ``cell`` of bounded size within a level of its feature.
+
+    One task sorts the holders of a feature, unless they fill many cells.
+    """
+    order = [(F.col("rest") / F.col("norm")).desc(), "item"]
+    kept, few = ["item", "code", "rest", "norm", *_SIGNATURE], F.col("holders") <= _CELLS_PER_SORT * holders_per_cell
+    in_one_task = F.row_number().over(Window.partitionBy("code").orderBy(*order)).alias("running_total")
+    ranked = postings.where(few).select(*kept, in_one_task)
+    if not (many := postings.where(~few).select(kept)).isEmpty():
+        ranked = ranked.unionByName(with_running_total(many, ["code"], order, F.lit(1)).drop("group_total"))
     place = F.col("running_total")
     level, part = F.ceil(F.log2(F.ceil(place / _FIRST_LEVEL))), F.ceil(place / holders_per_cell)
     cell = F.struct("code", level.alias("level"), part.alias("part")).alias("cell")
-    return materialize(ranked.select(*postings.columns, cell).drop("mass").withColumnsRenamed(_AS_PARTNER), "holders")
+    return materialize(ranked.select(*kept, cell).withColumnsRenamed(_AS_PARTNER), "holders")
 
 
 def _floors(postings: DataFrame, holders: DataFrame, k: int) -> DataFrame:
-    """A ``floor`` that ``k`` partners of the ``item`` are known to reach. Items with fewer partners get none."""
+    """A ``floor`` under the similarity of ``k`` partners of the ``item``, times its norm. With fewer there is none.
+
+    A posting takes its feature's shortest holders along as arrays, and they become rows only after the shuffle.
+    """
     shortest = holders.select("code", "partner", "partner_norm")
-    shortest = materialize(top_per_group(shortest, ["code"], ["partner_norm", "partner"], k + 1), "shortest")
-    met = lookup_join(postings, shortest, "code").where("item != partner")
-    at_least = F.sum(F.col("mass") / (F.col("norm") * F.col("partner_norm"))).alias("floor")
+    shortest = top_per_group(shortest, ["code"], ["partner_norm", "partner"], k + 1).groupBy("code")
+    shortest = shortest.agg(F.collect_list(F.struct("partner", "partner_norm")).alias("entries"))
+    shortest = materialize(shortest.select("code", "entries.partner", "entries.partner_norm"), "shortest")
+    met = lookup_join(postings.select("item", "code", "mass"), shortest, "code").drop("code").repartition("item")
+    met = met.select("item", "mass", F.inline(F.arrays_zip("partner", "partner_norm"))).where("item != partner")
+    at_least = F.sum(F.col("mass") / F.col("partner_norm")).alias("floor")
     best = top_per_group(met.groupBy("item", "partner").agg(at_least), ["item"], [F.desc("floor")], k)
-    return best.where(F.col("rank") == k).select("item", "floor")
+    return best.where(F.col("rank") == k).select("item", F.col("floor").cast("float"))
 
 
 def _visits(seekers: DataFrame, holders: DataFrame) -> DataFrame:
@@ -135,4 +178,5 @@ def _visits(seekers: DataFrame, holders: DataFrame) -> DataFrame:
     offered = lookup_join(seekers, materialize(levels, "levels"), "code")
     visits = offered.where(F.least("reach", F.col("rest") / F.col("least_norm")) >= F.col("needed"))
     visits = visits.withColumn("part", F.explode(F.sequence("first_part", "last_part")))
-    return visits.select(F.struct("code", "level", "part").alias("cell"), "item", "mass", "rest", "needed", *_SIGNATURE)
+    cell = F.struct("code", "level", "part").alias("cell")
+    return visits.select(cell, "item", "mass", "rest", "needed", "hidden", *_SIGNATURE)

@@ -56,6 +56,21 @@ def test_a_feature_of_a_third_of_the_items_is_not_paired_out(spark, monkeypatch,
     assert met[0] < 600**2 / 8
 
 
+def test_sharing_a_common_feature_too_does_not_make_a_pair_a_candidate(spark, monkeypatch):
+    draw = random.Random(7)
+    sets = {item: {f"genre {item % 2}", f"star {item // 2}", f"director {item // 2}"} for item in range(600)}
+    sets = {item: held | set(map(str, draw.sample(range(800), 8))) for item, held in sets.items()}
+    candidates, scored = feature_search._candidates, []
+
+    def counting(*arguments):
+        scored.append((pairs := candidates(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(feature_search, "_candidates", counting)
+    assert_same_rows(top_similar_sets(features_of(spark, sets), len(sets), 1, holders_per_cell=4), brute_force(sets, 1))
+    assert scored[0] < 3 * len(sets)
+
+
 def test_no_features_give_no_lists(spark):
     assert top_similar_sets(features_of(spark, {}), 0, 5).count() == 0
 
