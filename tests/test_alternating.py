@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelyard.operators import alternating, block_fitting
 from reelyard.operators.alternating import AlternatingBlocks
-from reelyard.operators.batches import unpacked
+from reelyard.operators.batches import packed, unpacked
 from reelyard.operators.least_squares import Ridge
 from reelyard.recommender.model import AlsSettings
 from reelyard.recommender.training import fit_als
@@ -89,3 +89,15 @@ def test_ids_with_equally_many_rows_are_fitted_together_across_a_million_rows():
     fitted = unpacked(*(parcel["data"][0].as_py() for parcel in parcels))
     assert (fitted["vector"][:, 0] == fitted["id"] / 2).all()
     assert sum(calls) == 20_000 and len(calls) < 150
+
+
+def test_a_dealt_row_spends_little_on_the_id_that_it_is_dealt_by():
+    users, movies = np.random.default_rng(1).integers(0, 2**12, (2, 50_000))
+    zeros = np.zeros(len(users), np.int32)
+    columns = {"id_0": users, "id_1": movies, "section_0": zeros, "section_1": zeros + 1, "label": zeros + 4.0}
+    columns |= {"hot_0": zeros > 0, "hot_1": zeros > 0, "delivery_0": zeros, "delivery_1": zeros}
+    parcels = [parcel["data"][0].as_py() for parcel in block_fitting.deal_rows([pa.record_batch(columns)])]
+    for data, pairs in zip(parcels, (zip(users, movies), zip(movies, users)), strict=True):
+        dealt = unpacked(data)
+        assert sorted(zip(dealt["id"], dealt["other"])) == sorted(pairs)
+        assert len(data) < 1.25 * len(packed(other=dealt["other"]))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelyard.catalogue.cleaning import clean_movies
 from reelyard.operators.joins import lookup_join
+from reelyard.operators.least_squares import ridge_per_key
 from reelyard.ratings.queries import movie_titles, raw_ratings
 from reelyard.recommender import content, evaluation, lists, queries, splitting, tuning
 from reelyard.recommender.biases import fit_biases
@@ -181,6 +182,22 @@ def test_folding_in_adds_new_users_and_changes_nobody_else(spark, model, users,
     assert dict(rows(result.select("userid", "used_ratings"))) == {-10: 3, 2**50: len(others)}
 
 
+def test_solving_users_makes_one_partial_sum_for_each_and_spreads_only_a_hot_one(
+    spark, as_if_large, monkeypatch, model, movies
+):
+    partial_sums = {}
+
+    def counting(df, key, *rest):
+        partial_sums.update(Counter(user for user, _ in set(rows(df.select(key, F.spark_partition_id())))))
+        return ridge_per_key(df, key, *rest)
+
+    monkeypatch.setattr("reelyard.recommender.model.ridge_per_key", counting)
+    votes = [(user, item, 1.0 + (user + item) % 5) for user in [*range(1, 41), *[0] * 40] for item in list(movies)[:20]]
+    solved, expected = vectors_of(model.solve_users(ratings_of(spark, votes))), best_vectors(votes, movies, 0.01)
+    assert solved == {user: pytest.approx(vector, abs=1e-5) for user, vector in expected.items()}
+    assert partial_sums.pop(0) > 1 and set(partial_sums.values()) == {1}
+
+
 def test_ranking_quality_equals_counting_hits(model, parts, train, users, movies):
     seen, popularity = {(user, item) for user, item, _ in train}, Counter(item for _, item, _ in train)
     liked = defaultdict(set)
