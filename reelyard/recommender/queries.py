@@ -41,7 +41,8 @@ def predict_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The root-mean-square error of those predictions."""
-    return evaluation.rmse(predict_test_ratings(spark, data_dir))
+    train, test = _timeless_train_and_test(spark, data_dir)
+    return evaluation.rmse(predict_ratings(fit_als(train), test))
 
 
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -297,3 +297,32 @@ def test_content_predictions_are_finite_without_facts_or_examples(spark, labels)
     examples = features.join(table(spark, "id_ori bigint, mean_rating double", enumerate(labels)), "id_ori")
     predictions = dict(rows(content.ContentModel.fit(examples).predict(features)))
     assert set(predictions) == {0, 1} and all(map(math.isfinite, predictions.values()))
+
+
+def test_a_split_is_stored_without_sorting_its_rows(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path))
+    count = 2000
+
+    # The padding fills the pipe from the Python worker, which therefore cannot run far ahead of the writer.
+    @F.udf("files int, padding string")
+    def begun_by_the_last_row(user):
+        return len(list(tmp_path.rglob("*.parquet"))) if user == count - 1 else None, " " * 2**15
+
+    votes = spark.range(count, numPartitions=1).selectExpr("id AS userid", "id % 7 AS movieid", "3F AS rating")
+    train, test = splitting.hold_out(votes.withColumn("begun", begun_by_the_last_row("userid")))
+    figures = train.union(test).agg(F.count_distinct("userid"), F.count("*"), F.max("begun.files"))
+    assert rows(figures) == [(count, count, 2)]
+
+
+def test_the_prediction_error_stores_no_times(spark, monkeypatch, tmp_path):
+    votes = spark.range(600).selectExpr("id % 30 AS userid", "id DIV 30 AS movieid", "float(1 + id % 7 % 5) AS rating")
+    votes.withColumn("timestamp", F.col("userid") + 1_500_000_000).write.parquet(str(tmp_path / "ratings.parquet"))
+    expected, stored = rows(evaluation.rmse(queries.predict_test_ratings(spark, str(tmp_path)))), []
+
+    def recording(df, *rest):
+        stored.append(df.columns)
+        return scratch.materialize_parts(df, *rest)
+
+    monkeypatch.setattr(splitting, "materialize_parts", recording)
+    assert_same_rows(queries.prediction_rmse(spark, str(tmp_path)), expected)
+    assert stored == [["userid", "movieid", "rating", "split"]]
